@@ -5,24 +5,25 @@ from pyspark.sql import functions as F
 
 from cohortcast.domain import GROWTH_BASE_YEAR
 
+# A column, or its name or SQL text.
 ColumnOrName = Column | str
 
 
 def column(value: ColumnOrName) -> Column:
-    return F.col(value) if isinstance(value, str) else value
+    return F.expr(value) if isinstance(value, str) else value
 
 
 def or_zero(value: ColumnOrName) -> Column:
-    return F.coalesce(value, F.lit(0))
+    return F.expr(f"coalesce({value}, 0)") if isinstance(value, str) else F.coalesce(value, F.lit(0))
 
 
 def total(value: ColumnOrName) -> Column:
     """A sum that is 0, not null, when there is nothing to add."""
-    return or_zero(F.sum(value))
+    return or_zero(f"sum({value})" if isinstance(value, str) else F.sum(value))
 
 
 def rounded_product(quantity: ColumnOrName, rate: ColumnOrName) -> Column:
-    """``quantity × rate`` rounded half to even, as a double; for amounts of money."""
+    """``quantity × rate`` rounded half to even, as a double."""
     return F.rint(column(quantity) * column(rate))
 
 
@@ -36,7 +37,6 @@ def probability(rate: ColumnOrName, default: float) -> Column:
     return F.least(F.greatest(F.coalesce(rate, F.lit(default)), F.lit(0.0)), F.lit(1.0))
 
 
-def growth_multiplier(yearly_growth: ColumnOrName, base_year: int = GROWTH_BASE_YEAR) -> Column:
+def growth_multiplier(yearly_growth: str, base_year: int = GROWTH_BASE_YEAR) -> Column:
     """Simple (not compound) real growth from the base year to ``yr``; 0 up to the base year."""
-    yr = F.col("yr")
-    return F.when(yr > base_year, column(yearly_growth) * (yr - base_year)).otherwise(0.0)
+    return F.expr(f"if(yr > {base_year}, {yearly_growth} * (yr - {base_year}), 0)")

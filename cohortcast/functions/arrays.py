@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cohortcast.functions.arithmetic import ColumnOrName
+from cohortcast.functions.arithmetic import ColumnOrName, column
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -13,6 +13,6 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def array_sum(items: ColumnOrName, term: Callable[[Column], Column], kind: str = "long") -> Column:
-    """The sum of ``term`` over an array, skipping nulls; 0 if there is nothing to add."""
+def array_sum(items: ColumnOrName, term: Callable[[Column], Column] = column, kind: str = "long") -> Column:
+    """The sum of an array's items, or of a ``term`` of each, skipping nulls; 0 if there is nothing to add."""
     return F.aggregate(items, F.lit(0).cast(kind), lambda so_far, item: F.coalesce(term(item) + so_far, so_far))

@@ -1,22 +1,23 @@
 """The components of population change, for one cell and one year.
 
 The single-year tables and the multi-year projection are both built from these expressions.
+Counts come out as doubles that hold whole numbers, and are cast only where a table is formed.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from cohortcast.domain import BOY_SHARE, DERIVED_QUARTERS
-from cohortcast.functions.arithmetic import ColumnOrName, column, headcount, or_zero
+from cohortcast.functions.arithmetic import ColumnOrName, column, or_zero, rounded_product
 
 
 def in_households() -> Column:
-    return F.col("gq_type") == "HHP"
+    return F.expr("gq_type = 'HHP'")
 
 
 def is_mobile() -> Column:
     """Household cells outside military families: only they migrate, die, give birth and age."""
-    return in_households() & (F.col("mildep") == "N")
+    return F.expr("gq_type = 'HHP' AND mildep = 'N'")
 
 
 def is_derived_quarters() -> Column:
@@ -25,7 +26,7 @@ def is_derived_quarters() -> Column:
 
 def movers(persons: ColumnOrName, rate: ColumnOrName) -> Column:
     """Nobody moves where the rate is missing."""
-    return headcount(persons, or_zero(rate))
+    return rounded_product(persons, or_zero(rate))
 
 
 def stayers(persons: ColumnOrName, domestic: ColumnOrName, foreign: ColumnOrName) -> Column:
@@ -38,25 +39,21 @@ def arrivals(persons: ColumnOrName, domestic: ColumnOrName, foreign: ColumnOrNam
 
 def deaths(persons: ColumnOrName, rate: ColumnOrName) -> Column:
     """Everybody dies where the rate is missing, which is what empties the open top age."""
-    return headcount(persons, F.coalesce(rate, F.lit(1.0)))
+    return rounded_product(persons, F.coalesce(rate, F.lit(1.0)))
 
 
 def survivors(persons: ColumnOrName, death_rate: ColumnOrName) -> Column:
     return column(persons) - deaths(persons, death_rate)
 
 
-def births(women: ColumnOrName, rate: ColumnOrName) -> Column:
-    return headcount(women, or_zero(rate))
-
-
 def boys(born: ColumnOrName, draw: ColumnOrName) -> Column:
     """Adding a stored uniform draw before truncating rounds small cohorts without bias."""
     return (column(born) * BOY_SHARE + column(draw)).cast("long")
 
 
 def households(persons: ColumnOrName, householder_rate: ColumnOrName) -> Column:
-    return headcount(persons, or_zero(householder_rate))
+    return rounded_product(persons, or_zero(householder_rate))
 
 
 def net_migration() -> Column:
-    return or_zero("mig_din") + or_zero("mig_fin") - or_zero("mig_dout") - or_zero("mig_fout")
+    return F.expr("coalesce(mig_din, 0) + coalesce(mig_fin, 0) - coalesce(mig_dout, 0) - coalesce(mig_fout, 0)")

@@ -1,6 +1,6 @@
 """Display names of codes."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,6 +10,11 @@ from cohortcast.domain import RACES, SEXES
 UNKNOWN_LABEL = "None"
 
 
+def quoted(codes: Iterable[str]) -> str:
+    """The library's own codes as a list of SQL literals."""
+    return ", ".join(f"'{code}'" for code in codes)
+
+
 def lookup(code: str, values: Mapping[str, str | int]) -> Column:
     """The value for the code in a column; null for an unknown code."""
     constant = F.map_from_arrays(F.lit(list(values)), F.lit(list(values.values())))

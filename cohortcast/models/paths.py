@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortcast.domain import BOY_SHARE, DERIVED_QUARTERS, FIRST_YEAR, MIGRATION_RATES, SCENARIO_REGION, TOP_AGE
+from cohortcast.domain import BOY_SHARE, DERIVED_QUARTERS, MIGRATION_RATES, SCENARIO_REGION, TOP_AGE
 
 QUANTILES = {"p05": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
 RATE_DEFAULTS = {
@@ -105,8 +105,8 @@ def _rates_by_year(schedules: pa.Array, span: range) -> Iterator[dict[str, np.nd
     lengths = schedules.value_lengths().fill_null(0).to_numpy()
     # The default is appended to each rate's entries, to be picked by rungs that lack the year.
     rates = {name: np.append(_numbers(entries, name, default), default) for name, default in RATE_DEFAULTS.items()}
-    for yr in span:
-        entry = np.where(yr - FIRST_YEAR < lengths, lengths.cumsum() - lengths + yr - FIRST_YEAR, -1)
+    for year in range(len(span)):
+        entry = np.where(year < lengths, lengths.cumsum() - lengths + year, -1)
         yield {name: values[entry] for name, values in rates.items()}
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortcast.domain import RATE_VERSION
 from cohortcast.functions.arithmetic import growth_multiplier
+from cohortcast.functions.labels import quoted
 from cohortcast.operators.edits import latest
 from cohortcast.operators.reshape import spread, stacked
 from cohortcast.operators.skew import fan_out
@@ -46,10 +47,10 @@ def current_econ_rates(inputs: Inputs) -> DataFrame:
     edits = inputs.edits("econ_rates")
     key = []
     for name in ("yr", *WORK_GROUP, "sector"):
-        used = F.col("rate_type").isin([kind for kind, columns in ECON_RATE_KEYS.items() if name in columns])
-        edits = edits.where(~used | F.col(name).isNotNull())
-        key.append(F.when(used, F.col(name)).alias(name))
-    return edits.groupBy(*RATE_VERSION, *key).agg(latest("rate").alias("rate"))
+        users = quoted(kind for kind, columns in ECON_RATE_KEYS.items() if name in columns)
+        edits = edits.where(f"{name} IS NOT NULL OR rate_type NOT IN ({users})")
+        key.append(F.expr(f"if(rate_type IN ({users}), {name}, NULL) AS {name}"))
+    return edits.groupBy(*RATE_VERSION, *key).agg(latest("rate"))
 
 
 class Assumptions:

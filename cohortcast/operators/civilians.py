@@ -7,6 +7,7 @@ from cohortcast.domain import BASE_REGION, COHORT
 from cohortcast.functions.arithmetic import total
 from cohortcast.functions.bands import INCOME_BANDS, WORK_BANDS, age_band, work_bands_in
 from cohortcast.functions.components import in_households
+from cohortcast.functions.labels import quoted
 from cohortcast.operators.scenarios import linked_runs
 from cohortcast.sources.inputs import Inputs
 
@@ -53,9 +54,9 @@ def stored_population_by_band(inputs: Inputs, cell_filter: Column | None = None)
 
 def population_by_year(groups: DataFrame, *more: Column) -> DataFrame:
     """Total the groups of each region and year; ``adults`` maps each income band to its civilians."""
-    adults = [F.sum(F.when(F.col("age_cat").isin(work_bands_in(band)), F.col("persons"))) for band in INCOME_BANDS]
+    adults = (f"'{band}', sum(if(age_cat IN ({quoted(work_bands_in(band))}), persons, NULL))" for band in INCOME_BANDS)
     return groups.groupBy(*ECONOMY_YEAR).agg(
-        F.map_from_arrays(F.lit(INCOME_BANDS), F.array(*adults)).alias("adults"),
+        F.expr(f"map({', '.join(adults)}) AS adults"),
         F.bool_or("has_households").alias("has_households"),
         F.bool_or("has_military").alias("has_military"),
         total("mil_gc_pop").alias("mil_gc_pop"),

@@ -53,7 +53,7 @@ def rake(regions: DataFrame, table: Sequence[str], bands: int, passes: int) -> D
         lambda so_far, scaled: F.coalesce(so_far + scaled, so_far),
         lambda whole: F.zip_with("persons", "factors", lambda n, factor: n * factor * F.col("target") / whole),
     )
-    goals = F.transform("reached", lambda persons: persons / array_sum("reached", lambda n: n) * F.col("target"))
+    goals = F.transform("reached", lambda persons: persons / array_sum("reached") * F.col("target"))
     rescaled = F.transform("factors", lambda factor, band: factor * F.col("goals")[band] / F.col("reached")[band])
 
     regions = materialize(regions, "raking")

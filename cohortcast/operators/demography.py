@@ -26,8 +26,8 @@ def with_quarters_ratio(cells: DataFrame, owner: Sequence[str]) -> DataFrame:
 def migrate(cells: DataFrame) -> DataFrame:
     """Add the four migration flows and ``non_mig_pop``, the people who stay."""
     at_risk = or_zero(F.when(is_mobile(), F.col("persons")))
-    moved = cells.withColumns({f"mig_{rate}": components.movers(at_risk, rate) for rate in MIGRATION_RATES})
-    return moved.withColumn("non_mig_pop", or_zero("persons") - F.col("mig_dout") - F.col("mig_fout"))
+    flows = {f"mig_{rate}": components.movers(at_risk, rate).cast("long") for rate in MIGRATION_RATES}
+    return cells.withColumns(flows).withColumn("non_mig_pop", F.expr("coalesce(persons, 0) - mig_dout - mig_fout"))
 
 
 def migrate_out_of_all(cells: DataFrame) -> DataFrame:
@@ -38,22 +38,21 @@ def migrate_out_of_all(cells: DataFrame) -> DataFrame:
 
 def survive(stayers: DataFrame) -> DataFrame:
     """Add ``deaths`` and ``survivors``. All cells report deaths, but only mobile ones lose them."""
-    counted = stayers.withColumn("deaths", components.deaths("non_mig_pop", "death_rate"))
+    counted = stayers.withColumn("deaths", components.deaths("non_mig_pop", "death_rate").cast("long"))
     lost = F.when(is_mobile(), F.col("deaths")).otherwise(0)
     return counted.withColumn("survivors", F.col("non_mig_pop") - lost)
 
 
 def pivot_deaths(deaths: DataFrame, owner: Sequence[str]) -> DataFrame:
     """One row per cohort, with its deaths in a column per residence type and family status."""
-    kind = F.concat_ws("_", "gq_type", "mildep")
-    return deaths.groupBy(*owner, *COHORT).agg(*spread(kind, DEATH_COLUMNS, "deaths"))
+    return deaths.groupBy(*owner, *COHORT).agg(*spread("gq_type || '_' || mildep", DEATH_COLUMNS, "deaths"))
 
 
 def give_birth(stayers: DataFrame) -> DataFrame:
     """The cells of mothers, with their ``births`` split into ``births_m`` and ``births_f``."""
     return (
         stayers.where(is_mobile() & (F.col("sex") == "F") & F.col("fertile"))
-        .withColumn("births", components.births("non_mig_pop", "birth_rate"))
+        .withColumn("births", headcount("non_mig_pop", or_zero("birth_rate")))
         .withColumn("births_m", components.boys("births", or_zero("random_number")))
         .withColumn("births_f", F.col("births") - F.col("births_m"))
     )

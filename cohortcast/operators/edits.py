@@ -14,9 +14,9 @@ def has_key(key: Sequence[str]) -> Column:
     return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in key))
 
 
-def latest(value: str, among: Column | None = None) -> Column:
-    """The value of the last edit, even if it is null; optionally among some of the rows only."""
-    return F.max_by(value, "row_id" if among is None else F.when(among, F.col("row_id")))
+def latest(value: str, name: str | None = None, among: str = "true") -> Column:
+    """The value of the last edit, even if it is null, optionally ``among`` the rows meeting a condition."""
+    return F.expr(f"max_by({value}, if({among}, row_id, NULL)) AS {name or value}")
 
 
 def current_rows(edits: DataFrame, key: Sequence[str], values: Sequence[str], *more: Column) -> DataFrame:
@@ -24,7 +24,7 @@ def current_rows(edits: DataFrame, key: Sequence[str], values: Sequence[str], *m
 
     The values are aggregated one by one, as a struct of them would force a sort.
     """
-    return edits.where(has_key(key)).groupBy(*key).agg(*[latest(name).alias(name) for name in values], *more)
+    return edits.where(has_key(key)).groupBy(*key).agg(*map(latest, values), *more)
 
 
 def current_and_keyless_rows(edits: DataFrame, key: Sequence[str], values: Sequence[str]) -> DataFrame:
@@ -33,6 +33,4 @@ def current_and_keyless_rows(edits: DataFrame, key: Sequence[str], values: Seque
     ``keyless_row_id`` is null for current rows. This works on streams as well.
     """
     keyless = F.when(~has_key(key), F.col("row_id")).alias("keyless_row_id")
-    return edits.groupBy(*key, keyless).agg(
-        F.max("row_id").alias("row_id"), *[latest(name).alias(name) for name in values]
-    )
+    return edits.groupBy(*key, keyless).agg(F.max("row_id").alias("row_id"), *map(latest, values))

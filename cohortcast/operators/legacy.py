@@ -9,12 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortcast.domain import BASE_REGION, CELL, COHORT, MIGRATION_RATES, SCENARIO_REGION, TOP_AGE
-from cohortcast.functions import components
-from cohortcast.functions.arithmetic import headcount, or_zero, total
+from cohortcast.functions.arithmetic import column, headcount, or_zero, rounded_product, total
 from cohortcast.functions.arrays import array_sum, let
 from cohortcast.functions.components import in_households, is_derived_quarters, is_mobile
 from cohortcast.operators import ladder
-from cohortcast.operators.rates import LEGACY_VERSION_COLUMNS, scenario_rates
+from cohortcast.operators.rates import LEGACY_VERSION_COLUMNS, scenario_schedules
 from cohortcast.operators.reshape import spread, stacked
 from cohortcast.sources.inputs import Inputs
 
@@ -56,7 +55,8 @@ def rebuild_quarters(cells: DataFrame) -> DataFrame:
     is_own = F.col("kind") == "own"
     return (
         cells.where(~is_derived_quarters())
-        .select(*SCENARIO_REGION, *CELL, stacked("kind", "size", {"own": "persons", **sizes}))
+        .withColumns(sizes)
+        .select(*SCENARIO_REGION, *CELL, stacked("kind", "size", {"own": "persons"} | {kind: kind for kind in sizes}))
         .where(is_own | in_households())
         .groupBy(
             *SCENARIO_REGION,
@@ -74,15 +74,15 @@ def project(inputs: Inputs, scenarios: DataFrame) -> DataFrame:
     A cohort without cells has one row with a null gq_type, so that no region drops out of a summary.
     """
     rungs = ladder.for_scenarios(_rungs(inputs.base_cells()), scenarios, "base_population_id")
-    ladders = ladder.pack(rungs, scenario_rates(inputs, scenarios, LEGACY_VERSION_COLUMNS))
-    base_state = F.transform("rungs", lambda rung: _cell(rung["cells"]["has_mobile"], rung["cells"]["mobile"]))
-    return _unfold_cells(ladder.climb(ladders, base_state, _next_year, F.col("end_yr")))
+    ladders = ladder.pack(rungs, scenario_schedules(inputs, scenarios, LEGACY_VERSION_COLUMNS))
+    base_cells = F.transform("rungs.cells", lambda cells: _cell(cells["has_mobile"], cells["mobile"].cast("double")))
+    return _unfold_cells(ladder.climb(ladders, base_cells, _next_year))
 
 
 def summarize(cells: DataFrame) -> DataFrame:
     names = {"HHP": "hhp_persons", "INS": "ins_persons", "OTH": "oth_persons"}
     return cells.groupBy(*SCENARIO_REGION, "yr").agg(
-        total("persons").alias("population"), *spread("gq_type", names, "persons", total)
+        total("persons").alias("population"), *spread("gq_type", names, "persons", "coalesce(sum({}), 0)")
     )
 
 
@@ -103,31 +103,32 @@ def _cell(exists: Column, persons: Column) -> Column:
     return F.when(exists, F.struct(persons.alias("persons")))
 
 
-def _next_year(state: Column, yr: Column) -> Column:
-    def change(rung: Column, cell: Column) -> Column:
-        rates, persons = ladder.rates_in(rung, yr), cell["persons"]
-        stayers = persons - headcount(persons, rates["dout"]) - headcount(persons, rates["fout"])
-        arrivals = headcount(persons, rates["din"]) + headcount(persons, rates["fin"])
-        births = headcount(stayers, rates["birth_rate"])
-        grown = stayers - headcount(stayers, rates["death_rate"]) + arrivals
-        return F.struct(
-            rung.alias("rung"),
-            (cell.isNotNull() & (rung["sex"] == "F")).alias("has_women"),
-            _cell(cell.isNotNull() & (rung["age"] < TOP_AGE - 1), grown).alias("grown"),
-            births.alias("births"),
-            components.boys(births, rates["random_number"]).alias("births_m"),
-        )
+def _next_year(cells: Column, rates: Column) -> Column:
+    def stayers(persons: Column, rate: Column) -> Column:
+        return persons - rounded_product(persons, rate["dout"]) - rounded_product(persons, rate["fout"])
+
+    def grown(cell: Column, rate: Column) -> Column:
+        persons, staying = cell["persons"], stayers(cell["persons"], rate)
+        arrivals = rounded_product(persons, rate["din"]) + rounded_product(persons, rate["fin"])
+        return _cell(cell.isNotNull(), staying - rounded_product(staying, rate["death_rate"]) + arrivals)
+
+    def births(cell: Column, rate: Column) -> Column:
+        born = rounded_product(stayers(cell["persons"], rate), rate["birth_rate"])
+        return F.when(rate["fertile"], ladder.split_by_sex(born, rate["random_number"]))
+
+    def move_up(born: Column) -> Column:
+        has_women = F.exists(F.zip_with(cells, "rungs.sex", lambda cell, sex: cell.isNotNull() & (sex == "F")), column)
 
-    def move_up(changes: Column) -> Column:
-        def settle(here: Column, place: Column) -> Column:
-            from_below = F.get(changes, place - 1)["grown"]
-            takes_newborns = (here["rung"]["age"] == 0) & F.array_contains(changes["has_women"], True)
-            born = F.when(takes_newborns, ladder.newborns(changes, here["rung"]["sex"]))
-            return F.coalesce(_cell(born.isNotNull(), born + or_zero(from_below["persons"])), from_below)
+        def settle(rung: Column, place: Column) -> Column:
+            below = place - 1
+            climbs = F.get("rungs", below)["age"] < TOP_AGE - 1
+            from_below = F.when(climbs, grown(F.get(cells, below), F.get(rates, below)))
+            newborns = F.when((rung["age"] == 0) & has_women, ladder.newborns_of(rung["sex"], born))
+            return F.coalesce(_cell(newborns.isNotNull(), newborns + or_zero(from_below["persons"])), from_below)
 
-        return F.transform(changes, settle)
+        return ladder.state(F.transform("rungs", settle))
 
-    return let(F.zip_with("rungs", state, change), move_up)
+    return let(ladder.all_born(F.zip_with(cells, rates, births)), move_up)
 
 
 def _unfold_cells(rung_years: DataFrame) -> DataFrame:
@@ -137,7 +138,7 @@ def _unfold_cells(rung_years: DataFrame) -> DataFrame:
     def quarters(kind: str, ratio: str) -> Column:
         return cell(kind, array_sum("homes", lambda home: headcount(home["persons"], f"rates.{ratio}")))
 
-    mobile = F.when(F.col("after").isNotNull(), F.array(cell("HHP", F.col("after.persons"))))
+    mobile = F.when(F.col("after").isNotNull(), F.array(cell("HHP", F.col("after.persons").cast("long"))))
     derived = F.when(F.array_size("homes") > 0, F.array(*[quarters(*pair) for pair in QUARTERS_RATIOS.items()]))
     none = F.array()
     return (

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortcast.domain import COHORT, MIGRATION_RATES, RATE_VERSION
+from cohortcast.domain import COHORT, FIRST_YEAR, LAST_YEAR, MIGRATION_RATES, RATE_VERSION
 from cohortcast.operators.edits import has_key
 from cohortcast.operators.reshape import spread, stacked
 from cohortcast.operators.scenarios import each_scenario_year, first_year_only, scenario_cells
@@ -85,6 +85,47 @@ def scenario_rates(inputs: Inputs, scenarios: DataFrame, versions: Mapping[str,
     return wide.join(inputs.draws().drop("loaded_at"), ["yr", *COHORT], "left")
 
 
+def scenario_schedules(inputs: Inputs, scenarios: DataFrame, versions: Mapping[str, str]) -> DataFrame:
+    """The rates of ``scenario_rates`` as one row per scenario and cohort.
+
+    Its ``schedule`` is an array by year since start_yr. The years of a version, forty at the most,
+    are packed before the version is copied to its scenarios.
+    """
+
+    def by_year(rates: DataFrame, key: Sequence[str], values: Sequence[str]) -> DataFrame:
+        years = f"sequence({FIRST_YEAR}, array_max(map_keys(entries)))"
+        return (
+            rates.where(f"yr BETWEEN {FIRST_YEAR} AND {LAST_YEAR}")
+            .repartition(*key)
+            .groupBy(*key)
+            .agg(F.expr(f"map_from_entries(collect_list((yr, struct({', '.join(values)})))) AS entries"))
+            .selectExpr(*key, f"transform({years}, yr -> try_element_at(entries, yr)) AS by_year")
+        )
+
+    own_years = f"slice(by_year, start_yr - {FIRST_YEAR - 1}, end_yr - start_yr + 1)"
+    users = scenarios.select("dem_id", "start_yr", "end_yr", stacked(*RATE_VERSION, versions))
+    values = ["rate", "true AS listed", *(MIGRATION_RATES if MIGRATION in versions else [])]
+    packed = by_year(current_rates(inputs, list(versions)), [*RATE_VERSION, *COHORT], values)
+
+    sources = {name: (MIGRATION, name) for name in MIGRATION_RATES if MIGRATION in versions}
+    sources |= {name: (kind, "rate") for kind, name in RATE_COLUMNS.items() if kind in versions}
+    sources["fertile"] = ("BIRTH", "listed")
+    series = [
+        F.expr(f"coalesce(any_value(if(rate_type = '{kind}', years.{field}, NULL), true), array()) AS {name}")
+        for name, (kind, field) in sources.items()
+    ]
+    return (
+        fan_out(packed, users, RATE_VERSION, spread_by=COHORT)
+        .withColumn("years", F.expr(own_years))
+        .repartition("dem_id", *COHORT)
+        .groupBy("dem_id", *COHORT, "start_yr", "end_yr")
+        .agg(*series)
+        .join(by_year(inputs.draws().where("sex = 'F'"), COHORT, ["random_number"]), COHORT, "left")
+        .withColumn("random_number", F.expr(f"coalesce({own_years}.random_number, array())"))
+        .select("dem_id", *COHORT, F.arrays_zip(*sources, "random_number").alias("schedule"))
+    )
+
+
 def with_rates(cells: DataFrame, rates: DataFrame) -> DataFrame:
     """Add its scenario's rates to each cell; they are null where the cohort has none."""
     return cells.join(rates, ["dem_id", *COHORT], "left")
@@ -106,5 +147,5 @@ def pivot_migration(long_rates: DataFrame) -> DataFrame:
     return (
         long_rates.where(F.col("rate_type").isin(*LONG_MIGRATION_COLUMNS) & has_key(["yr", *COHORT, "rate"]))
         .groupBy("rate_version", "yr", *COHORT)
-        .agg(*spread("rate_type", LONG_MIGRATION_COLUMNS, "rate", F.avg))
+        .agg(*spread("rate_type", LONG_MIGRATION_COLUMNS, "rate", "avg({})"))
     )

@@ -1,33 +1,26 @@
 """Moving between long and wide tables."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortcast.functions.arithmetic import ColumnOrName, column
 
-
-def spread(
-    code: ColumnOrName,
-    names: Mapping[str, str],
-    value: ColumnOrName,
-    aggregate: Callable[[Column], Column] = F.max,
-) -> list[Column]:
-    """Aggregates that pivot ``value`` into one named column per code.
+def spread(code: str, names: Mapping[str, str], value: str, aggregate: str = "max({})") -> list[Column]:
+    """Aggregates that pivot ``value`` into one named column per code. The arguments are SQL.
 
     Unlike ``pivot`` this needs one aggregation, not two, and mixes with other aggregates.
     """
-    code, value = column(code), column(value)
-    return [aggregate(F.when(code == key, value)).alias(name) for key, name in names.items()]
+    picked = {name: f"if({code} = '{key}', {value}, NULL)" for key, name in names.items()}
+    return [F.expr(f"{aggregate.format(term)} AS {name}") for name, term in picked.items()]
 
 
-def stacked(label: str, name: str, values: Mapping[str, ColumnOrName]) -> Column:
-    """A generator of one row per entry, with its key in ``label`` and its value in ``name``."""
-    entries = [F.struct(F.lit(key).alias(label), column(value).alias(name)) for key, value in values.items()]
-    return F.inline(F.array(*entries))
+def stacked(label: str, name: str, values: Mapping[str, str]) -> Column:
+    """A generator of one row per entry, with its key in ``label`` and its SQL value in ``name``."""
+    entries = ", ".join(f"struct('{key}' AS {label}, {value} AS {name})" for key, value in values.items())
+    return F.expr(f"inline(array({entries}))")
 
 
-def as_series(wide: DataFrame, key: Sequence[str], measures: Sequence[str], name: str = "amount") -> DataFrame:
-    """One row per key and ``measure_name``, null values included."""
-    return wide.unpivot(list(key), list(measures), "measure_name", name)
+def as_series(wide: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row per key and other column, with its ``measure_name`` and ``amount``, null or not."""
+    return wide.unpivot(list(key), None, "measure_name", "amount")

@@ -32,16 +32,15 @@ def beside_previous(
         .where(F.col("previous").isNotNull())
         .select(*series, version, "previous", stacked("side", "source", {"new": version, "old": "previous"}))
     )
-    is_new = F.col("side") == "new"
     return (
         keyed.withColumnRenamed(version, "source")
         .join(materialize(sides, "version-pairs"), [*series, "source"])
         .groupBy(*series, version, "previous", *item)
         .agg(
-            F.bool_or(is_new).alias("in_new"),
-            F.bool_or(~is_new).alias("in_old"),
-            latest(value, among=is_new).alias("new"),
-            latest(value, among=~is_new).alias("old"),
+            F.expr("bool_or(side = 'new') AS in_new"),
+            F.expr("bool_or(side = 'old') AS in_old"),
+            latest(value, "new", among="side = 'new'"),
+            latest(value, "old", among="side = 'old'"),
         )
     )
 
@@ -74,7 +73,7 @@ def rate_history(edits: DataFrame, values: Sequence[str]) -> DataFrame:
     keys = edits.groupBy(*RATE_KEY).agg(
         F.min("loaded_at").alias("at"),
         (F.min("row_id") < F.max("row_id")).alias("revised"),
-        F.struct(*[latest(name).alias(name) for name in values]).alias("today"),
+        F.struct(*map(latest, values)).alias("today"),
     )
     keys = materialize(keys.withColumn("today", F.when(F.col("revised"), F.col("today"))), "rate-keys")
     first_rows = keys.select(*RATE_VERSION, "yr", "at", F.lit(1).alias("known"))

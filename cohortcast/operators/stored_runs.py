@@ -75,13 +75,12 @@ def flows_with_exposure(edits: DataFrame) -> DataFrame:
 
     One aggregation finds the current rows of both feeds and matches them, in place of three shuffles.
     """
-    is_flow = F.col("is_flow")
     return (
         edits.groupBy(*RUN_REGION_YEAR, *COHORT)
         .agg(
-            (F.bool_or(is_flow) & F.bool_or(~is_flow)).alias("matched"),
-            latest("persons", among=~is_flow).alias("exposure"),
-            *[latest(name, among=is_flow).alias(name) for name in EXPOSED_FLOWS],
+            F.expr("bool_or(is_flow) AND bool_or(NOT is_flow) AS matched"),
+            latest("persons", "exposure", among="NOT is_flow"),
+            *[latest(name, among="is_flow") for name in EXPOSED_FLOWS],
         )
         .where("matched")
         .drop("matched")

@@ -55,7 +55,7 @@ def households_restated(spark: SparkSession, folder: str) -> DataFrame:
         .join(inputs.cohort_rates("HOUSEHOLDER"), ["rate_version", "yr", *COHORT], "left")
         .groupBy(*RUN_REGION_YEAR)
         .agg(
-            total(households("persons", "rate")).alias("households"),
+            total(households("persons", "rate").cast("long")).alias("households"),
             total("households").alias("stored_households"),
             total(F.when(in_households(), F.col("persons"))).alias("hhp_persons"),
         )

@@ -52,7 +52,7 @@ def latest_run_economy(spark: SparkSession, folder: str, output: str | None = No
     run_ids = [] if run_id is None else [run_id]
     store.replace(run_economic(inputs, store, run_ids), by=["run_id"])
     summary = store.read("emp_summary").where(F.col("run_id").isin(run_ids))
-    return as_series(summary, RUN_REGION_YEAR, summary.drop(*RUN_REGION_YEAR).columns)
+    return as_series(summary, RUN_REGION_YEAR)
 
 
 def civilian_population_by_band(spark: SparkSession, folder: str) -> DataFrame:

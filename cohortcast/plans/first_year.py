@@ -95,8 +95,8 @@ def lost_arrivals_audit(spark: SparkSession, folder: str) -> DataFrame:
     """The arrivals that the projection drops because no cell of their age is left after ageing."""
     inputs = Inputs.from_folder(spark, folder)
     vacated = _cells(inputs, MIGRATION, among=demography.vacated_cells(inputs.base_cells(), BASE_REGION))
-    lost = vacated.select(*SCENARIO_REGION, *COHORT, components.arrivals("persons", "din", "fin").alias("arrivals"))
-    return lost.where(F.col("arrivals") != 0)
+    lost = vacated.withColumn("arrivals", components.arrivals("persons", "din", "fin").cast("long"))
+    return lost.where("arrivals != 0").select(*SCENARIO_REGION, *COHORT, "arrivals")
 
 
 def _legacy_cells(inputs: Inputs, *rate_types: str) -> DataFrame:

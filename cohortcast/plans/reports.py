@@ -50,7 +50,7 @@ def report_latest_run_series(spark: SparkSession, folder: str) -> DataFrame:
 def report_population_by_race(spark: SparkSession, folder: str) -> DataFrame:
     """Yearly population of every stored run, in one column per race."""
     cells = Inputs.from_folder(spark, folder).stored_cells().where(_is_forecast_year())
-    by_race = cells.groupBy(*RUN_REGION_YEAR).agg(*spread("race_ethn", RACE_COLUMNS, "persons", total))
+    by_race = cells.groupBy(*RUN_REGION_YEAR).agg(*spread("race_ethn", RACE_COLUMNS, "persons", "coalesce(sum({}), 0)"))
     return by_race.orderBy(*RUN_REGION_YEAR)
 
 
@@ -150,8 +150,7 @@ def report_death_profile(spark: SparkSession, folder: str) -> DataFrame:
 def report_selector_domains(spark: SparkSession, folder: str) -> DataFrame:
     """The versions, years and races that the two rate reports can offer, with the first year of each."""
     report = lookup("rate_type", {"BIRTH": "fertility", "DEATH": "mortality"})
-    selectors = {"version": "rate_version", "year": "yr", "race": "race_ethn"}
-    choices = stacked("selector", "choice", {name: F.col(key).cast("string") for name, key in selectors.items()})
+    choices = stacked("selector", "choice", {"version": "string(rate_version)", "year": "string(yr)", "race": "race_ethn"})
     return (
         Inputs.from_folder(spark, folder)
         .cohort_rates("BIRTH", "DEATH")

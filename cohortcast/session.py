@@ -1,5 +1,6 @@
-"""A Spark session with the settings that suit these jobs."""
+"""Spark settings that suit these jobs. They affect only speed, and never override a choice of the user."""
 
+import re
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
@@ -7,28 +8,50 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-SETTINGS = {
-    "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
+DEFAULTS = {
     # One run or version can hold a large part of a table: split it even if that costs a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Cells compress to a few bytes each, so small files and shuffle blocks still hold much work.
-    "spark.sql.files.openCostInBytes": "256k",
+    # A cell takes three bytes on disk and over a hundred in memory. Going by file sizes, Spark would
+    # broadcast millions of cells and give a single task far too many.
+    "spark.sql.sources.fileCompressionFactor": "20",
     "spark.sql.files.maxPartitionBytes": "32m",
+    "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-    # Every projected year generates the same code; without a stage number it compiles only once.
-    "spark.sql.codegen.useIdInClassName": "false",
+    # This limit applies to sizes that Spark has measured, not estimated.
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "32m",
+    # Streaming state never expires, so it belongs on disk.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+# These can be set only when a session starts.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session. The settings affect only speed: every job is correct on any session."""
-    builder = SparkSession.builder.appName("cohortcast").config(map={**SETTINGS, **(settings or {})})
-    if master:
-        builder = builder.master(master)
-    return builder.getOrCreate()
+    builder = SparkSession.builder.appName("cohortcast").config(map={**STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    apply_defaults(spark)
+    return spark
+
+
+def apply_defaults(spark: SparkSession) -> None:
+    """Fill in the ``DEFAULTS`` that the session leaves unset."""
+    one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    for name, value in (DEFAULTS | (one_per_core if is_local(spark) else {})).items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
+
+def is_local(spark: SparkSession) -> bool:
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
 
 
 def side_by_side(spark: SparkSession, actions: Sequence[Callable[[], Any]]) -> list[Any]:

@@ -19,6 +19,7 @@ from cohortcast.domain import (
     RUN_REGION_YEAR,
 )
 from cohortcast.operators.edits import current_rows
+from cohortcast.session import apply_defaults
 from cohortcast.sources.schemas import INPUT_SCHEMAS, check_schema
 
 # The scenario id, if any, by which each outside publisher keys its figures.
@@ -40,6 +41,7 @@ class Inputs:
         stored_schema: Callable[[str], StructType] | None = None,
     ):
         """``read`` returns a table by name; ``Inputs(spark, spark.table)`` reads from the catalog."""
+        apply_defaults(spark)
         self.spark = spark
         self._read = cache(read)
         self._stored_schema = stored_schema or (lambda table: self.raw(table).schema)

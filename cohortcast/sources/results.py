@@ -7,7 +7,7 @@ from typing import NamedTuple, Self
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortcast.domain import NON_WAGE_INCOME
-from cohortcast.session import side_by_side
+from cohortcast.session import apply_defaults, side_by_side
 from cohortcast.sources.saved_table import SavedTable
 from cohortcast.sources.schemas import INPUT_SCHEMAS
 from cohortcast.sources.workspace import work_folder
@@ -119,6 +119,7 @@ class ResultStore:
     """A folder of result tables."""
 
     def __init__(self, spark: SparkSession, folder: str):
+        apply_defaults(spark)
         self.spark = spark
         self.folder = folder.rstrip("/")
 
