@@ -9,7 +9,8 @@ SCENARIO_REGION = ["dem_id", "region_id"]
 RUN_REGION = ["run_id", "region_id"]
 RUN_REGION_YEAR = [*RUN_REGION, "yr"]
 RATE_VERSION = ["rate_type", "rate_version"]
-RATE_KEY = [*RATE_VERSION, "yr", *COHORT]
+VERSION_YEAR = [*RATE_VERSION, "yr"]
+RATE_KEY = [*VERSION_YEAR, *COHORT]
 
 # Valid codes, with the names that reports show for them.
 RACES = {"B": "Black (NH)", "H": "Hispanic", "S": "Asian (NH)", "W": "White (NH)", "O": "Other (NH)"}

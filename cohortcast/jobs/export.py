@@ -1,15 +1,16 @@
 """Publishing the cells and flows of earlier runs as result tables."""
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortcast.functions.arithmetic import or_zero
+from cohortcast.operators.reshape import union_all
+from cohortcast.session import side_by_side
 from cohortcast.sources.inputs import Inputs
 from cohortcast.sources.results import ResultStore
-from cohortcast.sources.workspace import materialize
 
 # The published tables, and the columns that add up to each one's control total.
 CONTROL_COLUMNS = {
@@ -29,28 +30,38 @@ def export_runs(
     for name, values in (("run_id", run_ids), ("yr", years)):
         if values is not None:
             chosen &= F.col(name).isin(list(values))
-    flows = materialize(inputs.stored_flows().where(chosen), "flows")
-    tables = {
-        "population": inputs.stored_cells().where(chosen),
+    by = ["run_id", "yr"]
+    save_cells = partial(store.table("population").replace, inputs.stored_cells().where(chosen), by)
+    save_flows = partial(store.replace_from, inputs.stored_flows().where(chosen), _flow_tables, by)
+    side_by_side(store.spark, [save_cells, save_flows])
+
+
+def control_totals(store: ResultStore) -> DataFrame:
+    """The ``row_count`` and ``total`` of each published table, run and year, as read back."""
+    amounts = _published_amounts(store).groupBy("table_name", "run_id", "yr")
+    return amounts.agg(F.count("*").alias("row_count"), F.sum("amount").alias("total"))
+
+
+def latest_published_runs(store: ResultStore) -> list[int]:
+    """The greatest run id of each published table."""
+    latest = _published_amounts(store).groupBy("table_name").agg(F.max("run_id").alias("run_id"))
+    return sorted({table.run_id for table in latest.take(len(CONTROL_COLUMNS))})
+
+
+def _flow_tables(flows: DataFrame) -> dict[str, DataFrame]:
+    return {
         "mig_out": flows,
         "mig_in": flows,
         # Runs store the flows of mobile cells only, and no count of surviving newborns.
         "dead_pop": flows.withColumns({"gq_type": F.lit("HHP"), "mildep": F.lit("N")}),
         "new_born": flows.where(F.col("age") == 0).withColumn("new_born_survived", F.lit(None)),
     }
-    store.replace(tables, by=["run_id", "yr"])
 
 
-def control_totals(store: ResultStore) -> DataFrame:
-    """The ``row_count`` and ``total`` of each published table, run and year, as read back."""
-    amounts = [
+def _published_amounts(store: ResultStore) -> DataFrame:
+    return union_all(
         store.read(table).select(
             F.lit(table).alias("table_name"), "run_id", "yr", sum(map(or_zero, columns)).alias("amount")
         )
         for table, columns in CONTROL_COLUMNS.items()
-    ]
-    return (
-        reduce(DataFrame.unionByName, amounts)
-        .groupBy("table_name", "run_id", "yr")
-        .agg(F.count("*").alias("row_count"), F.sum("amount").alias("total"))
     )

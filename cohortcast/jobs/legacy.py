@@ -9,15 +9,15 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortcast.domain import CELL, COHORT, PLACEHOLDER_ID, SCENARIO_REGION
+from cohortcast.domain import CELL, COHORT, PLACEHOLDER_ID, RUN_REGION_YEAR, SCENARIO_REGION
 from cohortcast.jobs.intake import accept_runnable, request_name, stamp_runs
 from cohortcast.operators import legacy
 from cohortcast.operators.rates import LEGACY_VERSION_COLUMNS, LONG_MIGRATION_COLUMNS, only, scenario_rates
+from cohortcast.operators.reshape import union_all
 from cohortcast.operators.scenarios import demographic_scenarios, scenario_cells
 from cohortcast.sources.inputs import Inputs
 from cohortcast.sources.results import ResultStore
 from cohortcast.sources.run_log import RunLog
-from cohortcast.sources.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -44,34 +44,28 @@ def run_legacy(
     chosen = demographic_scenarios(inputs, choices.pop("dem_ids"), **choices)
     scenarios = accept_runnable(store, chosen.where(F.col("legacy_rate_id").isNotNull()))
     runs = RunLog(inputs, store).register(scenarios, PLACEHOLDER_ID, request or request_name("legacy", **choices))
-    runs = runs.select("run_id", "dem_id")
+    store.replace_from(stamp_runs(_cells(inputs, scenarios), runs), _tables, by=["run_id"], scope=runs)
+    return runs.select("run_id", "dem_id")
 
-    projected = materialize(legacy.project(inputs, scenarios), "legacy-cells")
-    base = scenario_cells(inputs, scenarios).select(
-        *SCENARIO_REGION, (F.col("start_yr") - 1).alias("yr"), *CELL, "persons", "households"
-    )
-    cells = projected.where(F.col("gq_type").isNotNull()).unionByName(
-        base.fillna({"households": 0}), allowMissingColumns=True
-    )
-    flows = stamp_runs(materialize(_flows(inputs, scenarios, cells), "legacy-flows"), runs)
-    tables = {
-        "population": stamp_runs(cells, runs),
+
+def _cells(inputs: Inputs, scenarios: DataFrame) -> DataFrame:
+    """The cells of the base year, where end_yr is null, and of every projected year, with next year's rates."""
+    base = scenario_cells(inputs, scenarios).withColumn("yr", F.col("start_yr") - 1)
+    base = base.select(*SCENARIO_REGION, "yr", *CELL, "persons", "households").fillna({"households": 0})
+    rates = scenario_rates(inputs, scenarios, only(LEGACY_VERSION_COLUMNS, *LONG_MIGRATION_COLUMNS, "DEATH"))
+    cells = union_all([legacy.project(inputs, scenarios), base])
+    return cells.join(rates.withColumn("yr", F.col("yr") - 1), ["dem_id", "yr", *COHORT], "left")
+
+
+def _tables(cells: DataFrame) -> dict[str, DataFrame]:
+    existing = cells.where("gq_type IS NOT NULL")
+    opening = existing.where("NOT yr <=> end_yr").withColumn("yr", F.col("yr") + 1)
+    flows = legacy.survive(legacy.migrate(opening))
+    return {
+        "population": existing,
         "net_migration": legacy.with_migration(flows),
         "non_migrating": flows.where(legacy.not_zero("non_mig_pop")),
         "deaths": flows.where(legacy.not_zero("deaths")),
         "survived": flows.where(legacy.not_zero("non_mig_pop")),
-        "summary": legacy.summarize(projected).join(runs, "dem_id"),
+        "summary": legacy.summarize(cells.where("end_yr IS NOT NULL"), RUN_REGION_YEAR),
     }
-    store.replace(tables, by=["run_id"], scope=runs)
-    return runs
-
-
-def _flows(inputs: Inputs, scenarios: DataFrame, cells: DataFrame) -> DataFrame:
-    """The migration and deaths of all projected years, from the cells that each began with."""
-    rates = scenario_rates(inputs, scenarios, only(LEGACY_VERSION_COLUMNS, *LONG_MIGRATION_COLUMNS, "DEATH"))
-    opening = (
-        cells.join(scenarios.select("dem_id", "end_yr"), "dem_id")
-        .where(F.col("yr") < F.col("end_yr"))
-        .withColumn("yr", F.col("yr") + 1)
-    )
-    return legacy.survive(legacy.migrate(opening.join(rates, ["dem_id", "yr", *COHORT], "left")))

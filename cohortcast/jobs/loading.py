@@ -1,11 +1,12 @@
 """Taking in new input rows, and setting the faulty ones aside."""
 
 from datetime import UTC, date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortcast.domain import RATE_KEY
+from cohortcast.domain import RATE_KEY, VERSION_YEAR
 from cohortcast.operators.edits import current_rows, has_key
 from cohortcast.operators.validation import ACCEPTED, rate_problems, with_base_status
 from cohortcast.session import side_by_side
@@ -39,27 +40,24 @@ def validate_base_population(inputs: Inputs, store: ResultStore) -> DataFrame:
 
 def validate_rates(inputs: Inputs, store: ResultStore) -> DataFrame:
     """Save and return ``rate_problems``: each faulty rate row, once for every rule that it breaks."""
-    problems = store.table("rate_problems")
-    problems.overwrite(rate_problems(inputs.checked("migration_rates"), inputs.checked("cohort_rates")))
-    return problems.read()
+    problems = rate_problems(inputs.checked("migration_rates"), inputs.checked("cohort_rates"))
+    return store.table("rate_problems").overwrite(problems)
 
 
 def merge_rate_load(store: ResultStore, edits: DataFrame) -> None:
     """Merge a load into ``current_rates``. Edits without a full key go to ``keyless_rates``.
 
-    Only edits later than the saved ones are written, so loads may come twice and in any order.
+    Only the years of the versions that the load touches are written again. The later edit of a key
+    always wins, so loads may come twice and in any order.
     """
     rates = store.table("current_rates")
-    saved = rates.read().select(*RATE_KEY, F.col("row_id").alias("saved_row_id"))
-    contenders = edits.unionByName(saved, allowMissingColumns=True)
-    last_saved = F.max("saved_row_id").alias("saved_row_id")
-    newest = current_rows(contenders, RATE_KEY, ["rate", "row_id", "loaded_at"], last_saved)
-    winners = newest.where("saved_row_id IS NULL OR saved_row_id < row_id")
-    keyless = edits.where(~has_key(RATE_KEY)).distinct()
-    side_by_side(
-        store.spark,
-        [lambda: rates.replace(winners, RATE_KEY), lambda: store.table("keyless_rates").replace(keyless, ["row_id"])],
-    )
+    keyed, keyless = edits.where(has_key(RATE_KEY)), edits.where(~has_key(RATE_KEY)).distinct()
+
+    def merge() -> None:
+        contenders = keyed.unionByName(rates.read_matching(keyed.select(*VERSION_YEAR)))
+        rates.replace(current_rows(contenders, RATE_KEY, ["rate", "row_id", "loaded_at"]), VERSION_YEAR)
+
+    side_by_side(store.spark, [merge, partial(store.table("keyless_rates").replace, keyless, ["row_id"])])
 
 
 def merge_quarterly_loads(inputs: Inputs, store: ResultStore) -> DataFrame:

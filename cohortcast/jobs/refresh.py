@@ -5,10 +5,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortcast.domain import BASE_REGION, RATE_VERSION, SCENARIO_REGION
+from cohortcast.domain import BASE_REGION, SCENARIO_REGION, VERSION_YEAR
 from cohortcast.operators import projection
-from cohortcast.operators.rates import VERSION_COLUMNS, current_rates, versions_by_year
-from cohortcast.operators.scenarios import each_scenario_year, runnable_scenarios
+from cohortcast.operators.rates import DRAWS_VERSION, VERSION_COLUMNS, current_rates, versions_by_year
+from cohortcast.operators.scenarios import runnable_scenarios
 from cohortcast.operators.skew import fan_out
 from cohortcast.sources.inputs import Inputs
 from cohortcast.sources.results import ResultStore
@@ -38,14 +38,9 @@ def affected_regions(inputs: Inputs, since: datetime) -> DataFrame:
     """
     is_new = F.col("loaded_at") >= since
     scenarios = runnable_scenarios(inputs)
-    version_year = [*RATE_VERSION, "yr"]
-
-    new_rates = current_rates(inputs, list(VERSION_COLUMNS)).where(is_new).select(*version_year).distinct()
-    by_rates = versions_by_year(scenarios, VERSION_COLUMNS).join(new_rates, version_year)
-    new_draws = inputs.draws().where(is_new & (F.col("sex") == "F")).select("yr").distinct()
-    by_draws = scenarios.withColumn("yr", each_scenario_year()).join(new_draws, "yr")
-    wholly = by_rates.select("dem_id").union(by_draws.select("dem_id")).distinct()
-
+    versions = VERSION_COLUMNS | DRAWS_VERSION
+    new_rates = current_rates(inputs, list(versions)).where(is_new).select(*VERSION_YEAR).distinct()
+    wholly = versions_by_year(scenarios, versions).join(new_rates, VERSION_YEAR).select("dem_id").distinct()
     regions = inputs.base_cells().groupBy(*BASE_REGION).agg(F.bool_or(is_new).alias("new_cells"))
     return (
         fan_out(regions, scenarios.select("dem_id", "base_population_id"), ["base_population_id"], ["region_id"])

@@ -41,14 +41,14 @@ class ResumableForecast:
             return
         base_yr = F.col("start_yr") - 1
         cells = with_quarters_ratio(scenario_cells(self._inputs, new), SCENARIO_REGION)
-        self._save(cells.fillna(0, ["persons", "households"]).withColumn("yr", base_yr), new.withColumn("yr", base_yr))
+        self.save(cells.fillna(0, ["persons", "households"]).withColumn("yr", base_yr), new.withColumn("yr", base_yr))
 
     def advance(self, years: int) -> bool:
         """Project and save up to ``years`` more years of every started scenario; False if none had any."""
         due = self.due(years)
         if due.isEmpty():
             return False
-        self._save(self.project(due), due.withColumn("yr", each_scenario_year()))
+        self.save(self.project(due), due.withColumn("yr", each_scenario_year()))
         return True
 
     def due(self, years: int) -> DataFrame:
@@ -66,6 +66,7 @@ class ResumableForecast:
         opening = self.population.read_matching(last_finished)
         return projection.existing_cells(projection.project_from(self._inputs, due, opening))
 
-    def _save(self, cells: DataFrame, years: DataFrame) -> None:
+    def save(self, cells: DataFrame, years: DataFrame) -> None:
+        """Save the cells in place of any earlier ones of these ``years``, and only then list them as finished."""
         self.population.replace(cells, by=["dem_id", "yr"], scope=years)
         self._finished.append(years)

@@ -19,10 +19,7 @@ from pyspark.sql import functions as F
 from cohortcast.domain import BOY_SHARE, DERIVED_QUARTERS, MIGRATION_RATES, SCENARIO_REGION, TOP_AGE
 
 QUANTILES = {"p05": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
-RATE_DEFAULTS = {
-    **dict.fromkeys([*MIGRATION_RATES, "birth_rate", "fertile", "random_number"], 0.0),
-    "death_rate": 1.0,
-}
+RATE_DEFAULTS = {**dict.fromkeys([*MIGRATION_RATES, "birth_rate", "random_number"], 0.0), "death_rate": 1.0}
 
 
 @dataclass(frozen=True)
@@ -132,7 +129,7 @@ def _project_paths(rungs: pa.StructArray, span: range, factors: np.ndarray) -> I
         stayers = persons - sum(np.rint(persons * (rate[flow] * outflow)) for flow in ("dout", "fout"))
         arrivals = sum(np.rint(persons * (rate[flow] * inflow)) for flow in ("din", "fin"))
 
-        mothers = exists & (rates["fertile"] > 0)
+        mothers = exists & (sex == "F")
         births = np.rint(stayers[mothers] * (rate["birth_rate"][mothers] * fertility))
         boys = np.trunc(births * BOY_SHARE + rate["random_number"][mothers]).sum(axis=0)
         for code, born in (("M", boys), ("F", births.sum(axis=0) - boys)):

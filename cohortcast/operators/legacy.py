@@ -5,6 +5,8 @@ nobody lives past 100, INS and OTH cells are rebuilt from supplied ratios, and a
 a count null instead of falling back on a default.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from cohortcast.functions.arithmetic import column, headcount, or_zero, rounded_
 from cohortcast.functions.arrays import array_sum, let
 from cohortcast.functions.components import in_households, is_derived_quarters, is_mobile
 from cohortcast.operators import ladder
-from cohortcast.operators.rates import LEGACY_VERSION_COLUMNS, scenario_schedules
+from cohortcast.operators.rates import LEGACY_VERSION_COLUMNS
 from cohortcast.operators.reshape import spread, stacked
 from cohortcast.sources.inputs import Inputs
 
@@ -73,20 +75,22 @@ def project(inputs: Inputs, scenarios: DataFrame) -> DataFrame:
 
     A cohort without cells has one row with a null gq_type, so that no region drops out of a summary.
     """
-    rungs = ladder.for_scenarios(_rungs(inputs.base_cells()), scenarios, "base_population_id")
-    ladders = ladder.pack(rungs, scenario_schedules(inputs, scenarios, LEGACY_VERSION_COLUMNS))
+    cohorts = _cohorts(inputs.base_cells())
+    ladders = ladder.build(inputs, scenarios, LEGACY_VERSION_COLUMNS, cohorts, "base_population_id")
     base_cells = F.transform("rungs.cells", lambda cells: _cell(cells["has_mobile"], cells["mobile"].cast("double")))
     return _unfold_cells(ladder.climb(ladders, base_cells, _next_year))
 
 
-def summarize(cells: DataFrame) -> DataFrame:
+def summarize(cells: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The whole population and that of three residence types."""
     names = {"HHP": "hhp_persons", "INS": "ins_persons", "OTH": "oth_persons"}
-    return cells.groupBy(*SCENARIO_REGION, "yr").agg(
+    return cells.groupBy(*key).agg(
         total("persons").alias("population"), *spread("gq_type", names, "persons", "coalesce(sum({}), 0)")
     )
 
 
-def _rungs(cells: DataFrame) -> DataFrame:
+def _cohorts(cells: DataFrame) -> DataFrame:
+    """Fold each cohort's cells into its ``mobile`` persons and the ``settled`` cells that outlast a year."""
     mobile = is_mobile()
     stays = ~mobile & ~is_derived_quarters() & (F.col("age") < TOP_AGE)
     folded = F.struct(
@@ -95,7 +99,7 @@ def _rungs(cells: DataFrame) -> DataFrame:
         F.collect_list(F.when(stays, F.struct("gq_type", "mildep", "persons"))).alias("settled"),
     )
     cohorts = cells.repartition(*BASE_REGION, "race_ethn").groupBy(*BASE_REGION, *COHORT)
-    return ladder.add_empty_rungs(cohorts.agg(folded.alias("cells")), BASE_REGION)
+    return cohorts.agg(folded.alias("cells"))
 
 
 def _cell(exists: Column, persons: Column) -> Column:
@@ -104,6 +108,8 @@ def _cell(exists: Column, persons: Column) -> Column:
 
 
 def _next_year(cells: Column, rates: Column) -> Column:
+    """One year of a ladder's mobile cells."""
+
     def stayers(persons: Column, rate: Column) -> Column:
         return persons - rounded_product(persons, rate["dout"]) - rounded_product(persons, rate["fout"])
 
@@ -114,7 +120,7 @@ def _next_year(cells: Column, rates: Column) -> Column:
 
     def births(cell: Column, rate: Column) -> Column:
         born = rounded_product(stayers(cell["persons"], rate), rate["birth_rate"])
-        return F.when(rate["fertile"], ladder.split_by_sex(born, rate["random_number"]))
+        return F.when(rate["birth_rate"].isNotNull(), ladder.children(born, rate["random_number"]))
 
     def move_up(born: Column) -> Column:
         has_women = F.exists(F.zip_with(cells, "rungs.sex", lambda cell, sex: cell.isNotNull() & (sex == "F")), column)
@@ -132,6 +138,8 @@ def _next_year(cells: Column, rates: Column) -> Column:
 
 
 def _unfold_cells(rung_years: DataFrame) -> DataFrame:
+    """Turn each rung and year into its mobile and settled cells, and the INS and OTH cells they imply."""
+
     def cell(kind: str, persons: Column) -> Column:
         return F.struct(F.lit(kind).alias("gq_type"), F.lit("N").alias("mildep"), persons.alias("persons"))
 
@@ -144,5 +152,5 @@ def _unfold_cells(rung_years: DataFrame) -> DataFrame:
     return (
         rung_years.withColumn("kept", F.concat(F.coalesce(mobile, none), F.coalesce("cells.settled", none)))
         .withColumn("homes", F.filter("kept", lambda kept: kept["gq_type"] == "HHP"))
-        .select(*SCENARIO_REGION, "yr", *COHORT, F.inline_outer(F.concat("kept", F.coalesce(derived, none))))
+        .select(*SCENARIO_REGION, "end_yr", "yr", *COHORT, F.inline_outer(F.concat("kept", F.coalesce(derived, none))))
     )

@@ -1,19 +1,21 @@
 """Resolving a demographic scenario's version ids into its rates."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortcast.domain import COHORT, FIRST_YEAR, LAST_YEAR, MIGRATION_RATES, RATE_VERSION
-from cohortcast.operators.edits import has_key
-from cohortcast.operators.reshape import spread, stacked
-from cohortcast.operators.scenarios import each_scenario_year, first_year_only, scenario_cells
+from cohortcast.domain import COHORT, MIGRATION_RATES, RATE_KEY, RATE_VERSION, VERSION_YEAR
+from cohortcast.operators.edits import current_rows, has_key, latest
+from cohortcast.operators.reshape import spread, stacked, union_all
+from cohortcast.operators.scenarios import each_scenario_year, first_year_only, rate_years, scenario_cells
 from cohortcast.operators.skew import fan_out
 from cohortcast.sources.inputs import Inputs
 
-# The four-column migration table is handled as one more rate type.
+# The four-column migration table is handled as one more rate type, and so are the draws, as version 0.
 MIGRATION = "MIGRATION"
+DRAWS = "RANDOM"
+DRAWS_VERSION = {DRAWS: "0L"}
 
 # The column that each long-form rate type fills in a wide rate table.
 LONG_MIGRATION_COLUMNS = {name.upper(): name for name in MIGRATION_RATES}
@@ -24,6 +26,7 @@ RATE_COLUMNS = {
     "HOUSEHOLDER": "householder_rate",
     "INS": "ins_ratio",
     "OTH": "oth_ratio",
+    DRAWS: "random_number",
 }
 
 # The scenario column that names the version of each rate type, in the current and the older model.
@@ -33,9 +36,7 @@ VERSION_COLUMNS = {
     "DEATH": "death_rate_id",
     "HOUSEHOLDER": "householder_rate_id",
 }
-LEGACY_VERSION_COLUMNS = dict.fromkeys(
-    [*LONG_MIGRATION_COLUMNS, "BIRTH", "DEATH", "INS", "OTH"], "legacy_rate_id"
-)
+LEGACY_VERSION_COLUMNS = dict.fromkeys([*LONG_MIGRATION_COLUMNS, "BIRTH", "DEATH", "INS", "OTH"], "legacy_rate_id")
 
 
 def only(versions: Mapping[str, str], *rate_types: str) -> dict[str, str]:
@@ -49,19 +50,32 @@ def as_rate_type(migration: DataFrame) -> DataFrame:
     return renamed.withColumn("rate_type", F.lit(MIGRATION))
 
 
-def versions_by_year(
-    scenarios: DataFrame, versions: Mapping[str, str], keep: Sequence[str] = ("dem_id",)
-) -> DataFrame:
-    """One row per runnable scenario, projected year and rate type, with the version it uses."""
-    years = scenarios.withColumn("yr", each_scenario_year())
-    return years.select(*keep, "yr", stacked("rate_type", "rate_version", versions))
+def rate_edits(inputs: Inputs, rate_types: Sequence[str]) -> list[tuple[DataFrame, list[str]]]:
+    """The keyed edits of these rate types, for each table that holds some, with the names of its values.
+
+    Only women have birth rates and draws.
+    """
+    long_form = [kind for kind in rate_types if kind not in (MIGRATION, DRAWS)]
+    tables = [(inputs.raw("cohort_rates").where(F.col("rate_type").isin(long_form)), ["rate"])] if long_form else []
+    if MIGRATION in rate_types:
+        tables.append((as_rate_type(inputs.edits("migration_rates")), MIGRATION_RATES))
+    if DRAWS in rate_types:
+        as_rates = [f"'{DRAWS}' AS rate_type", f"{DRAWS_VERSION[DRAWS]} AS rate_version", "random_number AS rate"]
+        tables.append((inputs.edits("random_numbers").selectExpr("*", *as_rates), ["rate"]))
+    usable = has_key(RATE_KEY) & F.expr(f"sex = 'F' OR rate_type NOT IN ('BIRTH', '{DRAWS}')")
+    return [(edits.where(usable), values) for edits, values in tables]
 
 
 def current_rates(inputs: Inputs, rate_types: Sequence[str]) -> DataFrame:
-    """The current rates of the given types from both rate tables. Only women have birth rates."""
-    rates = inputs.cohort_rates().where(F.col("rate_type") != MIGRATION)
-    rates = rates.unionByName(as_rate_type(inputs.migration_rates()), allowMissingColumns=True)
-    return rates.where(F.col("rate_type").isin(*rate_types)).where("rate_type != 'BIRTH' OR sex = 'F'")
+    """The current rows of ``rate_edits`` in one table."""
+    tables = rate_edits(inputs, rate_types)
+    return union_all(current_rows(edits, RATE_KEY, [*values, "loaded_at"]) for edits, values in tables)
+
+
+def versions_by_year(scenarios: DataFrame, versions: Mapping[str, str], keep: Sequence[str] = ("dem_id",)) -> DataFrame:
+    """One row per runnable scenario, projected year and rate type, with the version it uses."""
+    years = scenarios.withColumn("yr", each_scenario_year())
+    return years.select(*keep, "yr", stacked(*RATE_VERSION, versions))
 
 
 def scenario_rates(inputs: Inputs, scenarios: DataFrame, versions: Mapping[str, str]) -> DataFrame:
@@ -70,10 +84,13 @@ def scenario_rates(inputs: Inputs, scenarios: DataFrame, versions: Mapping[str,
     No defaults are filled in. With birth rates come the stored ``random_number`` and ``fertile``,
     which tells a cohort whose birth rate is null from one that has no birth rate at all.
     """
-    users = versions_by_year(scenarios, versions)
-    rates = fan_out(current_rates(inputs, list(versions)), users, [*RATE_VERSION, "yr"], spread_by=COHORT)
-    columns = [F.max(name).alias(name) for name in MIGRATION_RATES if MIGRATION in versions]
-    columns += spread("rate_type", {t: name for t, name in RATE_COLUMNS.items() if t in versions}, "rate")
+    years = rate_years(scenarios)
+    needed = current_rates(inputs, list(versions)).where(F.col("yr").between(years[0], years[-1]))
+    rates = fan_out(needed, versions_by_year(scenarios, versions), VERSION_YEAR, spread_by=COHORT)
+    columns = [
+        F.expr(f"max(if(rate_type = '{rate_type}', {value}, NULL)) AS {name}")
+        for name, (rate_type, value) in _column_sources(versions).items()
+    ]
     # Leaving the year out of the partitioning lets the join to a scenario's cohorts reuse it.
     wide = (
         rates.repartition("dem_id", *COHORT)
@@ -85,47 +102,47 @@ def scenario_rates(inputs: Inputs, scenarios: DataFrame, versions: Mapping[str,
     return wide.join(inputs.draws().drop("loaded_at"), ["yr", *COHORT], "left")
 
 
-def scenario_schedules(inputs: Inputs, scenarios: DataFrame, versions: Mapping[str, str]) -> DataFrame:
-    """The rates of ``scenario_rates`` as one row per scenario and cohort.
+def scenario_schedules(inputs: Inputs, scenarios: DataFrame, versions: Mapping[str, str], years: range) -> DataFrame:
+    """One row per scenario and cohort, whose ``schedule`` is an array of its rates by year since start_yr.
 
-    Its ``schedule`` is an array by year since start_yr. The years of a version, forty at the most,
-    are packed before the version is copied to its scenarios.
+    ``years`` must cover the years of the scenarios. Only women have birth rates and draws.
     """
-
-    def by_year(rates: DataFrame, key: Sequence[str], values: Sequence[str]) -> DataFrame:
-        years = f"sequence({FIRST_YEAR}, array_max(map_keys(entries)))"
-        return (
-            rates.where(f"yr BETWEEN {FIRST_YEAR} AND {LAST_YEAR}")
-            .repartition(*key)
-            .groupBy(*key)
-            .agg(F.expr(f"map_from_entries(collect_list((yr, struct({', '.join(values)})))) AS entries"))
-            .selectExpr(*key, f"transform({years}, yr -> try_element_at(entries, yr)) AS by_year")
-        )
-
-    own_years = f"slice(by_year, start_yr - {FIRST_YEAR - 1}, end_yr - start_yr + 1)"
+    versions = {**versions, **DRAWS_VERSION}
     users = scenarios.select("dem_id", "start_yr", "end_yr", stacked(*RATE_VERSION, versions))
-    values = ["rate", "true AS listed", *(MIGRATION_RATES if MIGRATION in versions else [])]
-    packed = by_year(current_rates(inputs, list(versions)), [*RATE_VERSION, *COHORT], values)
-
-    sources = {name: (MIGRATION, name) for name in MIGRATION_RATES if MIGRATION in versions}
-    sources |= {name: (kind, "rate") for kind, name in RATE_COLUMNS.items() if kind in versions}
-    sources["fertile"] = ("BIRTH", "listed")
-    series = [
-        F.expr(f"coalesce(any_value(if(rate_type = '{kind}', years.{field}, NULL), true), array()) AS {name}")
-        for name, (kind, field) in sources.items()
+    series = union_all(_current_by_year(edits, values, years) for edits, values in rate_edits(inputs, list(versions)))
+    own_years = ", ".join(
+        f"slice({value}, start_yr - {years[0] - 1}, end_yr - start_yr + 1) AS {value}"
+        for value in series.drop(*RATE_VERSION, *COHORT).columns
+    )
+    columns = [
+        F.expr(f"coalesce(by_type['{rate_type}'].{value}, array()) AS {name}")
+        for name, (rate_type, value) in _column_sources(versions).items()
     ]
     return (
-        fan_out(packed, users, RATE_VERSION, spread_by=COHORT)
-        .withColumn("years", F.expr(own_years))
+        fan_out(series, users, RATE_VERSION, spread_by=COHORT)
+        .selectExpr("dem_id", *COHORT, f"(rate_type, struct({own_years})) AS entry")
         .repartition("dem_id", *COHORT)
-        .groupBy("dem_id", *COHORT, "start_yr", "end_yr")
-        .agg(*series)
-        .join(by_year(inputs.draws().where("sex = 'F'"), COHORT, ["random_number"]), COHORT, "left")
-        .withColumn("random_number", F.expr(f"coalesce({own_years}.random_number, array())"))
-        .select("dem_id", *COHORT, F.arrays_zip(*sources, "random_number").alias("schedule"))
+        .groupBy("dem_id", *COHORT)
+        .agg(F.expr("map_from_entries(collect_list(entry)) AS by_type"))
+        .select("dem_id", *COHORT, F.arrays_zip(*columns).alias("schedule"))
     )
 
 
+def _current_by_year(edits: DataFrame, values: Sequence[str], years: range) -> DataFrame:
+    """Each version and cohort's current ``values`` as arrays by year, forty at the most.
+
+    One aggregation both finds the current rows and packs them, so a row per cohort is shuffled, not per year.
+    """
+    series = [F.array(*[latest(value, among=f"yr = {yr}") for yr in years]).alias(value) for value in values]
+    return edits.where(F.col("yr").between(years[0], years[-1])).groupBy(*RATE_VERSION, *COHORT).agg(*series)
+
+
+def _column_sources(rate_types: Collection[str]) -> dict[str, tuple[str, str]]:
+    """The rate type and the value from which each column of a wide rate table comes."""
+    migration = {name: (MIGRATION, name) for name in MIGRATION_RATES if MIGRATION in rate_types}
+    return migration | {name: (kind, "rate") for kind, name in RATE_COLUMNS.items() if kind in rate_types}
+
+
 def with_rates(cells: DataFrame, rates: DataFrame) -> DataFrame:
     """Add its scenario's rates to each cell; they are null where the cohort has none."""
     return cells.join(rates, ["dem_id", *COHORT], "left")

@@ -1,6 +1,7 @@
 """Moving between long and wide tables."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,11 @@ def stacked(label: str, name: str, values: Mapping[str, str]) -> Column:
     return F.expr(f"inline(array({entries}))")
 
 
+def union_all(parts: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all parts, with null in the columns that a part lacks."""
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
+
+
 def as_series(wide: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row per key and other column, with its ``measure_name`` and ``amount``, null or not."""
     return wide.unpivot(list(key), None, "measure_name", "amount")

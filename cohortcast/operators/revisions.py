@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortcast.domain import RATE_KEY, RATE_VERSION
+from cohortcast.domain import RATE_KEY, VERSION_YEAR
 from cohortcast.functions.arithmetic import or_zero
 from cohortcast.operators.edits import has_key, latest
 from cohortcast.operators.reshape import stacked
@@ -76,7 +76,7 @@ def rate_history(edits: DataFrame, values: Sequence[str]) -> DataFrame:
         F.struct(*map(latest, values)).alias("today"),
     )
     keys = materialize(keys.withColumn("today", F.when(F.col("revised"), F.col("today"))), "rate-keys")
-    first_rows = keys.select(*RATE_VERSION, "yr", "at", F.lit(1).alias("known"))
+    first_rows = keys.select(*VERSION_YEAR, "at", F.lit(1).alias("known"))
 
     differs = F.expr(" OR ".join(f"NOT ({name} <=> today.{name})" for name in values))
     revisions = (
@@ -89,7 +89,7 @@ def rate_history(edits: DataFrame, values: Sequence[str]) -> DataFrame:
     spells = (
         over_earlier_rows(revisions, RATE_KEY, later_first, {"until": (F.min, F.col("loaded_at"))})
         .where("differs AND loaded_at < until")
-        .selectExpr(*RATE_VERSION, "yr", "stack(2, loaded_at, 1, until, -1) AS (at, outdated)")
+        .selectExpr(*VERSION_YEAR, "stack(2, loaded_at, 1, until, -1) AS (at, outdated)")
     )
     return first_rows.unionByName(spells, allowMissingColumns=True)
 
@@ -100,18 +100,17 @@ def changes_since(history: DataFrame, moments: DataFrame) -> DataFrame:
     Adds ``rate_keys``, ``added_keys`` and ``changed_keys``. The moments are merged into the history
     and read off its running totals, so the work grows with runs plus edits, not with their product.
     """
-    version_year = [*RATE_VERSION, "yr"]
     timeline = materialize(
-        history.unionByName(moments.select(*version_year, "at"), allowMissingColumns=True)
-        .groupBy(*version_year, "at")
+        history.unionByName(moments.select(*VERSION_YEAR, "at"), allowMissingColumns=True)
+        .groupBy(*VERSION_YEAR, "at")
         .agg(F.sum("known").alias("known"), F.sum("outdated").alias("outdated")),
         "rate-timeline",
     )
     later = {"added_keys": (F.sum, F.col("known")), "changed_keys": (F.sum, -F.col("outdated"))}
-    since = over_earlier_rows(timeline, version_year, -F.unix_micros("at"), later, TIME_BLOCK_BITS)
-    sizes = timeline.groupBy(*version_year).agg(F.sum("known").alias("rate_keys"))
+    since = over_earlier_rows(timeline, VERSION_YEAR, -F.unix_micros("at"), later, TIME_BLOCK_BITS)
+    sizes = timeline.groupBy(*VERSION_YEAR).agg(F.sum("known").alias("rate_keys"))
     return (
-        moments.join(since, [*version_year, "at"], "left")
-        .join(sizes, version_year, "left")
+        moments.join(since, [*VERSION_YEAR, "at"], "left")
+        .join(sizes, VERSION_YEAR, "left")
         .select(*moments.columns, *[or_zero(name).alias(name) for name in ("rate_keys", *later)])
     )

@@ -27,10 +27,6 @@ def is_runnable() -> Column:
     return F.expr(f"{FIRST_YEAR} <= start_yr AND start_yr <= end_yr AND end_yr <= {LAST_YEAR}")
 
 
-def is_scenario_year() -> Column:
-    return F.col("yr").between(F.col("start_yr"), F.col("end_yr"))
-
-
 def each_scenario_year() -> Column:
     return F.explode(F.sequence("start_yr", "end_yr"))
 
@@ -46,9 +42,7 @@ def choose(rows: DataFrame, id_column: str, ids: Sequence[int] | None) -> DataFr
     return chosen
 
 
-def demographic_scenarios(
-    inputs: Inputs, dem_ids: Sequence[int] | None = None, **overrides: int | None
-) -> DataFrame:
+def demographic_scenarios(inputs: Inputs, dem_ids: Sequence[int] | None = None, **overrides: int | None) -> DataFrame:
     """Scenario rows, with years or versions replaced by those ``overrides`` that are not None."""
     scenarios = choose(inputs.raw("dem_scenarios"), "dem_id", dem_ids).drop("desc_short")
     types = dict(scenarios.dtypes)
@@ -65,6 +59,12 @@ def legacy_scenarios(inputs: Inputs) -> DataFrame:
     return runnable_scenarios(inputs).where(F.col("legacy_rate_id").isNotNull())
 
 
+def rate_years(scenarios: DataFrame) -> range:
+    """The years that runnable scenarios span, as values, so that a filter on them reaches the scans."""
+    first_yr, last_yr = scenarios.agg(F.min("start_yr"), F.max("end_yr")).first()
+    return range(first_yr or FIRST_YEAR, (last_yr or FIRST_YEAR) + 1)
+
+
 def first_year_only(scenarios: DataFrame) -> DataFrame:
     return scenarios.withColumn("end_yr", F.col("start_yr"))
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cohortcast.domain import BASE_REGION, PLACEHOLDER_ID
 from cohortcast.jobs import loading
-from cohortcast.jobs.export import control_totals, export_runs
+from cohortcast.jobs.export import control_totals, export_runs, latest_published_runs
 from cohortcast.operators.scenarios import runnable_scenarios
 from cohortcast.sources.inputs import Inputs
 from cohortcast.sources.results import ResultStore
@@ -32,10 +32,9 @@ def run_results_export(spark: SparkSession, folder: str, output: str | None = No
     Each table's latest run is published once more at the end, since it is the one that may have
     been storing rows during the export.
     """
-    store = ResultStore.open(spark, output)
-    export_runs(Inputs.from_folder(spark, folder), store)
-    latest = control_totals(store).groupBy("table_name").agg(F.max("run_id").alias("run_id"))
-    export_runs(Inputs.from_folder(spark, folder), store, run_ids=[table.run_id for table in latest.collect()])
+    inputs, store = Inputs.from_folder(spark, folder), ResultStore.open(spark, output)
+    export_runs(inputs, store)
+    export_runs(inputs, store, run_ids=latest_published_runs(store))
     return control_totals(store)
 
 

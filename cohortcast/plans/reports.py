@@ -150,12 +150,12 @@ def report_death_profile(spark: SparkSession, folder: str) -> DataFrame:
 def report_selector_domains(spark: SparkSession, folder: str) -> DataFrame:
     """The versions, years and races that the two rate reports can offer, with the first year of each."""
     report = lookup("rate_type", {"BIRTH": "fertility", "DEATH": "mortality"})
-    choices = stacked("selector", "choice", {"version": "string(rate_version)", "year": "string(yr)", "race": "race_ethn"})
+    choices = {"version": "string(rate_version)", "year": "string(yr)", "race": "race_ethn"}
     return (
         Inputs.from_folder(spark, folder)
         .cohort_rates("BIRTH", "DEATH")
         .where((F.col("rate_type") == "BIRTH") | (F.col("age") < CHARTED_AGE_LIMIT))
-        .select(report.alias("report"), choices, "yr")
+        .select(report.alias("report"), stacked("selector", "choice", choices), "yr")
         .groupBy("report", "selector", "choice")
         .agg(F.count("*").alias("row_count"), F.min("yr").alias("first_yr"))
     )

@@ -1,6 +1,6 @@
 """The tables that the jobs write."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple, Self
 
@@ -10,7 +10,7 @@ from cohortcast.domain import NON_WAGE_INCOME
 from cohortcast.session import apply_defaults, side_by_side
 from cohortcast.sources.saved_table import SavedTable
 from cohortcast.sources.schemas import INPUT_SCHEMAS
-from cohortcast.sources.workspace import work_folder
+from cohortcast.sources.workspace import materialize, work_folder
 
 
 class Layout(NamedTuple):
@@ -32,6 +32,9 @@ _CELL = f"{_COHORT}, gq_type string, mildep string"
 _COUNTS = "persons bigint, households bigint"
 _RATE_KEY = f"rate_type string, rate_version bigint, yr int, {_COHORT}"
 _MIGRATION = "din double, dout double, fin double, fout double"
+_DELIVERIES = """
+    run_id bigint, period_start timestamp, word bigint, row_count int,
+    first_at timestamp, last_at timestamp, first_yr int, last_yr int"""
 
 LAYOUTS = {
     # Bookkeeping.
@@ -79,7 +82,7 @@ LAYOUTS = {
         "run_id",
     ),
     # Loading and validating inputs.
-    "current_rates": Layout(f"{_RATE_KEY}, rate double, row_id bigint, loaded_at timestamp"),
+    "current_rates": Layout(f"{_RATE_KEY}, rate double, row_id bigint, loaded_at timestamp", "rate_version"),
     "keyless_rates": Layout(INPUT_SCHEMAS["cohort_rates"]),
     "rate_problems": Layout(
         f"table_name string, row_id bigint, problem string, {_RATE_KEY}, rate double, {_MIGRATION}"
@@ -93,10 +96,10 @@ LAYOUTS = {
         f"migration_rate_id bigint, yr int, age int, race string, sex string, row_id bigint, {_MIGRATION}"
     ),
     "keyless_migration_rates": Layout(INPUT_SCHEMAS["migration_rates"]),
-    "rate_edits": Layout(f"row_id bigint, {_RATE_KEY}, rate double", "rate_version", ("yr",)),
+    "rate_edits": Layout(f"row_id bigint, {_RATE_KEY}, rate double", "rate_version"),
     "rate_alerts": Layout(f"row_id bigint, {_RATE_KEY}, old_rate double, new_rate double"),
     "daily_rate_edits": Layout(
-        "rate_type string, rate_version bigint, yr int, day_start timestamp, edits bigint"
+        "rate_type string, rate_version bigint, yr int, day_start timestamp, word bigint, row_count int", "rate_version"
     ),
     "scenario_impact": Layout("dem_id bigint, day_start timestamp, rate_type string, edits bigint, first_yr int"),
     "cell_edits": _by_run_and_year(f"{_CELL}, {_COUNTS}, row_id bigint"),
@@ -107,10 +110,9 @@ LAYOUTS = {
     "flow_rates": _by_run(
         "cohorts bigint, exposure bigint, deaths bigint, leavers bigint, death_rate double, leaving_rate double"
     ),
+    "hourly_deliveries": Layout(_DELIVERIES, "run_id"),
     "export_progress": Layout("run_id bigint, hour_start timestamp, row_count bigint, first_yr int, last_yr int"),
-    "export_slots": Layout(
-        "run_id bigint, slot_start timestamp, first_at timestamp, last_at timestamp, row_count bigint, last_yr int"
-    ),
+    "slot_deliveries": Layout(_DELIVERIES, "run_id"),
     "export_sessions": Layout("run_id bigint, first_at timestamp, last_at timestamp, row_count bigint, last_yr int"),
 }
 
@@ -133,7 +135,7 @@ class ResultStore:
 
     def read(self, name: str, **values: int) -> DataFrame:
         """A whole table or a part of it, as in ``read("population", run_id=7, yr=2020)``."""
-        return self.table(name).read(**{column: (value, value) for column, value in values.items()})
+        return self.table(name).read(**{column: [value] for column, value in values.items()})
 
     def overwrite(self, tables: Mapping[str, DataFrame]) -> None:
         side_by_side(self.spark, [partial(self.table(name).overwrite, rows) for name, rows in tables.items()])
@@ -141,3 +143,22 @@ class ResultStore:
     def replace(self, tables: Mapping[str, DataFrame], by: Sequence[str], scope: DataFrame | None = None) -> None:
         """Replace the same keys in several tables at once; see ``SavedTable.replace``."""
         side_by_side(self.spark, [partial(self.table(name).replace, rows, by, scope) for name, rows in tables.items()])
+
+    def replace_from(
+        self,
+        cells: DataFrame,
+        derive: Callable[[DataFrame], Mapping[str, DataFrame]],
+        by: Sequence[str],
+        scope: DataFrame | None = None,
+    ) -> None:
+        """Like ``replace``, for the tables that ``derive`` makes of the same ``cells`` of runs and years.
+
+        The cells are computed and shuffled to their folders once for all of the tables.
+        """
+        population = self.table("population")
+        tables = derive(materialize(population.gather(cells), "cells"))
+
+        def save(table: SavedTable, rows: DataFrame) -> None:
+            table.replace(rows, by, scope, gathered=table.folders == population.folders)
+
+        side_by_side(self.spark, [partial(save, self.table(name), rows) for name, rows in tables.items()])

@@ -2,7 +2,7 @@
 
 Every write goes to a new numbered *load* and counts only once its commit marker exists::
 
-    <table>/rows/load=3/block=0/yr=2012/...    the rows of load 3
+    <table>/rows/load=3/yr=2012/block=0/...    the rows of load 3
     <table>/replaces/load=3/...                the keys whose earlier rows it replaces
     <table>/commits/3-replace-run_id           its marker
 
@@ -11,10 +11,10 @@ run or year rewrites no other. Overwriting a folder per run and year would need
 files and is not atomic. Nothing is ever deleted. A table has one writer at a time.
 """
 
-from collections.abc import Sequence
-from typing import Any, NamedTuple
+from collections.abc import Collection, Iterable, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -31,6 +31,8 @@ class Load(NamedTuple):
 
 
 class SavedTable:
+    """A table under ``path`` with a declared ``schema``, to which all rows are cast."""
+
     def __init__(
         self,
         spark: SparkSession,
@@ -43,25 +45,25 @@ class SavedTable:
         self.spark = spark
         self.path = path
         self.types = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(schema)}
+        self.folders = [*partition_by, *(["block"] if cluster_by else [])]
         self._cluster_by = cluster_by
-        self._folders = (["block"] if cluster_by else []) + list(partition_by)
 
     def exists(self) -> bool:
         return bool(self._live_loads())
 
-    def read(self, **ranges: tuple[Any, Any]) -> DataFrame:
-        """The table as it is now, optionally within inclusive ranges such as ``yr=(2015, 2020)``.
+    def read(self, **choices: Collection[int]) -> DataFrame:
+        """The table as it is now, or the rows with some values, as in ``read(yr=[2015, 2020])``.
 
-        A range of the ``cluster_by`` id or of a partition column skips the other folders.
+        A choice of the ``cluster_by`` id or of a partition column skips the other folders.
         """
         loads = self._live_loads()
         if not loads:
             return self._empty()
+        if self._cluster_by in choices:
+            choices["block"] = {chosen >> BLOCK_BITS for chosen in choices[self._cluster_by]}
         rows = self._scan("rows", loads, self.types | ({"block": "bigint"} if self._cluster_by else {}))
-        for name, (low, high) in ranges.items():
-            rows = rows.where(F.col(name).between(low, high))
-            if name == self._cluster_by:
-                rows = rows.where(F.col("block").between(low >> BLOCK_BITS, high >> BLOCK_BITS))
+        for name, values in choices.items():
+            rows = rows.where(F.col(name).isin(list(values)))
         for key in sorted({load.key for load in loads if load.key}):
             replacing = [load for load in loads if load.key == key]
             replaced = self._scan("replaces", replacing, {name: self.types[name] for name in key})
@@ -70,51 +72,63 @@ class SavedTable:
         return rows.select(*self.types)
 
     def read_around(self, keys: DataFrame) -> DataFrame:
-        """The rows in the range of ids and partitions that ``keys`` span, which must not be null."""
-        names = [name for name in (self._cluster_by, *self._folders) if name in keys.columns]
-        if not names:
+        """The rows of the folders in which ``keys`` would lie. Only the folders' names are collected."""
+        keys = self._with_block(keys) if self._cluster_by in keys.columns else keys
+        names = [name for name in self.folders if name in keys.columns]
+        if not names or not self.exists():
             return self.read()
-        spans = keys.agg(*[F.struct(F.min(name), F.max(name)).alias(name) for name in names]).first()
-        return self._empty() if spans[0][0] is None else self.read(**spans.asDict())
+        return self.read(**keys.agg(*[F.collect_set(name).alias(name) for name in names]).first().asDict())
 
     def read_matching(self, keys: DataFrame) -> DataFrame:
         """The rows that agree with some row of ``keys`` in all of its columns."""
         return self.read_around(keys).join(keys.distinct(), keys.columns, "left_semi")
 
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Shuffle rows to their folders: a small folder goes to one task, and a large one to many."""
+        if not self.folders:
+            return rows
+        order = [*self.folders, *filter(None, [self._cluster_by])]
+        return self._with_block(rows).hint("rebalance", *self.folders).sortWithinPartitions(*order)
+
     def append(self, rows: DataFrame) -> DataFrame:
         """Add rows, and return them as saved."""
-        load = self._write(rows, "append")
-        self._commit(load)
-        return self._scan("rows", [load], self.types).select(*self.types)
+        return self._commit(self._write(self.gather(rows), "append"))
 
-    def replace(self, rows: DataFrame, by: Sequence[str], scope: DataFrame | None = None) -> DataFrame:
+    def replace(
+        self, rows: DataFrame, by: Sequence[str], scope: DataFrame | None = None, gathered: bool = False
+    ) -> DataFrame:
         """Put ``rows`` in place of the saved rows with the same ``by`` key, and return them as saved.
 
         Keys must not be null. ``scope``, if given, lists all keys to replace, including those that
-        end up with no rows.
+        end up with no rows. Rows that were ``gathered`` before are written without another shuffle.
         """
+        rows = rows if gathered else self.gather(rows)
         if not self.exists():
-            return self.append(rows)
+            return self._commit(self._write(rows, "append"))
         load = self._write(rows, "replace", by)
-        written = self._scan("rows", [load], self.types).select(*self.types)
-        keys = (written if scope is None else scope).select(*by).distinct()
+        keys = (self._rows_of(load) if scope is None else scope).select(*self._typed(by)).distinct()
         keys.write.parquet(f"{self.path}/replaces/load={load.number}")
-        self._commit(load)
-        return written
+        return self._commit(load)
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Put ``rows`` in place of the whole table."""
-        self._commit(self._write(rows, "overwrite"))
+    def overwrite(self, rows: DataFrame) -> DataFrame:
+        """Put ``rows`` in place of the whole table, and return them as saved."""
+        return self._commit(self._write(self.gather(rows), "overwrite"))
 
-    def compact(self) -> None:
-        """Rewrite the table as one load, after which readers no longer open the earlier ones."""
-        if len(self._live_loads()) > 1:
+    def compact(self, most_loads: int = 1) -> None:
+        """Rewrite a table of more than ``most_loads`` as one, after which readers skip the earlier loads."""
+        if len(self._live_loads()) > most_loads:
             self.overwrite(self.read())
 
     def _empty(self) -> DataFrame:
         nulls = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.types.items()]
         return self.spark.range(1).limit(0).selectExpr(*nulls)
 
+    def _typed(self, names: Iterable[str]) -> list[Column]:
+        return [F.expr(f"CAST({name} AS {self.types[name]}) AS {name}") for name in names]
+
+    def _with_block(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("block", F.shiftright(self._cluster_by, BLOCK_BITS)) if self._cluster_by else rows
+
     def _live_loads(self) -> list[Load]:
         markers = (name.split("-") for name in Folder(self.spark, f"{self.path}/commits").names())
         loads = sorted(Load(int(number), mode, tuple(key)) for number, mode, *key in markers)
@@ -126,19 +140,17 @@ class SavedTable:
         reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/{part}")
         return reader.parquet(*[f"{self.path}/{part}/load={load.number}" for load in loads])
 
-    def _write(self, rows: DataFrame, mode: str, key: Sequence[str] = ()) -> Load:
+    def _rows_of(self, load: Load) -> DataFrame:
+        return self._scan("rows", [load], self.types).select(*self.types)
+
+    def _write(self, gathered: DataFrame, mode: str, key: Sequence[str] = ()) -> Load:
         # A failed load keeps its number, so its leftovers are never mixed into the next one.
         taken = [int(name.removeprefix("load=")) for name in Folder(self.spark, f"{self.path}/rows").names()]
         load = Load(max(taken, default=0) + 1, mode, tuple(key))
-        rows = rows.selectExpr(*[f"CAST({name} AS {kind}) AS {name}" for name, kind in self.types.items()])
-        if self._cluster_by:
-            rows = rows.withColumn("block", F.shiftright(self._cluster_by, BLOCK_BITS))
-        if self._folders:
-            # Rebalancing gathers small folders into one file each and splits large ones.
-            order = [*self._folders, *filter(None, [self._cluster_by])]
-            rows = rows.hint("rebalance", *self._folders).sortWithinPartitions(*order)
-        rows.write.partitionBy(*self._folders).parquet(f"{self.path}/rows/load={load.number}")
+        rows = gathered.select(*self._typed(self.types), *(["block"] if self._cluster_by else []))
+        rows.write.partitionBy(*self.folders).parquet(f"{self.path}/rows/load={load.number}")
         return load
 
-    def _commit(self, load: Load) -> None:
+    def _commit(self, load: Load) -> DataFrame:
         Folder(self.spark, f"{self.path}/commits").mark("-".join([str(load.number), load.mode, *load.key]))
+        return self._rows_of(load)

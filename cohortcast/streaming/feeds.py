@@ -18,6 +18,8 @@ from cohortcast.sources.schemas import INPUT_SCHEMAS
 from cohortcast.sources.workspace import work_folder
 
 BYTES_PER_BATCH = 64 * 2**30
+# Every batch adds a load to its tables; beyond this many they are compacted.
+MOST_LOADS = 256
 
 StreamingJob = Callable[..., DataStreamWriter]
 
@@ -29,14 +31,55 @@ def read_feed(spark: SparkSession, inbox: str, table: str) -> DataFrame:
 
 
 def on_each_batch(
-    changes: DataFrame, store: ResultStore, name: str, save: Callable[[DataFrame], None]
+    changes: DataFrame, store: ResultStore, tables: Sequence[str], save: Callable[[DataFrame], None]
 ) -> DataStreamWriter:
-    """Hand each batch of new or changed rows to ``save``, keeping the checkpoint beside the tables."""
-    return (
-        changes.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{store.folder}/checkpoints/{name}")
-        .foreachBatch(lambda batch, _batch_id: save(batch))
-    )
+    """Hand each batch of new or changed rows to ``save``, which writes ``tables``.
+
+    The checkpoint is kept beside the tables, under the name of the first.
+    """
+
+    def take(batch: DataFrame, _batch_id: int) -> None:
+        save(batch)
+        for name in tables:
+            store.table(name).compact(MOST_LOADS)
+
+    writer = changes.writeStream.outputMode("update").foreachBatch(take)
+    return writer.option("checkpointLocation", f"{store.folder}/checkpoints/{tables[0]}")
+
+
+def keep_summary(
+    changes: DataFrame,
+    store: ResultStore,
+    summarize: Callable[[DataFrame], DataFrame],
+    *,
+    table: str,
+    history: str,
+    group: Sequence[str],
+    key: Sequence[str] | None = None,
+) -> DataStreamWriter:
+    """Keep a ``table`` whose rows a late edit can change or withdraw.
+
+    Each batch is added to the ``history`` table, and every ``group`` that it touches is summarized
+    afresh. That replaces the group's rows or, if the table lacks those columns, the rows of equal ``key``.
+    ``summarize`` must not be swayed by repeated rows, since a batch that failed is added again.
+    """
+
+    def save(batch: DataFrame) -> None:
+        touched = store.table(history).append(batch).select(*group)
+        summary = summarize(store.table(history).read_matching(touched))
+        store.table(table).replace(summary, key or group, scope=None if key else touched)
+
+    return on_each_batch(changes, store, [table, history], save)
+
+
+def count_once(edits: DataFrame, key: Sequence[Column | str], *more: Column) -> DataFrame:
+    """The ``row_count`` of distinct row ids so far, per key and ``word`` of 64 consecutive ids.
+
+    The state is one bit per id. Unlike ``dropDuplicates`` this aggregates before the shuffle, so a
+    row that is delivered a billion times does not go to one task a billion times.
+    """
+    seen = F.expr("bit_count(bit_or(shiftleft(1L, int(row_id & 63)))) AS row_count")
+    return edits.groupBy(*key, F.shiftright("row_id", 6).alias("word")).agg(seen, *more)
 
 
 def period_start(length: str) -> Column:

@@ -1,10 +1,12 @@
 """Streaming jobs over the edits of rates."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from cohortcast.domain import MIGRATION_RATES, RATE_KEY, RATE_VERSION
+from cohortcast.domain import MIGRATION_RATES, RATE_KEY, RATE_VERSION, VERSION_YEAR
 from cohortcast.operators.edits import current_and_keyless_rows, has_key
 from cohortcast.operators.rates import VERSION_COLUMNS, only, versions_by_year
 from cohortcast.operators.revisions import large_revisions
@@ -13,7 +15,7 @@ from cohortcast.operators.skew import fan_out
 from cohortcast.sources.inputs import Inputs
 from cohortcast.sources.results import ResultStore
 from cohortcast.sources.workspace import cached
-from cohortcast.streaming.feeds import StreamingJob, on_each_batch, period_start, replay
+from cohortcast.streaming.feeds import count_once, keep_summary, on_each_batch, period_start, replay
 
 # An edit raises an alert when it moves a rate by more than this share of its old value.
 ALERT_TOLERANCE = 0.1
@@ -32,57 +34,33 @@ def keep_migration_rates(edits: DataFrame, store: ResultStore) -> DataStreamWrit
             store.table("keyless_migration_rates").replace(rates.where(~has_key(key)), ["row_id"])
 
     changes = current_and_keyless_rows(edits, key, [*MIGRATION_RATES, "loaded_at"])
-    return on_each_batch(changes, store, "current_migration_rates", save)
+    return on_each_batch(changes, store, ["current_migration_rates", "keyless_migration_rates"], save)
 
 
 def keep_rate_alerts(edits: DataFrame, store: ResultStore) -> DataStreamWriter:
-    """Keep ``rate_alerts``.
-
-    A late edit can add, change or withdraw the alerts of its key, so edits are saved, and each batch
-    works out the alerts afresh for the years of the rate versions that it touches.
-    """
-    version_year = [*RATE_VERSION, "yr"]
-
-    def save(batch: DataFrame) -> None:
-        history = store.table("rate_edits")
-        touched = history.append(batch).select(*version_year)
-        alerts = large_revisions(history.read_matching(touched), ALERT_TOLERANCE)
-        store.table("rate_alerts").replace(alerts, version_year, scope=touched)
-
-    return on_each_batch(edits.where(has_key(RATE_KEY)), store, "rate_alerts", save)
+    """Keep ``rate_alerts``. A late edit can add, change or withdraw the alerts of its key."""
+    keyed, alerts = edits.where(has_key(RATE_KEY)), partial(large_revisions, tolerance=ALERT_TOLERANCE)
+    return keep_summary(keyed, store, alerts, table="rate_alerts", history="rate_edits", group=VERSION_YEAR)
 
 
-def keep_scenario_impact(scenarios: DataFrame) -> StreamingJob:
-    """A job that keeps ``scenario_impact`` for a fixed table of runnable scenarios.
+def keep_scenario_impact(edits: DataFrame, store: ResultStore, scenarios: DataFrame) -> DataStreamWriter:
+    """Keep ``scenario_impact`` for a fixed table of runnable scenarios.
 
     Edits are counted per version, year and day before they meet the scenarios that use the version.
     """
     versions = only(VERSION_COLUMNS, "BIRTH", "DEATH", "HOUSEHOLDER")
-    version_year = [*RATE_VERSION, "yr"]
-
-    def job(edits: DataFrame, store: ResultStore) -> DataStreamWriter:
-        def save(batch: DataFrame) -> None:
-            daily = store.table("daily_rate_edits")
-            touched = daily.replace(batch, [*version_year, "day_start"]).select(*RATE_VERSION, "day_start")
-            users = versions_by_year(scenarios, versions)
-            key = ["dem_id", "day_start", "rate_type"]
-            impact = (
-                fan_out(daily.read_matching(touched), users, version_year, spread_by=["day_start"])
-                .groupBy(*key)
-                .agg(F.sum("edits").alias("edits"), F.min("yr").alias("first_yr"))
-            )
-            store.table("scenario_impact").replace(impact, key)
-
-        counts = (
-            edits.where(has_key(RATE_KEY) & F.col("rate_type").isin(*versions))
-            .select("row_id", *version_year, period_start("1 day").alias("day_start"))
-            .dropDuplicates(["row_id"])
-            .groupBy(*version_year, "day_start")
-            .agg(F.count("*").alias("edits"))
-        )
-        return on_each_batch(counts, store, "scenario_impact", save)
-
-    return job
+    key = ["dem_id", "day_start", "rate_type"]
+
+    def impact(counts: DataFrame) -> DataFrame:
+        words = counts.groupBy(*VERSION_YEAR, "day_start", "word").agg(F.max("row_count").alias("edits"))
+        daily = words.groupBy(*VERSION_YEAR, "day_start").agg(F.sum("edits").alias("edits"))
+        touched = fan_out(daily, versions_by_year(scenarios, versions), VERSION_YEAR, spread_by=["day_start"])
+        return touched.groupBy(*key).agg(F.sum("edits").alias("edits"), F.min("yr").alias("first_yr"))
+
+    usable = edits.where(has_key(RATE_KEY) & F.col("rate_type").isin(*versions))
+    counts = count_once(usable, [*VERSION_YEAR, period_start("1 day").alias("day_start")])
+    days = [*RATE_VERSION, "day_start"]
+    return keep_summary(counts, store, impact, table="scenario_impact", history="daily_rate_edits", group=days, key=key)
 
 
 def stream_current_migration_rates(spark: SparkSession, folder: str) -> DataFrame:
@@ -99,5 +77,5 @@ def stream_rate_revision_alerts(spark: SparkSession, folder: str) -> DataFrame:
 def stream_scenario_impact(spark: SparkSession, folder: str) -> DataFrame:
     """How many edits of its birth, death and householder rates reached each scenario, by UTC day."""
     inputs = Inputs.from_folder(spark, folder)
-    job = keep_scenario_impact(runnable_scenarios(inputs))
+    job = partial(keep_scenario_impact, scenarios=runnable_scenarios(inputs))
     return replay(job, ["cohort_rates"], inputs).read("scenario_impact")

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -12,63 +12,36 @@ from cohortcast.operators.edits import current_rows, has_key
 from cohortcast.operators.stored_runs import cell_totals, exposure_edits, flows_with_exposure
 from cohortcast.sources.inputs import Inputs
 from cohortcast.sources.results import ResultStore
-from cohortcast.streaming.feeds import on_each_batch, period_start, replay
+from cohortcast.streaming.feeds import count_once, keep_summary, period_start, replay
 
 # A longer pause between a run's rows ends a session.
 SESSION_GAP = timedelta(minutes=30)
+RUN_PERIOD = ["run_id", "period_start"]
 
 
 def keep_run_totals(cell_edits: DataFrame, store: ResultStore) -> DataStreamWriter:
-    """Keep ``run_totals``.
-
-    A correction must take back the figure that it replaces. Instead of holding every cell as state,
-    the edits are saved by run and year, and each batch totals the region-years that it touches again.
-    """
-
-    def save(batch: DataFrame) -> None:
-        history = store.table("cell_edits")
-        touched = history.append(batch).select(*RUN_REGION_YEAR)
-        cells = current_rows(history.read_matching(touched), [*RUN_REGION_YEAR, *CELL], ["persons", "households"])
-        store.table("run_totals").replace(cell_totals(cells), RUN_REGION_YEAR)
-
-    return on_each_batch(cell_edits.where(has_key(CELL)), store, "run_totals", save)
+    """Keep ``run_totals``. A correction, or a year stored again, takes back the figures that it replaces."""
+    keyed = cell_edits.where(has_key(CELL))
+    return keep_summary(keyed, store, _run_totals, table="run_totals", history="cell_edits", group=RUN_REGION_YEAR)
 
 
 def keep_flow_rates(cell_edits: DataFrame, flow_edits: DataFrame, store: ResultStore) -> DataStreamWriter:
     """Keep ``flow_rates``. Either side of a match may come first, by any delay, or be corrected."""
-
-    def save(batch: DataFrame) -> None:
-        history = store.table("exposure_edits")
-        touched = history.append(batch).select(*RUN_REGION_YEAR)
-        rates = (
-            flows_with_exposure(history.read_matching(touched))
-            .groupBy(*RUN_REGION_YEAR)
-            .agg(
-                F.count("*").alias("cohorts"),
-                total("exposure").alias("exposure"),
-                total("deaths").alias("deaths"),
-                (total("mig_dout") + total("mig_fout")).alias("leavers"),
-            )
-            .withColumn("death_rate", F.try_divide("deaths", "exposure"))
-            .withColumn("leaving_rate", F.try_divide("leavers", "exposure"))
-        )
-        store.table("flow_rates").replace(rates, RUN_REGION_YEAR)
-
-    return on_each_batch(exposure_edits(cell_edits, flow_edits), store, "flow_rates", save)
+    edits = exposure_edits(cell_edits, flow_edits)
+    return keep_summary(edits, store, _flow_rates, table="flow_rates", history="exposure_edits", group=RUN_REGION_YEAR)
 
 
 def keep_export_progress(cell_edits: DataFrame, store: ResultStore) -> DataStreamWriter:
     """Keep ``export_progress``: the distinct rows of each run by UTC hour."""
-
-    def save(batch: DataFrame) -> None:
-        store.table("export_progress").replace(batch, ["run_id", "hour_start"])
-
-    hours = (
-        _deliveries(cell_edits)
-        .groupBy("run_id", period_start("1 hour").alias("hour_start"))
-        .agg(F.count("*").alias("row_count"), F.min("yr").alias("first_yr"), F.max("yr").alias("last_yr"))
+    return keep_summary(
+        _deliveries(cell_edits, timedelta(hours=1)),
+        store,
+        lambda deliveries: _by_period(deliveries).withColumnRenamed("period_start", "hour_start"),
+        table="export_progress",
+        history="hourly_deliveries",
+        group=RUN_PERIOD,
+        key=["run_id", "hour_start"],
     )
-    return on_each_batch(hours, store, "export_progress", save)
 
 
 def keep_export_sessions(cell_edits: DataFrame, store: ResultStore) -> DataStreamWriter:
@@ -78,42 +51,54 @@ def keep_export_sessions(cell_edits: DataFrame, store: ResultStore) -> DataStrea
     batch then joins up the slots of the runs it touches, so a late row can merge two sessions, and a
     run of any size comes down to a few dozen slots a day.
     """
+    slots = _deliveries(cell_edits, SESSION_GAP)
+    return keep_summary(slots, store, _sessions, table="export_sessions", history="slot_deliveries", group=["run_id"])
 
-    def save(batch: DataFrame) -> None:
-        saved_slots = store.table("export_slots")
-        touched = saved_slots.replace(batch, ["run_id", "slot_start"]).select("run_id")
-        store.table("export_sessions").replace(_join_slots(saved_slots.read_matching(touched)), ["run_id"])
 
-    slots = (
-        _deliveries(cell_edits)
-        .groupBy("run_id", period_start(f"{SESSION_GAP.seconds} seconds").alias("slot_start"))
+def _run_totals(edits: DataFrame) -> DataFrame:
+    return cell_totals(current_rows(edits, [*RUN_REGION_YEAR, *CELL], ["persons", "households"]))
+
+
+def _flow_rates(edits: DataFrame) -> DataFrame:
+    return (
+        flows_with_exposure(edits)
+        .groupBy(*RUN_REGION_YEAR)
         .agg(
-            F.min("loaded_at").alias("first_at"),
-            F.max("loaded_at").alias("last_at"),
-            F.count("*").alias("row_count"),
-            F.max("yr").alias("last_yr"),
+            F.count("*").alias("cohorts"),
+            total("exposure").alias("exposure"),
+            total("deaths").alias("deaths"),
+            (total("mig_dout") + total("mig_fout")).alias("leavers"),
         )
+        .withColumn("death_rate", F.try_divide("deaths", "exposure"))
+        .withColumn("leaving_rate", F.try_divide("leavers", "exposure"))
     )
-    return on_each_batch(slots, store, "export_sessions", save)
 
 
-def _deliveries(cell_edits: DataFrame) -> DataFrame:
-    return cell_edits.select("row_id", "run_id", "yr", "loaded_at").dropDuplicates(["row_id"])
+def _extremes() -> list[Column]:
+    earliest = [F.min(name).alias(name) for name in ("first_at", "first_yr")]
+    return earliest + [F.max(name).alias(name) for name in ("last_at", "last_yr")]
+
+
+def _deliveries(cell_edits: DataFrame, period: timedelta) -> DataFrame:
+    at, yr = F.col("loaded_at"), F.col("yr")
+    rows = cell_edits.withColumns({"first_at": at, "last_at": at, "first_yr": yr, "last_yr": yr})
+    return count_once(rows, ["run_id", period_start(f"{period.seconds} seconds").alias("period_start")], *_extremes())
 
 
-def _join_slots(slots: DataFrame) -> DataFrame:
-    in_time = Window.partitionBy("run_id").orderBy("slot_start")
+def _by_period(deliveries: DataFrame) -> DataFrame:
+    words = deliveries.groupBy(*RUN_PERIOD, "word").agg(F.max("row_count").alias("row_count"), *_extremes())
+    return words.groupBy(*RUN_PERIOD).agg(F.sum("row_count").alias("row_count"), *_extremes())
+
+
+def _sessions(deliveries: DataFrame) -> DataFrame:
+    in_time = Window.partitionBy("run_id").orderBy("period_start")
     pause = F.unix_micros("first_at") - F.unix_micros(F.lag("last_at").over(in_time))
     return (
-        slots.withColumn("resumes", pause > SESSION_GAP // timedelta(microseconds=1))
+        _by_period(deliveries)
+        .withColumn("resumes", pause > SESSION_GAP // timedelta(microseconds=1))
         .withColumn("session", F.count_if("resumes").over(in_time))
         .groupBy("run_id", "session")
-        .agg(
-            F.min("first_at").alias("first_at"),
-            F.max("last_at").alias("last_at"),
-            F.sum("row_count").alias("row_count"),
-            F.max("last_yr").alias("last_yr"),
-        )
+        .agg(F.sum("row_count").alias("row_count"), *_extremes())
     )
 
 
