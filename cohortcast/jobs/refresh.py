@@ -23,10 +23,13 @@ def save_forecast(inputs: Inputs, store: ResultStore) -> None:
 
 def refresh_forecast(inputs: Inputs, store: ResultStore, since: datetime) -> DataFrame:
     """Update a forecast made from the rows loaded before ``since``; return what was projected again."""
+    forecast = store.table("final_population")
+    if not forecast.exists():
+        raise ValueError(f"{store.folder} holds no forecast to refresh")
     regions = materialize(affected_regions(inputs, since), "affected-regions")
     scenarios = runnable_scenarios(inputs).join(regions, "dem_id", "left_semi")
     cells = projection.final_cells(projection.project(inputs, scenarios, regions))
-    store.table("final_population").replace(cells, by=SCENARIO_REGION, scope=regions)
+    forecast.replace(cells, by=SCENARIO_REGION, scope=regions)
     return regions
 
 

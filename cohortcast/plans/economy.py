@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortcast.domain import RUN_REGION_YEAR
-from cohortcast.jobs.economic import EMPLOYMENT_TABLES, INCOME_TABLES, run_economic
+from cohortcast.jobs.economic import EMPLOYMENT_TABLES, INCOME_TABLES, run_economic, run_latest
 from cohortcast.operators import employment, income
 from cohortcast.operators.assumptions import WORK_GROUP, Assumptions
 from cohortcast.operators.civilians import population_by_year, stored_population_by_band
 from cohortcast.operators.reshape import as_series
-from cohortcast.operators.scenarios import latest_run_id, linked_runs
+from cohortcast.operators.scenarios import linked_runs
 from cohortcast.operators.skew import fan_out
 from cohortcast.sources.inputs import Inputs
 from cohortcast.sources.results import ResultStore
@@ -48,10 +48,9 @@ def latest_run_economy(spark: SparkSession, folder: str, output: str | None = No
     replaces the run's rows instead of adding to them.
     """
     inputs, store = Inputs.from_folder(spark, folder), ResultStore.open(spark, output)
-    run_id = latest_run_id(inputs.raw("model_runs"))
-    run_ids = [] if run_id is None else [run_id]
-    store.replace(run_economic(inputs, store, run_ids), by=["run_id"])
-    summary = store.read("emp_summary").where(F.col("run_id").isin(run_ids))
+    results = run_latest(inputs, store)
+    store.replace(results, by=["run_id"])
+    summary = store.table("emp_summary").read_matching(results["emp_summary"].select("run_id"))
     return as_series(summary, RUN_REGION_YEAR)
 
 

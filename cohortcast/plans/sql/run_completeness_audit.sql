@@ -1,5 +1,5 @@
 -- The run log set against the stored cells.
--- uses: stored_totals, scenario_years
+-- uses: stored_totals, runnable
 WITH sized AS (SELECT *, max(cells) OVER (PARTITION BY run_id, region_id) AS fullest FROM stored_totals),
 stored AS (
     SELECT run_id, count(DISTINCT region_id) AS region_count, sum(cells)::BIGINT AS cell_count,
@@ -10,7 +10,7 @@ stored AS (
 gaps AS (
     SELECT run_id, count(region_id) - count(cells) AS missing_years
     FROM model_runs
-    JOIN scenario_years USING (dem_id)
+    JOIN (SELECT dem_id, unnest(generate_series(start_yr - 1, end_yr)) AS yr FROM runnable) USING (dem_id)
     LEFT JOIN (SELECT DISTINCT run_id, region_id FROM stored_totals) USING (run_id)
     LEFT JOIN stored_totals USING (run_id, region_id, yr)
     GROUP BY run_id

@@ -20,8 +20,9 @@ RECORDS_PER_FILE = 2_000_000
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
-    """Write a new folder of files in which null is an empty field and the empty string is ``""``."""
-    rows.write.options(**DIALECT, maxRecordsPerFile=RECORDS_PER_FILE).csv(path)
+    """Write a new folder of files in which null is an empty field, the empty string is ``""`` and arrays are JSON."""
+    arrays = {name: F.to_json(name) for name, kind in rows.dtypes if kind.startswith("array")}
+    rows.withColumns(arrays).write.options(**DIALECT, maxRecordsPerFile=RECORDS_PER_FILE).csv(path)
 
 
 def read_csv(

@@ -20,6 +20,7 @@ from cohortcast.domain import (
 )
 from cohortcast.operators.edits import current_rows
 from cohortcast.session import apply_defaults
+from cohortcast.sources import database
 from cohortcast.sources.schemas import INPUT_SCHEMAS, check_schema
 
 # The scenario id, if any, by which each outside publisher keys its figures.
@@ -55,8 +56,13 @@ class Inputs:
             lambda table: spark.read.parquet(f"{folder}/{table}.parquet").schema,
         )
 
+    @classmethod
+    def from_database(cls, spark: SparkSession, url: str, properties: Mapping[str, str] | None = None) -> Self:
+        """Read the tables of these names over JDBC, with connection ``properties`` such as the user."""
+        return cls(spark, lambda table: database.read_table(spark, url, table, properties))
+
     def with_tables(self, tables: Mapping[str, DataFrame]) -> Self:
-        """These inputs with some tables swapped, such as a cleaned or newly loaded base population."""
+        """These inputs with some tables swapped, such as a cleaned base population."""
         return type(self)(self.spark, lambda table: tables[table] if table in tables else self.raw(table))
 
     def loaded_before(self, instant: datetime) -> Self:

@@ -68,7 +68,7 @@ class SavedTable:
             replacing = [load for load in loads if load.key == key]
             replaced = self._scan("replaces", replacing, {name: self.types[name] for name in key})
             last = replaced.groupBy(*key).agg(F.max("load").alias("replaced_in"))
-            rows = rows.join(last, list(key), "left").where("replaced_in IS NULL OR load >= replaced_in")
+            rows = rows.join(last, list(key), "left").where("load >= coalesce(replaced_in, 0)").drop("replaced_in")
         return rows.select(*self.types)
 
     def read_around(self, keys: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from cohortcast.plain_sql import statements
 from cohortcast.sources.schemas import INPUT_SCHEMAS
 
 
@@ -55,3 +56,14 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             f"{field.name} differs in {(~same).sum()} rows, first:\n"
             f"{actual.slice(row, 1).to_pylist()}\n{expected.slice(row, 1).to_pylist()}"
         )
+
+
+def rows_of(rows: DataFrame, *columns: str) -> list[tuple]:
+    """Some or all columns as tuples, in ascending order with nulls first."""
+    chosen = rows.select(*columns) if columns else rows
+    return sorted(map(tuple, chosen.collect()), key=lambda row: [(value is not None, value) for value in row])
+
+
+def sql_rows(folder: str, statement: str) -> list[dict]:
+    """The rows of one of the library's plain SQL statements or steps."""
+    return run_sql(folder, statements()[statement]).to_pylist()
