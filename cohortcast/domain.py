@@ -3,6 +3,8 @@
 # A cohort is an age, race and sex; a cell splits it by residence type and military family status.
 COHORT = ["age", "race_ethn", "sex"]
 CELL = [*COHORT, "gq_type", "mildep"]
+# Labor force rates go by age band instead of age.
+WORK_GROUP = ["age_cat", "sex", "race_ethn"]
 
 BASE_REGION = ["base_population_id", "region_id"]
 SCENARIO_REGION = ["dem_id", "region_id"]

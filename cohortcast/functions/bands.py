@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from cohortcast.functions.arithmetic import ColumnOrName
 
-# The bands by which labor force rates and income shares are published.
+# The bands by which labor force rates and income shares are published. Every income band is a run of
+# whole work bands, so one banded table serves both models.
 WORK_BANDS = (
     "00_04 05_09 10_14 15_17 18_19 20_20 21_21 22_24 25_29 30_34 35_39 40_44 "
     "45_49 50_54 55_59 60_61 62_64 65_66 67_69 70_74 75_79 80_84 85_99"
@@ -17,22 +18,9 @@ WORKING_AGE = 15
 SENIOR_AGE = 65
 
 
-def first_age(band: str) -> int:
-    return int(band.partition("_")[0])
-
-
 def ages_of(band: str) -> range:
-    last = int(band.partition("_")[2])
-    return range(first_age(band), (OLDEST_BANDED_AGE if last == 99 else last) + 1)
-
-
-def work_bands_from(age: int) -> list[str]:
-    return [band for band in WORK_BANDS if first_age(band) >= age]
-
-
-def work_bands_in(income_band: str) -> list[str]:
-    """Every income band is a run of whole work bands, so one banded table serves both models."""
-    return [band for band in WORK_BANDS if first_age(band) in ages_of(income_band)]
+    first, last = map(int, band.split("_"))
+    return range(first, (OLDEST_BANDED_AGE if last == 99 else last) + 1)
 
 
 def age_band(age: ColumnOrName, bands: list[str]) -> Column:

@@ -46,7 +46,7 @@ def affected_regions(inputs: Inputs, since: datetime) -> DataFrame:
     wholly = versions_by_year(scenarios, versions).join(new_rates, VERSION_YEAR).select("dem_id").distinct()
     regions = inputs.base_cells().groupBy(*BASE_REGION).agg(F.bool_or(is_new).alias("new_cells"))
     return (
-        fan_out(regions, scenarios.select("dem_id", "base_population_id"), ["base_population_id"], ["region_id"])
+        fan_out(regions, scenarios.select("dem_id", "base_population_id"), ["base_population_id"])
         .join(wholly.withColumn("new_rates", F.lit(True)), "dem_id", "left")
         .where("new_cells OR new_rates")
         .select(*SCENARIO_REGION)

@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortcast.domain import RATE_VERSION
+from cohortcast.domain import RATE_VERSION, WORK_GROUP
 from cohortcast.functions.arithmetic import growth_multiplier
 from cohortcast.functions.labels import quoted
 from cohortcast.operators.edits import latest
@@ -13,7 +13,6 @@ from cohortcast.operators.reshape import spread, stacked
 from cohortcast.operators.skew import fan_out
 from cohortcast.sources.inputs import Inputs
 
-WORK_GROUP = ["age_cat", "sex", "race_ethn"]
 YEARLY_RATES = ["ur1", "wtlh_lh", "wh_whlh", "jlw", "trs_pct", "annual_pay_hp", "annual_pay_gq"]
 
 # The scenario column that names each rate type's version. The two unemployment ids are crossed.
@@ -60,14 +59,15 @@ class Assumptions:
         self._inputs = inputs
         self._scenarios = inputs.raw("econ_scenarios")
         users = self._scenarios.select("econ_id", stacked(*RATE_VERSION, ECON_VERSION_COLUMNS))
-        self._rates = fan_out(current_econ_rates(inputs), users, RATE_VERSION, ["yr", *WORK_GROUP, "sector"])
+        self._rates = fan_out(current_econ_rates(inputs), users, RATE_VERSION)
 
     def by_work_group(self) -> DataFrame:
         """Labor force participation (``lfpr``) and unemployment (``ur2``)."""
         return self._wide(["lfpr", "ur2"])
 
-    def by_year(self) -> DataFrame:
-        return self._wide(YEARLY_RATES)
+    def by_year(self, rate_types: Sequence[str] = tuple(YEARLY_RATES)) -> DataFrame:
+        """The target unemployment rate, the commuting, job and sales ratios, and military pay."""
+        return self._wide(rate_types)
 
     def by_sector(self) -> DataFrame:
         """Each row of the scenario's sector shares, with the sector's pay if there is one."""
@@ -94,7 +94,7 @@ class Assumptions:
     def income_shares(self) -> DataFrame:
         return self._inputs.income_shares()
 
-    def _wide(self, rate_types: Sequence[str], *more) -> DataFrame:
+    def _wide(self, rate_types: Sequence[str], *more: Column) -> DataFrame:
         return (
             self._rates.where(F.col("rate_type").isin(*rate_types))
             .groupBy("econ_id", *ECON_RATE_KEYS[rate_types[0]])

@@ -3,22 +3,22 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortcast.domain import BASE_REGION, COHORT
+from cohortcast.domain import BASE_REGION, COHORT, WORK_GROUP
 from cohortcast.functions.arithmetic import total
-from cohortcast.functions.bands import INCOME_BANDS, WORK_BANDS, age_band, work_bands_in
+from cohortcast.functions.bands import INCOME_BANDS, WORK_BANDS, age_band, ages_of
 from cohortcast.functions.components import in_households
-from cohortcast.functions.labels import quoted
 from cohortcast.operators.scenarios import linked_runs
+from cohortcast.operators.skew import broadcast_if_short
 from cohortcast.sources.inputs import Inputs
 
 ECONOMY_YEAR = ["run_id", "econ_id", "region_id", "yr"]
 
 
-def population_by_band(inputs: Inputs, cells: DataFrame, runs: DataFrame) -> DataFrame:
-    """Reduce the cells of linked ``runs`` to one row per region, year, work band, sex and race.
+def civilian_cells(inputs: Inputs, cells: DataFrame, runs: DataFrame) -> DataFrame:
+    """The household and military cells of linked ``runs``, with their work band and economic scenario.
 
     ``persons`` counts household residents less those whom the base population has on military duty.
-    The military counts come from the same pass, so no economic job reads the cells twice: a cell in
+    The military counts come from the same join, so no economic job reads the cells twice: a cell in
     military quarters looks up the personnel among its cohort's military families.
     """
     at_home = in_households()
@@ -27,39 +27,48 @@ def population_by_band(inputs: Inputs, cells: DataFrame, runs: DataFrame) -> Dat
         .where(at_home)
         .select(*BASE_REGION, *COHORT, "mildep", (F.col("persons") - F.col("not_mil")).alias("on_duty"))
     )
-    civilians = F.col("persons") - F.col("on_duty")
-    band = F.coalesce(age_band("age", WORK_BANDS), F.lit(""))
     return (
         cells.where(F.col("gq_type").isin("HHP", "MIL"))
         .withColumn("mildep", F.when(at_home, F.col("mildep")).otherwise("Y"))
-        .join(runs.select("run_id", "econ_id", "base_population_id"), "run_id")
+        .join(broadcast_if_short(runs.select("run_id", "econ_id", "base_population_id")), "run_id")
         .join(on_duty, [*BASE_REGION, *COHORT, "mildep"], "left")
-        .groupBy(*ECONOMY_YEAR, band.alias("age_cat"), "sex", "race_ethn")
-        .agg(
-            F.sum(F.when(at_home, civilians)).alias("persons"),
-            F.count_if(at_home & civilians.isNull()).alias("skipped_cells"),
-            F.bool_or(at_home).alias("has_households"),
-            F.bool_or(~at_home).alias("has_military"),
-            F.sum(F.when(~at_home, F.col("persons"))).alias("mil_gc_pop"),
-            F.sum(F.when(~at_home, F.col("on_duty"))).alias("mil_hh_pop"),
+        .select(
+            *[*ECONOMY_YEAR, *COHORT],
+            F.coalesce(age_band("age", WORK_BANDS), F.lit("")).alias("age_cat"),
+            F.when(at_home, F.col("persons") - F.col("on_duty")).alias("persons"),
+            at_home.alias("has_households"),
+            (~at_home).alias("has_military"),
+            F.when(~at_home, F.col("persons")).alias("mil_gc_pop"),
+            F.when(~at_home, F.col("on_duty")).alias("mil_hh_pop"),
         )
     )
 
 
-def stored_population_by_band(inputs: Inputs, cell_filter: Column | None = None) -> DataFrame:
-    """The bands of all linked runs' stored cells, or of those that pass a filter."""
-    cells = inputs.stored_cells() if cell_filter is None else inputs.stored_cells().where(cell_filter)
-    return population_by_band(inputs, cells, linked_runs(inputs))
+def stored_civilians(inputs: Inputs) -> DataFrame:
+    """The ``civilian_cells`` that all linked runs have stored."""
+    return civilian_cells(inputs, inputs.stored_cells(), linked_runs(inputs))
 
 
-def population_by_year(groups: DataFrame, *more: Column) -> DataFrame:
-    """Total the groups of each region and year; ``adults`` maps each income band to its civilians."""
-    adults = (f"'{band}', sum(if(age_cat IN ({quoted(work_bands_in(band))}), persons, NULL))" for band in INCOME_BANDS)
-    return groups.groupBy(*ECONOMY_YEAR).agg(
-        F.expr(f"map({', '.join(adults)}) AS adults"),
-        F.bool_or("has_households").alias("has_households"),
-        F.bool_or("has_military").alias("has_military"),
-        total("mil_gc_pop").alias("mil_gc_pop"),
-        total("mil_hh_pop").alias("mil_hh_pop"),
-        *more,
+def population_by_band(civilians: DataFrame) -> DataFrame:
+    """Total the cells of each region, year, work band, sex and race; ``age`` is the youngest among them."""
+    return civilians.groupBy(*ECONOMY_YEAR, *WORK_GROUP).agg(
+        F.min("age").alias("age"),
+        F.sum("persons").alias("persons"),
+        F.expr("count_if(has_households AND persons IS NULL) AS skipped_cells"),
+        *_residence_totals(),
     )
+
+
+def population_by_year(civilians: DataFrame, *more: Column) -> DataFrame:
+    """Total the cells or bands of each region and year; ``adults`` maps each income band to its civilians."""
+    adults = (
+        f"'{band}', sum(if(age BETWEEN {ages_of(band)[0]} AND {ages_of(band)[-1]}, persons, NULL))"
+        for band in INCOME_BANDS
+    )
+    by_year = civilians.groupBy(*ECONOMY_YEAR)
+    return by_year.agg(F.expr(f"map({', '.join(adults)}) AS adults"), *_residence_totals(), *more)
+
+
+def _residence_totals() -> list[Column]:
+    kinds = [F.bool_or(name).alias(name) for name in ("has_households", "has_military")]
+    return kinds + [total(name).alias(name) for name in ("mil_gc_pop", "mil_hh_pop")]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cohortcast.domain import COHORT, MIGRATION_RATES, RATE_KEY, RATE_VERSION, VERSION_YEAR
 from cohortcast.operators.edits import current_rows, has_key, latest
 from cohortcast.operators.reshape import spread, stacked, union_all
-from cohortcast.operators.scenarios import each_scenario_year, first_year_only, rate_years, scenario_cells
+from cohortcast.operators.scenarios import each_scenario_year, first_year_only, scenario_cells
 from cohortcast.operators.skew import fan_out
 from cohortcast.sources.inputs import Inputs
 
@@ -84,9 +84,8 @@ def scenario_rates(inputs: Inputs, scenarios: DataFrame, versions: Mapping[str,
     No defaults are filled in. With birth rates come the stored ``random_number`` and ``fertile``,
     which tells a cohort whose birth rate is null from one that has no birth rate at all.
     """
-    years = rate_years(scenarios)
-    needed = current_rates(inputs, list(versions)).where(F.col("yr").between(years[0], years[-1]))
-    rates = fan_out(needed, versions_by_year(scenarios, versions), VERSION_YEAR, spread_by=COHORT)
+    users = versions_by_year(scenarios, versions)
+    rates = fan_out(current_rates(inputs, list(versions)), users, VERSION_YEAR)
     columns = [
         F.expr(f"max(if(rate_type = '{rate_type}', {value}, NULL)) AS {name}")
         for name, (rate_type, value) in _column_sources(versions).items()
@@ -119,7 +118,7 @@ def scenario_schedules(inputs: Inputs, scenarios: DataFrame, versions: Mapping[s
         for name, (rate_type, value) in _column_sources(versions).items()
     ]
     return (
-        fan_out(series, users, RATE_VERSION, spread_by=COHORT)
+        fan_out(series, users, RATE_VERSION)
         .selectExpr("dem_id", *COHORT, f"(rate_type, struct({own_years})) AS entry")
         .repartition("dem_id", *COHORT)
         .groupBy("dem_id", *COHORT)

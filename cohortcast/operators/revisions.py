@@ -2,14 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortcast.domain import RATE_KEY, VERSION_YEAR
 from cohortcast.functions.arithmetic import or_zero
 from cohortcast.operators.edits import has_key, latest
 from cohortcast.operators.reshape import stacked
-from cohortcast.operators.skew import over_earlier_rows
+from cohortcast.operators.skew import broadcast_if_short, over_earlier_rows
 from cohortcast.sources.workspace import materialize
 
 # Times are counted in microseconds, so a block of 2 ** 32 is a little over an hour.
@@ -45,19 +45,13 @@ def beside_previous(
     )
 
 
-def revised_edits(edits: DataFrame, values: Sequence[str]) -> DataFrame:
-    """The distinct edits of the few rate keys that were edited more than once."""
-    revised = edits.groupBy(*RATE_KEY).agg((F.min("row_id") < F.max("row_id")).alias("revised")).where("revised")
-    distinct = edits.join(revised, RATE_KEY, "left_semi").select("row_id", *RATE_KEY, *values).distinct()
-    return materialize(distinct, "revised-edits")
-
-
 def large_revisions(edits: DataFrame, tolerance: float) -> DataFrame:
     """The edits that blank a rate, fill it, or move it by more than ``tolerance`` of its old value."""
     predecessor = {"old": (F.max, F.struct("row_id", "rate"))}
     old, new = F.col("old.rate"), F.col("rate")
+    revised = materialize(edits.groupBy(*RATE_KEY).agg(_is_revised()).where("revised"), "revised-keys")
     return (
-        over_earlier_rows(revised_edits(edits, ["rate"]), RATE_KEY, F.col("row_id"), predecessor)
+        over_earlier_rows(_edits_of(revised, edits, F.col("rate")), RATE_KEY, F.col("row_id"), predecessor)
         .where(F.col("old").isNotNull())
         .where((old.isNull() != new.isNull()) | (F.abs(new - old) > tolerance * F.abs(old)))
         .select("row_id", *RATE_KEY, old.alias("old_rate"), new.alias("new_rate"))
@@ -72,18 +66,14 @@ def rate_history(edits: DataFrame, values: Sequence[str]) -> DataFrame:
     """
     keys = edits.groupBy(*RATE_KEY).agg(
         F.min("loaded_at").alias("at"),
-        (F.min("row_id") < F.max("row_id")).alias("revised"),
+        _is_revised(),
         F.struct(*map(latest, values)).alias("today"),
     )
     keys = materialize(keys.withColumn("today", F.when(F.col("revised"), F.col("today"))), "rate-keys")
     first_rows = keys.select(*VERSION_YEAR, "at", F.lit(1).alias("known"))
 
     differs = F.expr(" OR ".join(f"NOT ({name} <=> today.{name})" for name in values))
-    revisions = (
-        edits.join(keys.where("revised"), RATE_KEY)
-        .select(*RATE_KEY, "row_id", "loaded_at", differs.alias("differs"))
-        .distinct()
-    )
+    revisions = _edits_of(keys.where("revised"), edits, F.col("loaded_at"), differs.alias("differs"))
     # An edit is in force from its own arrival until the first arrival of any later edit.
     later_first = F.bitwise_not("row_id")
     spells = (
@@ -114,3 +104,13 @@ def changes_since(history: DataFrame, moments: DataFrame) -> DataFrame:
         .join(sizes, VERSION_YEAR, "left")
         .select(*moments.columns, *[or_zero(name).alias(name) for name in ("rate_keys", *later)])
     )
+
+
+def _is_revised() -> Column:
+    return (F.min("row_id") < F.max("row_id")).alias("revised")
+
+
+def _edits_of(revised_keys: DataFrame, edits: DataFrame, *values: Column) -> DataFrame:
+    """The distinct edits of the rate keys, usually few, that were edited more than once."""
+    chosen = edits.join(broadcast_if_short(revised_keys), RATE_KEY)
+    return materialize(chosen.select("row_id", *RATE_KEY, *values).distinct(), "revised-edits")

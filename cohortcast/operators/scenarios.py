@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortcast.domain import CELL, FIRST_YEAR, LAST_YEAR
+from cohortcast.domain import FIRST_YEAR, LAST_YEAR
 from cohortcast.functions.labels import first_that_applies
 from cohortcast.operators.skew import fan_out
 from cohortcast.sources.inputs import Inputs
@@ -59,12 +59,6 @@ def legacy_scenarios(inputs: Inputs) -> DataFrame:
     return runnable_scenarios(inputs).where(F.col("legacy_rate_id").isNotNull())
 
 
-def rate_years(scenarios: DataFrame) -> range:
-    """The years that runnable scenarios span, as values, so that a filter on them reaches the scans."""
-    first_yr, last_yr = scenarios.agg(F.min("start_yr"), F.max("end_yr")).first()
-    return range(first_yr or FIRST_YEAR, (last_yr or FIRST_YEAR) + 1)
-
-
 def first_year_only(scenarios: DataFrame) -> DataFrame:
     return scenarios.withColumn("end_yr", F.col("start_yr"))
 
@@ -73,7 +67,7 @@ def scenario_cells(inputs: Inputs, scenarios: DataFrame, among: DataFrame | None
     """The base cells of each scenario, or those ``among`` some, with the scenario's ``start_yr``."""
     cells = inputs.base_cells() if among is None else among
     users = scenarios.select("dem_id", "base_population_id", "start_yr")
-    return fan_out(cells, users, ["base_population_id"], spread_by=["region_id", *CELL])
+    return fan_out(cells, users, ["base_population_id"])
 
 
 def link_runs(inputs: Inputs, runs: DataFrame) -> DataFrame:

@@ -5,29 +5,53 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortcast.sources.workspace import materialize
+
+# The longest list of ids or keys that is broadcast: about 20 MB.
 BROADCAST_ROWS = 200_000
-SALTS = 128
+# The most values that are handed to a scan as a filter.
+FILTER_VALUES = 40
+USERS_PER_SLICE = 64
 BLOCK_BITS = 16
 
 
-def fan_out(
-    rows: DataFrame,
-    users: DataFrame,
-    on: Sequence[str],
-    spread_by: Sequence[str],
-    broadcast_rows: int = BROADCAST_ROWS,
-) -> DataFrame:
+def broadcast_if_short(keys: DataFrame) -> DataFrame:
+    """A list of ids or keys, marked for broadcast if a count shows it to be short.
+
+    Spark overestimates what is left after a join or filter, and would shuffle the other side before
+    it found out. A long list is left to a shuffle join, whose hot partitions Spark splits.
+    """
+    return F.broadcast(keys) if keys.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else keys
+
+
+def fan_out(rows: DataFrame, users: DataFrame, on: Sequence[str]) -> DataFrame:
     """Give each user of a version (a scenario or run) its own copy of that version's rows.
 
-    A popular version is hot on both sides, and its output is far larger than its input, which
-    adaptive skew handling cannot see. So ``users``, which must hold only ids and years, is
-    counted: a short list is broadcast, and a long one is joined in slices of ``spread_by``.
+    ``users``, which must hold only ids and years, is counted. A short list is broadcast and, where it
+    uses only a few versions or years, a filter on them reaches the scans. A long one is joined in slices.
+    """
+    used = [f"slice(collect_set({name}), 1, {FILTER_VALUES + 1})" for name in on]
+    user_count, *used_values = users.limit(BROADCAST_ROWS + 1).selectExpr("count(*)", *used).first()
+    if user_count > BROADCAST_ROWS:
+        return _join_in_slices(rows, users, list(on))
+    for name, values in zip(on, used_values):
+        if 0 < len(values) <= FILTER_VALUES:
+            rows = rows.where(F.col(name).isin(sorted(values)))
+    return rows.join(F.broadcast(users), list(on))
+
+
+def _join_in_slices(rows: DataFrame, users: DataFrame, on: list[str]) -> DataFrame:
+    """Deal the users of each popular version into slices, and give every slice the version's rows.
+
+    Such a join puts out far more than it takes in, which Spark's skew handling cannot see. In slices
+    the output of a task is in proportion to its input again.
     """
-    if users.count() <= broadcast_rows:
-        return rows.join(F.broadcast(users), list(on))
-    sliced = rows.withColumn("salt", F.pmod(F.hash(*spread_by), F.lit(SALTS)))
-    repeated = users.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return sliced.join(repeated.hint("merge"), [*on, "salt"]).drop("salt")
+    sizes = users.groupBy(*on).agg(F.ceil(F.count("*") / USERS_PER_SLICE).alias("slices"))
+    popular = broadcast_if_short(materialize(sizes.where("slices > 1"), "popular-versions"))
+    slices = F.coalesce("slices", F.lit(1))
+    dealt = users.join(popular, on, "left").withColumn("slice", F.pmod(F.xxhash64(*users.columns), slices))
+    repeated = rows.join(popular, on, "left").withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1)))
+    return repeated.drop("slices").join(dealt.drop("slices").hint("merge"), [*on, "slice"]).drop("slice")
 
 
 def over_earlier_rows(

@@ -10,6 +10,7 @@ from cohortcast.functions.components import households, in_households, is_mobile
 from cohortcast.operators import controls
 from cohortcast.operators.rates import MIGRATION, VERSION_COLUMNS, first_year_cells, only
 from cohortcast.operators.scenarios import runnable_scenarios
+from cohortcast.operators.skew import broadcast_if_short
 from cohortcast.sources.inputs import Inputs
 
 
@@ -49,9 +50,10 @@ def households_restated(spark: SparkSession, folder: str) -> DataFrame:
     """Stored runs' households recomputed from today's householder rates, with the household size."""
     inputs = Inputs.from_folder(spark, folder)
     versions = inputs.raw("dem_scenarios").select("dem_id", F.col("householder_rate_id").alias("rate_version"))
+    runs = inputs.raw("model_runs").join(versions, "dem_id").select("run_id", "rate_version")
     return (
         inputs.stored_cells()
-        .join(inputs.raw("model_runs").join(versions, "dem_id"), "run_id")
+        .join(broadcast_if_short(runs), "run_id")
         .join(inputs.cohort_rates("HOUSEHOLDER"), ["rate_version", "yr", *COHORT], "left")
         .groupBy(*RUN_REGION_YEAR)
         .agg(

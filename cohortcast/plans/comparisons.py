@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cohortcast.domain import CELL, COHORT, RATE_VERSION, RUN_REGION, RUN_REGION_YEAR, UNEARNED_INCOME
 from cohortcast.functions.arithmetic import or_zero
 from cohortcast.operators.assumptions import Assumptions
-from cohortcast.operators.civilians import stored_population_by_band
+from cohortcast.operators.civilians import population_by_band, stored_civilians
 from cohortcast.operators.employment import economy_by_year
 from cohortcast.operators.income import non_wage_income
 from cohortcast.operators.revisions import beside_previous
@@ -45,14 +45,14 @@ def compare_demographic(spark: SparkSession, folder: str) -> DataFrame:
 def compare_income(spark: SparkSession, folder: str) -> DataFrame:
     """Another model's six kinds of unearned income beside each run's."""
     inputs = Inputs.from_folder(spark, folder)
-    income = non_wage_income(stored_population_by_band(inputs), Assumptions(inputs))
+    income = non_wage_income(stored_civilians(inputs), Assumptions(inputs))
     return _beside_peer_economy(inputs, income, list(UNEARNED_INCOME.values()))
 
 
 def compare_employment(spark: SparkSession, folder: str) -> DataFrame:
     """Another model's labor force, jobs, wages and personal income beside each run's."""
     inputs = Inputs.from_folder(spark, folder)
-    years = economy_by_year(stored_population_by_band(inputs), Assumptions(inputs))
+    years = economy_by_year(population_by_band(stored_civilians(inputs)), Assumptions(inputs))
     return _beside_peer_economy(inputs, years.where("can_work"), COMPARED_EMPLOYMENT)
 
 

@@ -7,24 +7,25 @@ answers from what it has saved.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cohortcast.domain import RUN_REGION_YEAR
+from cohortcast.domain import RUN_REGION_YEAR, WORK_GROUP
 from cohortcast.jobs.economic import EMPLOYMENT_TABLES, INCOME_TABLES, run_economic, run_latest
 from cohortcast.operators import employment, income
-from cohortcast.operators.assumptions import WORK_GROUP, Assumptions
-from cohortcast.operators.civilians import population_by_year, stored_population_by_band
+from cohortcast.operators.assumptions import Assumptions
+from cohortcast.operators.civilians import population_by_band, population_by_year, stored_civilians
 from cohortcast.operators.reshape import as_series
 from cohortcast.operators.scenarios import linked_runs
 from cohortcast.operators.skew import fan_out
 from cohortcast.sources.inputs import Inputs
 from cohortcast.sources.results import ResultStore
+from cohortcast.sources.workspace import materialize
 
 # Calibrated unemployment is on target within this distance of the target rate.
 TARGET_TOLERANCE = 0.001
 
 
-def _stored(spark: SparkSession, folder: str) -> tuple[DataFrame, Assumptions]:
+def _stored_bands(spark: SparkSession, folder: str) -> tuple[DataFrame, Assumptions]:
     inputs = Inputs.from_folder(spark, folder)
-    return stored_population_by_band(inputs), Assumptions(inputs)
+    return population_by_band(stored_civilians(inputs)), Assumptions(inputs)
 
 
 def non_wage_income_forecast(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -56,20 +57,20 @@ def latest_run_economy(spark: SparkSession, folder: str, output: str | None = No
 
 def civilian_population_by_band(spark: SparkSession, folder: str) -> DataFrame:
     """Civilian household population by work band, sex and race, and the cells that had to be skipped."""
-    groups = stored_population_by_band(Inputs.from_folder(spark, folder))
+    groups = population_by_band(stored_civilians(Inputs.from_folder(spark, folder)))
     return groups.where("has_households").select(*RUN_REGION_YEAR, *WORK_GROUP, "persons", "skipped_cells")
 
 
 def adult_civilians_by_income_band(spark: SparkSession, folder: str) -> DataFrame:
     """The civilians in each of the eight income bands, on whom non-wage income rests."""
-    years = population_by_year(stored_population_by_band(Inputs.from_folder(spark, folder)))
+    years = population_by_year(stored_civilians(Inputs.from_folder(spark, folder)))
     return years.where("has_households").select(*RUN_REGION_YEAR, F.explode("adults").alias("age_cat", "persons"))
 
 
 def income_by_type_and_age(spark: SparkSession, folder: str) -> DataFrame:
     """Non-wage income by income type and age band, with real growth after 2014."""
-    groups, assumptions = _stored(spark, folder)
-    amounts = income.income_by_band(assumptions.with_multipliers(population_by_year(groups)), assumptions)
+    inputs = Inputs.from_folder(spark, folder)
+    amounts = income.income_by_band(stored_civilians(inputs), Assumptions(inputs))
     multiplier = F.col("income_multiplier").alias("multiplier")
     return amounts.select(*RUN_REGION_YEAR, "age_cat", "income_type", "persons", multiplier, "amount")
 
@@ -78,7 +79,7 @@ def military_income(spark: SparkSession, folder: str) -> DataFrame:
     """Military personnel in quarters and in households, and their pay with real growth after 2014."""
     inputs = Inputs.from_folder(spark, folder)
     assumptions = Assumptions(inputs)
-    years = population_by_year(stored_population_by_band(inputs, F.col("gq_type") == "MIL"))
+    years = population_by_year(stored_civilians(inputs).where("has_military"))
     paid = income.with_military_income(assumptions.with_multipliers(assumptions.with_yearly_rates(years)))
     multiplier = F.col("military_multiplier").alias("multiplier")
     return paid.select(*RUN_REGION_YEAR, "mil_gc_pop", "mil_hh_pop", multiplier, "military_income")
@@ -87,7 +88,7 @@ def military_income(spark: SparkSession, folder: str) -> DataFrame:
 def work_force_calibrated(spark: SparkSession, folder: str) -> DataFrame:
     """Labor force and unemployed by work band, sex and race, scaled to each year's target rate."""
     measures = ["persons", "labor_force", "first_pass", "adjustment", "unemployed", "work_force"]
-    groups = employment.work_force_by_group(*_stored(spark, folder))
+    groups = employment.work_force_by_group(*_stored_bands(spark, folder))
     return groups.where("can_work").select(*RUN_REGION_YEAR, *WORK_GROUP, *measures)
 
 
@@ -95,7 +96,7 @@ def unemployment_target_check(spark: SparkSession, folder: str) -> DataFrame:
     """Unemployment before and after calibration beside its target, and the groups that lacked a rate."""
     final_rate = F.try_divide("unemployed", "labor_force")
     return (
-        employment.work_force_by_year(*_stored(spark, folder))
+        employment.work_force_by_year(*_stored_bands(spark, folder))
         .where("can_work")
         .select(
             *RUN_REGION_YEAR,
@@ -111,13 +112,13 @@ def unemployment_target_check(spark: SparkSession, folder: str) -> DataFrame:
 def commuting_and_jobs(spark: SparkSession, folder: str) -> DataFrame:
     """Workers split into local and commuting, and the local, external and total jobs."""
     workers = ["work_force", "work_force_outside", "work_force_local"]
-    years = employment.with_jobs(employment.work_force_by_year(*_stored(spark, folder)))
+    years = employment.with_jobs(employment.work_force_by_year(*_stored_bands(spark, folder)))
     return years.where("can_work").select(*RUN_REGION_YEAR, *workers, "jobs_local", "jobs_total", "jobs_external")
 
 
 def sector_jobs_pay(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Save and return each run's jobs and pay by sector, keeping share years that have no jobs."""
-    groups, assumptions = _stored(spark, folder)
+    groups, assumptions = _stored_bands(spark, folder)
     years = employment.with_jobs(employment.work_force_by_year(groups, assumptions))
     sectors = ResultStore.open(spark, output).table("sectors")
     return sectors.replace(employment.jobs_by_sector(years, assumptions), by=["run_id"])
@@ -131,15 +132,9 @@ def economic_scenario_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """
     inputs = Inputs.from_folder(spark, folder)
     runs = linked_runs(inputs)
-    alternatives = fan_out(
-        runs.select("run_id", "dem_id"), runs.select("dem_id", "econ_id").distinct(), ["dem_id"], ["run_id"]
-    )
-    groups = fan_out(
-        stored_population_by_band(inputs).drop("econ_id"),
-        alternatives.select("run_id", "econ_id"),
-        ["run_id"],
-        spread_by=["region_id", "yr", "age_cat"],
-    )
+    pairings = fan_out(runs.select("run_id", "dem_id"), runs.select("dem_id", "econ_id").distinct(), ["dem_id"])
+    alternatives = materialize(pairings.select("run_id", "econ_id"), "alternatives")
+    groups = fan_out(population_by_band(stored_civilians(inputs)).drop("econ_id"), alternatives, ["run_id"])
     own_income = F.max(F.when(F.col("econ_id") == F.col("own_econ_id"), F.col("personal_income")))
     ratio = F.try_divide("personal_income", own_income.over(Window.partitionBy(*RUN_REGION_YEAR)))
     measures = ["labor_force", "jobs_total", "personal_income", "taxable_retail_sales"]
@@ -153,4 +148,4 @@ def economic_scenario_sweep(spark: SparkSession, folder: str) -> DataFrame:
 
 def labor_force_change_split(spark: SparkSession, folder: str) -> DataFrame:
     """Each year's change in the labor force, split into a population and a participation effect."""
-    return employment.split_labor_force_change(*_stored(spark, folder))
+    return employment.split_labor_force_change(*_stored_bands(spark, folder))

@@ -67,8 +67,8 @@ def income_share_extract(spark: SparkSession, folder: str) -> DataFrame:
     """Each economic scenario's mean income and share of recipients by year, band and income type."""
     inputs = Inputs.from_folder(spark, folder)
     users = inputs.raw("econ_scenarios").select("econ_id", F.col("inc1_id").alias("income_id"))
-    key = ["yr", "age_cat", "income_type"]
-    return fan_out(inputs.income_shares(), users, ["income_id"], key).select("econ_id", *key, "income", "income_share")
+    shares = fan_out(inputs.income_shares(), users, ["income_id"])
+    return shares.select("econ_id", "yr", "age_cat", "income_type", "income", "income_share")
 
 
 def scenario_catalog(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,6 +17,8 @@ DEFAULTS = {
     "spark.sql.files.maxPartitionBytes": "32m",
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32m",
     # This limit applies to sizes that Spark has measured, not estimated.
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "32m",
     # Streaming state never expires, so it belongs on disk.

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cohortcast.operators.skew import broadcast_if_short
 from cohortcast.sources.workspace import Folder
 
 # 2 ** 10 consecutive ids share a folder.
@@ -75,13 +76,15 @@ class SavedTable:
         """The rows of the folders in which ``keys`` would lie. Only the folders' names are collected."""
         keys = self._with_block(keys) if self._cluster_by in keys.columns else keys
         names = [name for name in self.folders if name in keys.columns]
-        if not names or not self.exists():
+        if not names:
             return self.read()
         return self.read(**keys.agg(*[F.collect_set(name).alias(name) for name in names]).first().asDict())
 
     def read_matching(self, keys: DataFrame) -> DataFrame:
         """The rows that agree with some row of ``keys`` in all of its columns."""
-        return self.read_around(keys).join(keys.distinct(), keys.columns, "left_semi")
+        if not self.exists():
+            return self._empty()
+        return self.read_around(keys).join(broadcast_if_short(keys.distinct()), keys.columns, "left_semi")
 
     def gather(self, rows: DataFrame) -> DataFrame:
         """Shuffle rows to their folders: a small folder goes to one task, and a large one to many."""

@@ -54,7 +54,7 @@ def keep_scenario_impact(edits: DataFrame, store: ResultStore, scenarios: DataFr
     def impact(counts: DataFrame) -> DataFrame:
         words = counts.groupBy(*VERSION_YEAR, "day_start", "word").agg(F.max("row_count").alias("edits"))
         daily = words.groupBy(*VERSION_YEAR, "day_start").agg(F.sum("edits").alias("edits"))
-        touched = fan_out(daily, versions_by_year(scenarios, versions), VERSION_YEAR, spread_by=["day_start"])
+        touched = fan_out(daily, versions_by_year(scenarios, versions), VERSION_YEAR)
         return touched.groupBy(*key).agg(F.sum("edits").alias("edits"), F.min("yr").alias("first_yr"))
 
     usable = edits.where(has_key(RATE_KEY) & F.col("rate_type").isin(*versions))

@@ -10,7 +10,7 @@ import pytest
 
 from cohortcast import Inputs
 from cohortcast.domain import BASE_REGION, CELL
-from cohortcast.functions.bands import WORK_BANDS, ages_of, work_bands_from
+from cohortcast.functions.bands import WORK_BANDS, ages_of
 from cohortcast.models.clusters import cluster_profiles
 from cohortcast.models.neighbours import nearest_profiles
 from cohortcast.models.paths import Uncertainty
@@ -134,7 +134,7 @@ def test_clusters_are_settled_and_beat_a_cut_by_seniors(spark, many_regions):
     assert list(means.index) == [0, 1, 2, 3, 4]
     assert found["distance"].to_numpy() == pytest.approx(distances[np.arange(len(found)), found["cluster_no"]])
     assert (found["distance"] <= distances.min(axis=1) + 1e-12).mean() >= 0.98
-    by_seniors = profiles.to_numpy()[profiles[work_bands_from(65)].sum(axis=1).argsort()]
+    by_seniors = profiles.to_numpy()[profiles.loc[:, "65_66":].sum(axis=1).argsort()]
     plain = sum(((part - part.mean(axis=0)) ** 2).sum() for part in np.array_split(by_seniors, 5))
     assert (found["distance"] ** 2).sum() <= plain
 

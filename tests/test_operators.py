@@ -7,11 +7,14 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from cohortcast import catalog
 from cohortcast.functions.arithmetic import growth_multiplier, headcount
-from cohortcast.functions.bands import INCOME_BANDS, WORK_BANDS, age_band, ages_of, work_bands_in
+from cohortcast.functions.bands import INCOME_BANDS, WORK_BANDS, age_band, ages_of
+from cohortcast.operators import skew
 from cohortcast.operators.skew import exact_medians, fan_out, over_earlier_rows
+from cohortcast.plain_sql import statements
 from cohortcast.plans.adjustments import control_to_state_totals, migration_calibration
-from tests.comparison import assert_same_rows, rows_of
+from tests.comparison import assert_same_rows, rows_of, run_sql
 
 
 @pytest.fixture(scope="module")
@@ -49,18 +52,41 @@ def test_ages_fall_in_their_bands(spark):
 
 @pytest.mark.parametrize("income_band", INCOME_BANDS)
 def test_an_income_band_is_made_of_whole_work_bands(income_band):
-    assert [age for band in work_bands_in(income_band) for age in ages_of(band)] == list(ages_of(income_band))
+    inside = [ages for ages in map(ages_of, WORK_BANDS) if ages[0] in ages_of(income_band)]
+    assert [age for ages in inside for age in ages] == list(ages_of(income_band))
 
 
-@pytest.mark.parametrize(("broadcast_rows", "join"), [(40, "BroadcastHashJoin"), (39, "SortMergeJoin")])
-def test_fan_out_broadcasts_only_a_short_list_and_loses_no_row(spark, lopsided, capsys, broadcast_rows, join):
-    users = spark.range(40).selectExpr("id AS user", "int(if(id < 30, 0, nullif(id % 12, 7))) AS grp")
-    copies = fan_out(lopsided, users, ["grp"], ["place"], broadcast_rows)
+@pytest.mark.parametrize(("broadcast_rows", "in_slices"), [(40, False), (39, True)])
+def test_fan_out_broadcasts_only_a_short_list(spark, lopsided, capsys, monkeypatch, broadcast_rows, in_slices):
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", broadcast_rows)
+    monkeypatch.setattr(skew, "USERS_PER_SLICE", 4)
+    users = spark.range(40).selectExpr("id AS run_id", "int(if(id < 30, 0, nullif(id % 12, 7))) AS grp")
+    copies = fan_out(lopsided, users, ["grp"])
     copies.explain()
-    assert join in capsys.readouterr().out
+    assert ("SortMergeJoin" in capsys.readouterr().out) == in_slices
     assert_same_rows(copies, lopsided.join(users, "grp"))
 
 
+@pytest.fixture
+def too_large_to_broadcast(spark, monkeypatch):
+    """Makes small tables take the joins that huge ones would."""
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(skew, "USERS_PER_SLICE", 2)
+    names = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
+    usual = {name: spark.conf.get(name) for name in names}
+    for name in names:
+        spark.conf.set(name, "-1")
+    yield
+    for name, value in usual.items():
+        spark.conf.set(name, value)
+
+
+@pytest.mark.usefixtures("too_large_to_broadcast")
+@pytest.mark.parametrize("name", ["forecast_sensitivity", "economic_scenario_sweep", "stream_scenario_impact"])
+def test_results_are_the_same_without_broadcasts(spark, messy_folder, name):
+    assert_same_rows(catalog.queries()[name](spark, messy_folder), run_sql(messy_folder, statements()[name]))
+
+
 @pytest.mark.parametrize("block_bits", [0, 4, 16])
 def test_running_totals_by_block_equal_a_window_over_the_group(lopsided, block_bits):
     aggregates = {"sum_before": (F.sum, F.col("value")), "last_place": (F.max, F.col("place"))}

@@ -93,6 +93,15 @@ def test_a_lone_cell_climbs_through_ages_that_had_no_cell(spark, tables):
     assert rows_of(cells, "yr", "age", "persons") == expected
 
 
+def test_one_scenario_scans_only_its_own_versions(spark, village, capsys):
+    village.add("dem_scenarios", dem_id=2, base_population_id=77, migration_rate_id=88)
+    inputs = Inputs.from_folder(spark, village.write())
+    projection.project(inputs, runnable_scenarios(inputs).where("dem_id = 2")).explain("formatted")
+    plan = capsys.readouterr().out
+    assert "EqualTo(base_population_id,77)" in plan
+    assert "In(migration_rate_id, [0,1,88])" in plan
+
+
 def test_forty_years_take_the_shuffles_of_one_and_stay_in_the_jvm(spark, village, capsys):
     inputs = Inputs.from_folder(spark, village.write())
 
