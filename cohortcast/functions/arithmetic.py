@@ -10,6 +10,7 @@ ColumnOrName = Column | str
 
 
 def column(value: ColumnOrName) -> Column:
+    """A column as it is, or the column that a name or SQL text stands for."""
     return F.expr(value) if isinstance(value, str) else value
 
 

@@ -16,3 +16,8 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 def array_sum(items: ColumnOrName, term: Callable[[Column], Column] = column, kind: str = "long") -> Column:
     """The sum of an array's items, or of a ``term`` of each, skipping nulls; 0 if there is nothing to add."""
     return F.aggregate(items, F.lit(0).cast(kind), lambda so_far, item: F.coalesce(term(item) + so_far, so_far))
+
+
+def add_arrays(one: Column, other: Column) -> Column:
+    """The sums of two arrays, place by place."""
+    return F.zip_with(one, other, lambda first, second: first + second)

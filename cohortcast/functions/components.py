@@ -21,6 +21,7 @@ def is_mobile() -> Column:
 
 
 def is_derived_quarters() -> Column:
+    """Institutional and other group quarters, whose size follows the household population."""
     return F.col("gq_type").isin(DERIVED_QUARTERS)
 
 
@@ -30,10 +31,12 @@ def movers(persons: ColumnOrName, rate: ColumnOrName) -> Column:
 
 
 def stayers(persons: ColumnOrName, domestic: ColumnOrName, foreign: ColumnOrName) -> Column:
+    """The people who are left after domestic and foreign out-migration, each rounded on its own."""
     return column(persons) - movers(persons, domestic) - movers(persons, foreign)
 
 
 def arrivals(persons: ColumnOrName, domestic: ColumnOrName, foreign: ColumnOrName) -> Column:
+    """Domestic and foreign in-migrants, whose rates apply to the people already there."""
     return movers(persons, domestic) + movers(persons, foreign)
 
 
@@ -47,13 +50,15 @@ def survivors(persons: ColumnOrName, death_rate: ColumnOrName) -> Column:
 
 
 def boys(born: ColumnOrName, draw: ColumnOrName) -> Column:
-    """Adding a stored uniform draw before truncating rounds small cohorts without bias."""
+    """The boys among births. Adding a stored uniform draw before truncating keeps small cohorts unbiased."""
     return (column(born) * BOY_SHARE + column(draw)).cast("long")
 
 
 def households(persons: ColumnOrName, householder_rate: ColumnOrName) -> Column:
+    """A cohort without a householder rate heads no households."""
     return rounded_product(persons, or_zero(householder_rate))
 
 
 def net_migration() -> Column:
+    """Arrivals less leavers, from the four flow columns; nulls count 0."""
     return F.expr("coalesce(mig_din, 0) + coalesce(mig_fin, 0) - coalesce(mig_dout, 0) - coalesce(mig_fout, 0)")

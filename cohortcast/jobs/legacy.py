@@ -58,6 +58,7 @@ def _cells(inputs: Inputs, scenarios: DataFrame) -> DataFrame:
 
 
 def _tables(cells: DataFrame) -> dict[str, DataFrame]:
+    """The rows of each table. A year's migration and deaths follow from the cells that it began with."""
     existing = cells.where("gq_type IS NOT NULL")
     opening = existing.where("NOT yr <=> end_yr").withColumn("yr", F.col("yr") + 1)
     flows = legacy.survive(legacy.migrate(opening))

@@ -21,6 +21,8 @@ YEARS_PER_SAVE = 10
 
 
 class ResumableForecast:
+    """The forecast of all runnable scenarios, as far as ``store`` holds it."""
+
     def __init__(self, inputs: Inputs, store: ResultStore):
         self._inputs = inputs
         self._scenarios = runnable_scenarios(inputs)

@@ -24,6 +24,8 @@ Centre = list[float]
 
 
 class Cluster(NamedTuple):
+    """A cluster after one pass; ``newcomers`` counts the profiles that came from another."""
+
     number: int
     size: int
     newcomers: int

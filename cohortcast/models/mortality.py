@@ -129,6 +129,7 @@ def fit_time_index(death_rates: DataFrame) -> DataFrame:
 
 
 def _fit_surface(rates: pd.DataFrame) -> pd.DataFrame:
+    """Each age's mean log rate, plus the leading singular component of what is left."""
     years = rates["yr"].nunique()
     in_every_year = np.bincount(rates["age"]) == years
     if years < FEWEST_YEARS or in_every_year.sum() < FEWEST_SURFACE_AGES:

@@ -134,6 +134,7 @@ def _areas_within(pivots: np.ndarray, points: np.ndarray, home: np.ndarray, radi
 
 
 def _match_block(seekers: pd.DataFrame, candidates: pd.DataFrame, count: int) -> pd.DataFrame:
+    """Each seeker's ``count`` nearest candidates outside its own region."""
     if seekers.empty or candidates.empty:
         return pd.DataFrame()
     points, others = np.stack(seekers["seeker_shares"]), np.stack(candidates["candidate_shares"])

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortcast.domain import BOY_SHARE, DERIVED_QUARTERS, MIGRATION_RATES, SCENARIO_REGION, TOP_AGE
+from cohortcast.functions.arrays import add_arrays, array_sum
 
 QUANTILES = {"p05": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
 RATE_DEFAULTS = {**dict.fromkeys([*MIGRATION_RATES, "birth_rate", "random_number"], 0.0), "death_rate": 1.0}
@@ -44,20 +45,19 @@ def prediction_intervals(ladders: DataFrame, uncertainty: Uncertainty) -> DataFr
     by_race = ladders.mapInArrow(
         partial(_project_batches, uncertainty), "dem_id bigint, region_id bigint, yr int, populations array<double>"
     )
-    population = F.col("population")
-    shocked = F.when(F.col("path") > 0, population)
-    quantiles = F.percentile(shocked, list(QUANTILES.values()))
+    nobody = F.array_repeat(F.lit(0.0), uncertainty.paths + 1)
+    by_path = F.aggregate(F.collect_list("populations"), nobody, add_arrays)
+    ranks = {name: round(level * (uncertainty.paths - 1)) for name, level in QUANTILES.items()}
     return (
-        by_race.repartition(*key)
-        .select(*key, F.posexplode("populations").alias("path", "population"))
-        .groupBy(*key, "path")
-        .agg(F.sum(population).alias("population"))
-        .groupBy(*key)
-        .agg(
-            F.count(shocked).alias("paths"),
-            F.max(F.when(F.col("path") == 0, population)).cast("long").alias("baseline"),
-            F.avg(shocked).alias("mean"),
-            *[quantiles[place].alias(name) for place, name in enumerate(QUANTILES)],
+        by_race.groupBy(*key)
+        .agg(by_path.alias("by_path"))
+        .withColumn("shocked", F.sort_array(F.slice("by_path", 2, uncertainty.paths)))
+        .select(
+            *key,
+            F.array_size("shocked").alias("paths"),
+            F.get("by_path", 0).cast("long").alias("baseline"),
+            (array_sum("shocked", kind="double") / uncertainty.paths).alias("mean"),
+            *[F.get("shocked", rank).cast("long").alias(name) for name, rank in ranks.items()],
         )
     )
 
@@ -79,6 +79,7 @@ def rate_factors(uncertainty: Uncertainty, dem_id: int, years: int) -> np.ndarra
 
 
 def _project_batches(uncertainty: Uncertainty, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per ladder and year, with the array of its ``populations`` by path."""
     for batch in batches:
         rows, years, populations = [], [], []
         for row, ladder in enumerate(batch.select(["dem_id", "start_yr", "end_yr"]).to_pylist()):

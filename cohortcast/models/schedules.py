@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortcast.domain import MIGRATION_RATES, TOP_AGE
+from cohortcast.functions.arrays import let
 
 SCHEDULE = ["migration_rate_id", "yr", "race_ethn", "sex", "flow"]
 
@@ -53,12 +54,12 @@ def fit_schedules(migration_rates: DataFrame) -> DataFrame:
     them, and ``outliers`` counts the rates that are off by a factor of e or more.
     """
     key = SCHEDULE[:-1]
-    by_age = F.transform(F.sequence(F.lit(0), F.lit(TOP_AGE - 1)), lambda age: F.try_element_at("by_age", age))
+    ages = F.sequence(F.lit(0), F.lit(TOP_AGE - 1))
+    listed = F.map_from_entries(F.collect_list(F.struct("age", F.struct(*MIGRATION_RATES))))
     schedules = (
         migration_rates.where(F.col("age").between(0, TOP_AGE - 1))
         .groupBy(*key)
-        .agg(F.map_from_entries(F.collect_list(F.struct("age", F.struct(*MIGRATION_RATES)))).alias("by_age"))
-        .select(*key, by_age.alias("ages"))
+        .agg(let(listed, lambda rates: F.transform(ages, lambda age: F.try_element_at(rates, age))).alias("ages"))
         .select(*key, *[f"ages.{flow}" for flow in MIGRATION_RATES])
         .unpivot(key, MIGRATION_RATES, "flow", "rates")
         .withColumn("age_count", F.array_size(F.filter("rates", lambda rate: rate >= 0)))
@@ -82,6 +83,7 @@ def _fit_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _fit_batch(schedules: pd.DataFrame) -> pd.DataFrame:
+    """Fit the schedules in units of their typical rate, and scale the curves back."""
     rates = np.stack(schedules["rates"]).astype(float)
     usable = rates >= 0
     typical = np.ma.median(np.ma.masked_where(~(rates > 0), rates), axis=1).filled(0.0)[:, None]

@@ -86,12 +86,15 @@ class Assumptions:
         return years.join(growth, "econ_id", "left").withColumns(multipliers).drop("aigr", "aigrm")
 
     def with_yearly_rates(self, years: DataFrame) -> DataFrame:
+        """Add the rates of ``by_year``, null where the scenario has none for the year."""
         return years.join(self.by_year(), ["econ_id", "yr"], "left")
 
     def with_income_version(self, years: DataFrame) -> DataFrame:
+        """Add the ``income_id`` by which a row finds its ``income_shares``."""
         return years.join(self._scenarios.select("econ_id", F.col("inc1_id").alias("income_id")), "econ_id")
 
     def income_shares(self) -> DataFrame:
+        """Mean income and share of recipients. Unlike the other tables this one is keyed by version."""
         return self._inputs.income_shares()
 
     def _wide(self, rate_types: Sequence[str], *more: Column) -> DataFrame:

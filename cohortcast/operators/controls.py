@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortcast.domain import CELL, RUN_REGION_YEAR, SCENARIO_REGION
 from cohortcast.functions.arithmetic import headcount
-from cohortcast.functions.arrays import array_sum
+from cohortcast.functions.arrays import array_sum, let
 from cohortcast.sources.workspace import materialize
 
 FACTOR_STEPS = 1024
@@ -81,7 +81,8 @@ def calibrate_in_migration(cells: DataFrame, targets: DataFrame) -> DataFrame:
         return headcount(persons, F.greatest(rate, F.lit(0.0)))
 
     def net_at(step: Column) -> Column:
-        return F.col("other_flows") + array_sum("inflows", lambda inflow: headcount(inflow, step / FACTOR_STEPS))
+        arrivals = let(step / FACTOR_STEPS, lambda factor: array_sum("inflows", lambda n: headcount(n, factor)))
+        return F.col("other_flows") + arrivals
 
     def advance(short_steps: Column, stride: Column) -> Column:
         falls_short = net_at(short_steps + stride - 1) < F.col("target")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 
 def has_key(key: Sequence[str]) -> Column:
+    """Whether none of these columns is null."""
     return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in key))
 
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortcast.domain import COHORT, MIGRATION_RATES, RATE_KEY, RATE_VERSION, VERSION_YEAR
@@ -38,6 +38,9 @@ VERSION_COLUMNS = {
 }
 LEGACY_VERSION_COLUMNS = dict.fromkeys([*LONG_MIGRATION_COLUMNS, "BIRTH", "DEATH", "INS", "OTH"], "legacy_rate_id")
 
+# The years that one aggregation packs. Its cost per row grows with them.
+DECADE = 10
+
 
 def only(versions: Mapping[str, str], *rate_types: str) -> dict[str, str]:
     """The part of a model's version columns that a step needs."""
@@ -81,8 +84,8 @@ def versions_by_year(scenarios: DataFrame, versions: Mapping[str, str], keep: Se
 def scenario_rates(inputs: Inputs, scenarios: DataFrame, versions: Mapping[str, str]) -> DataFrame:
     """One wide row per scenario, projected year and cohort that has any of the rate types.
 
-    No defaults are filled in. With birth rates come the stored ``random_number`` and ``fertile``,
-    which tells a cohort whose birth rate is null from one that has no birth rate at all.
+    No defaults are filled in. With birth rates comes ``fertile``, which tells a cohort whose birth
+    rate is null from one that has no birth rate at all.
     """
     users = versions_by_year(scenarios, versions)
     rates = fan_out(current_rates(inputs, list(versions)), users, VERSION_YEAR)
@@ -90,15 +93,15 @@ def scenario_rates(inputs: Inputs, scenarios: DataFrame, versions: Mapping[str,
         F.expr(f"max(if(rate_type = '{rate_type}', {value}, NULL)) AS {name}")
         for name, (rate_type, value) in _column_sources(versions).items()
     ]
+    if "BIRTH" in versions:
+        columns.append(F.bool_or(F.col("rate_type") == "BIRTH").alias("fertile"))
     # Leaving the year out of the partitioning lets the join to a scenario's cohorts reuse it.
-    wide = (
-        rates.repartition("dem_id", *COHORT)
-        .groupBy("dem_id", "yr", *COHORT)
-        .agg(*columns, F.bool_or(F.col("rate_type") == "BIRTH").alias("fertile"))
-    )
-    if "BIRTH" not in versions:
-        return wide.drop("fertile")
-    return wide.join(inputs.draws().drop("loaded_at"), ["yr", *COHORT], "left")
+    return rates.repartition("dem_id", *COHORT).groupBy("dem_id", "yr", *COHORT).agg(*columns)
+
+
+def with_draws(cohorts: DataFrame, inputs: Inputs) -> DataFrame:
+    """Add the stored ``random_number`` of each row's year and cohort, which all scenarios share."""
+    return cohorts.join(inputs.draws(), ["yr", *COHORT], "left")
 
 
 def scenario_schedules(inputs: Inputs, scenarios: DataFrame, versions: Mapping[str, str], years: range) -> DataFrame:
@@ -108,32 +111,42 @@ def scenario_schedules(inputs: Inputs, scenarios: DataFrame, versions: Mapping[s
     """
     versions = {**versions, **DRAWS_VERSION}
     users = scenarios.select("dem_id", "start_yr", "end_yr", stacked(*RATE_VERSION, versions))
-    series = union_all(_current_by_year(edits, values, years) for edits, values in rate_edits(inputs, list(versions)))
-    own_years = ", ".join(
-        f"slice({value}, start_yr - {years[0] - 1}, end_yr - start_yr + 1) AS {value}"
-        for value in series.drop(*RATE_VERSION, *COHORT).columns
-    )
-    columns = [
-        F.expr(f"coalesce(by_type['{rate_type}'].{value}, array()) AS {name}")
-        for name, (rate_type, value) in _column_sources(versions).items()
-    ]
+    series = union_all(_current_by_decade(edits, values, years) for edits, values in rate_edits(inputs, list(versions)))
+    values = series.drop(*RATE_VERSION, *COHORT, "decade").columns
+    own_years = ", ".join(f"{_own_years(value, 'decade')} AS {value}" for value in values)
+
+    def all_years(rate_type: str, value: str) -> Column:
+        missing = f"array_repeat(double(NULL), {DECADE})"
+        decades = (f"coalesce(parts['{rate_type}{yr}'].{value}, {_own_years(missing, yr)})" for yr in years[::DECADE])
+        return F.concat(*map(F.expr, decades))
+
+    columns = [all_years(*source).alias(name) for name, source in _column_sources(versions).items()]
     return (
         fan_out(series, users, RATE_VERSION)
-        .selectExpr("dem_id", *COHORT, f"(rate_type, struct({own_years})) AS entry")
+        .where(f"decade <= end_yr AND start_yr < decade + {DECADE}")
+        .withColumn("part", F.expr(f"(rate_type || decade, struct({own_years}))"))
         .repartition("dem_id", *COHORT)
-        .groupBy("dem_id", *COHORT)
-        .agg(F.expr("map_from_entries(collect_list(entry)) AS by_type"))
+        .groupBy("dem_id", *COHORT, "start_yr", "end_yr")
+        .agg(F.expr("map_from_entries(collect_list(part)) AS parts"))
         .select("dem_id", *COHORT, F.arrays_zip(*columns).alias("schedule"))
     )
 
 
-def _current_by_year(edits: DataFrame, values: Sequence[str], years: range) -> DataFrame:
-    """Each version and cohort's current ``values`` as arrays by year, forty at the most.
+def _current_by_decade(edits: DataFrame, values: Sequence[str], years: range) -> DataFrame:
+    """Each version and cohort's current ``values``, as arrays of the ten years from ``decade`` on.
 
-    One aggregation both finds the current rows and packs them, so a row per cohort is shuffled, not per year.
+    One aggregation both finds the current rows and packs them, so a tenth of the rows are shuffled.
     """
-    series = [F.array(*[latest(value, among=f"yr = {yr}") for yr in years]).alias(value) for value in values]
-    return edits.where(F.col("yr").between(years[0], years[-1])).groupBy(*RATE_VERSION, *COHORT).agg(*series)
+    place = f"(yr - {years[0]}) % {DECADE}"
+    series = [F.array(*[latest(value, among=f"{place} = {n}") for n in range(DECADE)]).alias(value) for value in values]
+    in_span = edits.where(F.col("yr").between(years[0], years[-1]))
+    return in_span.groupBy(*RATE_VERSION, *COHORT, F.expr(f"yr - {place} AS decade")).agg(*series)
+
+
+def _own_years(by_year: str, first_yr: str | int) -> str:
+    """SQL for the part of an array by year since ``first_yr`` that lies between start_yr and end_yr."""
+    own_first_yr = f"greatest(start_yr, {first_yr})"
+    return f"slice({by_year}, {own_first_yr} - {first_yr} + 1, greatest(end_yr - {own_first_yr} + 1, 0))"
 
 
 def _column_sources(rate_types: Collection[str]) -> dict[str, tuple[str, str]]:

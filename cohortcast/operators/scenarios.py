@@ -28,6 +28,7 @@ def is_runnable() -> Column:
 
 
 def each_scenario_year() -> Column:
+    """A generator of the years that a runnable scenario projects."""
     return F.explode(F.sequence("start_yr", "end_yr"))
 
 

@@ -16,6 +16,7 @@ EXPOSED_FLOWS = ["deaths", "mig_dout", "mig_fout"]
 
 
 def cell_totals(cells: DataFrame, key: Sequence[str] = tuple(RUN_REGION_YEAR)) -> DataFrame:
+    """The number of ``cells`` and their persons and households, by default per run, region and year."""
     return cells.groupBy(*key).agg(
         F.count("*").alias("cells"), total("persons").alias("persons"), total("households").alias("households")
     )

@@ -67,6 +67,7 @@ def rate_problems(migration_rates: DataFrame, cohort_rates: DataFrame) -> DataFr
 
 
 def _problems(table: str, edits: DataFrame, rates: list[str], own_rules: dict[str, Column]) -> DataFrame:
+    """The problems of one rate table. A row without a full key has no other problem."""
     rules = {
         "bad_code": ~_has_cohort_codes("race_ethn"),
         "bad_age": _has_bad_age(),

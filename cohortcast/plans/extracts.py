@@ -1,12 +1,20 @@
 """The inputs of each scenario, resolved from its version ids, and the lists of scenarios and runs."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortcast.domain import BASE_REGION, CELL, COHORT, PLACEHOLDER_ID, SCENARIO_REGION
 from cohortcast.operators.assumptions import Assumptions
 from cohortcast.operators.demography import with_quarters_ratio
-from cohortcast.operators.rates import LEGACY_VERSION_COLUMNS, VERSION_COLUMNS, pivot_migration, scenario_rates
+from cohortcast.operators.rates import (
+    LEGACY_VERSION_COLUMNS,
+    VERSION_COLUMNS,
+    pivot_migration,
+    scenario_rates,
+    with_draws,
+)
 from cohortcast.operators.scenarios import legacy_scenarios, runnable_scenarios, scenario_cells
 from cohortcast.operators.skew import fan_out
 from cohortcast.sources.inputs import Inputs
@@ -28,16 +36,17 @@ def group_quarters_ratio(spark: SparkSession, folder: str) -> DataFrame:
 def scenario_rate_extract(spark: SparkSession, folder: str) -> DataFrame:
     """All rates of each runnable scenario by year and cohort, null where they are missing."""
     inputs = Inputs.from_folder(spark, folder)
-    return _key_first(scenario_rates(inputs, runnable_scenarios(inputs), VERSION_COLUMNS))
+    return _all_rates(inputs, runnable_scenarios(inputs), VERSION_COLUMNS)
 
 
 def legacy_rate_extract(spark: SparkSession, folder: str) -> DataFrame:
     """The older model's rates and group quarters ratios of each scenario, by year and cohort."""
     inputs = Inputs.from_folder(spark, folder)
-    return _key_first(scenario_rates(inputs, legacy_scenarios(inputs), LEGACY_VERSION_COLUMNS))
+    return _all_rates(inputs, legacy_scenarios(inputs), LEGACY_VERSION_COLUMNS)
 
 
-def _key_first(rates: DataFrame) -> DataFrame:
+def _all_rates(inputs: Inputs, scenarios: DataFrame, versions: Mapping[str, str]) -> DataFrame:
+    rates = with_draws(scenario_rates(inputs, scenarios, versions), inputs)
     key = ["dem_id", "yr", *COHORT]
     return rates.select(*key, *rates.drop(*key, "fertile").columns)
 

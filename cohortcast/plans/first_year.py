@@ -14,6 +14,7 @@ from cohortcast.operators.rates import (
     first_year_cells,
     first_year_rates,
     only,
+    with_draws,
     with_rates,
 )
 from cohortcast.operators.scenarios import first_year_only, legacy_scenarios, runnable_scenarios
@@ -29,7 +30,8 @@ def _survived(inputs: Inputs) -> DataFrame:
 
 
 def _mothers(inputs: Inputs) -> DataFrame:
-    return demography.give_birth(demography.migrate(_cells(inputs, MIGRATION, "BIRTH")))
+    cells = with_draws(_cells(inputs, MIGRATION, "BIRTH").withColumnRenamed("start_yr", "yr"), inputs)
+    return demography.give_birth(demography.migrate(cells))
 
 
 def _infants(inputs: Inputs) -> DataFrame:

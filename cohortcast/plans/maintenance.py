@@ -22,7 +22,7 @@ def register_runs(spark: SparkSession, folder: str, output: str | None = None) -
     stored = inputs.raw("run_population").select("run_id").distinct()
     served = inputs.raw("model_runs").join(stored, "run_id", "left_semi").select("dem_id").distinct()
     log = RunLog(inputs, ResultStore.open(spark, output))
-    log.register(runnable_scenarios(inputs).join(served, "dem_id", "left_anti"), PLACEHOLDER_ID, request)
+    log.register(runnable_scenarios(inputs).join(served, "dem_id", "left_anti"), PLACEHOLDER_ID, request, taken=stored)
     return log.read().select("run_id", "dem_id", "econ_id", F.col("request").eqNullSafe(request).alias("is_new"))
 
 

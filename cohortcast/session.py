@@ -21,6 +21,8 @@ DEFAULTS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32m",
     # This limit applies to sizes that Spark has measured, not estimated.
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "32m",
+    # A task writes to a few folders only, which it can do without sorting its rows by folder.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
     # Streaming state never expires, so it belongs on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -38,6 +40,7 @@ STARTUP_SETTINGS = {
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """The running session, or a new one with ``settings``, with the library's defaults filled in."""
     builder = SparkSession.builder.appName("cohortcast").config(map={**STARTUP_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
     apply_defaults(spark)

@@ -5,6 +5,7 @@ from datetime import datetime
 from functools import cache
 from typing import Self
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -77,6 +78,14 @@ class Inputs:
     def raw(self, table: str) -> DataFrame:
         return self._read(table)
 
+    def raw_if_present(self, table: str) -> DataFrame | None:
+        try:
+            return self.raw(table)
+        except AnalysisException as error:
+            if error.getCondition() in ("PATH_NOT_FOUND", "TABLE_OR_VIEW_NOT_FOUND"):
+                return None
+            raise
+
     def checked(self, table: str) -> DataFrame:
         """A raw table, after making sure that it is stored with the declared columns and types."""
         check_schema(table, self._stored_schema(table))
@@ -87,35 +96,40 @@ class Inputs:
         return self.raw(table).withColumnsRenamed({"r": "race_ethn", "race": "race_ethn"})
 
     def base_cells(self) -> DataFrame:
+        """Counted people by version, region and cell. A null mildep means N, in the key too."""
         edits = self.edits("base_population").fillna({"mildep": "N"})
         return current_rows(edits, [*BASE_REGION, *CELL], ["persons", "households", "not_mil", "loaded_at"])
 
     def migration_rates(self) -> DataFrame:
         key = ["migration_rate_id", "yr", *COHORT]
-        return current_rows(self.edits("migration_rates"), key, [*MIGRATION_RATES, "loaded_at"])
+        return current_rows(self.edits("migration_rates"), key, MIGRATION_RATES)
 
     def cohort_rates(self, *rate_types: str) -> DataFrame:
         """The rates of the given types, or of all types."""
         edits = self.raw("cohort_rates")
         if rate_types:
             edits = edits.where(F.col("rate_type").isin(*rate_types))
-        return current_rows(edits, RATE_KEY, ["rate", "loaded_at"])
+        return current_rows(edits, RATE_KEY, ["rate"])
 
     def draws(self) -> DataFrame:
-        return current_rows(self.edits("random_numbers"), ["yr", *COHORT], ["random_number", "loaded_at"])
+        """The stored uniform numbers that split each cohort's births by sex."""
+        return current_rows(self.edits("random_numbers"), ["yr", *COHORT], ["random_number"])
 
     def income_shares(self) -> DataFrame:
         key = ["income_id", "yr", "age_cat", "income_type"]
         return current_rows(self.raw("income_shares"), key, ["income", "income_share"])
 
     def stored_cells(self) -> DataFrame:
+        """The population that earlier runs stored."""
         return current_rows(self.raw("run_population"), [*RUN_REGION_YEAR, *CELL], ["persons", "households"])
 
     def stored_flows(self) -> DataFrame:
+        """The migration, deaths and births that earlier runs stored for their mobile cells."""
         counts = [*MIGRATION_FLOWS, "deaths", "new_born"]
         return current_rows(self.raw("run_flows"), [*RUN_REGION_YEAR, *COHORT], counts)
 
     def outside_figures(self, publisher: str) -> DataFrame:
+        """One publisher's ``amount`` by region, year, measure and the scenario id that it uses."""
         edits = self.raw("outside_forecasts").where(F.col("publisher") == publisher)
         key = [*PUBLISHER_SCENARIOS[publisher], "region_id", "yr", "measure_name"]
         return current_rows(edits, key, ["amount"])

@@ -14,6 +14,8 @@ from cohortcast.sources.workspace import materialize, work_folder
 
 
 class Layout(NamedTuple):
+    """The columns of a table, and how its rows are arranged in folders; see ``SavedTable``."""
+
     schema: str
     cluster_by: str | None = None
     partition_by: tuple[str, ...] = ()
@@ -138,6 +140,7 @@ class ResultStore:
         return self.table(name).read(**{column: [value] for column, value in values.items()})
 
     def overwrite(self, tables: Mapping[str, DataFrame]) -> None:
+        """Put new rows in place of several whole tables at once."""
         side_by_side(self.spark, [partial(self.table(name).overwrite, rows) for name, rows in tables.items()])
 
     def replace(self, tables: Mapping[str, DataFrame], by: Sequence[str], scope: DataFrame | None = None) -> None:

@@ -26,6 +26,8 @@ BLOCK_BITS = 10
 
 
 class Load(NamedTuple):
+    """One write: an append, an overwrite, or the replacement of the rows with some values of ``key``."""
+
     number: int
     mode: str
     key: tuple[str, ...]
@@ -90,8 +92,8 @@ class SavedTable:
         """Shuffle rows to their folders: a small folder goes to one task, and a large one to many."""
         if not self.folders:
             return rows
-        order = [*self.folders, *filter(None, [self._cluster_by])]
-        return self._with_block(rows).hint("rebalance", *self.folders).sortWithinPartitions(*order)
+        gathered = self._with_block(rows).hint("rebalance", *self.folders)
+        return gathered.sortWithinPartitions(self._cluster_by) if self._cluster_by else gathered
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add rows, and return them as saved."""

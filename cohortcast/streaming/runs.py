@@ -60,6 +60,7 @@ def _run_totals(edits: DataFrame) -> DataFrame:
 
 
 def _flow_rates(edits: DataFrame) -> DataFrame:
+    """Deaths and leavers per person, over the cohorts that have both a flow and a cell."""
     return (
         flows_with_exposure(edits)
         .groupBy(*RUN_REGION_YEAR)
@@ -86,11 +87,13 @@ def _deliveries(cell_edits: DataFrame, period: timedelta) -> DataFrame:
 
 
 def _by_period(deliveries: DataFrame) -> DataFrame:
+    """The rows of each run and period. A word's count only grows, so its greatest is its latest."""
     words = deliveries.groupBy(*RUN_PERIOD, "word").agg(F.max("row_count").alias("row_count"), *_extremes())
     return words.groupBy(*RUN_PERIOD).agg(F.sum("row_count").alias("row_count"), *_extremes())
 
 
 def _sessions(deliveries: DataFrame) -> DataFrame:
+    """Number each run's slots by the long pauses before them, and total the slots of equal number."""
     in_time = Window.partitionBy("run_id").orderBy("period_start")
     pause = F.unix_micros("first_at") - F.unix_micros(F.lag("last_at").over(in_time))
     return (

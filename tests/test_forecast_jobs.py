@@ -58,17 +58,23 @@ def test_a_repeated_request_replaces_its_run(spark, hamlet, store):
 def test_new_run_ids_follow_all_logged_and_stored_ones(spark, tables, store):
     tables.add("model_runs", run_id=3)
     tables.add("run_population", run_id=10)
-    log = RunLog(Inputs.from_folder(spark, tables.write()), store)
+    inputs = Inputs.from_folder(spark, tables.write())
+    log = RunLog(inputs, store)
 
     def register(dem_ids: list[int], request: str) -> list[tuple]:
         scenarios = spark.createDataFrame([(dem_id,) for dem_id in dem_ids], "dem_id bigint")
-        return rows_of(log.register(scenarios, 0, request), "run_id", "dem_id")
+        return rows_of(log.register(scenarios, 0, request, inputs.raw("run_population")), "run_id", "dem_id")
 
     assert register([2**40, 5], "first") == [(11, 5), (12, 2**40)]
     assert register([5, 4], "first") == [(11, 5), (13, 4)]
     assert register([5], "second") == [(14, 5)]
 
 
+def test_the_first_run_needs_no_earlier_runs(spark, store, tmp_path):
+    log = RunLog(Inputs.from_folder(spark, str(tmp_path / "no-tables")), store)
+    assert rows_of(log.register(spark.range(7, 8).toDF("dem_id"), 0, "first"), "run_id", "dem_id") == [(1, 7)]
+
+
 def test_a_restarted_combined_run_skips_its_finished_stage(spark, hamlet, store, monkeypatch):
     hamlet.cell(0, not_mil=0, age=31)
     hamlet.econ_rate("lfpr", 0.5, yr=2011, age_cat="30_34")

@@ -93,6 +93,19 @@ def test_a_lone_cell_climbs_through_ages_that_had_no_cell(spark, tables):
     assert rows_of(cells, "yr", "age", "persons") == expected
 
 
+def test_each_of_forty_years_has_its_own_rates(spark, tables):
+    tables.cell(100_000)
+    expected = []
+    for dem_id, (start_yr, end_yr) in enumerate([(2011, 2050), (2019, 2033), (2041, 2041)]):
+        tables.add("dem_scenarios", dem_id=dem_id, start_yr=start_yr, end_yr=end_yr)
+        persons = 100_000
+        for age, yr in enumerate(range(start_yr, end_yr + 1), 30):
+            persons -= round(persons * tables.add("migration_rates", yr=yr, age=age, dout=(yr - 2000) / 1000)["dout"])
+            persons -= round(persons * tables.rate("DEATH", 0.01, yr=yr, age=age)["rate"])
+        expected.append((dem_id, age + 1, persons))
+    assert rows_of(projection.final_cells(ledger_of(spark, tables)), "dem_id", "age", "persons") == expected
+
+
 def test_one_scenario_scans_only_its_own_versions(spark, village, capsys):
     village.add("dem_scenarios", dem_id=2, base_population_id=77, migration_rate_id=88)
     inputs = Inputs.from_folder(spark, village.write())
