@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortcast.domain import RATE_KEY, VERSION_YEAR
+from cohortcast.domain import RATE_KEY
 from cohortcast.operators.edits import current_rows, has_key
 from cohortcast.operators.validation import ACCEPTED, rate_problems, with_base_status
 from cohortcast.session import side_by_side
@@ -47,15 +47,15 @@ def validate_rates(inputs: Inputs, store: ResultStore) -> DataFrame:
 def merge_rate_load(store: ResultStore, edits: DataFrame) -> None:
     """Merge a load into ``current_rates``. Edits without a full key go to ``keyless_rates``.
 
-    Only the years of the versions that the load touches are written again. The later edit of a key
-    always wins, so loads may come twice and in any order.
+    Only the keys of the load are written again. The later edit of a key always wins, so loads may
+    come twice and in any order.
     """
     rates = store.table("current_rates")
     keyed, keyless = edits.where(has_key(RATE_KEY)), edits.where(~has_key(RATE_KEY)).distinct()
 
     def merge() -> None:
-        contenders = keyed.unionByName(rates.read_matching(keyed.select(*VERSION_YEAR)))
-        rates.replace(current_rows(contenders, RATE_KEY, ["rate", "row_id", "loaded_at"]), VERSION_YEAR)
+        contenders = keyed.unionByName(rates.read_matching(keyed.select(*RATE_KEY)))
+        rates.replace(current_rows(contenders, RATE_KEY, ["rate", "row_id", "loaded_at"]), RATE_KEY)
 
     side_by_side(store.spark, [merge, partial(store.table("keyless_rates").replace, keyless, ["row_id"])])
 

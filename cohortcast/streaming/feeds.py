@@ -6,12 +6,14 @@ after a failure changes nothing. No job has a watermark, because no edit is ever
 """
 
 from collections.abc import Callable, Sequence
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from cohortcast.session import side_by_side
 from cohortcast.sources.inputs import Inputs
 from cohortcast.sources.results import ResultStore
 from cohortcast.sources.schemas import INPUT_SCHEMAS
@@ -99,14 +101,22 @@ def start(
 def replay(job: StreamingJob, tables: Sequence[str], inputs: Inputs, deliveries: int = 3) -> ResultStore:
     """Feed the whole history of ``tables`` to a job in order of arrival, and return its store.
 
-    The history comes in ``deliveries`` of about equal size. The job stops after each of them and is
-    restarted from its checkpoint, as it would be under a scheduler.
+    The history comes in ``deliveries`` of about equal size, each while the job works on the one before.
+    The job stops whenever it has caught up and is restarted from its checkpoint, as under a scheduler.
     """
-    store, inbox = ResultStore.open(inputs.spark), work_folder(inputs.spark, "inbox")
-    for period in _arrival_periods(inputs.raw(tables[0]), deliveries):
-        for table in tables:
-            inputs.raw(table).where(period).write.mode("append").parquet(f"{inbox}/{table}")
+    spark = inputs.spark
+    store, inbox = ResultStore.open(spark), work_folder(spark, "inbox")
+
+    def deliver(table: str, period: Column) -> None:
+        inputs.raw(table).where(period).write.mode("append").parquet(f"{inbox}/{table}")
+
+    def catch_up() -> None:
         start(job, tables, inbox, store).awaitTermination()
+
+    for number, period in enumerate(_arrival_periods(inputs.raw(tables[0]), deliveries)):
+        arriving = [partial(deliver, table, period) for table in tables]
+        side_by_side(spark, [catch_up, *arriving] if number else arriving)
+    catch_up()
     return store
 
 
