@@ -10,7 +10,7 @@ from cohortcast.domain import NON_WAGE_INCOME
 from cohortcast.session import apply_defaults, side_by_side
 from cohortcast.sources.saved_table import SavedTable
 from cohortcast.sources.schemas import INPUT_SCHEMAS
-from cohortcast.sources.workspace import materialize, work_folder
+from cohortcast.sources.workspace import clearing_up, materialize, work_folder
 
 
 class Layout(NamedTuple):
@@ -84,7 +84,7 @@ LAYOUTS = {
         "run_id",
     ),
     # Loading and validating inputs.
-    "current_rates": Layout(f"{_RATE_KEY}, rate double, row_id bigint, loaded_at timestamp", "rate_version"),
+    "current_rates": Layout(f"{_RATE_KEY}, rate double, row_id bigint, loaded_at timestamp"),
     "keyless_rates": Layout(INPUT_SCHEMAS["cohort_rates"]),
     "rate_problems": Layout(
         f"table_name string, row_id bigint, problem string, {_RATE_KEY}, rate double, {_MIGRATION}"
@@ -159,9 +159,10 @@ class ResultStore:
         The cells are computed and shuffled to their folders once for all of the tables.
         """
         population = self.table("population")
-        tables = derive(materialize(population.gather(cells), "cells"))
 
         def save(table: SavedTable, rows: DataFrame) -> None:
             table.replace(rows, by, scope, gathered=table.folders == population.folders)
 
-        side_by_side(self.spark, [partial(save, self.table(name), rows) for name, rows in tables.items()])
+        with clearing_up():
+            tables = derive(materialize(population.gather(cells), "cells"))
+            side_by_side(self.spark, [partial(save, self.table(name), rows) for name, rows in tables.items()])

@@ -3,7 +3,8 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +12,9 @@ from cohortcast.session import is_local
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# What the enclosing ``clearing_up`` block, if any, has to remove when it ends.
+_removals: ContextVar[ExitStack | None] = ContextVar("removals", default=None)
+
 
 class Folder:
     """A folder on any file system that Spark can reach."""
@@ -29,9 +33,12 @@ class Folder:
         """Create an empty file, failing if it is already there."""
         self._file_system.create(self._path.suffix(f"/{name}"), False).close()
 
-    def _create_for_session(self) -> None:
+    def _create_as_temporary(self) -> None:
         self._file_system.mkdirs(self._path)
-        self._file_system.deleteOnExit(self._path)
+        if removals := _removals.get():
+            removals.callback(self._file_system.delete, self._path, True)
+        else:
+            self._file_system.deleteOnExit(self._path)
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -47,9 +54,9 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
-    """Make a new folder under the shared root. It lasts until the application ends."""
+    """Make a new folder under the shared root. It lasts until the application, or ``clearing_up``, ends."""
     path = f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex}"
-    Folder(spark, path)._create_for_session()
+    Folder(spark, path)._create_as_temporary()
     return path
 
 
@@ -61,6 +68,14 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def clearing_up() -> Iterator[None]:
+    """Remove the work folders that this thread makes within a block as soon as the block ends."""
+    with ExitStack() as removals:
+        removals.callback(_removals.reset, _removals.set(removals))
+        yield
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the length of a block. Lost parts are computed again."""

@@ -17,7 +17,7 @@ from cohortcast.session import side_by_side
 from cohortcast.sources.inputs import Inputs
 from cohortcast.sources.results import ResultStore
 from cohortcast.sources.schemas import INPUT_SCHEMAS
-from cohortcast.sources.workspace import work_folder
+from cohortcast.sources.workspace import clearing_up, work_folder
 
 BYTES_PER_BATCH = 64 * 2**30
 # Every batch adds a load to its tables; beyond this many they are compacted.
@@ -41,7 +41,8 @@ def on_each_batch(
     """
 
     def take(batch: DataFrame, _batch_id: int) -> None:
-        save(batch)
+        with clearing_up():
+            save(batch)
         for name in tables:
             store.table(name).compact(MOST_LOADS)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cohortcast.session import apply_defaults
 from cohortcast.sources.saved_table import SavedTable
-from cohortcast.sources.workspace import materialize, shared_root
+from cohortcast.sources.workspace import clearing_up, materialize, shared_root, work_folder
 from tests.comparison import rows_of
 
 SCHEMA = "run_id bigint, yr int, persons bigint"
@@ -80,6 +80,15 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_clearing_up_removes_only_what_its_block_made(spark):
+    before = work_folder(spark, "before")
+    with pytest.raises(OSError, match="stopped"), clearing_up():
+        within = work_folder(spark, "within")
+        raise OSError("stopped")
+    after = work_folder(spark, "after")
+    assert [Path(folder).exists() for folder in (before, within, after)] == [True, False, True]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
