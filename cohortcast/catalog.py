@@ -13,13 +13,13 @@ Query = Callable[..., DataFrame]
 
 
 def queries() -> dict[str, Query]:
-    """Every public function of ``plans`` and ``streaming`` that takes a session and an input folder."""
+    """Every public function of ``plans`` and ``streaming`` that takes a session and a source of inputs."""
     return {
         name: function
         for package in (plans, streaming)
         for module in iter_modules(package.__path__, f"{package.__name__}.")
         for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction)
-        if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "folder"]
+        if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "source"]
     }
 
 

@@ -21,6 +21,7 @@ from cohortcast.session import build_session
 from cohortcast.sources.csv_files import write_csv
 from cohortcast.sources.inputs import Inputs
 from cohortcast.sources.results import LAYOUTS, ResultStore
+from cohortcast.sources.saved_runs import with_saved_runs
 from cohortcast.streaming import feeds, rates, runs
 
 # Each streaming job, by the table that it keeps, with the feeds that it reads.
@@ -125,7 +126,11 @@ def _query(options: Namespace) -> None:
     """Show the first rows of a ready-made query, or write all of them to a new folder."""
     query = catalog.queries()[options.name]
     keep = {"output": options.results} if "output" in inspect.signature(query).parameters else {}
-    rows = query(build_session(), options.inputs, **keep)
+    spark = build_session()
+    inputs = Inputs.from_folder(spark, options.inputs)
+    if options.runs_from:
+        inputs = with_saved_runs(inputs, ResultStore(spark, options.runs_from))
+    rows = query(spark, inputs, **keep)
     if options.csv:
         write_csv(rows, options.csv)
     elif options.parquet:
@@ -206,6 +211,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=catalog.queries(), metavar="NAME")
     query.add_argument("--inputs", required=True, help="the folder of the input tables")
     query.add_argument("--results", help="keep the tables that a batch query saves in this folder")
+    query.add_argument("--runs-from", metavar="FOLDER", help="read runs from these results instead of the inputs")
     destination = query.add_mutually_exclusive_group()
     destination.add_argument("--parquet", metavar="FOLDER")
     destination.add_argument("--csv", metavar="FOLDER")

@@ -1 +1 @@
-"""Ready-made queries. Each takes a session and the input folder and returns a DataFrame."""
+"""Ready-made queries. Each takes a session and the inputs, or their folder, and returns a DataFrame."""

@@ -11,20 +11,20 @@ from cohortcast.operators import controls
 from cohortcast.operators.rates import MIGRATION, VERSION_COLUMNS, first_year_cells, only
 from cohortcast.operators.scenarios import runnable_scenarios
 from cohortcast.operators.skew import broadcast_if_short
-from cohortcast.sources.inputs import Inputs
+from cohortcast.sources.inputs import Inputs, Source
 
 
-def control_to_state_totals(spark: SparkSession, folder: str) -> DataFrame:
+def control_to_state_totals(spark: SparkSession, source: Source) -> DataFrame:
     """Stored cells scaled in whole persons, so that they add up exactly to the state's population."""
-    inputs = Inputs.from_folder(spark, folder)
+    inputs = Inputs.open(spark, source)
     targets = inputs.state_figure("population", "target").withColumn("target", F.rint("target").cast("long"))
     cells = inputs.stored_cells().where("persons > 0").join(targets.where("target > 0"), ["region_id", "yr"])
     return controls.apportion(cells).select(*RUN_REGION_YEAR, *CELL, "persons", "controlled")
 
 
-def raked_population(spark: SparkSession, folder: str, passes: int = 10) -> DataFrame:
+def raked_population(spark: SparkSession, source: Source, passes: int = 10) -> DataFrame:
     """Each run's table of regions by work band, fitted to the state's totals and the run's age mix."""
-    inputs = Inputs.from_folder(spark, folder)
+    inputs = Inputs.open(spark, source)
     regions = (
         inputs.stored_cells()
         .where((F.col("persons") > 0) & F.col("age").between(0, OLDEST_BANDED_AGE))
@@ -37,18 +37,18 @@ def raked_population(spark: SparkSession, folder: str, passes: int = 10) -> Data
     return raked.select("run_id", "yr", "region_id", F.inline(bands)).where(F.col("persons").isNotNull())
 
 
-def migration_calibration(spark: SparkSession, folder: str) -> DataFrame:
+def migration_calibration(spark: SparkSession, source: Source) -> DataFrame:
     """The factor on domestic in-migration at which a first year reaches the state's net migration."""
-    inputs = Inputs.from_folder(spark, folder)
+    inputs = Inputs.open(spark, source)
     cells = first_year_cells(inputs, runnable_scenarios(inputs), only(VERSION_COLUMNS, MIGRATION))
     targets = inputs.state_figure("net_migration", "target").where(F.col("target").isNotNull())
     solved = controls.calibrate_in_migration(cells.where(is_mobile()), targets)
     return solved.select(*SCENARIO_REGION, "target", "factor", "net_migration", "reached")
 
 
-def households_restated(spark: SparkSession, folder: str) -> DataFrame:
+def households_restated(spark: SparkSession, source: Source) -> DataFrame:
     """Stored runs' households recomputed from today's householder rates, with the household size."""
-    inputs = Inputs.from_folder(spark, folder)
+    inputs = Inputs.open(spark, source)
     versions = inputs.raw("dem_scenarios").select("dem_id", F.col("householder_rate_id").alias("rate_version"))
     runs = inputs.raw("model_runs").join(versions, "dem_id").select("run_id", "rate_version")
     return (

@@ -14,7 +14,7 @@ from cohortcast.operators.income import non_wage_income
 from cohortcast.operators.revisions import beside_previous
 from cohortcast.operators.skew import exact_medians
 from cohortcast.operators.stored_runs import TREND_MEASURES, beside_figures, cell_totals, population_trend
-from cohortcast.sources.inputs import Inputs
+from cohortcast.sources.inputs import Inputs, Source
 from cohortcast.sources.workspace import materialize
 
 COMPARED_EMPLOYMENT = [
@@ -29,9 +29,9 @@ COMPARED_EMPLOYMENT = [
 ]
 
 
-def compare_demographic(spark: SparkSession, folder: str) -> DataFrame:
+def compare_demographic(spark: SparkSession, source: Source) -> DataFrame:
     """The state's population, births, deaths and net migration beside each run's and another model's."""
-    inputs = Inputs.from_folder(spark, folder)
+    inputs = Inputs.open(spark, source)
     trend = population_trend(inputs.stored_cells(), inputs.stored_flows()).join(inputs.raw("model_runs"), "run_id")
     state = inputs.outside_figures("state").withColumnRenamed("amount", "state_amount")
     peer = inputs.outside_figures("peer_dem").withColumnRenamed("amount", "peer_amount")
@@ -42,16 +42,16 @@ def compare_demographic(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def compare_income(spark: SparkSession, folder: str) -> DataFrame:
+def compare_income(spark: SparkSession, source: Source) -> DataFrame:
     """Another model's six kinds of unearned income beside each run's."""
-    inputs = Inputs.from_folder(spark, folder)
+    inputs = Inputs.open(spark, source)
     income = non_wage_income(stored_civilians(inputs), Assumptions(inputs))
     return _beside_peer_economy(inputs, income, list(UNEARNED_INCOME.values()))
 
 
-def compare_employment(spark: SparkSession, folder: str) -> DataFrame:
+def compare_employment(spark: SparkSession, source: Source) -> DataFrame:
     """Another model's labor force, jobs, wages and personal income beside each run's."""
-    inputs = Inputs.from_folder(spark, folder)
+    inputs = Inputs.open(spark, source)
     years = economy_by_year(population_by_band(stored_civilians(inputs)), Assumptions(inputs))
     return _beside_peer_economy(inputs, years.where("can_work"), COMPARED_EMPLOYMENT)
 
@@ -63,9 +63,9 @@ def _beside_peer_economy(inputs: Inputs, years: DataFrame, measures: Sequence[st
     return compared.select(*RUN_REGION_YEAR, "measure_name", "peer_amount", "run_amount", ratio)
 
 
-def forecast_gap_by_horizon(spark: SparkSession, folder: str) -> DataFrame:
+def forecast_gap_by_horizon(spark: SparkSession, source: Source) -> DataFrame:
     """How far the stored runs drift from the state's population figures as the horizon lengthens."""
-    inputs = Inputs.from_folder(spark, folder)
+    inputs = Inputs.open(spark, source)
     state = inputs.state_figure("population", "state").where(F.col("state") > 0)
     gap = (F.col("persons") - F.col("state")) / F.col("state")
     return (
@@ -82,10 +82,10 @@ def forecast_gap_by_horizon(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def run_spread(spark: SparkSession, folder: str) -> DataFrame:
+def run_spread(spark: SparkSession, source: Source) -> DataFrame:
     """The lowest, median and highest population that the stored runs give each region and year."""
     key = ["region_id", "yr"]
-    cells = Inputs.from_folder(spark, folder).stored_cells()
+    cells = Inputs.open(spark, source).stored_cells()
     totals = materialize(cell_totals(cells).select(*RUN_REGION_YEAR, "persons"), "run-totals")
     ends = totals.groupBy(*key).agg(
         F.count("*").alias("run_count"),
@@ -98,9 +98,9 @@ def run_spread(spark: SparkSession, folder: str) -> DataFrame:
     return spread.select(*key, "run_count", "low", "median", "high", "low_run_id", "high_run_id")
 
 
-def run_difference(spark: SparkSession, folder: str) -> DataFrame:
+def run_difference(spark: SparkSession, source: Source) -> DataFrame:
     """Each run against the previous run that stored the same region and year, cell by cell."""
-    edits = Inputs.from_folder(spark, folder).raw("run_population")
+    edits = Inputs.open(spark, source).raw("run_population")
     change = or_zero("new") - or_zero("old")
     return (
         beside_previous(edits, ["region_id", "yr"], "run_id", CELL, "persons")
@@ -115,9 +115,9 @@ def run_difference(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def rate_version_diff(spark: SparkSession, folder: str) -> DataFrame:
+def rate_version_diff(spark: SparkSession, source: Source) -> DataFrame:
     """How many cohorts each rate version added, removed and changed against the one before it."""
-    edits = Inputs.from_folder(spark, folder).raw("cohort_rates")
+    edits = Inputs.open(spark, source).raw("cohort_rates")
     in_both, same = F.col("in_old") & F.col("in_new"), F.col("new").eqNullSafe(F.col("old"))
     return (
         beside_previous(edits, ["rate_type"], "rate_version", ["yr", *COHORT], "rate")

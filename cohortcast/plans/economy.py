@@ -15,7 +15,7 @@ from cohortcast.operators.civilians import population_by_band, population_by_yea
 from cohortcast.operators.reshape import as_series
 from cohortcast.operators.scenarios import linked_runs
 from cohortcast.operators.skew import fan_out
-from cohortcast.sources.inputs import Inputs
+from cohortcast.sources.inputs import Inputs, Source
 from cohortcast.sources.results import ResultStore
 from cohortcast.sources.workspace import materialize
 
@@ -23,61 +23,61 @@ from cohortcast.sources.workspace import materialize
 TARGET_TOLERANCE = 0.001
 
 
-def _stored_bands(spark: SparkSession, folder: str) -> tuple[DataFrame, Assumptions]:
-    inputs = Inputs.from_folder(spark, folder)
+def _stored_bands(spark: SparkSession, source: Source) -> tuple[DataFrame, Assumptions]:
+    inputs = Inputs.open(spark, source)
     return population_by_band(stored_civilians(inputs)), Assumptions(inputs)
 
 
-def non_wage_income_forecast(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def non_wage_income_forecast(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Run the income job: seven kinds of non-wage income for each run, region and year."""
     store = ResultStore.open(spark, output)
-    run_economic(Inputs.from_folder(spark, folder), store, tables=INCOME_TABLES)
+    run_economic(Inputs.open(spark, source), store, tables=INCOME_TABLES)
     return store.read("non_wage_income")
 
 
-def employment_forecast(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def employment_forecast(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Run the employment job: labor force, jobs, wages, personal income and taxable retail sales."""
     store = ResultStore.open(spark, output)
-    run_economic(Inputs.from_folder(spark, folder), store, tables=EMPLOYMENT_TABLES)
+    run_economic(Inputs.open(spark, source), store, tables=EMPLOYMENT_TABLES)
     return store.read("emp_summary")
 
 
-def latest_run_economy(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def latest_run_economy(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Run both economic jobs on the latest run, and serve each saved measure as a yearly series.
 
     The results are saved a second time, as after a retry, so the series also show that a save
     replaces the run's rows instead of adding to them.
     """
-    inputs, store = Inputs.from_folder(spark, folder), ResultStore.open(spark, output)
+    inputs, store = Inputs.open(spark, source), ResultStore.open(spark, output)
     results = run_latest(inputs, store)
     store.replace(results, by=["run_id"])
     summary = store.table("emp_summary").read_matching(results["emp_summary"].select("run_id"))
     return as_series(summary, RUN_REGION_YEAR)
 
 
-def civilian_population_by_band(spark: SparkSession, folder: str) -> DataFrame:
+def civilian_population_by_band(spark: SparkSession, source: Source) -> DataFrame:
     """Civilian household population by work band, sex and race, and the cells that had to be skipped."""
-    groups = population_by_band(stored_civilians(Inputs.from_folder(spark, folder)))
+    groups = population_by_band(stored_civilians(Inputs.open(spark, source)))
     return groups.where("has_households").select(*RUN_REGION_YEAR, *WORK_GROUP, "persons", "skipped_cells")
 
 
-def adult_civilians_by_income_band(spark: SparkSession, folder: str) -> DataFrame:
+def adult_civilians_by_income_band(spark: SparkSession, source: Source) -> DataFrame:
     """The civilians in each of the eight income bands, on whom non-wage income rests."""
-    years = population_by_year(stored_civilians(Inputs.from_folder(spark, folder)))
+    years = population_by_year(stored_civilians(Inputs.open(spark, source)))
     return years.where("has_households").select(*RUN_REGION_YEAR, F.explode("adults").alias("age_cat", "persons"))
 
 
-def income_by_type_and_age(spark: SparkSession, folder: str) -> DataFrame:
+def income_by_type_and_age(spark: SparkSession, source: Source) -> DataFrame:
     """Non-wage income by income type and age band, with real growth after 2014."""
-    inputs = Inputs.from_folder(spark, folder)
+    inputs = Inputs.open(spark, source)
     amounts = income.income_by_band(stored_civilians(inputs), Assumptions(inputs))
     multiplier = F.col("income_multiplier").alias("multiplier")
     return amounts.select(*RUN_REGION_YEAR, "age_cat", "income_type", "persons", multiplier, "amount")
 
 
-def military_income(spark: SparkSession, folder: str) -> DataFrame:
+def military_income(spark: SparkSession, source: Source) -> DataFrame:
     """Military personnel in quarters and in households, and their pay with real growth after 2014."""
-    inputs = Inputs.from_folder(spark, folder)
+    inputs = Inputs.open(spark, source)
     assumptions = Assumptions(inputs)
     years = population_by_year(stored_civilians(inputs).where("has_military"))
     paid = income.with_military_income(assumptions.with_multipliers(assumptions.with_yearly_rates(years)))
@@ -85,18 +85,18 @@ def military_income(spark: SparkSession, folder: str) -> DataFrame:
     return paid.select(*RUN_REGION_YEAR, "mil_gc_pop", "mil_hh_pop", multiplier, "military_income")
 
 
-def work_force_calibrated(spark: SparkSession, folder: str) -> DataFrame:
+def work_force_calibrated(spark: SparkSession, source: Source) -> DataFrame:
     """Labor force and unemployed by work band, sex and race, scaled to each year's target rate."""
     measures = ["persons", "labor_force", "first_pass", "adjustment", "unemployed", "work_force"]
-    groups = employment.work_force_by_group(*_stored_bands(spark, folder))
+    groups = employment.work_force_by_group(*_stored_bands(spark, source))
     return groups.where("can_work").select(*RUN_REGION_YEAR, *WORK_GROUP, *measures)
 
 
-def unemployment_target_check(spark: SparkSession, folder: str) -> DataFrame:
+def unemployment_target_check(spark: SparkSession, source: Source) -> DataFrame:
     """Unemployment before and after calibration beside its target, and the groups that lacked a rate."""
     final_rate = F.try_divide("unemployed", "labor_force")
     return (
-        employment.work_force_by_year(*_stored_bands(spark, folder))
+        employment.work_force_by_year(*_stored_bands(spark, source))
         .where("can_work")
         .select(
             *RUN_REGION_YEAR,
@@ -109,28 +109,28 @@ def unemployment_target_check(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def commuting_and_jobs(spark: SparkSession, folder: str) -> DataFrame:
+def commuting_and_jobs(spark: SparkSession, source: Source) -> DataFrame:
     """Workers split into local and commuting, and the local, external and total jobs."""
     workers = ["work_force", "work_force_outside", "work_force_local"]
-    years = employment.with_jobs(employment.work_force_by_year(*_stored_bands(spark, folder)))
+    years = employment.with_jobs(employment.work_force_by_year(*_stored_bands(spark, source)))
     return years.where("can_work").select(*RUN_REGION_YEAR, *workers, "jobs_local", "jobs_total", "jobs_external")
 
 
-def sector_jobs_pay(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def sector_jobs_pay(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Save and return each run's jobs and pay by sector, keeping share years that have no jobs."""
-    groups, assumptions = _stored_bands(spark, folder)
+    groups, assumptions = _stored_bands(spark, source)
     years = employment.with_jobs(employment.work_force_by_year(groups, assumptions))
     sectors = ResultStore.open(spark, output).table("sectors")
     return sectors.replace(employment.jobs_by_sector(years, assumptions), by=["run_id"])
 
 
-def economic_scenario_sweep(spark: SparkSession, folder: str) -> DataFrame:
+def economic_scenario_sweep(spark: SparkSession, source: Source) -> DataFrame:
     """Each stored population under every economic scenario ever run with its demographic scenario.
 
     ``income_ratio`` compares personal income with that under the run's own scenario. The cells are
     reduced to bands once, before they are copied to the scenarios.
     """
-    inputs = Inputs.from_folder(spark, folder)
+    inputs = Inputs.open(spark, source)
     runs = linked_runs(inputs)
     pairings = fan_out(runs.select("run_id", "dem_id"), runs.select("dem_id", "econ_id").distinct(), ["dem_id"])
     alternatives = materialize(pairings.select("run_id", "econ_id"), "alternatives")
@@ -146,6 +146,6 @@ def economic_scenario_sweep(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def labor_force_change_split(spark: SparkSession, folder: str) -> DataFrame:
+def labor_force_change_split(spark: SparkSession, source: Source) -> DataFrame:
     """Each year's change in the labor force, split into a population and a participation effect."""
-    return employment.split_labor_force_change(*_stored_bands(spark, folder))
+    return employment.split_labor_force_change(*_stored_bands(spark, source))

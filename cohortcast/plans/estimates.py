@@ -15,7 +15,7 @@ from cohortcast.operators.edits import has_key
 from cohortcast.operators.rates import VERSION_COLUMNS, only, scenario_rates
 from cohortcast.operators.scenarios import runnable_scenarios
 from cohortcast.operators.stored_runs import exposure_edits, flows_with_exposure
-from cohortcast.sources.inputs import Inputs
+from cohortcast.sources.inputs import Inputs, Source
 from cohortcast.sources.workspace import materialize
 
 QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
@@ -30,18 +30,18 @@ def _quantiles(value: str) -> list[Column]:
     return [estimates[place].alias(name) for place, name in enumerate(QUANTILES)]
 
 
-def approx_rate_bands(spark: SparkSession, folder: str) -> DataFrame:
+def approx_rate_bands(spark: SparkSession, source: Source) -> DataFrame:
     """The usual range of each rate by age and sex over all versions: a yardstick for new ones."""
-    rates = Inputs.from_folder(spark, folder).cohort_rates().where(F.col("rate").isNotNull())
+    rates = Inputs.open(spark, source).cohort_rates().where(F.col("rate").isNotNull())
     return rates.groupBy("rate_type", "age", "sex").agg(F.count("*").alias("rate_count"), *_quantiles("rate"))
 
 
-def approx_cohort_change_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+def approx_cohort_change_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """How much mobile cohorts grow or shrink in one year of ageing, over all stored runs and regions."""
     born = F.col("yr").cast("long") - F.col("age")
     generation = Window.partitionBy(*RUN_REGION, "race_ethn", "sex", born).orderBy("age")
     return (
-        Inputs.from_folder(spark, folder)
+        Inputs.open(spark, source)
         .stored_cells()
         .where(is_mobile() & F.col("age").between(0, TOP_AGE - 1) & F.col("persons").isNotNull())
         .withColumns({f"last_{name}": F.lag(name).over(generation) for name in ("age", "persons")})
@@ -52,9 +52,9 @@ def approx_cohort_change_quantiles(spark: SparkSession, folder: str) -> DataFram
     )
 
 
-def approx_archive_coverage(spark: SparkSession, folder: str) -> DataFrame:
+def approx_archive_coverage(spark: SparkSession, source: Source) -> DataFrame:
     """About how many different regional cells the stored runs cover, per year and (null yr) overall."""
-    rows = Inputs.from_folder(spark, folder).raw("run_population").where(has_key(CELL))
+    rows = Inputs.open(spark, source).raw("run_population").where(has_key(CELL))
     # A theta sketch keeps the smallest hashes, so neither repeats nor row order can change it.
     sketch = F.theta_sketch_agg(F.xxhash64("region_id", *CELL), SKETCH_BITS)
     years = rows.groupBy("yr").agg(F.count("*").alias("row_count"), sketch.alias("sketch"))
@@ -65,62 +65,62 @@ def approx_archive_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return years.groupBy("yr").agg(*merged).unionByName(years.agg(*merged), allowMissingColumns=True)
 
 
-def life_table(spark: SparkSession, folder: str) -> DataFrame:
+def life_table(spark: SparkSession, source: Source) -> DataFrame:
     """Life tables of every death rate version, year, race and sex."""
-    return mortality.life_tables(Inputs.from_folder(spark, folder).cohort_rates("DEATH"))
+    return mortality.life_tables(Inputs.open(spark, source).cohort_rates("DEATH"))
 
 
-def intrinsic_growth(spark: SparkSession, folder: str) -> DataFrame:
+def intrinsic_growth(spark: SparkSession, source: Source) -> DataFrame:
     """The long-run yearly growth that each scenario's fertility and mortality imply without migration."""
-    inputs = Inputs.from_folder(spark, folder)
+    inputs = Inputs.open(spark, source)
     rates = scenario_rates(inputs, runnable_scenarios(inputs), only(VERSION_COLUMNS, "BIRTH", "DEATH"))
     return mortality.stable_growth(rates.where(F.col("sex") == "F"), ["dem_id", "yr", "race_ethn"])
 
 
-def mortality_trend_fit(spark: SparkSession, folder: str) -> DataFrame:
+def mortality_trend_fit(spark: SparkSession, source: Source) -> DataFrame:
     """Each cohort's yearly change in mortality, and its death rate extended to 2050."""
-    return mortality.fit_trends(Inputs.from_folder(spark, folder).cohort_rates("DEATH"))
+    return mortality.fit_trends(Inputs.open(spark, source).cohort_rates("DEATH"))
 
 
-def mortality_factor_model(spark: SparkSession, folder: str) -> DataFrame:
+def mortality_factor_model(spark: SparkSession, source: Source) -> DataFrame:
     """Death rates smoothed by one time index with age loadings per version, race and sex."""
-    return mortality.fit_time_index(Inputs.from_folder(spark, folder).cohort_rates("DEATH"))
+    return mortality.fit_time_index(Inputs.open(spark, source).cohort_rates("DEATH"))
 
 
-def old_age_mortality_fit(spark: SparkSession, folder: str) -> DataFrame:
+def old_age_mortality_fit(spark: SparkSession, source: Source) -> DataFrame:
     """The rise of mortality from age 70, and the rate that it implies for the open top age."""
-    return mortality.fit_old_ages(Inputs.from_folder(spark, folder).cohort_rates("DEATH"))
+    return mortality.fit_old_ages(Inputs.open(spark, source).cohort_rates("DEATH"))
 
 
-def migration_schedule_fit(spark: SparkSession, folder: str) -> DataFrame:
+def migration_schedule_fit(spark: SparkSession, source: Source) -> DataFrame:
     """A smooth age curve for each migration schedule: its peaks, parameters, fit and fitted rates."""
-    fits = schedules.fit_schedules(Inputs.from_folder(spark, folder).migration_rates())
+    fits = schedules.fit_schedules(Inputs.open(spark, source).migration_rates())
     peaks = [schedules.peak_age(peak).alias(f"{peak}_peak_age") for peak in ("career", "retirement")]
     return fits.select(*schedules.SCHEDULE, "age_count", *peaks, *schedules.PARAMETERS, *schedules.MEASURES, "fitted")
 
 
-def smoothed_migration_rates(spark: SparkSession, folder: str) -> DataFrame:
+def smoothed_migration_rates(spark: SparkSession, source: Source) -> DataFrame:
     """Each migration rate beside its fitted curve, which also fills the ages that have no rate."""
-    fits = schedules.fit_schedules(Inputs.from_folder(spark, folder).migration_rates())
+    fits = schedules.fit_schedules(Inputs.open(spark, source).migration_rates())
     by_age = fits.select(*schedules.SCHEDULE, "rates", F.posexplode("fitted").alias("age", "fitted_rate"))
     return by_age.select(*schedules.SCHEDULE, "age", F.get("rates", "age").alias("rate"), "fitted_rate")
 
 
-def region_age_clusters(spark: SparkSession, folder: str, count: int = 5) -> DataFrame:
+def region_age_clusters(spark: SparkSession, source: Source, count: int = 5) -> DataFrame:
     """The regional base populations grouped into types by their age structure."""
-    clustered = cluster_profiles(age_profiles(Inputs.from_folder(spark, folder).base_cells()), count)
+    clustered = cluster_profiles(age_profiles(Inputs.open(spark, source).base_cells()), count)
     return clustered.select(*BASE_REGION, "persons", "cluster_no", "distance")
 
 
-def similar_regions(spark: SparkSession, folder: str, count: int = 5) -> DataFrame:
+def similar_regions(spark: SparkSession, source: Source, count: int = 5) -> DataFrame:
     """The base populations of other regions that are most alike in age, as donors of assumptions."""
-    nearest = nearest_profiles(age_profiles(Inputs.from_folder(spark, folder).base_cells()), count)
+    nearest = nearest_profiles(age_profiles(Inputs.open(spark, source).base_cells()), count)
     return nearest.select(*BASE_REGION, "place", "neighbour_base_id", "neighbour_region_id", "distance")
 
 
-def out_migration_model(spark: SparkSession, folder: str) -> DataFrame:
+def out_migration_model(spark: SparkSession, source: Source) -> DataFrame:
     """Domestic out-migration in each run and region's last year, predicted from the earlier years."""
-    inputs = Inputs.from_folder(spark, folder)
+    inputs = Inputs.open(spark, source)
     examples = (
         flows_with_exposure(exposure_edits(inputs.raw("run_population"), inputs.raw("run_flows")))
         .where("mig_dout >= 0 AND exposure > 0")
@@ -131,9 +131,9 @@ def out_migration_model(spark: SparkSession, folder: str) -> DataFrame:
     return predicted.select(*RUN_REGION_YEAR, *COHORT, "exposure", "actual", "predicted")
 
 
-def household_formation_model(spark: SparkSession, folder: str) -> DataFrame:
+def household_formation_model(spark: SparkSession, source: Source) -> DataFrame:
     """The households of each version's last region, predicted from the other regions' counts."""
-    cells = Inputs.from_folder(spark, folder).base_cells()
+    cells = Inputs.open(spark, source).base_cells()
     examples = materialize(
         cells.where(in_households() & F.expr("persons > 0 AND households BETWEEN 0 AND persons")).select(
             *BASE_REGION, *COHORT, "mildep", F.col("persons").alias("exposure"), F.col("households").alias("actual")

@@ -17,31 +17,31 @@ from cohortcast.operators.rates import (
 )
 from cohortcast.operators.scenarios import legacy_scenarios, runnable_scenarios, scenario_cells
 from cohortcast.operators.skew import fan_out
-from cohortcast.sources.inputs import Inputs
+from cohortcast.sources.inputs import Inputs, Source
 
 
-def base_population_extract(spark: SparkSession, folder: str) -> DataFrame:
+def base_population_extract(spark: SparkSession, source: Source) -> DataFrame:
     """The base cells of every demographic scenario, runnable or not, with null households as 0."""
-    inputs = Inputs.from_folder(spark, folder)
+    inputs = Inputs.open(spark, source)
     cells = scenario_cells(inputs, inputs.raw("dem_scenarios"))
     return cells.select(*SCENARIO_REGION, *CELL, "persons", "households").fillna({"households": 0})
 
 
-def group_quarters_ratio(spark: SparkSession, folder: str) -> DataFrame:
+def group_quarters_ratio(spark: SparkSession, source: Source) -> DataFrame:
     """Each base cell's cohort total in households and, for INS and OTH cells, its ratio to it."""
-    cells = with_quarters_ratio(Inputs.from_folder(spark, folder).base_cells(), BASE_REGION)
+    cells = with_quarters_ratio(Inputs.open(spark, source).base_cells(), BASE_REGION)
     return cells.select(*BASE_REGION, *CELL, "hhp_persons", "ratio")
 
 
-def scenario_rate_extract(spark: SparkSession, folder: str) -> DataFrame:
+def scenario_rate_extract(spark: SparkSession, source: Source) -> DataFrame:
     """All rates of each runnable scenario by year and cohort, null where they are missing."""
-    inputs = Inputs.from_folder(spark, folder)
+    inputs = Inputs.open(spark, source)
     return _all_rates(inputs, runnable_scenarios(inputs), VERSION_COLUMNS)
 
 
-def legacy_rate_extract(spark: SparkSession, folder: str) -> DataFrame:
+def legacy_rate_extract(spark: SparkSession, source: Source) -> DataFrame:
     """The older model's rates and group quarters ratios of each scenario, by year and cohort."""
-    inputs = Inputs.from_folder(spark, folder)
+    inputs = Inputs.open(spark, source)
     return _all_rates(inputs, legacy_scenarios(inputs), LEGACY_VERSION_COLUMNS)
 
 
@@ -51,38 +51,38 @@ def _all_rates(inputs: Inputs, scenarios: DataFrame, versions: Mapping[str, str]
     return rates.select(*key, *rates.drop(*key, "fertile").columns)
 
 
-def pivot_migration_rates(spark: SparkSession, folder: str) -> DataFrame:
+def pivot_migration_rates(spark: SparkSession, source: Source) -> DataFrame:
     """Long-form migration rates in four columns, averaging repeated and superseded entries."""
-    return pivot_migration(Inputs.from_folder(spark, folder).raw("cohort_rates"))
+    return pivot_migration(Inputs.open(spark, source).raw("cohort_rates"))
 
 
-def econ_rate_extract(spark: SparkSession, folder: str) -> DataFrame:
+def econ_rate_extract(spark: SparkSession, source: Source) -> DataFrame:
     """Each economic scenario's yearly assumptions and income growth multipliers."""
-    assumptions = Assumptions(Inputs.from_folder(spark, folder))
+    assumptions = Assumptions(Inputs.open(spark, source))
     return assumptions.with_multipliers(assumptions.by_year())
 
 
-def labor_rate_extract(spark: SparkSession, folder: str) -> DataFrame:
+def labor_rate_extract(spark: SparkSession, source: Source) -> DataFrame:
     """Each economic scenario's participation and unemployment rates by year, work band, sex and race."""
-    return Assumptions(Inputs.from_folder(spark, folder)).by_work_group()
+    return Assumptions(Inputs.open(spark, source)).by_work_group()
 
 
-def sector_rate_extract(spark: SparkSession, folder: str) -> DataFrame:
+def sector_rate_extract(spark: SparkSession, source: Source) -> DataFrame:
     """Each economic scenario's share of jobs and annual pay by year and sector."""
-    return Assumptions(Inputs.from_folder(spark, folder)).by_sector()
+    return Assumptions(Inputs.open(spark, source)).by_sector()
 
 
-def income_share_extract(spark: SparkSession, folder: str) -> DataFrame:
+def income_share_extract(spark: SparkSession, source: Source) -> DataFrame:
     """Each economic scenario's mean income and share of recipients by year, band and income type."""
-    inputs = Inputs.from_folder(spark, folder)
+    inputs = Inputs.open(spark, source)
     users = inputs.raw("econ_scenarios").select("econ_id", F.col("inc1_id").alias("income_id"))
     shares = fan_out(inputs.income_shares(), users, ["income_id"])
     return shares.select("econ_id", "yr", "age_cat", "income_type", "income", "income_share")
 
 
-def scenario_catalog(spark: SparkSession, folder: str) -> DataFrame:
+def scenario_catalog(spark: SparkSession, source: Source) -> DataFrame:
     """The scenarios that can be chosen for a run, with a label, their number of runs and the latest."""
-    inputs = Inputs.from_folder(spark, folder)
+    inputs = Inputs.open(spark, source)
 
     def listing(kind: str, table: str, id_column: str, label: str) -> DataFrame:
         runs = inputs.raw("model_runs").groupBy(id_column)
@@ -103,6 +103,6 @@ def scenario_catalog(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def latest_run(spark: SparkSession, folder: str) -> DataFrame:
+def latest_run(spark: SparkSession, source: Source) -> DataFrame:
     """The run with the greatest id, which the reports on the latest run are about."""
-    return Inputs.from_folder(spark, folder).raw("model_runs").orderBy(F.desc("run_id")).limit(1)
+    return Inputs.open(spark, source).raw("model_runs").orderBy(F.desc("run_id")).limit(1)

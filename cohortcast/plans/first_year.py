@@ -18,7 +18,7 @@ from cohortcast.operators.rates import (
     with_rates,
 )
 from cohortcast.operators.scenarios import first_year_only, legacy_scenarios, runnable_scenarios
-from cohortcast.sources.inputs import Inputs
+from cohortcast.sources.inputs import Inputs, Source
 
 
 def _cells(inputs: Inputs, *rate_types: str, among: DataFrame | None = None) -> DataFrame:
@@ -40,62 +40,62 @@ def _infants(inputs: Inputs) -> DataFrame:
     return demography.survive_infancy(with_rates(born, death_rates.where(F.col("age") == 0)))
 
 
-def migration_flows(spark: SparkSession, folder: str) -> DataFrame:
+def migration_flows(spark: SparkSession, source: Source) -> DataFrame:
     """Domestic and foreign movers in and out, and the people who stay, by cell."""
-    moved = demography.migrate(_cells(Inputs.from_folder(spark, folder), MIGRATION))
+    moved = demography.migrate(_cells(Inputs.open(spark, source), MIGRATION))
     return moved.select(*SCENARIO_REGION, *CELL, *MIGRATION_FLOWS, "non_mig_pop")
 
 
-def non_migrating_ungated(spark: SparkSession, folder: str) -> DataFrame:
+def non_migrating_ungated(spark: SparkSession, source: Source) -> DataFrame:
     """Out-migration if every kind of cell could leave, with missing rates showing as nulls."""
-    moved = demography.migrate_out_of_all(_cells(Inputs.from_folder(spark, folder), MIGRATION))
+    moved = demography.migrate_out_of_all(_cells(Inputs.open(spark, source), MIGRATION))
     return moved.select(*SCENARIO_REGION, *CELL, "dout", "fout", "mig_dout", "mig_fout", "non_mig_pop")
 
 
-def deaths_by_type(spark: SparkSession, folder: str) -> DataFrame:
+def deaths_by_type(spark: SparkSession, source: Source) -> DataFrame:
     """Each cohort's deaths, in one column per residence type and military family status."""
-    return demography.pivot_deaths(_survived(Inputs.from_folder(spark, folder)), SCENARIO_REGION)
+    return demography.pivot_deaths(_survived(Inputs.open(spark, source)), SCENARIO_REGION)
 
 
-def births_by_mother_cohort(spark: SparkSession, folder: str) -> DataFrame:
+def births_by_mother_cohort(spark: SparkSession, source: Source) -> DataFrame:
     """Births by the mother's age and race, split into boys and girls by the stored draws."""
-    mothers = _mothers(Inputs.from_folder(spark, folder))
+    mothers = _mothers(Inputs.open(spark, source))
     return mothers.select(*SCENARIO_REGION, "age", "race_ethn", "non_mig_pop", "births", "births_m", "births_f")
 
 
-def newborn_survival(spark: SparkSession, folder: str) -> DataFrame:
+def newborn_survival(spark: SparkSession, source: Source) -> DataFrame:
     """Newborns by race and sex, with their deaths and survivors."""
-    infants = _infants(Inputs.from_folder(spark, folder))
+    infants = _infants(Inputs.open(spark, source))
     return infants.select(*SCENARIO_REGION, "race_ethn", "sex", "new_born", "new_deaths", "new_born_survived")
 
 
-def total_deaths(spark: SparkSession, folder: str) -> DataFrame:
+def total_deaths(spark: SparkSession, source: Source) -> DataFrame:
     """The deaths that each cohort reports: those of its mobile stayers and, at age 0, of newborns."""
-    inputs = Inputs.from_folder(spark, folder)
+    inputs = Inputs.open(spark, source)
     return demography.deaths_with_infants(_survived(inputs), _infants(inputs))
 
 
-def aged_survivors(spark: SparkSession, folder: str) -> DataFrame:
+def aged_survivors(spark: SparkSession, source: Source) -> DataFrame:
     """The people who neither leave nor die, one year older, before any newcomers join them."""
-    return demography.grow_older(_survived(Inputs.from_folder(spark, folder)))
+    return demography.grow_older(_survived(Inputs.open(spark, source)))
 
 
-def new_population(spark: SparkSession, folder: str) -> DataFrame:
+def new_population(spark: SparkSession, source: Source) -> DataFrame:
     """The people who come to join each cohort: its arrivals and, at age 0, the surviving newborns."""
-    inputs = Inputs.from_folder(spark, folder)
+    inputs = Inputs.open(spark, source)
     return demography.newcomers(demography.migrate(_cells(inputs, MIGRATION)), _infants(inputs))
 
 
-def first_year_population(spark: SparkSession, folder: str) -> DataFrame:
+def first_year_population(spark: SparkSession, source: Source) -> DataFrame:
     """Every cell after one whole year, with its group quarters rebuilt and its households counted."""
-    inputs = Inputs.from_folder(spark, folder)
+    inputs = Inputs.open(spark, source)
     ledger = projection.project(inputs, first_year_only(runnable_scenarios(inputs)))
     return projection.existing_cells(ledger).select(*SCENARIO_REGION, *CELL, "persons", "households")
 
 
-def lost_arrivals_audit(spark: SparkSession, folder: str) -> DataFrame:
+def lost_arrivals_audit(spark: SparkSession, source: Source) -> DataFrame:
     """The arrivals that the projection drops because no cell of their age is left after ageing."""
-    inputs = Inputs.from_folder(spark, folder)
+    inputs = Inputs.open(spark, source)
     vacated = _cells(inputs, MIGRATION, among=demography.vacated_cells(inputs.base_cells(), BASE_REGION))
     lost = vacated.withColumn("arrivals", components.arrivals("persons", "din", "fin").cast("long"))
     return lost.where("arrivals != 0").select(*SCENARIO_REGION, *COHORT, "arrivals")
@@ -105,34 +105,34 @@ def _legacy_cells(inputs: Inputs, *rate_types: str) -> DataFrame:
     return first_year_cells(inputs, legacy_scenarios(inputs), only(LEGACY_VERSION_COLUMNS, *rate_types))
 
 
-def legacy_net_migration(spark: SparkSession, folder: str) -> DataFrame:
+def legacy_net_migration(spark: SparkSession, source: Source) -> DataFrame:
     """The older model's movers in and out of each mobile cell."""
-    moved = legacy.migrate(_legacy_cells(Inputs.from_folder(spark, folder), *LONG_MIGRATION_COLUMNS))
+    moved = legacy.migrate(_legacy_cells(Inputs.open(spark, source), *LONG_MIGRATION_COLUMNS))
     flows = ["mig_din", "mig_dout", "mig_fin", "mig_fout", "mig_out_net", "mig_in_net"]
     return legacy.with_migration(moved).select(*SCENARIO_REGION, *COHORT, *flows)
 
 
-def legacy_non_migrating(spark: SparkSession, folder: str) -> DataFrame:
+def legacy_non_migrating(spark: SparkSession, source: Source) -> DataFrame:
     """The older model's leavers and stayers of each cell in which somebody may stay."""
-    moved = legacy.migrate(_legacy_cells(Inputs.from_folder(spark, folder), *LONG_MIGRATION_COLUMNS))
+    moved = legacy.migrate(_legacy_cells(Inputs.open(spark, source), *LONG_MIGRATION_COLUMNS))
     stayers = moved.where(legacy.not_zero("non_mig_pop"))
     return stayers.select(*SCENARIO_REGION, *CELL, "persons", "mig_out_net", "non_mig_pop")
 
 
-def legacy_deaths(spark: SparkSession, folder: str) -> DataFrame:
+def legacy_deaths(spark: SparkSession, source: Source) -> DataFrame:
     """The older model's stayers, deaths and survivors; special groups report deaths but lose nobody."""
-    cells = _legacy_cells(Inputs.from_folder(spark, folder), *LONG_MIGRATION_COLUMNS, "DEATH")
+    cells = _legacy_cells(Inputs.open(spark, source), *LONG_MIGRATION_COLUMNS, "DEATH")
     survived = legacy.survive(legacy.migrate(cells)).where(legacy.not_zero("non_mig_pop"))
     return survived.select(*SCENARIO_REGION, *CELL, "non_mig_pop", "deaths", "survived")
 
 
-def legacy_group_quarters(spark: SparkSession, folder: str) -> DataFrame:
+def legacy_group_quarters(spark: SparkSession, source: Source) -> DataFrame:
     """The base cells with INS and OTH rebuilt from the household cells by the supplied ratios."""
-    return legacy.rebuild_quarters(_legacy_cells(Inputs.from_folder(spark, folder), *legacy.QUARTERS_RATIOS))
+    return legacy.rebuild_quarters(_legacy_cells(Inputs.open(spark, source), *legacy.QUARTERS_RATIOS))
 
 
-def legacy_first_year_population(spark: SparkSession, folder: str) -> DataFrame:
+def legacy_first_year_population(spark: SparkSession, source: Source) -> DataFrame:
     """Every cell after one year of the older model: aged, with arrivals, newborns and new quarters."""
-    inputs = Inputs.from_folder(spark, folder)
+    inputs = Inputs.open(spark, source)
     cells = legacy.project(inputs, first_year_only(legacy_scenarios(inputs)))
     return cells.where(F.col("gq_type").isNotNull()).select(*SCENARIO_REGION, *CELL, "persons")

@@ -10,15 +10,15 @@ from cohortcast.domain import BASE_REGION, PLACEHOLDER_ID
 from cohortcast.jobs import loading
 from cohortcast.jobs.export import control_totals, export_runs, latest_published_runs
 from cohortcast.operators.scenarios import runnable_scenarios
-from cohortcast.sources.inputs import Inputs
+from cohortcast.sources.inputs import Inputs, Source
 from cohortcast.sources.results import ResultStore
 from cohortcast.sources.run_log import RunLog
 
 
-def register_runs(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def register_runs(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Log a run for every runnable scenario without stored results, and return the whole log."""
     request = "scenarios without results"
-    inputs = Inputs.from_folder(spark, folder)
+    inputs = Inputs.open(spark, source)
     stored = inputs.raw("run_population").select("run_id").distinct()
     served = inputs.raw("model_runs").join(stored, "run_id", "left_semi").select("dem_id").distinct()
     log = RunLog(inputs, ResultStore.open(spark, output))
@@ -26,30 +26,30 @@ def register_runs(spark: SparkSession, folder: str, output: str | None = None) -
     return log.read().select("run_id", "dem_id", "econ_id", F.col("request").eqNullSafe(request).alias("is_new"))
 
 
-def run_results_export(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def run_results_export(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Publish all stored cells and flows, and return the control totals of the published tables.
 
     Each table's latest run is published once more at the end, since it is the one that may have
     been storing rows during the export.
     """
-    inputs, store = Inputs.from_folder(spark, folder), ResultStore.open(spark, output)
+    inputs, store = Inputs.open(spark, source), ResultStore.open(spark, output)
     export_runs(inputs, store)
     export_runs(inputs, store, run_ids=latest_published_runs(store))
     return control_totals(store)
 
 
-def rate_revision_upsert(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def rate_revision_upsert(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """The table of current rates after merging quarterly loads of corrections, repeats and late rows."""
-    return loading.merge_quarterly_loads(Inputs.from_folder(spark, folder), ResultStore.open(spark, output))
+    return loading.merge_quarterly_loads(Inputs.open(spark, source), ResultStore.open(spark, output))
 
 
-def base_population_validation(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def base_population_validation(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """The verdict on each distinct base population row, and how often it was delivered."""
-    rows = loading.validate_base_population(Inputs.from_folder(spark, folder), ResultStore.open(spark, output))
+    rows = loading.validate_base_population(Inputs.open(spark, source), ResultStore.open(spark, output))
     return rows.select("row_id", *BASE_REGION, "status", "copies")
 
 
-def rate_validation(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def rate_validation(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Every rule that a demographic rate row breaks."""
-    problems = loading.validate_rates(Inputs.from_folder(spark, folder), ResultStore.open(spark, output))
+    problems = loading.validate_rates(Inputs.open(spark, source), ResultStore.open(spark, output))
     return problems.select("table_name", "row_id", "problem")

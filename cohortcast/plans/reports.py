@@ -12,7 +12,7 @@ from cohortcast.functions.labels import lookup, race_and_sex_label, race_label
 from cohortcast.operators.reshape import spread, stacked
 from cohortcast.operators.scenarios import latest_run_id
 from cohortcast.operators.stored_runs import cell_totals, population_shares, population_trend
-from cohortcast.sources.inputs import Inputs
+from cohortcast.sources.inputs import Inputs, Source
 from cohortcast.sources.results import ResultStore
 from cohortcast.sources.workspace import materialize
 
@@ -27,16 +27,16 @@ def _is_forecast_year() -> Column:
     return F.col("yr") >= FIRST_YEAR
 
 
-def report_population_trend(spark: SparkSession, folder: str) -> DataFrame:
+def report_population_trend(spark: SparkSession, source: Source) -> DataFrame:
     """Yearly population, births, deaths and net migration of every stored run."""
-    inputs = Inputs.from_folder(spark, folder)
+    inputs = Inputs.open(spark, source)
     trend = population_trend(inputs.stored_cells(), inputs.stored_flows())
     return trend.where(_is_forecast_year()).orderBy(*RUN_REGION_YEAR)
 
 
-def report_latest_run_series(spark: SparkSession, folder: str) -> DataFrame:
+def report_latest_run_series(spark: SparkSession, source: Source) -> DataFrame:
     """The latest run's four demographic measures as yearly series, for a measure picker."""
-    inputs = Inputs.from_folder(spark, folder)
+    inputs = Inputs.open(spark, source)
     runs = inputs.raw("model_runs")
     return (
         population_trend(inputs.stored_cells(), inputs.stored_flows())
@@ -47,32 +47,32 @@ def report_latest_run_series(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def report_population_by_race(spark: SparkSession, folder: str) -> DataFrame:
+def report_population_by_race(spark: SparkSession, source: Source) -> DataFrame:
     """Yearly population of every stored run, in one column per race."""
-    cells = Inputs.from_folder(spark, folder).stored_cells().where(_is_forecast_year())
+    cells = Inputs.open(spark, source).stored_cells().where(_is_forecast_year())
     by_race = cells.groupBy(*RUN_REGION_YEAR).agg(*spread("race_ethn", RACE_COLUMNS, "persons", "coalesce(sum({}), 0)"))
     return by_race.orderBy(*RUN_REGION_YEAR)
 
 
-def report_race_share(spark: SparkSession, folder: str) -> DataFrame:
+def report_race_share(spark: SparkSession, source: Source) -> DataFrame:
     """Each race's share of the population by year, exact and rounded to two digits."""
-    shares = population_shares(Inputs.from_folder(spark, folder).stored_cells(), ["race_ethn"])
+    shares = population_shares(Inputs.open(spark, source).stored_cells(), ["race_ethn"])
     return shares.withColumn("ratio_rounded", F.rint(F.col("ratio") * 100) / 100)
 
 
-def report_age_pyramid(spark: SparkSession, folder: str) -> DataFrame:
+def report_age_pyramid(spark: SparkSession, source: Source) -> DataFrame:
     """Each age and sex as a share of the population, with the male side mirrored."""
-    shares = population_shares(Inputs.from_folder(spark, folder).stored_cells(), ["age", "sex"])
+    shares = population_shares(Inputs.open(spark, source).stored_cells(), ["age", "sex"])
     side = F.when(F.col("sex") == "M", -1).otherwise(1)
     return shares.where(F.col("sex").isin(*SEXES)).withColumn("ratio", side * F.col("ratio"))
 
 
-def report_age_structure(spark: SparkSession, folder: str) -> DataFrame:
+def report_age_structure(spark: SparkSession, source: Source) -> DataFrame:
     """Broad age groups, the dependency ratio and the median age of every stored run and year."""
     age, persons = F.col("age"), F.col("persons")
     by_age = Window.partitionBy(*RUN_REGION_YEAR).orderBy("age")
     everybody = F.sum(persons).over(by_age.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    cells = Inputs.from_folder(spark, folder).stored_cells()
+    cells = Inputs.open(spark, source).stored_cells()
     children, seniors = total(F.when(age < WORKING_AGE, persons)), total(F.when(age >= SENIOR_AGE, persons))
     working_age = F.sum(persons) - children - seniors
     return (
@@ -89,13 +89,13 @@ def report_age_structure(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def population_rollup(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def population_rollup(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Save and return persons and households with all subtotals over region, race and residence type.
 
     ``total_level`` adds 4 if regions are summed over, 2 if races are and 1 if types are.
     """
     dimensions = ["region_id", "race_ethn", "gq_type"]
-    finest = cell_totals(Inputs.from_folder(spark, folder).stored_cells(), ["run_id", "yr", *dimensions])
+    finest = cell_totals(Inputs.open(spark, source).stored_cells(), ["run_id", "yr", *dimensions])
     subsets = [["run_id", "yr", *kept] for size in range(4) for kept in combinations(dimensions, size)]
     subtotals = finest.groupingSets(subsets, "run_id", "yr", *dimensions).agg(
         F.grouping_id().alias("total_level"), F.sum("persons").alias("persons"), F.sum("households").alias("households")
@@ -103,10 +103,10 @@ def population_rollup(spark: SparkSession, folder: str, output: str | None = Non
     return ResultStore.open(spark, output).table("population_rollup").replace(subtotals, by=["run_id"])
 
 
-def fastest_growing_regions(spark: SparkSession, folder: str, places: int = 10) -> DataFrame:
+def fastest_growing_regions(spark: SparkSession, source: Source, places: int = 10) -> DataFrame:
     """The regions of each run that grow most from the run's first stored year to its last."""
     regions = materialize(
-        cell_totals(Inputs.from_folder(spark, folder).stored_cells())
+        cell_totals(Inputs.open(spark, source).stored_cells())
         .groupBy(*RUN_REGION)
         .agg(
             F.min("yr").alias("first_yr"),
@@ -129,10 +129,10 @@ def fastest_growing_regions(spark: SparkSession, folder: str, places: int = 10)
     )
 
 
-def report_fertility(spark: SparkSession, folder: str) -> DataFrame:
+def report_fertility(spark: SparkSession, source: Source) -> DataFrame:
     """The total fertility rate of each rate version, year and race."""
     return (
-        Inputs.from_folder(spark, folder)
+        Inputs.open(spark, source)
         .cohort_rates("BIRTH")
         .groupBy("rate_version", "yr", "race_ethn")
         .agg(race_label().alias("race_label"), F.sum("rate").alias("fertility_rate"))
@@ -140,19 +140,19 @@ def report_fertility(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def report_death_profile(spark: SparkSession, folder: str) -> DataFrame:
+def report_death_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Death rates below age 100 of each rate version and year, labelled by race and sex."""
-    rates = Inputs.from_folder(spark, folder).cohort_rates("DEATH").where(F.col("age") < CHARTED_AGE_LIMIT)
+    rates = Inputs.open(spark, source).cohort_rates("DEATH").where(F.col("age") < CHARTED_AGE_LIMIT)
     labelled = rates.withColumns({"group_label": race_and_sex_label(), "death_rate": F.col("rate")})
     return labelled.select("rate_version", "yr", *COHORT, "group_label", "death_rate").orderBy("age", "yr")
 
 
-def report_selector_domains(spark: SparkSession, folder: str) -> DataFrame:
+def report_selector_domains(spark: SparkSession, source: Source) -> DataFrame:
     """The versions, years and races that the two rate reports can offer, with the first year of each."""
     report = lookup("rate_type", {"BIRTH": "fertility", "DEATH": "mortality"})
     choices = {"version": "string(rate_version)", "year": "string(yr)", "race": "race_ethn"}
     return (
-        Inputs.from_folder(spark, folder)
+        Inputs.open(spark, source)
         .cohort_rates("BIRTH", "DEATH")
         .where((F.col("rate_type") == "BIRTH") | (F.col("age") < CHARTED_AGE_LIMIT))
         .select(report.alias("report"), stacked("selector", "choice", choices), "yr")

@@ -48,6 +48,11 @@ class Inputs:
         self._read = cache(read)
         self._stored_schema = stored_schema or (lambda table: self.raw(table).schema)
 
+    @classmethod
+    def open(cls, spark: SparkSession, source: str | Self) -> Self:
+        """The inputs themselves, or those in a folder."""
+        return source if isinstance(source, cls) else cls.from_folder(spark, source)
+
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> Self:
         """Read ``<folder>/<table>.parquet``, a file or a directory, under its declared schema."""
@@ -138,3 +143,7 @@ class Inputs:
         """One of the state's measures by region and year, in a column called ``name``."""
         figures = self.outside_figures("state").where(F.col("measure_name") == measure)
         return figures.select("region_id", "yr", F.col("amount").alias(name))
+
+
+# What a ready-made query reads: inputs of any origin, or the folder that holds their tables.
+Source = Inputs | str

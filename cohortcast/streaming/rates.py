@@ -12,7 +12,7 @@ from cohortcast.operators.rates import VERSION_COLUMNS, only, versions_by_year
 from cohortcast.operators.revisions import large_revisions
 from cohortcast.operators.scenarios import runnable_scenarios
 from cohortcast.operators.skew import fan_out
-from cohortcast.sources.inputs import Inputs
+from cohortcast.sources.inputs import Inputs, Source
 from cohortcast.sources.results import ResultStore
 from cohortcast.sources.workspace import cached
 from cohortcast.streaming.feeds import count_once, keep_summary, on_each_batch, period_start, replay
@@ -63,19 +63,19 @@ def keep_scenario_impact(edits: DataFrame, store: ResultStore, scenarios: DataFr
     return keep_summary(counts, store, impact, table="scenario_impact", history="daily_rate_edits", group=days, key=key)
 
 
-def stream_current_migration_rates(spark: SparkSession, folder: str) -> DataFrame:
+def stream_current_migration_rates(spark: SparkSession, source: Source) -> DataFrame:
     """The current migration rates, kept from edits that come late, twice and out of order."""
-    store = replay(keep_migration_rates, ["migration_rates"], Inputs.from_folder(spark, folder))
+    store = replay(keep_migration_rates, ["migration_rates"], Inputs.open(spark, source))
     return store.read("current_migration_rates")
 
 
-def stream_rate_revision_alerts(spark: SparkSession, folder: str) -> DataFrame:
+def stream_rate_revision_alerts(spark: SparkSession, source: Source) -> DataFrame:
     """The edits that moved a rate by more than a tenth, blanked it or filled it."""
-    return replay(keep_rate_alerts, ["cohort_rates"], Inputs.from_folder(spark, folder)).read("rate_alerts")
+    return replay(keep_rate_alerts, ["cohort_rates"], Inputs.open(spark, source)).read("rate_alerts")
 
 
-def stream_scenario_impact(spark: SparkSession, folder: str) -> DataFrame:
+def stream_scenario_impact(spark: SparkSession, source: Source) -> DataFrame:
     """How many edits of its birth, death and householder rates reached each scenario, by UTC day."""
-    inputs = Inputs.from_folder(spark, folder)
+    inputs = Inputs.open(spark, source)
     job = partial(keep_scenario_impact, scenarios=runnable_scenarios(inputs))
     return replay(job, ["cohort_rates"], inputs).read("scenario_impact")

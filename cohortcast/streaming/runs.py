@@ -10,7 +10,7 @@ from cohortcast.domain import CELL, RUN_REGION_YEAR
 from cohortcast.functions.arithmetic import total
 from cohortcast.operators.edits import current_rows, has_key
 from cohortcast.operators.stored_runs import cell_totals, exposure_edits, flows_with_exposure
-from cohortcast.sources.inputs import Inputs
+from cohortcast.sources.inputs import Inputs, Source
 from cohortcast.sources.results import ResultStore
 from cohortcast.streaming.feeds import count_once, keep_summary, period_start, replay
 
@@ -105,24 +105,24 @@ def _sessions(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def stream_run_totals(spark: SparkSession, folder: str) -> DataFrame:
+def stream_run_totals(spark: SparkSession, source: Source) -> DataFrame:
     """Live population and household totals while runs store, correct and store again their cells."""
-    return replay(keep_run_totals, ["run_population"], Inputs.from_folder(spark, folder)).read("run_totals")
+    return replay(keep_run_totals, ["run_population"], Inputs.open(spark, source)).read("run_totals")
 
 
-def stream_flow_rates(spark: SparkSession, folder: str) -> DataFrame:
+def stream_flow_rates(spark: SparkSession, source: Source) -> DataFrame:
     """Live death and out-migration rates: each year's flows over the cells of the year before."""
-    store = replay(keep_flow_rates, ["run_population", "run_flows"], Inputs.from_folder(spark, folder))
+    store = replay(keep_flow_rates, ["run_population", "run_flows"], Inputs.open(spark, source))
     return store.read("flow_rates")
 
 
-def stream_export_progress(spark: SparkSession, folder: str) -> DataFrame:
+def stream_export_progress(spark: SparkSession, source: Source) -> DataFrame:
     """How many result rows each run delivered per hour, and for which years."""
-    store = replay(keep_export_progress, ["run_population"], Inputs.from_folder(spark, folder))
+    store = replay(keep_export_progress, ["run_population"], Inputs.open(spark, source))
     return store.read("export_progress")
 
 
-def stream_export_sessions(spark: SparkSession, folder: str) -> DataFrame:
+def stream_export_sessions(spark: SparkSession, source: Source) -> DataFrame:
     """Each run's bursts of deliveries; more than one points to a stall or a restart."""
-    store = replay(keep_export_sessions, ["run_population"], Inputs.from_folder(spark, folder))
+    store = replay(keep_export_sessions, ["run_population"], Inputs.open(spark, source))
     return store.read("export_sessions")

@@ -26,7 +26,6 @@ def run(tables, store) -> Callable[[str], None]:
 @pytest.mark.parametrize(
     ("command", "table", "columns", "expected"),
     [
-        ("demographic --dem-id 1 --end-yr 2011", "population", "run_id persons", [(2, 90), (2, 100)]),
         ("combined --dem-id 1 --econ-id 1 --start-yr 2012", "emp_summary", "run_id yr", [(2, 2011), (2, 2012)]),
         ("legacy", "summary", "run_id yr", [(2, 2011), (2, 2012)]),
         ("economic --latest --model income", "non_wage_income", "run_id yr", [(1, 2011)]),
@@ -41,6 +40,13 @@ def test_a_job_writes_its_tables(run, store, command, table, columns, expected):
     assert rows_of(store.read(table), *columns.split()) == expected
 
 
+def test_a_new_run_can_be_reported_on(spark, run, store, tmp_path):
+    run("demographic --dem-id 1 --end-yr 2011")
+    run(f"query report_population_trend --runs-from {store.folder} --parquet {tmp_path / 'trend'}")
+    trend = spark.read.parquet(str(tmp_path / "trend"))
+    assert rows_of(trend, "run_id", "yr", "population", "deaths") == [(2, 2011, 90, 10)]
+
+
 def test_a_forecast_is_saved_refreshed_and_compacted(run, tables, store):
     run("refresh")
     tables.cell(200, loaded_at=DECEMBER)

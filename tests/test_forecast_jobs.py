@@ -3,14 +3,16 @@
 import pytest
 
 from cohortcast import Inputs
-from cohortcast.domain import CELL
+from cohortcast.domain import CELL, RUN_REGION_YEAR
 from cohortcast.jobs import combined
 from cohortcast.jobs.demographic import run_demographic
 from cohortcast.jobs.legacy import LegacyConfig, run_legacy
 from cohortcast.jobs.refresh import affected_regions, refresh_forecast
 from cohortcast.jobs.resumable import ResumableForecast
 from cohortcast.plans.forecasts import forecast_incremental_refresh
+from cohortcast.plans.reports import report_population_trend
 from cohortcast.sources.run_log import RunLog
+from cohortcast.sources.saved_runs import with_saved_runs
 from tests.comparison import rows_of, sql_rows
 from tests.messy_tables import messy_tables
 from tests.slow_projection import projected_tables
@@ -33,7 +35,8 @@ def fail(*_arguments):
 
 
 def test_every_saved_year_matches_a_cell_by_cell_projection(spark, messy_folder, store):
-    runs = run_demographic(Inputs.from_folder(spark, messy_folder), store)
+    inputs = Inputs.from_folder(spark, messy_folder)
+    runs = run_demographic(inputs, store)
 
     for table, expected in projected_tables(messy_folder).items():
         saved = store.read(table)
@@ -42,6 +45,10 @@ def test_every_saved_year_matches_a_cell_by_cell_projection(spark, messy_folder,
     skipped = [(0, "missing_years"), (6, "reversed_years"), (7, "years_out_of_range")]
     assert rows_of(store.read("skipped_scenarios"), "dem_id", "reason") == skipped
 
+    measures = ["population", "new_born", "deaths", "mig_in - mig_out"]
+    summary = store.read("population_summary").selectExpr(*RUN_REGION_YEAR, *measures)
+    assert rows_of(report_population_trend(spark, with_saved_runs(inputs, store))) == rows_of(summary)
+
 
 def test_a_repeated_request_replaces_its_run(spark, hamlet, store):
     hamlet.add("model_runs", run_id=7)
