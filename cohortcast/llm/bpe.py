@@ -1,6 +1,7 @@
 """Byte-level BPE: encoding texts to token ids and offsets with the tokenizers library, and decoding them again."""
 
 import base64
+import os
 from pathlib import Path
 
 import numpy as np
@@ -10,11 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from cohortcast.llm.byte_level import BATCH_BYTES, distinct_chunks, spell, unspell
+from cohortcast.llm.byte_level import BATCH_BYTES, ChunkMemo, distinct_chunks, spell, unspell
 from cohortcast.llm.documents import whole_text, with_computed
 from cohortcast.llm.ragged import Ragged, offsets_of
 
-CHUNKS_PER_CALL = 256
+CHUNKS_PER_CALL = 64
 REPLACEMENT = "\N{REPLACEMENT CHARACTER}".encode()
 
 
@@ -47,18 +48,20 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, offsets: bool = True) -> DataF
     """
     spelling = Ragged.of_bytes(_token_bytes(tokenizer))
     goes_on = spelling.values >> 6 == 0b10
-    characters_begun, starts_inside = spelling.holding(~goes_on).reduce(np.add, np.int32), goes_on[spelling.offsets[:-1]]
+    characters_begun = spelling.holding(~goes_on).reduce(np.add, np.int32)
+    characters_touched = characters_begun + goes_on[spelling.offsets[:-1]]
+    token_sizes = spelling.lengths
+    ids_of = ChunkMemo(lambda chunks: _encode_chunks(tokenizer, chunks, token_sizes).to_lists())
 
     def encode_batch(texts: pa.Array) -> list[pa.Array]:
         chunks, layout = distinct_chunks(texts)
-        by_chunk = _encode_chunks(tokenizer, chunks, spelling.lengths).take(layout.values)
-        ids = Ragged(by_chunk.values, by_chunk.offsets[layout.offsets])
+        by_chunk = ids_of(chunks).take(layout.values)
+        ids = Ragged(by_chunk.values.to_numpy(), by_chunk.offsets.to_numpy()[layout.offsets])
         if not offsets:
             return [ids.to_lists()]
-        begun = characters_begun[ids.values]
-        reached = offsets_of(begun).astype(np.int32)
+        reached = offsets_of(characters_begun[ids.values]).astype(np.int32)
         ends = reached[1:] - np.repeat(reached[ids.offsets[:-1]], ids.lengths)
-        return [ids.holding(values).to_lists() for values in (ids.values, ends - begun - starts_inside[ids.values], ends)]
+        return [ids.holding(values).to_lists() for values in (ids.values, ends - characters_touched[ids.values], ends)]
 
     columns = ["token_ids", "token_starts", "token_ends"] if offsets else ["token_ids"]
     schema = ", ".join(f"{name} array<int>" for name in columns)
@@ -96,9 +99,11 @@ def _token_bytes(tokenizer: Tokenizer) -> pa.Array:
 
 def _encode_chunks(tokenizer: Tokenizer, chunks: pa.Array, token_sizes: np.ndarray) -> Ragged:
     """The ids of each chunk. Many chunks share a call, and the sizes of the tokens show where each one ends."""
+    # Spark has given this task one core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     ids = []
     for start in range(0, len(chunks), CHUNKS_PER_CALL):
         some = chunks[start : start + CHUNKS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
-        ids += tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False).ids
+        ids += tokenizer.encode_batch_fast([some], is_pretokenized=True, add_special_tokens=False)[0].ids
     ids = np.array(ids, np.int32)
     return Ragged(ids, np.searchsorted(offsets_of(token_sizes[ids]), Ragged.of_bytes(chunks).offsets))

@@ -1,10 +1,12 @@
 """What byte-level tokenizers have in common: their alphabet, their split pattern and where their files lie."""
 
 import os
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from cohortcast.llm.ragged import Ragged
 
@@ -21,6 +23,7 @@ _MAY_START_SPACE = np.isin(np.arange(256), [chr(code).encode()[0] for code in ra
 
 # The more text a batch holds, the smaller the share of its chunks that are distinct.
 BATCH_BYTES = 1 << 22
+MEMO_BYTES = 1 << 24
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> Path:
@@ -53,3 +56,21 @@ def distinct_chunks(texts: pa.Array) -> tuple[pa.Array, Ragged]:
     bounds = np.flatnonzero(cuts)
     chunks = Ragged(text.values, bounds).to_strings().dictionary_encode()
     return chunks.dictionary, Ragged(chunks.indices.to_numpy(), np.searchsorted(bounds, text.offsets))
+
+
+class ChunkMemo:
+    """A function of chunks that remembers its results, up to ``MEMO_BYTES``, for the later batches of a task."""
+
+    def __init__(self, compute: Callable[[pa.Array], pa.Array]):
+        self.compute = compute
+        self.chunks = pa.array([], pa.large_string())
+        self.results = compute(self.chunks)
+
+    def __call__(self, chunks: pa.Array) -> pa.Array:
+        places = pc.index_in(chunks, self.chunks).fill_null(-1).to_numpy()
+        new = chunks.filter(places < 0)
+        results = pa.concat_arrays([self.results, self.compute(new)])
+        places = np.where(places < 0, len(self.chunks) + np.cumsum(places < 0) - 1, places)
+        if self.chunks.nbytes + new.nbytes + results.nbytes <= MEMO_BYTES:
+            self.chunks, self.results = pa.concat_arrays([self.chunks, new]), results
+        return results.take(places)

@@ -10,12 +10,13 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortcast.llm.byte_level import BATCH_BYTES, SPLIT_PATTERN, distinct_chunks, spell, unspell
+from cohortcast.llm.byte_level import BATCH_BYTES, SPLIT_PATTERN, ChunkMemo, distinct_chunks, spell, unspell
 from cohortcast.llm.documents import whole_text, with_computed
 from cohortcast.llm.ragged import Ragged, offsets_of
 
 CONTEXT_TOKENS = 512
 NO_MERGE = np.iinfo(np.int32).max
+NO_MATCH = r"[^\s\S]"
 
 
 class MergeTable:
@@ -36,16 +37,8 @@ class MergeTable:
         for one, other in merges:
             self.joinable[tuple(unspell(one[-1] + other[0]))] = True
 
-    def count(self, texts: pa.Array) -> np.ndarray:
-        """The number of tokens of each text. A special string is one token, and the text around it two texts."""
-        if not self.specials:
-            return self._count_ordinary(texts)
-        parts = pc.split_pattern_regex(texts, "|".join(rf"\Q{special}\E" for special in self.specials))
-        first_parts = offsets_of(pc.list_value_length(parts).to_numpy())
-        return Ragged(self._count_ordinary(parts.flatten()) + 1, first_parts).reduce(np.add) - 1
-
-    def _count_ordinary(self, texts: pa.Array) -> np.ndarray:
-        chunks, layout = distinct_chunks(texts)
+    def count(self, chunks: pa.Array) -> pa.Array:
+        """The number of tokens of each string, in which nothing counts as special."""
         split = regex.compile(SPLIT_PATTERN).findall
         pre_tokens = [piece for chunk in chunks.to_numpy(zero_copy_only=False) for piece in split(chunk)]
         pre_tokens = Ragged.of_bytes(pa.array(pre_tokens, pa.large_string()))
@@ -55,8 +48,7 @@ class MergeTable:
         cuts[pre_tokens.offsets] = True
         sequences = Ragged(self.byte_ids[pre_tokens.values], np.flatnonzero(cuts))
         first_sequences = np.searchsorted(sequences.offsets, Ragged.of_bytes(chunks).offsets)
-        by_chunk = Ragged(self._surviving_symbols(sequences), first_sequences).reduce(np.add)
-        return layout.holding(by_chunk[layout.values]).reduce(np.add)
+        return pa.array(Ragged(self._surviving_symbols(sequences), first_sequences).reduce(np.add))
 
     def _surviving_symbols(self, sequences: Ragged) -> np.ndarray:
         """In each round, every sequence merges all places of its lowest-ranked pair; finished ones drop out."""
@@ -90,11 +82,18 @@ class MergeTable:
 def count_tokens(docs: DataFrame, merges: MergeTable, limit: int = CONTEXT_TOKENS) -> DataFrame:
     """Add each whole text's ``n_bytes`` and ``n_tokens``, and whether it is ``over_limit``.
 
-    A null or empty text has no bytes and no tokens. Rows are counted one by one, whatever their ids.
+    As in the tokenizers library, a special string inside a text is one token and parts the text around it. A null
+    or empty text has no bytes and no tokens. Rows are counted one by one, whatever their ids.
     """
+    tokens_of = ChunkMemo(merges.count)
+    any_special = "|".join(rf"\Q{special}\E" for special in merges.specials) or NO_MATCH
 
     def count(texts: pa.Array) -> list:
-        return [pc.binary_length(texts), merges.count(texts)]
+        parts = pc.split_pattern_regex(texts, any_special)
+        chunks, layout = distinct_chunks(parts.flatten())
+        by_part = layout.holding(tokens_of(chunks).to_numpy()[layout.values]).reduce(np.add)
+        by_part = Ragged(by_part, parts.offsets.to_numpy())
+        return [pc.binary_length(texts), by_part.reduce(np.add) + by_part.lengths - 1]
 
     counted = with_computed(docs, whole_text(), "n_bytes long, n_tokens long", count, BATCH_BYTES)
     return counted.withColumn("over_limit", F.col("n_tokens") > limit)
