@@ -16,6 +16,8 @@ from cohortcast.llm.ragged import slices_within
 LAST_ID = 2**63 - 1
 KEY = ["id", "text_hash"]
 
+# The largest table of facts about documents that is broadcast, measured as text.
+BROADCAST_BYTES = 8 << 20
 ARROW_BATCH_SETTING, ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4_000_000
 
 Kernel = Callable[[pa.Array], Sequence[pa.Array | np.ndarray]]
@@ -39,17 +41,22 @@ def _key() -> dict[str, Column]:
     return dict(zip(KEY, [F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)), F.xxhash64("text")]))
 
 
-def join_by_key(docs: DataFrame, facts: DataFrame, how: str, strategy: str = "shuffle_hash") -> DataFrame:
-    """Join documents to narrow ``facts`` with one row per ``KEY``; a left or inner join adds the other columns.
+def join_by_key(docs: DataFrame, facts: DataFrame, how: str) -> DataFrame:
+    """Join documents to a written table with one row per ``KEY``; a left or inner join adds its other columns.
 
-    The default strategy hashes the facts of each partition, which spares sorting the texts.
+    The table is measured. A small one is broadcast; of a large one each task hashes a part, so no text is sorted.
     """
     packed = _unused_name(docs)
     matches = [value == F.col(packed)[name] for name, value in _key().items()]
-    joined = docs.join(facts.select(F.struct("*").alias(packed)).hint(strategy), matches, how)
+    joined = docs.join(facts.select(F.struct("*").alias(packed)).hint(_join_strategy(facts)), matches, how)
     return _unpack(joined, packed, [name for name in facts.columns if name not in KEY and how in ("left", "inner")])
 
 
+def _join_strategy(facts: DataFrame) -> str:
+    size = facts.agg(F.sum(F.octet_length(F.struct("*").cast("string")))).first()[0] or 0
+    return "broadcast" if size <= BROADCAST_BYTES else "shuffle_hash"
+
+
 def with_computed(rows: DataFrame, source: Column, schema: str, kernel: Kernel, budget: int = 1 << 20) -> DataFrame:
     """Add the columns of ``schema``, which ``kernel`` computes from Arrow batches of ``source``.
 

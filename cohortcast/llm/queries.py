@@ -8,9 +8,12 @@ from cohortcast.llm.byte_level import vocabulary_file
 from cohortcast.llm.decontamination import find_contamination
 from cohortcast.llm.documents import read_table, whole_text
 from cohortcast.llm.exact_dedup import DigestIndex, deduplicate
+from cohortcast.llm.html_text import extract_text
 from cohortcast.llm.language_id import fit_languages, identify_languages
 from cohortcast.llm.line_dedup import drop_repeated_lines
 from cohortcast.llm.lm_scoring import fit_language_model, score_documents
+from cohortcast.llm.minhash import Similarity
+from cohortcast.llm.near_dedup import find_near_duplicates
 from cohortcast.llm.sharding import assign_shards
 from cohortcast.llm.token_counts import MergeTable, count_tokens
 from cohortcast.sources.workspace import work_folder
@@ -55,6 +58,11 @@ def decontamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def html_extraction(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The title and the visible text of every page."""
+    return extract_text(read_table(spark, sf_dir, "pages")).select("page_id", "url", "title", "text", "n_chars")
+
+
 def line_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many lines every document loses to earlier ones, with a digest of the text that stays."""
     kept = drop_repeated_lines(read_table(spark, sf_dir, "documents"))
@@ -89,6 +97,12 @@ def sharding(spark: SparkSession, sf_dir: str, shards: int = 40) -> DataFrame:
     )
 
 
+def near_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's group of near copies: those linked by sharing 85% of their three-word shingles."""
+    groups = find_near_duplicates(read_table(spark, sf_dir, "documents"), Similarity(shingle_words=3, percent=85))
+    return groups.select("doc_id", "n_shingles", "component_id", "kept")
+
+
 def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds
 
