@@ -1,5 +1,7 @@
 """Each operator applied to a whole table of a folder, with digests in place of long outputs."""
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from cohortcast.llm.sharding import assign_shards
 from cohortcast.llm.token_counts import MergeTable, count_tokens
 from cohortcast.sources.workspace import work_folder
 
+SQL_FOLDER = Path(__file__).parent / "sql"
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
