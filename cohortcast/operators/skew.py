@@ -1,17 +1,20 @@
 """Joins and running totals that stay parallel when one key holds much of the data."""
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortcast.session import shuffle_partitions
 from cohortcast.sources.workspace import materialize
 
 # The longest list of ids or keys that is broadcast: about 20 MB.
 BROADCAST_ROWS = 200_000
 # The most values that are handed to a scan as a filter.
 FILTER_VALUES = 40
-USERS_PER_SLICE = 64
+# About the most copies that a task makes of one row.
+USERS_PER_SLICE = 128
 BLOCK_BITS = 16
 
 
@@ -21,37 +24,64 @@ def broadcast_if_short(keys: DataFrame) -> DataFrame:
     Spark overestimates what is left after a join or filter, and would shuffle the other side before
     it found out. A long list is left to a shuffle join, whose hot partitions Spark splits.
     """
-    return F.broadcast(keys) if keys.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else keys
+    return F.broadcast(keys) if _one_too_many(keys).count() <= BROADCAST_ROWS else keys
+
+
+def _one_too_many(keys: DataFrame) -> DataFrame:
+    """Enough of a list to tell whether it is short. One task reads until it knows, which takes no shuffle."""
+    return keys.coalesce(1).limit(BROADCAST_ROWS + 1)
 
 
 def fan_out(rows: DataFrame, users: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Give each user of a version (a scenario or run) its own copy of that version's rows.
+    """Give each user of a version (a scenario or run) its own copy of that version's rows."""
+    return fan_out_to(users, on)(rows)
+
 
-    ``users``, which must hold only ids and years, is counted. A short list is broadcast and, where it
-    uses only a few versions or years, a filter on them reaches the scans. A long one is joined in slices.
+def fan_out_to(users: DataFrame, on: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """Plan ``fan_out`` once for any number of tables. ``users``, which must hold only ids and years, is counted.
+
+    Such a join puts out far more than it takes in, which Spark's skew handling cannot see. So the users
+    of a popular version are dealt into slices, and its rows are spread over the tasks once per slice.
+    A short list is broadcast and, where it uses only a few versions or years, a filter on them reaches
+    the scans. A long one is shuffled.
     """
+    on = list(on)
     used = [f"slice(collect_set({name}), 1, {FILTER_VALUES + 1})" for name in on]
-    user_count, *used_values = users.limit(BROADCAST_ROWS + 1).selectExpr("count(*)", *used).first()
-    if user_count > BROADCAST_ROWS:
-        return _join_in_slices(rows, users, list(on))
-    for name, values in zip(on, used_values):
-        if 0 < len(values) <= FILTER_VALUES:
-            rows = rows.where(F.col(name).isin(sorted(values)))
-    return rows.join(F.broadcast(users), list(on))
+    versions = _one_too_many(users).groupBy(*on).agg(F.count("*").alias("users"))
+    user_count, most_users, *used_values = versions.selectExpr("sum(users)", "max(users)", *used).first()
+    is_short = (user_count or 0) <= BROADCAST_ROWS
 
+    def in_use(rows: DataFrame) -> DataFrame:
+        for name, values in zip(on, used_values):
+            if is_short and 0 < len(values) <= FILTER_VALUES:
+                rows = rows.where(F.col(name).isin(sorted(values)))
+        return rows
 
-def _join_in_slices(rows: DataFrame, users: DataFrame, on: list[str]) -> DataFrame:
-    """Deal the users of each popular version into slices, and give every slice the version's rows.
+    if is_short and (most_users or 0) <= USERS_PER_SLICE:
+        return lambda rows: in_use(rows).join(F.broadcast(users), on)
 
-    Such a join puts out far more than it takes in, which Spark's skew handling cannot see. In slices
-    the output of a task is in proportion to its input again.
-    """
     sizes = users.groupBy(*on).agg(F.ceil(F.count("*") / USERS_PER_SLICE).alias("slices"))
     popular = broadcast_if_short(materialize(sizes.where("slices > 1"), "popular-versions"))
-    slices = F.coalesce("slices", F.lit(1))
-    dealt = users.join(popular, on, "left").withColumn("slice", F.pmod(F.xxhash64(*users.columns), slices))
-    repeated = rows.join(popular, on, "left").withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1)))
-    return repeated.drop("slices").join(dealt.drop("slices").hint("merge"), [*on, "slice"]).drop("slice")
+    dealt = in_one_slice(users.join(popular, on, "left"), users.columns)
+
+    def join_in_slices(rows: DataFrame) -> DataFrame:
+        repeated = in_every_slice(in_use(rows).join(popular, on, "left"))
+        if not is_short:
+            return repeated.join(dealt.hint("merge"), [*on, "slice"]).drop("slice")
+        tasks = max(shuffle_partitions(rows.sparkSession), math.ceil(most_users / USERS_PER_SLICE))
+        return repeated.repartition(tasks).join(F.broadcast(dealt), [*on, "slice"]).drop("slice")
+
+    return join_in_slices
+
+
+def in_one_slice(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Deal each row, ``by`` some columns, to one ``slice`` of its key's number of ``slices``; null means one."""
+    return rows.withColumn("slice", F.pmod(F.xxhash64(*by), F.expr("coalesce(slices, 1)"))).drop("slices")
+
+
+def in_every_slice(rows: DataFrame) -> DataFrame:
+    """A copy of each row for every ``slice`` of its key's ``slices``, to meet the rows that are ``in_one_slice``."""
+    return rows.withColumn("slice", F.expr("explode(sequence(0, coalesce(slices, 1) - 1))")).drop("slices")
 
 
 def over_earlier_rows(

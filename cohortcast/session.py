@@ -12,15 +12,8 @@ DEFAULTS = {
     # One run or version can hold a large part of a table: split it even if that costs a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A cell takes three bytes on disk and over a hundred in memory. Going by file sizes, Spark would
-    # broadcast millions of cells and give a single task far too many.
+    # broadcast millions of cells.
     "spark.sql.sources.fileCompressionFactor": "20",
-    "spark.sql.files.maxPartitionBytes": "32m",
-    "spark.sql.files.openCostInBytes": "256k",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32m",
-    # This limit applies to sizes that Spark has measured, not estimated.
-    "spark.sql.adaptive.autoBroadcastJoinThreshold": "32m",
     # A task writes to a few folders only, which it can do without sorting its rows by folder.
     "spark.sql.maxConcurrentOutputFileWriters": "16",
     # Streaming state never expires, so it belongs on disk.
@@ -31,6 +24,17 @@ DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Small sizes keep all cores of one machine busy on small tables. On a cluster they would make too many tasks.
+LOCAL_DEFAULTS = {
+    "spark.sql.files.maxPartitionBytes": "32m",
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32m",
+    # This limit applies to sizes that Spark has measured, not estimated.
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "32m",
+}
+
 # These can be set only when a session starts.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -48,9 +52,9 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def apply_defaults(spark: SparkSession) -> None:
-    """Fill in the ``DEFAULTS`` that the session leaves unset."""
+    """Fill in the ``DEFAULTS``, and in a local session the ``LOCAL_DEFAULTS``, that the session leaves unset."""
     one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    for name, value in (DEFAULTS | (one_per_core if is_local(spark) else {})).items():
+    for name, value in (DEFAULTS | (LOCAL_DEFAULTS | one_per_core if is_local(spark) else {})).items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
 
@@ -59,6 +63,10 @@ def is_local(spark: SparkSession) -> bool:
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def side_by_side(spark: SparkSession, actions: Sequence[Callable[[], Any]]) -> list[Any]:
     """Run independent Spark actions together, so that the tail of one does not idle the cluster."""
     with ThreadPoolExecutor(len(actions)) as pool:
