@@ -11,22 +11,30 @@ run or year rewrites no other. Overwriting a folder per run and year would need
 files and is not atomic. Nothing is ever deleted. A table has one writer at a time.
 """
 
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cohortcast.operators.skew import broadcast_if_short
+from cohortcast.operators.skew import FILTER_VALUES, broadcast_if_short
 from cohortcast.sources.workspace import Folder
 
 # 2 ** 10 consecutive ids share a folder.
 BLOCK_BITS = 10
 
 
+def block_of(id_column: str) -> Column:
+    """The number of the folder that holds an id."""
+    return F.shiftright(id_column, BLOCK_BITS)
+
+
 class Load(NamedTuple):
-    """One write: an append, an overwrite, or the replacement of the rows with some values of ``key``."""
+    """One write: an append, an overwrite, the replacement of the rows with some values of ``key``, or a merge.
+
+    A merge stands for all the loads since the merge or overwrite before it.
+    """
 
     number: int
     mode: str
@@ -59,28 +67,24 @@ class SavedTable:
 
         A choice of the ``cluster_by`` id or of a partition column skips the other folders.
         """
-        loads = self._live_loads()
-        if not loads:
-            return self._empty()
-        if self._cluster_by in choices:
-            choices["block"] = {chosen >> BLOCK_BITS for chosen in choices[self._cluster_by]}
-        rows = self._scan("rows", loads, self.types | ({"block": "bigint"} if self._cluster_by else {}))
-        for name, values in choices.items():
-            rows = rows.where(F.col(name).isin(list(values)))
-        for key in sorted({load.key for load in loads if load.key}):
-            replacing = [load for load in loads if load.key == key]
-            replaced = self._scan("replaces", replacing, {name: self.types[name] for name in key})
-            last = replaced.groupBy(*key).agg(F.max("load").alias("replaced_in"))
-            rows = rows.join(last, list(key), "left").where("load >= coalesce(replaced_in, 0)").drop("replaced_in")
-        return rows.select(*self.types)
+        return self._read(self._live_loads(), choices)
 
     def read_around(self, keys: DataFrame) -> DataFrame:
-        """The rows of the folders in which ``keys`` would lie. Only the folders' names are collected."""
-        keys = self._with_block(keys) if self._cluster_by in keys.columns else keys
-        names = [name for name in self.folders if name in keys.columns]
-        if not names:
-            return self.read()
-        return self.read(**keys.agg(*[F.collect_set(name).alias(name) for name in names]).first().asDict())
+        """Rows among which are all that agree with some row of ``keys``, without reading many others.
+
+        Only the folders of the keys are opened. Within them, Parquet skips the row groups and pages that hold none
+        of a few ``cluster_by`` ids, or lie outside the range of many. Only folder names and those ids are collected.
+        """
+        cluster = self._cluster_by if self._cluster_by in keys.columns else None
+        keys = self._with_block(keys) if cluster else keys
+        found = [F.collect_set(name).alias(name) for name in self.folders if name in keys.columns]
+        choices = keys.agg(*found).first().asDict() if found else {}
+        if not cluster:
+            return self.read(**choices)
+        ids = [row[cluster] for row in keys.select(cluster).distinct().take(FILTER_VALUES + 1)]
+        if len(ids) <= FILTER_VALUES:
+            return self.read(**choices, **{cluster: ids})
+        return self.read(**choices).where(F.col(cluster).between(*keys.agg(F.min(cluster), F.max(cluster)).first()))
 
     def read_matching(self, keys: DataFrame) -> DataFrame:
         """The rows that agree with some row of ``keys`` in all of its columns."""
@@ -111,19 +115,53 @@ class SavedTable:
         if not self.exists():
             return self._commit(self._write(rows, "append"))
         load = self._write(rows, "replace", by)
-        keys = (self._rows_of(load) if scope is None else scope).select(*self._typed(by)).distinct()
-        keys.write.parquet(f"{self.path}/replaces/load={load.number}")
+        self._write_keys(load, self._rows_of(load) if scope is None else scope)
         return self._commit(load)
 
     def overwrite(self, rows: DataFrame) -> DataFrame:
         """Put ``rows`` in place of the whole table, and return them as saved."""
         return self._commit(self._write(self.gather(rows), "overwrite"))
 
-    def compact(self, most_loads: int = 1) -> None:
-        """Rewrite a table of more than ``most_loads`` as one, after which readers skip the earlier loads."""
-        if len(self._live_loads()) > most_loads:
+    def compact(self) -> None:
+        """Rewrite a table of several loads as one, after which readers skip the earlier loads."""
+        if len(self._live_loads()) > 1:
             self.overwrite(self.read())
 
+    def merge_recent(self, most_loads: int, collapse: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Once there are more than ``most_loads`` since the last merge, rewrite just those as one.
+
+        That costs what they hold, and leaves older rows where they are. The whole table is rewritten only when
+        merges too are more than ``most_loads``. ``collapse`` may leave out rows that no reader needs.
+        """
+        loads = self._live_loads()
+        recent = [load for load in loads if load.mode in ("append", "replace")]
+        if len(recent) <= most_loads:
+            return
+        replacing = [load for load in recent if load.key]
+        key = replacing[0].key if replacing else ()
+        if len(loads) - len(recent) > most_loads or any(load.key != key for load in replacing):
+            self.overwrite(collapse(self.read()))
+            return
+        merge = self._write(self.gather(collapse(self._read(recent, {}))), "merge", key)
+        if key:
+            self._write_keys(merge, self._scan("replaces", replacing, {name: self.types[name] for name in key}))
+        self._commit(merge)
+
+    def _read(self, loads: Sequence[Load], choices: dict[str, Collection[int]]) -> DataFrame:
+        if not loads:
+            return self._empty()
+        if self._cluster_by in choices:
+            choices["block"] = {chosen >> BLOCK_BITS for chosen in choices[self._cluster_by]}
+        rows = self._scan("rows", loads, self.types | ({"block": "bigint"} if self._cluster_by else {}))
+        for name, values in choices.items():
+            rows = rows.where(F.col(name).isin(list(values)))
+        for key in sorted({load.key for load in loads if load.key}):
+            replacing = [load for load in loads if load.key == key]
+            replaced = self._scan("replaces", replacing, {name: self.types[name] for name in key})
+            last = replaced.groupBy(*key).agg(F.max("load").alias("replaced_in"))
+            rows = rows.join(last, list(key), "left").where("load >= coalesce(replaced_in, 0)").drop("replaced_in")
+        return rows.select(*self.types)
+
     def _empty(self) -> DataFrame:
         nulls = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.types.items()]
         return self.spark.range(1).limit(0).selectExpr(*nulls)
@@ -132,13 +170,15 @@ class SavedTable:
         return [F.expr(f"CAST({name} AS {self.types[name]}) AS {name}") for name in names]
 
     def _with_block(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("block", F.shiftright(self._cluster_by, BLOCK_BITS)) if self._cluster_by else rows
+        return rows.withColumn("block", block_of(self._cluster_by)) if self._cluster_by else rows
 
     def _live_loads(self) -> list[Load]:
         markers = (name.split("-") for name in Folder(self.spark, f"{self.path}/commits").names())
         loads = sorted(Load(int(number), mode, tuple(key)) for number, mode, *key in markers)
         first = max((load.number for load in loads if load.mode == "overwrite"), default=0)
-        return [load for load in loads if load.number >= first]
+        merged = max((load.number for load in loads if load.mode == "merge"), default=0)
+        since = [load for load in loads if load.number >= first]
+        return [load for load in since if load.mode in ("overwrite", "merge") or load.number > merged]
 
     def _scan(self, part: str, loads: Sequence[Load], types: dict[str, str]) -> DataFrame:
         schema = ", ".join(f"{name} {kind}" for name, kind in (types | {"load": "int"}).items())
@@ -156,6 +196,9 @@ class SavedTable:
         rows.write.partitionBy(*self.folders).parquet(f"{self.path}/rows/load={load.number}")
         return load
 
+    def _write_keys(self, load: Load, rows: DataFrame) -> None:
+        rows.select(*self._typed(load.key)).distinct().write.parquet(f"{self.path}/replaces/load={load.number}")
+
     def _commit(self, load: Load) -> DataFrame:
         Folder(self.spark, f"{self.path}/commits").mark("-".join([str(load.number), load.mode, *load.key]))
         return self._rows_of(load)

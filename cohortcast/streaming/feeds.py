@@ -20,8 +20,8 @@ from cohortcast.sources.schemas import INPUT_SCHEMAS
 from cohortcast.sources.workspace import clearing_up, work_folder
 
 BYTES_PER_BATCH = 64 * 2**30
-# Every batch adds a load to its tables; beyond this many they are compacted.
-MOST_LOADS = 256
+# Every batch adds a load to its tables; beyond this many, the recent ones are merged.
+MOST_LOADS = 128
 
 StreamingJob = Callable[..., DataStreamWriter]
 
@@ -44,7 +44,7 @@ def on_each_batch(
         with clearing_up():
             save(batch)
         for name in tables:
-            store.table(name).compact(MOST_LOADS)
+            store.table(name).merge_recent(MOST_LOADS)
 
     writer = changes.writeStream.outputMode("update").foreachBatch(take)
     return writer.option("checkpointLocation", f"{store.folder}/checkpoints/{tables[0]}")
@@ -59,20 +59,23 @@ def keep_summary(
     history: str,
     group: Sequence[str],
     key: Sequence[str] | None = None,
+    collapse: Callable[[DataFrame], DataFrame] = lambda history: history.distinct(),
 ) -> DataStreamWriter:
     """Keep a ``table`` whose rows a late edit can change or withdraw.
 
     Each batch is added to the ``history`` table, and every ``group`` that it touches is summarized
     afresh. That replaces the group's rows or, if the table lacks those columns, the rows of equal ``key``.
     ``summarize`` must not be swayed by repeated rows, since a batch that failed is added again.
+    When recent history is merged, ``collapse`` reduces it to the rows that a summary can still need.
     """
 
     def save(batch: DataFrame) -> None:
         touched = store.table(history).append(batch).select(*group)
         summary = summarize(store.table(history).read_matching(touched))
         store.table(table).replace(summary, key or group, scope=None if key else touched)
+        store.table(history).merge_recent(MOST_LOADS, collapse)
 
-    return on_each_batch(changes, store, [table, history], save)
+    return on_each_batch(changes, store, [table], save)
 
 
 def count_once(edits: DataFrame, key: Sequence[Column | str], *more: Column) -> DataFrame:

@@ -1,15 +1,16 @@
 """Streaming jobs over the cells and flows that runs deliver."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from cohortcast.domain import CELL, RUN_REGION_YEAR
+from cohortcast.domain import CELL, COHORT, RUN_REGION_YEAR
 from cohortcast.functions.arithmetic import total
 from cohortcast.operators.edits import current_rows, has_key
-from cohortcast.operators.stored_runs import cell_totals, exposure_edits, flows_with_exposure
+from cohortcast.operators.stored_runs import EXPOSED_FLOWS, cell_totals, exposure_edits, flows_with_exposure
 from cohortcast.sources.inputs import Inputs, Source
 from cohortcast.sources.results import ResultStore
 from cohortcast.streaming.feeds import count_once, keep_summary, period_start, replay
@@ -21,14 +22,29 @@ RUN_PERIOD = ["run_id", "period_start"]
 
 def keep_run_totals(cell_edits: DataFrame, store: ResultStore) -> DataStreamWriter:
     """Keep ``run_totals``. A correction, or a year stored again, takes back the figures that it replaces."""
-    keyed = cell_edits.where(has_key(CELL))
-    return keep_summary(keyed, store, _run_totals, table="run_totals", history="cell_edits", group=RUN_REGION_YEAR)
+    return keep_summary(
+        cell_edits.where(has_key(CELL)),
+        store,
+        lambda edits: cell_totals(_current_cells(edits)),
+        table="run_totals",
+        history="cell_edits",
+        group=RUN_REGION_YEAR,
+        collapse=_current_cells,
+    )
 
 
 def keep_flow_rates(cell_edits: DataFrame, flow_edits: DataFrame, store: ResultStore) -> DataStreamWriter:
     """Keep ``flow_rates``. Either side of a match may come first, by any delay, or be corrected."""
-    edits = exposure_edits(cell_edits, flow_edits)
-    return keep_summary(edits, store, _flow_rates, table="flow_rates", history="exposure_edits", group=RUN_REGION_YEAR)
+    key, values = [*RUN_REGION_YEAR, *COHORT, "is_flow"], ["row_id", "persons", *EXPOSED_FLOWS]
+    return keep_summary(
+        exposure_edits(cell_edits, flow_edits),
+        store,
+        _flow_rates,
+        table="flow_rates",
+        history="exposure_edits",
+        group=RUN_REGION_YEAR,
+        collapse=partial(current_rows, key=key, values=values),
+    )
 
 
 def keep_export_progress(cell_edits: DataFrame, store: ResultStore) -> DataStreamWriter:
@@ -55,8 +71,8 @@ def keep_export_sessions(cell_edits: DataFrame, store: ResultStore) -> DataStrea
     return keep_summary(slots, store, _sessions, table="export_sessions", history="slot_deliveries", group=["run_id"])
 
 
-def _run_totals(edits: DataFrame) -> DataFrame:
-    return cell_totals(current_rows(edits, [*RUN_REGION_YEAR, *CELL], ["persons", "households"]))
+def _current_cells(edits: DataFrame) -> DataFrame:
+    return current_rows(edits, [*RUN_REGION_YEAR, *CELL], ["row_id", "persons", "households"])
 
 
 def _flow_rates(edits: DataFrame) -> DataFrame:

@@ -75,6 +75,32 @@ def test_compacting_keeps_the_rows_in_one_load(spark, table):
     assert all("/rows/load=3/" in file for file in table.read().inputFiles())
 
 
+def test_a_choice_of_keys_reaches_the_scan(spark, table, capsys):
+    for keys, pushed in [(spark.range(7, 8), "EqualTo(run_id,7)"), (spark.range(100), "LessThanOrEqual(run_id,99)")]:
+        table.read_matching(keys.toDF("run_id")).explain("formatted")
+        assert pushed in capsys.readouterr().out
+
+
+def test_merging_recent_loads_keeps_the_rows_and_leaves_older_files_alone(spark, table):
+    def replace(run_id: int, persons: int | None) -> None:
+        rows = spark.createDataFrame([(run_id, 2011, persons)], SCHEMA)
+        table.replace(rows.dropna(), ["run_id"], scope=rows)
+        table.merge_recent(most_loads=1)
+
+    replace(2, 7)
+    untouched = sorted(Path(table.path).rglob("block=4/*.parquet"))
+    replace(2, 8)
+    replace(1, None)
+    assert rows_of(table.read()) == [(2, 2011, 8), (5000, 2011, 20)]
+    assert sorted(Path(table.path).rglob("block=4/*.parquet")) == untouched
+    assert len({file.split("load=")[1][0] for file in table.read().inputFiles()}) == 2
+
+    replace(3, 1)
+    replace(3, 2)
+    assert rows_of(table.read()) == [(2, 2011, 8), (3, 2011, 2), (5000, 2011, 20)]
+    assert len({file.split("load=")[1][0] for file in table.read().inputFiles()}) == 1
+
+
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     files = materialize(spark.range(3), "numbers").inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
@@ -95,6 +121,13 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_root(SimpleNamespace(conf={}, sparkContext=context))
 
 
+def test_a_cluster_keeps_its_own_sizes_of_tasks():
+    settings = {}
+    conf = SimpleNamespace(get=settings.get, set=settings.__setitem__)
+    apply_defaults(SimpleNamespace(conf=conf, sparkContext=SimpleNamespace(master="yarn", defaultParallelism=9)))
+    assert settings and not any("Bytes" in name or "partitions" in name for name in settings)
+
+
 def test_defaults_leave_the_users_settings_alone(spark):
     apply_defaults(spark)
     assert spark.conf.get("spark.sql.shuffle.partitions") == "3"

@@ -2,6 +2,7 @@
 
 from datetime import timedelta
 from itertools import count
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -76,3 +77,15 @@ def test_a_batch_that_failed_halfway_counts_once(deliver, tables, store, monkeyp
         deliver(job, run_population=rows)
     deliver(job, run_population=[last, rows[0]])
     assert rows_of(store.read(table), count_column) == [(len(row_ids),)]
+
+
+def test_a_batch_and_its_merge_skip_the_history_of_other_runs(deliver, tables, store, monkeypatch):
+    monkeypatch.setattr(feeds, "MOST_LOADS", 1)
+    for persons in (1, 2):
+        deliver(runs.keep_run_totals, run_population=[tables.add("run_population", run_id=5000, persons=persons)])
+    for file in Path(store.folder).glob("cell_edits/**/block=4/*.parquet"):
+        file.write_text("corrupted on purpose")
+    for persons in (3, 4):
+        deliver(runs.keep_run_totals, run_population=[tables.add("run_population", persons=persons)] * 3)
+    assert rows_of(store.read("run_totals"), "run_id", "persons") == [(1, 4), (5000, 2)]
+    assert rows_of(store.read("cell_edits", run_id=1), "persons") == [(4,)]
