@@ -8,25 +8,34 @@ partial aggregations and does not depend on how the rows are partitioned.
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortcast.domain import FIRST_YEAR, LAST_YEAR
 from cohortcast.functions.arithmetic import or_zero, probability
 from cohortcast.sources.workspace import materialize
 
 # A group's own experience counts half when this many events are expected in it.
 PRIOR_EVENTS = 10.0
+# Each year beyond the training years adds this share of what the year before it added to a trend.
+TREND_DAMPING = 0.8
 
 
 def predict_held_out(
-    examples: DataFrame, levels: Sequence[Sequence[str]], factors: Sequence[Sequence[str]] = ()
+    examples: DataFrame,
+    levels: Sequence[Sequence[str]],
+    factors: Sequence[Sequence[str]] = (),
+    year: str | None = None,
 ) -> DataFrame:
     """Learn from the examples that are not ``held_out``; return the others with ``predicted``.
 
     An example has a positive ``exposure`` and its ``actual`` events. ``levels`` lists ever finer
-    groupings for the rate. Each grouping in ``factors`` then gets a multiplier for what is left.
+    groupings for the rate. Each grouping in ``factors`` then gets a multiplier for what is left, and
+    what is left after that gets a damped trend in the ``year`` column, if one is named.
     """
-    features = list(dict.fromkeys(name for grouping in (*levels, *factors) for name in grouping))
+    groupings = [*levels, *factors, [year] if year else []]
+    features = list(dict.fromkeys(name for grouping in groupings for name in grouping))
     training = materialize(_totals(examples.where(~F.col("held_out")), features), "training")
     overall = F.lit(training.agg(F.try_divide(F.sum("actual"), F.sum("exposure"))).first()[0] or 0.0)
 
@@ -37,21 +46,40 @@ def predict_held_out(
             expected = F.col("persons_seen") * F.col("rate")
             rows = rows.join(seen, list(level), "left").withColumn("rate", _blend(expected))
             rows = rows.drop("events", "persons_seen")
-        for grouping, experience in learned:
-            rows = rows.join(experience, list(grouping), "left").withColumn("rate", _blend(F.col("expected")))
+        for grouping, seen in learned:
+            rows = rows.join(seen, list(grouping), "left").withColumn("rate", _blend(F.col("expected")))
             rows = rows.drop("events", "expected")
         return rows
 
+    def experience(grouping: Sequence[str]) -> DataFrame:
+        expected = F.sum((F.col("exposure") * F.col("rate")).cast("decimal(28, 6)")).cast("double")
+        groups = with_rate(training, learned).groupBy(*grouping)
+        return groups.agg(F.sum("actual").alias("events"), expected.alias("expected"))
+
     learned: list[tuple[Sequence[str], DataFrame]] = []
     for grouping in factors:
-        expected = F.sum((F.col("exposure") * F.col("rate")).cast("decimal(28, 6)")).cast("double")
-        experience = with_rate(training, learned).groupBy(*grouping)
-        learned.append((grouping, experience.agg(F.sum("actual").alias("events"), expected.alias("expected"))))
+        learned.append((grouping, materialize(experience(grouping), "experience")))
 
     held_out = with_rate(examples.where("held_out"), learned)
+    if year:
+        held_out = held_out.withColumn("rate", F.col("rate") * _trend(experience([year]), year))
     return held_out.withColumn("predicted", F.col("exposure") * probability("rate", 0.0))
 
 
+def _trend(by_year: DataFrame, year: str) -> Column:
+    """A factor by year, from a log-linear fit to the events over the expected ones in the model's years."""
+    usable = by_year.where(F.col(year).between(FIRST_YEAR, LAST_YEAR) & (F.col("expected") > 0))
+    rows = sorted(usable.select(year, "events", "expected").collect())
+    if len(rows) < 2:
+        return F.lit(1.0)
+    years, events, expected = np.array(rows).T
+    log_ratios = np.log((events + PRIOR_EVENTS) / (expected + PRIOR_EVENTS))
+    slope, at_last = np.polyfit(years - years[-1], log_ratios, 1, w=np.sqrt(expected)).tolist()
+    ahead = F.greatest(F.col(year), F.lit(rows[0][0])) - float(years[-1])
+    damped = TREND_DAMPING * (1 - F.pow(TREND_DAMPING, ahead)) / (1 - TREND_DAMPING)
+    return F.exp(at_last + slope * F.when(ahead > 0, damped).otherwise(ahead))
+
+
 def _totals(examples: DataFrame, grouping: Sequence[str]) -> DataFrame:
     return examples.groupBy(*grouping).agg(F.sum("actual").alias("actual"), F.sum("exposure").alias("exposure"))
 

@@ -70,7 +70,8 @@ def _growth_rate(births: Column) -> Column:
     """Solve ``ln Σ daughters × exp(-r × after) = 0`` for r by Newton's method.
 
     The left side is convex and falling. The search starts where the largest term is 1, which is
-    below the root, so it rises to the root and no term can overflow.
+    below the root, so it rises to the root and no term can overflow. A search that has not settled
+    after ``NEWTON_STEPS`` fails the query.
     """
 
     def improve(rate: Column) -> Column:
@@ -82,11 +83,12 @@ def _growth_rate(births: Column) -> Column:
         return let(step, lambda change: F.struct((rate + change).alias("rate"), change.alias("change")))
 
     start = F.array_max(F.transform(births, lambda birth: birth["log_daughters"] / birth["after"]))
+    unsettled = F.raise_error(f"a growth rate did not settle in {NEWTON_STEPS} steps")
     return F.aggregate(
         F.sequence(F.lit(1), F.lit(NEWTON_STEPS)),
         F.struct(start.alias("rate"), F.lit(1.0).alias("change")),
         lambda guess, _: F.when(guess["change"] > NEWTON_TOLERANCE, improve(guess["rate"])).otherwise(guess),
-        lambda guess: guess["rate"],
+        lambda guess: F.when(guess["change"] <= NEWTON_TOLERANCE, guess["rate"]).otherwise(unsettled),
     )
 
 

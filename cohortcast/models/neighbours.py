@@ -1,155 +1,169 @@
-"""Nearest age profiles in other regions, without comparing all pairs.
+"""Nearest age profiles in other regions, at a nearly constant cost per profile.
 
-About √n profiles serve as pivots, and each profile belongs to the *area* of its nearest pivot. A
-profile first searches its own area, which tells it how far its neighbours can be. It then searches
-only those areas whose border is close enough. Spark shuffles the profiles to the areas and cuts
-crowded areas into blocks; a task keeps the best few of a block and never emits its other pairs.
+A few random trees split the profiles around pivots until every leaf is small, and each leaf is searched
+in full. The result is then refined by neighbour descent (Dong, Charikar and Li, 2011): those who have a
+neighbour in common are compared with each other, until hardly any of them finds a nearer one. Every group
+that a task compares is of bounded size, and only the pairs that improve on what is known leave the task.
 """
 
-import math
-from collections.abc import Iterator
-from functools import partial
+import itertools
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
-from pyspark import Broadcast
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortcast.domain import BASE_REGION
+from cohortcast.functions.arrays import let
+from cohortcast.models.profiles import squared_distance
+from cohortcast.operators.skew import in_every_slice, in_one_slice
 from cohortcast.sources.workspace import materialize
 
-# Bounds the broadcast pivots to 6 MB. Beyond it areas grow, and are searched in more blocks.
-MOST_PIVOTS = 32_768
-BLOCK_ROWS = 2_000
-PROFILES_AT_ONCE = 256
+BRANCHES = 32
+MEMBER = ["point", "region_id", "shares", "known", "radius"]
 
-PROFILE = [*BASE_REGION, "shares"]
-MATCH_SCHEMA = """
-    base_population_id bigint, region_id bigint, neighbour_base_id bigint, neighbour_region_id bigint,
-    distance double"""
 
+@dataclass(frozen=True)
+class Search:
+    """How hard to search.
 
-def nearest_profiles(
-    profiles: DataFrame, count: int, reach: float = 0.5, block_rows: int = BLOCK_ROWS
-) -> DataFrame:
-    """Each profile's ``count`` nearest profiles of other regions, by ``place``, with true distances.
-
-    An area is searched if its border is within ``reach`` times the distance found at home. With 1
-    the search is exact; with less, a neighbour is at most ``1 / reach`` times as far as the true one.
+    ``spare`` neighbours are tracked beyond those asked for, as ways to better ones. The descent ends once a
+    round changes no more than the share ``settled`` of the answer.
     """
-    profiles = materialize(profiles.select(*PROFILE), "profiles")
-    pivots = _choose_pivots(profiles)
-
-    @F.pandas_udf("int")
-    def home_area(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for shares in batches:
-            parts = _in_parts(np.stack(shares))
-            yield pd.Series(np.concatenate([_squared_distances(part, pivots.value).argmin(axis=1) for part in parts]))
-
-    @F.pandas_udf("array<int>")
-    def areas_within(shares: pd.Series, home: pd.Series, radius: pd.Series) -> pd.Series:
-        columns = (np.stack(shares), home.to_numpy(), radius.to_numpy())
-        parts = zip(*map(_in_parts, columns))
-        return pd.Series([areas for part in parts for areas in _areas_within(pivots.value, *part)])
-
-    placed = materialize(_mark_candidates(profiles, count).withColumn("area", home_area("shares")), "areas")
-    search = partial(_search, candidates=placed.where("candidate"), count=count, block_rows=block_rows)
-
-    at_home = materialize(_best(search(placed), count), "neighbours")
-    radii = at_home.where(F.col("place") == count).select(*BASE_REGION, (F.col("distance") * reach).alias("radius"))
-    visitors = (
-        placed.join(radii, BASE_REGION, "left")
-        .fillna({"radius": math.inf})
-        .select(*PROFILE, F.explode(areas_within("shares", "area", "radius")).alias("area"))
-    )
-    return _best(at_home.drop("place").unionByName(search(visitors)), count)
 
+    trees: int = 4
+    leaf_rows: int = 1000
+    spare: int = 11
+    settled: float = 0.02
 
-def _choose_pivots(profiles: DataFrame) -> Broadcast:
-    wanted = min(math.isqrt(profiles.count()) + 1, MOST_PIVOTS)
-    sample = profiles.orderBy(F.xxhash64(*BASE_REGION)).limit(wanted).select("shares").collect()
-    return profiles.sparkSession.sparkContext.broadcast(np.array(sorted({tuple(row.shares) for row in sample})))
 
+def nearest_profiles(profiles: DataFrame, count: int, search: Search = Search()) -> DataFrame:
+    """Each profile's ``count`` nearest profiles of other regions, by ``place``, with true distances.
 
-def _mark_candidates(profiles: DataFrame, count: int) -> DataFrame:
-    """Of identical profiles only a few need to be searched, as the others can only tie with them.
-
-    Twice ``count`` of them, with at most ``count`` from one region, hold enough for any region.
+    A profile gets fewer only if there are no more. Of identical profiles only a few are searched, as the
+    others can only tie with them.
     """
-    in_region = Window.partitionBy("shares", "region_id").orderBy("base_population_id")
-    overall = Window.partitionBy("shares").orderBy(*BASE_REGION)
-    needed = (
-        profiles.withColumn("twin", F.row_number().over(in_region))
-        .where(F.col("twin") <= count)
-        .withColumn("twin", F.row_number().over(overall))
-        .where(F.col("twin") <= 2 * count)
+    if search.leaf_rows < 2 * count:
+        raise ValueError("a leaf must have room for twice the neighbours of a profile")
+    profiles = materialize(profiles.select(*BASE_REGION, "shares"), "profiles")
+    points = _enough_for_any_region(profiles, ["shares"], count).withColumn("point", F.monotonically_increasing_id())
+    points, tracked = materialize(points, "points"), count + search.spare
+    graph = _best(_compare(_leaves(points, count, search), tracked), ["point"], tracked)
+    while True:
+        graph = materialize(graph, "neighbours")
+        changed = graph.where(F.col("place") <= count).agg(F.avg(F.col("fresh").cast("int"))).first()[0]
+        if (changed or 0) <= search.settled:
+            return _for_all_profiles(graph.where(F.col("place") <= count), points, profiles, count)
+        found = _compare(_circles(graph, points, tracked), tracked)
+        graph = _best(graph.drop("place").withColumn("fresh", F.lit(False)).unionByName(found), ["point"], tracked)
+
+
+def _enough_for_any_region(profiles: DataFrame, group: Sequence[str], count: int) -> DataFrame:
+    """Twice ``count`` profiles of each group, with at most ``count`` from one region."""
+    in_region = Window.partitionBy(*group, "region_id").orderBy("base_population_id")
+    overall = Window.partitionBy(*group).orderBy(*BASE_REGION)
+    return (
+        profiles.withColumn("turn", F.row_number().over(in_region))
+        .where(F.col("turn") <= count)
+        .withColumn("turn", F.row_number().over(overall))
+        .where(F.col("turn") <= 2 * count)
+        .drop("turn")
     )
-    return profiles.join(needed.select(*BASE_REGION, F.lit(True).alias("candidate")), BASE_REGION, "left")
-
 
-def _search(seekers: DataFrame, candidates: DataFrame, count: int, block_rows: int) -> DataFrame:
-    """The best matches of each seeker within each block of its ``area``."""
 
-    def blocks(rows: DataFrame, side: str) -> DataFrame:
-        return rows.groupBy("area").agg(F.ceil(F.count("*") / block_rows).alias(f"{side}_blocks"))
-
-    def deal(rows: DataFrame, side: str, other: str):
-        own_block = F.pmod(F.xxhash64(*BASE_REGION), F.col(f"{side}_blocks")).alias(f"{side}_block")
-        other_blocks = F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)).alias(f"{other}_block")
-        profile = [F.col(name).alias(f"{side}_{name}") for name in PROFILE]
-        dealt = rows.join(sizes, "area").select(F.col("area").alias("area"), own_block, other_blocks, *profile)
-        return dealt.groupBy("area", "seeker_block", "candidate_block")
+def _leaves(points: DataFrame, count: int, search: Search) -> DataFrame:
+    """The ``members`` of every leaf. A few profiles are added to all leaves, so none holds one region alone."""
+    placed = points.withColumn("branch", F.explode(F.lit(np.arange(search.trees))))
+    for level in itertools.count():
+        crowded = materialize(placed.groupBy("branch").count().where(F.col("count") > search.leaf_rows), "crowded")
+        if crowded.isEmpty():
+            break
+        drawn = Window.partitionBy("branch").orderBy(F.xxhash64("branch", *BASE_REGION))
+        pivots = (
+            placed.join(crowded, "branch")
+            .withColumn("turn", F.row_number().over(drawn))
+            .where(f"turn <= {BRANCHES} AND turn <= 2 * count / {search.leaf_rows}")
+            .groupBy("branch")
+            .agg(F.sort_array(F.collect_list("shares")).alias("pivots"))
+        )
+        gaps = F.transform("pivots", lambda pivot: squared_distance("shares", pivot))
+        nearest = let(gaps, lambda known: F.array_position(known, F.array_min(known)))
+        branch = F.when(F.isnull("pivots"), F.col("branch")).otherwise(F.xxhash64("branch", nearest))
+        placed = placed.join(materialize(pivots, "pivots"), "branch", "left").withColumn("branch", branch)
+        placed = materialize(placed.drop("pivots"), f"level-{level}")
+
+    unsearched = {"known": F.array().cast("array<long>"), "radius": F.lit(np.inf)}
+    anchors = _enough_for_any_region(points, [], count).withColumns(unsearched)
+    members = F.concat(F.collect_list(F.struct(*MEMBER)), anchors.agg(F.collect_list(F.struct(*MEMBER))).scalar())
+    return placed.withColumns(unsearched).groupBy("branch").agg(members.alias("members"))
+
+
+def _circles(graph: DataFrame, points: DataFrame, tracked: int) -> DataFrame:
+    """The ``members`` around each profile: its neighbours, and those whose neighbour it is.
+
+    The followers of a much sought profile are dealt into slices, each of which gets all of its neighbours.
+    """
+    followers = graph.selectExpr("other AS hub", "point")
+    neighbours = graph.selectExpr("point AS hub", "explode(if(place = 1, array(point, other), array(other))) AS point")
+    sizes = followers.groupBy("hub").agg(F.ceil(F.count("*") / (2 * tracked)).alias("slices"))
+    sizes = materialize(sizes.where("slices > 1"), "hubs")
+    known = graph.groupBy("point").agg(
+        F.collect_list("other").alias("known"),
+        F.when(F.count("*") == tracked, F.max("distance")).otherwise(np.inf).alias("radius"),
+    )
+    return (
+        in_every_slice(neighbours.join(sizes, "hub", "left"))
+        .unionByName(in_one_slice(followers.join(sizes, "hub", "left"), ["point"]))
+        .join(materialize(points.join(known, "point"), "known"), "point")
+        .groupBy("hub", "slice")
+        .agg(F.collect_list(F.struct(*MEMBER)).alias("members"))
+    )
 
-    def match(block_seekers: pd.DataFrame, block_candidates: pd.DataFrame) -> pd.DataFrame:
-        return _match_block(block_seekers, block_candidates, count)
 
-    sizes = blocks(seekers, "seeker").join(blocks(candidates, "candidate"), "area")
-    pairs_of_blocks = deal(seekers, "seeker", "candidate").cogroup(deal(candidates, "candidate", "seeker"))
-    return pairs_of_blocks.applyInPandas(match, MATCH_SCHEMA)
+def _compare(groups: DataFrame, tracked: int) -> DataFrame:
+    """For each member of each group, the nearest other members that would be new among its neighbours."""
 
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [_improvements(members.values, tracked) for members in batch["members"]]
+            yield pa.record_batch([np.concatenate(column) for column in zip(*found)], ["point", "other", "distance"])
 
-def _best(matches: DataFrame, count: int) -> DataFrame:
-    by_distance = Window.partitionBy(*BASE_REGION).orderBy("distance", "neighbour_base_id", "neighbour_region_id")
-    return matches.withColumn("place", F.row_number().over(by_distance)).where(F.col("place") <= count)
+    matches = groups.select("members").mapInArrow(compare, "point long, other long, distance double")
+    return matches.withColumn("fresh", F.lit(True))
 
 
-def _in_parts(values: np.ndarray) -> list[np.ndarray]:
-    return [values[start : start + PROFILES_AT_ONCE] for start in range(0, len(values), PROFILES_AT_ONCE)]
+def _improvements(members: pa.StructArray, tracked: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    ids, once = np.unique(members.field("point").to_numpy(), return_index=True)
+    _, regions, shares, known, radii = members.take(once).flatten()
+    shares, regions = shares.flatten().to_numpy().reshape(len(ids), -1), regions.to_numpy()
+    centred = shares - shares.mean(axis=0)
+    squares = (centred**2).sum(axis=1)
+    gaps = np.where(regions[:, None] == regions, np.inf, squares[:, None] - 2 * centred @ centred.T + squares)
 
+    known_ids = known.flatten().to_numpy()
+    places = np.minimum(np.searchsorted(ids, known_ids), len(ids) - 1)
+    present = ids[places] == known_ids
+    gaps[known.value_parent_indices().to_numpy()[present], places[present]] = np.inf
 
-def _squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
-    return (points**2).sum(axis=1)[:, None] - 2 * points @ others.T + (others**2).sum(axis=1)
+    nearest = np.argpartition(gaps, min(tracked, len(ids)) - 1, axis=1)[:, :tracked]
+    own, rank = np.nonzero(np.take_along_axis(gaps, nearest, axis=1) < radii.to_numpy()[:, None] ** 2)
+    other = nearest[own, rank]
+    return ids[own], ids[other], np.linalg.norm(shares[own] - shares[other], axis=1)
 
 
-def _areas_within(pivots: np.ndarray, points: np.ndarray, home: np.ndarray, radius: np.ndarray) -> list[np.ndarray]:
-    """The other areas whose border, the plane halfway between two pivots, is within the radius."""
-    rows = np.arange(len(points))
-    to_pivots = _squared_distances(points, pivots)
-    between_pivots = np.sqrt(np.maximum(_squared_distances(pivots[home], pivots), np.finfo(float).tiny))
-    to_border = (to_pivots - to_pivots[rows, home][:, None]) / (2 * between_pivots)
-    near = to_border < radius[:, None]
-    near[rows, home] = False
-    return [np.flatnonzero(areas) for areas in near]
+def _best(matches: DataFrame, seeker: Sequence[str], count: int) -> DataFrame:
+    by_distance = Window.partitionBy(*seeker).orderBy("distance", "other")
+    once = matches.repartition(*seeker).dropDuplicates([*seeker, "other"])
+    return once.withColumn("place", F.row_number().over(by_distance)).where(F.col("place") <= count)
 
 
-def _match_block(seekers: pd.DataFrame, candidates: pd.DataFrame, count: int) -> pd.DataFrame:
-    """Each seeker's ``count`` nearest candidates outside its own region."""
-    if seekers.empty or candidates.empty:
-        return pd.DataFrame()
-    points, others = np.stack(seekers["seeker_shares"]), np.stack(candidates["candidate_shares"])
-    regions, other_regions = seekers["seeker_region_id"].to_numpy(), candidates["candidate_region_id"].to_numpy()
-    gaps = np.where(regions[:, None] == other_regions, np.inf, _squared_distances(points, others))
-    kept = min(count, len(others))
-    closest = np.argpartition(gaps, kept - 1, axis=1)[:, :kept]
-    seeker, rank = np.nonzero(np.isfinite(np.take_along_axis(gaps, closest, axis=1)))
-    neighbour = closest[seeker, rank]
-    return pd.DataFrame(
-        {
-            "base_population_id": seekers["seeker_base_population_id"].to_numpy()[seeker],
-            "region_id": regions[seeker],
-            "neighbour_base_id": candidates["candidate_base_population_id"].to_numpy()[neighbour],
-            "neighbour_region_id": other_regions[neighbour],
-            "distance": np.linalg.norm(points[seeker] - others[neighbour], axis=1),
-        }
-    )
+def _for_all_profiles(graph: DataFrame, points: DataFrame, profiles: DataFrame, count: int) -> DataFrame:
+    """Every profile chooses among the searched ones that are identical with it and their neighbours."""
+    themselves = points.selectExpr("point", "point AS other", "0D AS distance")
+    names = points.selectExpr("point other", "base_population_id neighbour_base_id", "region_id neighbour_region_id")
+    offers = graph.select(*themselves.columns).union(themselves).join(points.select("point", "shares"), "point")
+    offers = materialize(offers.drop("point").distinct().join(names, "other"), "offers")
+    matches = profiles.join(offers, "shares").where("region_id <> neighbour_region_id").drop("shares")
+    return _best(matches, BASE_REGION, count).drop("other")

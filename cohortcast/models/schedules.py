@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from cohortcast.domain import MIGRATION_RATES, TOP_AGE
 from cohortcast.functions.arrays import let
+from cohortcast.functions.labels import first_that_applies
 
 SCHEDULE = ["migration_rate_id", "yr", "race_ethn", "sex", "flow"]
 
@@ -32,11 +33,15 @@ PARAMETERS = {
     "retirement_descent": (0.25, 0.05, 1.0),
     "retirement_ascent": (0.25, 0.1, 1.0),
 }
-MEASURES = ["median_error", "outliers"]
-
-FEWEST_AGES = 3 * len(PARAMETERS)
-ITERATIONS = 30
-SCHEDULES_AT_ONCE = 128
+MEASURES = ["status", "converged", "median_error", "outliers"]
+
+# With fewer usable ages than this, the curve keeps its standard shapes and only their heights are fitted.
+AGES_FOR_SHAPES = 20
+# A fit has converged when its loss has no slope left, or when no step, however short, lowers it.
+SLOPE_TOLERANCE = 3e-4
+HOPELESS_DAMPING = 1e9
+MOST_STEPS = 5_000
+SCHEDULES_AT_ONCE = 512
 # Added to rates before taking logs, in units of the typical rate, so that zeros can be fitted.
 LOG_OFFSET = 0.05
 # The log error beyond which a rate loses weight, and the one that makes it an outlier.
@@ -48,26 +53,31 @@ _IS_HEIGHT = np.array([name == "constant" or name.endswith("_height") for name i
 
 
 def fit_schedules(migration_rates: DataFrame) -> DataFrame:
-    """One row per schedule with enough usable ages: its parameters and the quality of the fit.
+    """One row per schedule, with its parameters and the quality of the fit.
 
+    Usable rates are those of 0 or more at ages 0 to 100. By their number the ``status`` is ``full``,
+    ``heights_only`` or, with a null fit, ``no_rates``. ``converged`` is false if ``MOST_STEPS`` were too few.
     ``rates`` and ``fitted`` are indexed by age. ``median_error`` is the typical relative gap between
     them, and ``outliers`` counts the rates that are off by a factor of e or more.
     """
     key = SCHEDULE[:-1]
     ages = F.sequence(F.lit(0), F.lit(TOP_AGE - 1))
-    listed = F.map_from_entries(F.collect_list(F.struct("age", F.struct(*MIGRATION_RATES))))
+    entry = F.when(F.col("age").between(0, TOP_AGE - 1), F.struct("age", F.struct(*MIGRATION_RATES)))
+    listed = F.map_from_entries(F.collect_list(entry))
+    shortages = {"no_rates": F.col("age_count") == 0, "heights_only": F.col("age_count") < AGES_FOR_SHAPES}
     schedules = (
-        migration_rates.where(F.col("age").between(0, TOP_AGE - 1))
-        .groupBy(*key)
+        migration_rates.groupBy(*key)
         .agg(let(listed, lambda rates: F.transform(ages, lambda age: F.try_element_at(rates, age))).alias("ages"))
         .select(*key, *[f"ages.{flow}" for flow in MIGRATION_RATES])
         .unpivot(key, MIGRATION_RATES, "flow", "rates")
         .withColumn("age_count", F.array_size(F.filter("rates", lambda rate: rate >= 0)))
-        .where(F.col("age_count") >= FEWEST_AGES)
+        .withColumn("status", first_that_applies(shortages, "full"))
     )
     fields = [f"{name} {kind}" for name, kind in schedules.dtypes] + [f"{name} double" for name in PARAMETERS]
-    schema = ", ".join([*fields, "median_error double", "outliers int", "fitted array<double>"])
-    return schedules.mapInPandas(_fit_batches, schema)
+    schema = ", ".join([*fields, "converged boolean", "median_error double", "outliers int", "fitted array<double>"])
+    fits = schedules.mapInPandas(_fit_batches, schema)
+    found = fits.drop(*schedules.columns).columns
+    return fits.withColumns({name: F.when(F.col("age_count") > 0, F.col(name)) for name in found})
 
 
 def peak_age(peak: str) -> Column:
@@ -89,13 +99,17 @@ def _fit_batch(schedules: pd.DataFrame) -> pd.DataFrame:
     typical = np.ma.median(np.ma.masked_where(~(rates > 0), rates), axis=1).filled(0.0)[:, None]
     observed = np.log(np.where(usable, rates, 0.0) / np.where(typical > 0, typical, 1.0) + LOG_OFFSET)
 
-    parameters = np.exp(_minimize(observed, usable))
+    # A schedule of zeros has a typical rate of 0, and so is fitted exactly by any parameters.
+    adjustable = (typical > 0) & (_IS_HEIGHT | (schedules["status"] == "full").to_numpy()[:, None])
+    logs, converged = _minimize(observed, usable, adjustable)
+    parameters = np.exp(logs)
     curves, _ = _curves(parameters)
-    errors = np.where(usable, np.abs(np.log(curves + LOG_OFFSET) - observed), np.nan)
+    errors = np.ma.masked_where(~usable, np.abs(np.log(curves + LOG_OFFSET) - observed))
     return schedules.assign(
         **dict(zip(PARAMETERS, np.where(_IS_HEIGHT, parameters * typical, parameters).T)),
-        median_error=np.expm1(np.nanmedian(errors, axis=1)),
-        outliers=(errors >= OUTLIER_ERROR).sum(axis=1),
+        converged=converged,
+        median_error=np.expm1(np.ma.median(errors, axis=1).filled(0.0)),
+        outliers=(errors.filled(0.0) >= OUTLIER_ERROR).sum(axis=1),
         fitted=list(curves * typical),
     )
 
@@ -115,31 +129,38 @@ def _curves(parameters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return curves, np.stack(slopes, axis=1)
 
 
-def _minimize(observed: np.ndarray, usable: np.ndarray) -> np.ndarray:
-    """The log parameters of each schedule, by Levenberg-Marquardt within the bounds."""
+def _minimize(observed: np.ndarray, usable: np.ndarray, adjustable: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The log parameters of each schedule, by Levenberg-Marquardt within the bounds, and whether they converged.
+
+    Only the ``adjustable`` parameters move. A schedule leaves the batch as soon as it has converged.
+    """
     start, least, greatest = np.log(list(PARAMETERS.values())).T
     identity = np.eye(len(PARAMETERS))
 
-    def assess(logs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def assess(logs: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         curves, slopes = _curves(np.exp(logs))
-        errors = np.log(curves + LOG_OFFSET) - observed
+        errors = np.log(curves + LOG_OFFSET) - observed[rows]
         surprise = 1 + (errors / USUAL_ERROR) ** 2
-        root_weights = np.sqrt(usable / surprise)
+        root_weights = np.sqrt(usable[rows] / surprise)
         slopes *= (root_weights / (curves + LOG_OFFSET))[:, None, :]
         gradient = (slopes @ (root_weights * errors)[:, :, None])[:, :, 0]
-        return (usable * np.log(surprise)).sum(axis=1), gradient, slopes @ slopes.transpose(0, 2, 1)
+        free = adjustable[rows] & ~(((logs <= least) & (gradient > 0)) | ((logs >= greatest) & (gradient < 0)))
+        slopes *= free[:, :, None]
+        return (usable[rows] * np.log(surprise)).sum(axis=1), gradient * free, slopes @ slopes.transpose(0, 2, 1)
 
+    active, damping = np.arange(len(observed)), np.ones(len(observed))
     logs = np.tile(start, (len(observed), 1))
-    loss, gradient, curvature = assess(logs)
-    damping = np.ones(len(observed))
-    for _ in range(ITERATIONS):
-        free = ~(((logs <= least) & (gradient > 0)) | ((logs >= greatest) & (gradient < 0)))
-        system = curvature * free[:, :, None] * free[:, None, :] + damping[:, None, None] * identity
-        step = np.linalg.solve(system, (gradient * free)[:, :, None])[:, :, 0]
-        trial = np.clip(logs - step, least, greatest)
-        assessed = assess(trial)
-        better = assessed[0] < loss
+    loss, gradient, curvature = assess(logs, active)
+    for _ in range(MOST_STEPS):
+        system = curvature[active] + damping[active, None, None] * identity
+        trial = np.clip(logs[active] - np.linalg.solve(system, gradient[active, :, None])[:, :, 0], least, greatest)
+        assessed = assess(trial, active)
+        better = assessed[0] < loss[active]
         for kept, new in zip((logs, loss, gradient, curvature), (trial, *assessed)):
-            kept[better] = new[better]
-        damping = np.maximum(damping * np.where(better, 0.3, 4.0), 1e-6)
-    return logs
+            kept[active[better]] = new[better]
+        damping[active] = np.maximum(damping[active] * np.where(better, 0.3, 4.0), 1e-6)
+        converged = (np.abs(gradient).max(axis=1) <= SLOPE_TOLERANCE) | (damping >= HOPELESS_DAMPING)
+        active = np.flatnonzero(~converged)
+        if not len(active):
+            break
+    return logs, converged

@@ -102,8 +102,8 @@ def migration_schedule_fit(spark: SparkSession, source: Source) -> DataFrame:
 def smoothed_migration_rates(spark: SparkSession, source: Source) -> DataFrame:
     """Each migration rate beside its fitted curve, which also fills the ages that have no rate."""
     fits = schedules.fit_schedules(Inputs.open(spark, source).migration_rates())
-    by_age = fits.select(*schedules.SCHEDULE, "rates", F.posexplode("fitted").alias("age", "fitted_rate"))
-    return by_age.select(*schedules.SCHEDULE, "age", F.get("rates", "age").alias("rate"), "fitted_rate")
+    by_age = fits.select(*schedules.SCHEDULE, "status", "fitted", F.posexplode("rates").alias("age", "rate"))
+    return by_age.select(*schedules.SCHEDULE, "age", "rate", F.get("fitted", "age").alias("fitted_rate"), "status")
 
 
 def region_age_clusters(spark: SparkSession, source: Source, count: int = 5) -> DataFrame:
@@ -127,7 +127,8 @@ def out_migration_model(spark: SparkSession, source: Source) -> DataFrame:
         .select(*RUN_REGION_YEAR, *COHORT, "exposure", F.col("mig_dout").alias("actual"))
         .withColumn("held_out", F.col("yr") == F.max("yr").over(Window.partitionBy(*RUN_REGION)))
     )
-    predicted = predict_held_out(materialize(examples, "examples"), levels=[["age"], COHORT], factors=[["region_id"]])
+    examples = materialize(examples, "examples")
+    predicted = predict_held_out(examples, levels=[["age"], COHORT], factors=[["region_id"]], year="yr")
     return predicted.select(*RUN_REGION_YEAR, *COHORT, "exposure", "actual", "predicted")
 
 
