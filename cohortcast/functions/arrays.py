@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cohortcast.functions.arithmetic import ColumnOrName, column
+from cohortcast.functions.arithmetic import ColumnOrName, column, or_zero
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -13,9 +13,15 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def array_sum(items: ColumnOrName, term: Callable[[Column], Column] = column, kind: str = "long") -> Column:
-    """The sum of an array's items, or of a ``term`` of each, skipping nulls; 0 if there is nothing to add."""
-    return F.aggregate(items, F.lit(0).cast(kind), lambda so_far, item: F.coalesce(term(item) + so_far, so_far))
+def array_sum(
+    items: ColumnOrName, term: Callable[[Column], Column] = column, kind: str = "long", if_empty: int | None = 0
+) -> Column:
+    """The sum of an array's items, or of a ``term`` of each, in order and skipping nulls."""
+
+    def add(so_far: Column, item: Column) -> Column:
+        return F.coalesce(term(item) + (or_zero(so_far) if if_empty is None else so_far), so_far)
+
+    return F.aggregate(items, F.lit(if_empty).cast(kind), add)
 
 
 def add_arrays(one: Column, other: Column) -> Column:

@@ -1,19 +1,24 @@
 """Resolving an economic scenario's version ids into its assumptions."""
 
 from collections.abc import Sequence
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortcast.domain import RATE_VERSION, WORK_GROUP
+from cohortcast.domain import NON_WAGE_INCOME, RATE_VERSION, WORK_GROUP
 from cohortcast.functions.arithmetic import growth_multiplier
+from cohortcast.functions.bands import INCOME_BANDS
 from cohortcast.functions.labels import quoted
 from cohortcast.operators.edits import latest
-from cohortcast.operators.reshape import spread, stacked
+from cohortcast.operators.reshape import spread, stacked, union_all
 from cohortcast.operators.skew import fan_out
 from cohortcast.sources.inputs import Inputs
+from cohortcast.sources.workspace import materialize
 
 YEARLY_RATES = ["ur1", "wtlh_lh", "wh_whlh", "jlw", "trs_pct", "annual_pay_hp", "annual_pay_gq"]
+GROWTH_RATES = {"income_multiplier": "aigr", "military_multiplier": "aigrm"}
+SCENARIO_YEAR = ["econ_id", "yr"]
 
 # The scenario column that names each rate type's version. The two unemployment ids are crossed.
 ECON_VERSION_COLUMNS = {
@@ -53,49 +58,80 @@ def current_econ_rates(inputs: Inputs) -> DataFrame:
 
 
 class Assumptions:
-    """The assumptions of all economic scenarios, as lazy tables keyed by ``econ_id``."""
+    """The assumptions of all economic scenarios, as tables keyed by ``econ_id``.
+
+    The ``by_`` tables are lazy. What the models join to is written down first: unlike an aggregate, a
+    written table lets Spark split the join of a scenario that most runs use.
+    """
 
     def __init__(self, inputs: Inputs):
         self._inputs = inputs
         self._scenarios = inputs.raw("econ_scenarios")
-        users = self._scenarios.select("econ_id", stacked(*RATE_VERSION, ECON_VERSION_COLUMNS))
-        self._rates = fan_out(current_econ_rates(inputs), users, RATE_VERSION)
+        versions = stacked(*RATE_VERSION, ECON_VERSION_COLUMNS | {"income": "inc1_id"})
+        shares = inputs.income_shares().where(F.col("age_cat").isin(INCOME_BANDS))
+        shares = shares.withColumnRenamed("income_id", "rate_version").withColumn("rate_type", F.lit("income"))
+        rates = union_all([current_econ_rates(inputs), shares])
+        self._rates = fan_out(rates, self._scenarios.select("econ_id", versions), RATE_VERSION)
 
     def by_work_group(self) -> DataFrame:
         """Labor force participation (``lfpr``) and unemployment (``ur2``)."""
         return self._wide(["lfpr", "ur2"])
 
-    def by_year(self, rate_types: Sequence[str] = tuple(YEARLY_RATES)) -> DataFrame:
+    def by_year(self) -> DataFrame:
         """The target unemployment rate, the commuting, job and sales ratios, and military pay."""
-        return self._wide(rate_types)
+        return self._wide(YEARLY_RATES)
 
     def by_sector(self) -> DataFrame:
-        """Each row of the scenario's sector shares, with the sector's pay if there is one."""
-        key = ["econ_id", "yr", "sector"]
-        rate_types = ["sector_share", "annual_pay"]
-        listed = F.bool_or(F.col("rate_type") == "sector_share").alias("listed")
-        return self._wide(rate_types, listed).where("listed").select(*key, *rate_types)
+        """Each sector's share and pay. Only those that are ``listed`` among the shares get jobs."""
+        return self._wide(["sector_share", "annual_pay"], _is_listed())
+
+    def work_group_rates(self) -> DataFrame:
+        """The rows of ``by_work_group`` with their year's target ``ur1``, for the models."""
+        return self._years.select(*SCENARIO_YEAR, "ur1", F.inline("work_groups"))
+
+    def listed_sectors(self) -> DataFrame:
+        """The listed rows of ``by_sector``, for the models."""
+        return self._years.select(*SCENARIO_YEAR, F.inline("sectors"))
+
+    def with_year(self, years: DataFrame) -> DataFrame:
+        """Add, by one join, all that the scenario assumes for each row's year; nulls if it assumes nothing.
+
+        That is the rates of ``by_year``, the growth multipliers, the array of listed ``sectors``, and for each
+        kind of non-wage income an array of its bands' mean income and share of recipients.
+        """
+        return years.join(self._years.drop("work_groups"), SCENARIO_YEAR, "left")
 
     def with_multipliers(self, years: DataFrame) -> DataFrame:
-        """Add the real growth of non-wage and of military income up to each row's year."""
-        multipliers = {
-            "income_multiplier": growth_multiplier("aigr"),
-            "military_multiplier": growth_multiplier("aigrm"),
-        }
-        growth = self._wide(["aigr", "aigrm"])
-        return years.join(growth, "econ_id", "left").withColumns(multipliers).drop("aigr", "aigrm")
-
-    def with_yearly_rates(self, years: DataFrame) -> DataFrame:
-        """Add the rates of ``by_year``, null where the scenario has none for the year."""
-        return years.join(self.by_year(), ["econ_id", "yr"], "left")
-
-    def with_income_version(self, years: DataFrame) -> DataFrame:
-        """Add the ``income_id`` by which a row finds its ``income_shares``."""
-        return years.join(self._scenarios.select("econ_id", F.col("inc1_id").alias("income_id")), "econ_id")
-
-    def income_shares(self) -> DataFrame:
-        """Mean income and share of recipients. Unlike the other tables this one is keyed by version."""
-        return self._inputs.income_shares()
+        """Add the real growth of non-wage and of military income up to any year."""
+        growth = materialize(self._wide(list(GROWTH_RATES.values())), "growth")
+        return years.join(growth, "econ_id", "left").transform(_with_multipliers)
+
+    def with_income_shares(self, years: DataFrame) -> DataFrame:
+        """A row for each income type and band of each row's year, with its mean income and share of recipients."""
+        versions = self._scenarios.select("econ_id", F.col("inc1_id").alias("income_id"))
+        return years.join(versions, "econ_id").join(self._inputs.income_shares(), ["income_id", "yr"])
+
+    @cached_property
+    def _years(self) -> DataFrame:
+        """One row per scenario and year. A scenario has a few thousand figures, so one shuffle packs them all."""
+        figures = spread("rate_type", {kind: kind for kind in ECON_RATE_KEYS}, "rate")
+        figures += [_is_listed(), *(F.max(name).alias(name) for name in ("income", "income_share"))]
+        is_work_group = F.expr("age_cat IS NOT NULL AND income_type IS NULL")
+        sector, band = "struct(sector, sector_share, annual_pay)", "struct(age_cat, income, income_share)"
+        packed = (
+            self._rates.repartition("econ_id")
+            .groupBy(*SCENARIO_YEAR, *WORK_GROUP, "sector", "income_type")
+            .agg(*figures)
+            .groupBy(*SCENARIO_YEAR)
+            .agg(
+                *[F.max(name).alias(name) for name in (*YEARLY_RATES, *GROWTH_RATES.values())],
+                F.collect_list(F.when(is_work_group, F.struct(*WORK_GROUP, "lfpr", "ur2"))).alias("work_groups"),
+                F.expr(f"sort_array(collect_list(if(listed, {sector}, NULL))) AS sectors"),
+                *spread("income_type", NON_WAGE_INCOME, band, "sort_array(collect_list({}))"),
+            )
+            .withColumns({name: F.max(name).over(Window.partitionBy("econ_id")) for name in GROWTH_RATES.values()})
+        )
+        return materialize(_with_multipliers(packed).where("yr IS NOT NULL"), "assumptions")
 
     def _wide(self, rate_types: Sequence[str], *more: Column) -> DataFrame:
         return (
@@ -103,3 +139,12 @@ class Assumptions:
             .groupBy("econ_id", *ECON_RATE_KEYS[rate_types[0]])
             .agg(*spread("rate_type", {kind: kind for kind in rate_types}, "rate"), *more)
         )
+
+
+def _is_listed() -> Column:
+    return F.expr("bool_or(rate_type = 'sector_share') AS listed")
+
+
+def _with_multipliers(years: DataFrame) -> DataFrame:
+    multipliers = {name: growth_multiplier(rate) for name, rate in GROWTH_RATES.items()}
+    return years.withColumns(multipliers).drop(*GROWTH_RATES.values())

@@ -80,7 +80,7 @@ def military_income(spark: SparkSession, source: Source) -> DataFrame:
     inputs = Inputs.open(spark, source)
     assumptions = Assumptions(inputs)
     years = population_by_year(stored_civilians(inputs).where("has_military"))
-    paid = income.with_military_income(assumptions.with_multipliers(assumptions.with_yearly_rates(years)))
+    paid = income.with_military_income(assumptions.with_multipliers(assumptions.with_year(years)))
     multiplier = F.col("military_multiplier").alias("multiplier")
     return paid.select(*RUN_REGION_YEAR, "mil_gc_pop", "mil_hh_pop", multiplier, "military_income")
 

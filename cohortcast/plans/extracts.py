@@ -68,8 +68,8 @@ def labor_rate_extract(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def sector_rate_extract(spark: SparkSession, source: Source) -> DataFrame:
-    """Each economic scenario's share of jobs and annual pay by year and sector."""
-    return Assumptions(Inputs.open(spark, source)).by_sector()
+    """Each economic scenario's share of jobs and annual pay by year and sector; either may be missing."""
+    return Assumptions(Inputs.open(spark, source)).by_sector().drop("listed")
 
 
 def income_share_extract(spark: SparkSession, source: Source) -> DataFrame:

@@ -1,11 +1,11 @@
 -- The eighteen measures of the employment model by year.
--- uses: job_years, sector_rate_extract, military_years, income_years, econ_rate_extract
+-- uses: job_years, listed_sectors, military_years, income_years, econ_rate_extract
 WITH wages AS (
     SELECT run_id, econ_id, region_id, yr,
            sum(round_even(round_even(jobs_total * sector_share, 0) * annual_pay, 0))
                / nullif(sum(round_even(jobs_total * sector_share, 0)), 0) AS wage
     FROM job_years
-    JOIN sector_rate_extract USING (econ_id, yr)
+    JOIN listed_sectors USING (econ_id, yr)
     GROUP BY ALL
 ),
 parts AS (
