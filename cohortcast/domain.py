@@ -32,6 +32,8 @@ TOP_AGE = 101
 # The years that a scenario may project.
 FIRST_YEAR = 2011
 LAST_YEAR = 2050
+# Counts are carried as doubles, which tell whole persons apart only below this.
+MOST_PERSONS = 2**53
 # The share of births that are boys.
 BOY_SHARE = 0.51
 # Incomes are stated in this year's terms and grow in real terms afterwards.

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cohortcast.domain import GROWTH_BASE_YEAR
+from cohortcast.domain import GROWTH_BASE_YEAR, MOST_PERSONS
 
 # A column, or its name or SQL text.
 ColumnOrName = Column | str
@@ -33,6 +33,21 @@ def headcount(persons: ColumnOrName, rate: ColumnOrName) -> Column:
     return rounded_product(persons, rate).cast("long")
 
 
+def countable(persons: str) -> Column:
+    """A count that was carried as a double, in whole persons; null if it has outgrown ``MOST_PERSONS``."""
+    return F.expr(f"if(abs({persons}) < {MOST_PERSONS}, bigint({persons}), NULL)")
+
+
+def has_overflowed(*counts: str) -> Column:
+    """Whether any of these counts is not ``countable``."""
+    return F.expr(f"greatest(0D, {', '.join(f'abs({count})' for count in counts)}) >= {MOST_PERSONS}")
+
+
+def projected_total(value: ColumnOrName) -> Column:
+    """The ``total`` of projected cells. It is null if one of them has ``overflowed``, or if the sum does."""
+    return F.when(~F.bool_or("overflowed"), F.try_sum(or_zero(value)))
+
+
 def probability(rate: ColumnOrName, default: float) -> Column:
     """A rate limited to the range 0 to 1, with a default for null."""
     return F.least(F.greatest(F.coalesce(rate, F.lit(default)), F.lit(0.0)), F.lit(1.0))

@@ -51,7 +51,9 @@ def survivors(persons: ColumnOrName, death_rate: ColumnOrName) -> Column:
 
 def boys(born: ColumnOrName, draw: ColumnOrName) -> Column:
     """The boys among births. Adding a stored uniform draw before truncating keeps small cohorts unbiased."""
-    return (column(born) * BOY_SHARE + column(draw)).cast("long")
+    expected = column(born) * BOY_SHARE + column(draw)
+    # A double too large for the cast is whole already.
+    return F.coalesce(expected.try_cast("long"), expected)
 
 
 def households(persons: ColumnOrName, householder_rate: ColumnOrName) -> Column:

@@ -17,10 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortcast.domain import BOY_SHARE, DERIVED_QUARTERS, MIGRATION_RATES, SCENARIO_REGION, TOP_AGE
+from cohortcast.functions.arithmetic import countable
 from cohortcast.functions.arrays import add_arrays, array_sum
 
 QUANTILES = {"p05": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
-RATE_DEFAULTS = {**dict.fromkeys([*MIGRATION_RATES, "birth_rate", "random_number"], 0.0), "death_rate": 1.0}
+RATE_DEFAULTS = {**dict.fromkeys([*MIGRATION_RATES, "random_number"], 0.0), "birth_rate": np.nan, "death_rate": 1.0}
 
 
 @dataclass(frozen=True)
@@ -55,9 +56,9 @@ def prediction_intervals(ladders: DataFrame, uncertainty: Uncertainty) -> DataFr
         .select(
             *key,
             F.array_size("shocked").alias("paths"),
-            F.get("by_path", 0).cast("long").alias("baseline"),
+            countable("by_path[0]").alias("baseline"),
             (array_sum("shocked", kind="double") / uncertainty.paths).alias("mean"),
-            *[F.get("shocked", rank).cast("long").alias(name) for name, rank in ranks.items()],
+            *[countable(f"shocked[{rank}]").alias(name) for name, rank in ranks.items()],
         )
     )
 
@@ -130,7 +131,7 @@ def _project_paths(rungs: pa.StructArray, span: range, factors: np.ndarray) -> I
         stayers = persons - sum(np.rint(persons * (rate[flow] * outflow)) for flow in ("dout", "fout"))
         arrivals = sum(np.rint(persons * (rate[flow] * inflow)) for flow in ("din", "fin"))
 
-        mothers = exists & (sex == "F")
+        mothers = exists & ~np.isnan(rates["birth_rate"])
         births = np.rint(stayers[mothers] * (rate["birth_rate"][mothers] * fertility))
         boys = np.trunc(births * BOY_SHARE + rate["random_number"][mothers]).sum(axis=0)
         for code, born in (("M", boys), ("F", births.sum(axis=0) - boys)):

@@ -53,7 +53,7 @@ def give_birth(stayers: DataFrame) -> DataFrame:
     return (
         stayers.where(is_mobile() & (F.col("sex") == "F") & F.col("fertile"))
         .withColumn("births", headcount("non_mig_pop", or_zero("birth_rate")))
-        .withColumn("births_m", components.boys("births", or_zero("random_number")))
+        .withColumn("births_m", components.boys("births", or_zero("random_number")).cast("long"))
         .withColumn("births_f", F.col("births") - F.col("births_m"))
     )
 
@@ -101,13 +101,15 @@ def deaths_with_infants(survived: DataFrame, infants: DataFrame) -> DataFrame:
 
 
 def newcomers(moved: DataFrame, infants: DataFrame) -> DataFrame:
-    """Each cohort's ``new_pop``: its arrivals, who do not age this year, and surviving newborns."""
+    """Each mobile cell's ``new_pop``: its arrivals, who do not age this year, and surviving newborns.
+
+    As in the projection, newborns are lost where their race and sex has no cell of age 0.
+    """
     key = [*SCENARIO_REGION, *COHORT]
     arrivals = moved.where(is_mobile()).select(*key, (F.col("mig_din") + F.col("mig_fin")).alias("arrivals"))
     return (
-        arrivals.unionByName(infants.select(*key, "new_born_survived"), allowMissingColumns=True)
-        .groupBy(*key)
-        .agg(total("arrivals").alias("arrivals"), total("new_born_survived").alias("new_born_survived"))
+        arrivals.join(infants.select(*key, "new_born_survived"), key, "left")
+        .fillna({"new_born_survived": 0})
         .withColumn("new_pop", F.col("arrivals") + F.col("new_born_survived"))
     )
 

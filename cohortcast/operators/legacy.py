@@ -2,7 +2,8 @@
 
 It differs from the current one in that arrivals age with the survivors, newborns suffer no deaths,
 nobody lives past 100, INS and OTH cells are rebuilt from supplied ratios, and a missing rate makes
-a count null instead of falling back on a default.
+a count null instead of falling back on a default. A count too large to carry is null too, and
+also makes the totals of its region and year null.
 """
 
 from collections.abc import Sequence
@@ -11,12 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortcast.domain import BASE_REGION, CELL, COHORT, MIGRATION_RATES, SCENARIO_REGION, TOP_AGE
-from cohortcast.functions.arithmetic import column, headcount, or_zero, rounded_product, total
+from cohortcast.functions.arithmetic import column, countable, has_overflowed, or_zero, projected_total, rounded_product
 from cohortcast.functions.arrays import array_sum, let
 from cohortcast.functions.components import in_households, is_derived_quarters, is_mobile
 from cohortcast.operators import ladder
 from cohortcast.operators.rates import LEGACY_VERSION_COLUMNS
-from cohortcast.operators.reshape import spread, stacked
+from cohortcast.operators.reshape import stacked
 from cohortcast.sources.inputs import Inputs
 
 QUARTERS_RATIOS = {"INS": "ins_ratio", "OTH": "oth_ratio"}
@@ -25,7 +26,7 @@ QUARTERS_RATIOS = {"INS": "ins_ratio", "OTH": "oth_ratio"}
 def migrate(cells: DataFrame) -> DataFrame:
     """Add the four flows, their sums ``mig_out_net`` and ``mig_in_net``, and ``non_mig_pop``."""
     mobile = is_mobile()
-    flows = {f"mig_{rate}": F.when(mobile, headcount("persons", rate)).otherwise(0) for rate in MIGRATION_RATES}
+    flows = {f"mig_{rate}": F.when(mobile, _share_of("persons", rate)).otherwise(0) for rate in MIGRATION_RATES}
     return (
         cells.withColumns(flows)
         .withColumns({"mig_out_net": F.expr("mig_dout + mig_fout"), "mig_in_net": F.expr("mig_din + mig_fin")})
@@ -35,7 +36,7 @@ def migrate(cells: DataFrame) -> DataFrame:
 
 def survive(stayers: DataFrame) -> DataFrame:
     """Add ``deaths`` and ``survived``. All cells report deaths, but only mobile ones lose them."""
-    counted = stayers.withColumn("deaths", headcount("non_mig_pop", "death_rate"))
+    counted = stayers.withColumn("deaths", _share_of("non_mig_pop", "death_rate"))
     lost = F.when(is_mobile(), F.col("deaths")).otherwise(0)
     return counted.withColumn("survived", F.col("non_mig_pop") - lost)
 
@@ -53,7 +54,7 @@ def not_zero(count: str) -> Column:
 
 def rebuild_quarters(cells: DataFrame) -> DataFrame:
     """Replace the INS and OTH cells by the supplied ratios of each cohort's household cells."""
-    sizes = {kind: or_zero(headcount("persons", ratio)) for kind, ratio in QUARTERS_RATIOS.items()}
+    sizes = {kind: or_zero(_share_of("persons", ratio)) for kind, ratio in QUARTERS_RATIOS.items()}
     is_own = F.col("kind") == "own"
     return (
         cells.where(~is_derived_quarters())
@@ -75,8 +76,8 @@ def project(inputs: Inputs, scenarios: DataFrame) -> DataFrame:
 
     A cohort without cells has one row with a null gq_type, so that no region drops out of a summary.
     """
-    cohorts = _cohorts(inputs.base_cells())
-    ladders = ladder.build(inputs, scenarios, LEGACY_VERSION_COLUMNS, cohorts, "base_population_id")
+    cohorts, places = _cohorts(inputs.base_cells()), inputs.raw("base_population")
+    ladders = ladder.build(inputs, scenarios, LEGACY_VERSION_COLUMNS, cohorts, "base_population_id", places)
     base_cells = F.transform("rungs.cells", lambda cells: _cell(cells["has_mobile"], cells["mobile"].cast("double")))
     return _unfold_cells(ladder.climb(ladders, base_cells, _next_year))
 
@@ -84,9 +85,12 @@ def project(inputs: Inputs, scenarios: DataFrame) -> DataFrame:
 def summarize(cells: DataFrame, key: Sequence[str]) -> DataFrame:
     """The whole population and that of three residence types."""
     names = {"HHP": "hhp_persons", "INS": "ins_persons", "OTH": "oth_persons"}
-    return cells.groupBy(*key).agg(
-        total("persons").alias("population"), *spread("gq_type", names, "persons", "coalesce(sum({}), 0)")
-    )
+    parts = [projected_total(f"if(gq_type = '{kind}', persons, NULL)").alias(name) for kind, name in names.items()]
+    return cells.groupBy(*key).agg(projected_total("persons").alias("population"), *parts)
+
+
+def _share_of(persons: str, rate: str) -> Column:
+    return countable(f"rint({persons} * {rate})")
 
 
 def _cohorts(cells: DataFrame) -> DataFrame:
@@ -144,13 +148,14 @@ def _unfold_cells(rung_years: DataFrame) -> DataFrame:
         return F.struct(F.lit(kind).alias("gq_type"), F.lit("N").alias("mildep"), persons.alias("persons"))
 
     def quarters(kind: str, ratio: str) -> Column:
-        return cell(kind, array_sum("homes", lambda home: headcount(home["persons"], f"rates.{ratio}")))
+        return cell(kind, array_sum("homes", lambda home: rounded_product(home["persons"], f"rates.{ratio}"), "double"))
 
-    mobile = F.when(F.col("after").isNotNull(), F.array(cell("HHP", F.col("after.persons").cast("long"))))
+    mobile = F.when(F.col("after").isNotNull(), F.array(cell("HHP", F.col("after.persons"))))
     derived = F.when(F.array_size("homes") > 0, F.array(*[quarters(*pair) for pair in QUARTERS_RATIOS.items()]))
     none = F.array()
     return (
         rung_years.withColumn("kept", F.concat(F.coalesce(mobile, none), F.coalesce("cells.settled", none)))
         .withColumn("homes", F.filter("kept", lambda kept: kept["gq_type"] == "HHP"))
         .select(*SCENARIO_REGION, "end_yr", "yr", *COHORT, F.inline_outer(F.concat("kept", F.coalesce(derived, none))))
+        .withColumns({"overflowed": has_overflowed("persons"), "persons": countable("persons")})
     )

@@ -104,13 +104,16 @@ def with_draws(cohorts: DataFrame, inputs: Inputs) -> DataFrame:
     return cohorts.join(inputs.draws(), ["yr", *COHORT], "left")
 
 
-def scenario_schedules(inputs: Inputs, scenarios: DataFrame, versions: Mapping[str, str], years: range) -> DataFrame:
+def scenario_schedules(
+    inputs: Inputs, scenarios: DataFrame, versions: Mapping[str, str], years: range, keep: Sequence[str] = ()
+) -> DataFrame:
     """One row per scenario and cohort, whose ``schedule`` is an array of its rates by year since start_yr.
 
-    ``years`` must cover the years of the scenarios. Only women have birth rates and draws.
+    ``years`` must cover the years of the scenarios, whose columns in ``keep`` come along. Only women have
+    birth rates and draws.
     """
     versions = {**versions, **DRAWS_VERSION}
-    users = scenarios.select("dem_id", "start_yr", "end_yr", stacked(*RATE_VERSION, versions))
+    users = scenarios.select("dem_id", *keep, "start_yr", "end_yr", stacked(*RATE_VERSION, versions))
     series = union_all(_current_by_decade(edits, values, years) for edits, values in rate_edits(inputs, list(versions)))
     values = series.drop(*RATE_VERSION, *COHORT, "decade").columns
     own_years = ", ".join(f"{_own_years(value, 'decade')} AS {value}" for value in values)
@@ -125,10 +128,10 @@ def scenario_schedules(inputs: Inputs, scenarios: DataFrame, versions: Mapping[s
         fan_out(series, users, RATE_VERSION)
         .where(f"decade <= end_yr AND start_yr < decade + {DECADE}")
         .withColumn("part", F.expr(f"(rate_type || decade, struct({own_years}))"))
-        .repartition("dem_id", *COHORT)
-        .groupBy("dem_id", *COHORT, "start_yr", "end_yr")
+        .repartition("dem_id", "race_ethn")
+        .groupBy("dem_id", *keep, *COHORT, "start_yr", "end_yr")
         .agg(F.expr("map_from_entries(collect_list(part)) AS parts"))
-        .select("dem_id", *COHORT, F.arrays_zip(*columns).alias("schedule"))
+        .select("dem_id", *keep, *COHORT, F.arrays_zip(*columns).alias("schedule"))
     )
 
 

@@ -41,7 +41,7 @@ years AS (
                 SELECT variant, dem_id, region_id, yr, 0 AS age, race_ethn,
                        unnest(['M', 'F']) AS sex, unnest([sum(boys), sum(births - boys)]) AS born
                 FROM moved
-                WHERE mobile AND moved.sex = 'F'
+                WHERE mobile AND fertile
                 GROUP BY variant, dem_id, region_id, yr, race_ethn
             )
             LEFT JOIN case_rates USING (variant, dem_id, yr, age, race_ethn, sex)

@@ -12,7 +12,7 @@ MOBILE = ("HHP", "N")
 def projected_tables(folder: str) -> dict[str, list[tuple]]:
     """The rows of the demographic job's tables for every projected year, keyed by dem_id instead of run_id."""
     rates = defaultdict(dict)
-    for row in sql_rows(folder, "scenario_rate_extract"):
+    for row in sql_rows(folder, "plain_rates"):
         rates[row["dem_id"], row["yr"]][tuple(row[name] for name in COHORT)] = row
     regions = defaultdict(dict)
     for row in sql_rows(folder, "plain_cases"):
@@ -60,7 +60,7 @@ def _one_year(cells: dict, base: dict, rates: dict) -> Iterator[tuple[str, tuple
             aged[cell] += 0
         if sex == "F":
             births = round(stayers * rate(cell, "birth_rate"))
-            boys = int(0.51 * births + rate(cell, "random_number"))
+            boys = int(0.51 * births + rate(cell, "random_number")) if rate(cell, "fertile") else 0
             born[(0, race, "M", *MOBILE)] += boys
             born[(0, race, "F", *MOBILE)] += births - boys
 

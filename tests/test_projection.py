@@ -82,6 +82,16 @@ def test_one_year_of_the_older_model_worked_by_hand(spark, village):
     ]
 
 
+def test_a_draw_counts_only_for_a_cohort_with_a_row_of_birth_rates(spark, tables):
+    tables.add("dem_scenarios")
+    tables.rate("BIRTH", None)
+    # Draws made up for the test: real ones are below 1 and would add no boy.
+    for age, draw in [(30, 2.0), (31, 40.0)]:
+        tables.cell(100, age=age)
+        tables.add("random_numbers", age=age, random_number=draw)
+    assert rows_of(ledger_of(spark, tables).where("sex = 'M' AND age = 0"), "new_born") == [(2,)]
+
+
 def test_a_lone_cell_climbs_through_ages_that_had_no_cell(spark, tables):
     tables.add("dem_scenarios", end_yr=2015)
     tables.cell(8, age=98)
