@@ -9,12 +9,14 @@ from datetime import UTC, datetime
 from functools import partial
 
 from cohortcast import catalog
+from cohortcast.domain import PLACEHOLDER_ID
 from cohortcast.jobs import economic, loading
 from cohortcast.jobs.combined import run_combined
 from cohortcast.jobs.demographic import run_demographic
 from cohortcast.jobs.export import export_runs
 from cohortcast.jobs.legacy import LegacyConfig, run_legacy
 from cohortcast.jobs.refresh import refresh_forecast, save_forecast
+from cohortcast.jobs.repair import repair_rates, with_repaired_rates
 from cohortcast.jobs.resumable import YEARS_PER_SAVE, ResumableForecast
 from cohortcast.operators.scenarios import runnable_scenarios
 from cohortcast.session import build_session
@@ -51,11 +53,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _demographic(inputs: Inputs, store: ResultStore, options: Namespace) -> None:
     """Project the population of scenarios and save it, with its flows, by run and year."""
-    run_demographic(inputs, store, options.dem_id, options.start_yr, options.end_yr, options.request).show()
+    years = (options.start_yr, options.end_yr)
+    run_demographic(inputs, store, options.dem_id, *years, options.request, options.econ_id).show()
 
 
 def _economic(inputs: Inputs, store: ResultStore, options: Namespace) -> None:
-    """Turn the stored population of runs into income and employment."""
+    """Turn the population of stored or newly projected runs into income and employment."""
     tables = ECONOMIC_MODELS[options.model]
     if options.latest:
         economic.run_latest(inputs, store, tables)
@@ -99,6 +102,11 @@ def _validate(inputs: Inputs, store: ResultStore, _options: Namespace) -> None:
     loading.validate_rates(inputs, store).groupBy("table_name", "problem").count().show()
 
 
+def _repair_rates(inputs: Inputs, store: ResultStore, _options: Namespace) -> None:
+    """Fill the gaps and replace the impossible values in all demographic rates."""
+    repair_rates(inputs, store).groupBy("table_name", "status").count().show()
+
+
 def _load_csv(_inputs: Inputs, store: ResultStore, options: Namespace) -> None:
     """Load base population files, and set malformed records aside."""
     loading.load_population_csv(store, options.files, "\r\n" if options.crlf else "\n")
@@ -126,11 +134,10 @@ def _query(options: Namespace) -> None:
     """Show the first rows of a ready-made query, or write all of them to a new folder."""
     query = catalog.queries()[options.name]
     keep = {"output": options.results} if "output" in inspect.signature(query).parameters else {}
-    spark = build_session()
-    inputs = Inputs.from_folder(spark, options.inputs)
+    inputs = _inputs_of(options)
     if options.runs_from:
-        inputs = with_saved_runs(inputs, ResultStore(spark, options.runs_from))
-    rows = query(spark, inputs, **keep)
+        inputs = with_saved_runs(inputs, ResultStore(inputs.spark, options.runs_from))
+    rows = query(inputs.spark, inputs, **keep)
     if options.csv:
         write_csv(rows, options.csv)
     elif options.parquet:
@@ -146,8 +153,13 @@ def _list(_options: Namespace) -> None:
 
 
 def _run_job(job: Job, options: Namespace) -> None:
-    spark = build_session()
-    job(Inputs.from_folder(spark, options.inputs), ResultStore(spark, options.results), options)
+    inputs = _inputs_of(options)
+    job(inputs, ResultStore(inputs.spark, options.results), options)
+
+
+def _inputs_of(options: Namespace) -> Inputs:
+    inputs = Inputs.from_folder(build_session(), options.inputs)
+    return with_repaired_rates(inputs, ResultStore(inputs.spark, options.rates_from)) if options.rates_from else inputs
 
 
 def _instant(text: str) -> datetime:
@@ -162,18 +174,23 @@ def _parser() -> argparse.ArgumentParser:
     def command(function: Callable, run: Callable[[Namespace], None] | None = None) -> argparse.ArgumentParser:
         name, purpose = function.__name__.strip("_").replace("_", "-"), catalog.purpose(function)
         added = commands.add_parser(name, help=purpose, description=purpose)
-        added.set_defaults(run=run or function, inputs=None)
+        added.set_defaults(run=run or function, inputs=None, rates_from=None)
         return added
 
+    def add_inputs(added: argparse.ArgumentParser) -> None:
+        added.add_argument("--inputs", required=True, help="the folder of the input tables")
+        added.add_argument("--rates-from", metavar="FOLDER", help="read the rates that repair-rates saved there")
+
     def job(function: Job, reads_inputs: bool = True) -> argparse.ArgumentParser:
         added = command(function, partial(_run_job, function))
         if reads_inputs:
-            added.add_argument("--inputs", required=True, help="the folder of the input tables")
+            add_inputs(added)
         added.add_argument("--results", required=True, help="the folder of the result tables")
         return added
 
     demographic, combined, legacy = job(_demographic), job(_combined), job(_legacy)
     demographic.add_argument("--dem-id", type=int, nargs="+", help="default: all scenarios")
+    demographic.add_argument("--econ-id", type=int, default=PLACEHOLDER_ID, help="for the economic jobs that follow")
     combined.add_argument("--dem-id", type=int, required=True)
     combined.add_argument("--econ-id", type=int, required=True)
     legacy.add_argument("--config", help="a TOML file of scenarios, years and versions")
@@ -196,6 +213,7 @@ def _parser() -> argparse.ArgumentParser:
     export.add_argument("--yr", type=int, nargs="+", help="default: all years")
 
     job(_validate)
+    job(_repair_rates)
     job(_merge_rates)
     load = job(_load_csv, reads_inputs=False)
     load.add_argument("files", help="a CSV file or a folder of them")
@@ -209,7 +227,7 @@ def _parser() -> argparse.ArgumentParser:
 
     query = command(_query)
     query.add_argument("name", choices=catalog.queries(), metavar="NAME")
-    query.add_argument("--inputs", required=True, help="the folder of the input tables")
+    add_inputs(query)
     query.add_argument("--results", help="keep the tables that a batch query saves in this folder")
     query.add_argument("--runs-from", metavar="FOLDER", help="read runs from these results instead of the inputs")
     destination = query.add_mutually_exclusive_group()

@@ -9,26 +9,29 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortcast.domain import CELL, COHORT, PLACEHOLDER_ID, RUN_REGION_YEAR, SCENARIO_REGION
-from cohortcast.jobs.intake import accept_runnable, request_name, stamp_runs
+from cohortcast.domain import CELL, COHORT, RUN_REGION_YEAR, SCENARIO_REGION
+from cohortcast.jobs.intake import report_overflows, request_name, stamp_runs, start_runs
 from cohortcast.operators import legacy
 from cohortcast.operators.rates import LEGACY_VERSION_COLUMNS, LONG_MIGRATION_COLUMNS, only, scenario_rates
 from cohortcast.operators.reshape import union_all
-from cohortcast.operators.scenarios import demographic_scenarios, scenario_cells
+from cohortcast.operators.scenarios import demographic_scenarios, scenario_cells, with_economy
 from cohortcast.sources.inputs import Inputs
 from cohortcast.sources.results import ResultStore
-from cohortcast.sources.run_log import RunLog
 
 
 @dataclass(frozen=True)
 class LegacyConfig:
-    """What to project. Whatever is left out is taken from each scenario."""
+    """What to project. Whatever is left out is taken from each scenario.
+
+    ``household_code`` is for a base population whose gq_type for households is not HHP, but for example HP.
+    """
 
     dem_ids: Sequence[int] | None = None
     start_yr: int | None = None
     end_yr: int | None = None
     base_population_id: int | None = None
     legacy_rate_id: int | None = None
+    household_code: str | None = None
 
     @classmethod
     def from_file(cls, path: str) -> Self:
@@ -41,13 +44,25 @@ def run_legacy(
 ) -> DataFrame:
     """Project the scenarios that have a rate version for the older model, and return their runs."""
     choices = asdict(config or LegacyConfig())
-    chosen = demographic_scenarios(inputs, choices.pop("dem_ids"), **choices)
-    scenarios = accept_runnable(store, chosen.where(F.col("legacy_rate_id").isNotNull()))
-    runs = RunLog(inputs, store).register(scenarios, PLACEHOLDER_ID, request or request_name("legacy", **choices))
-    store.replace_from(stamp_runs(_cells(inputs, scenarios), runs), _tables, by=["run_id"], scope=runs)
+    dem_ids, code = choices.pop("dem_ids"), choices.pop("household_code")
+    chosen = with_economy(demographic_scenarios(inputs, dem_ids, **choices)).where("legacy_rate_id IS NOT NULL")
+    inputs = inputs.with_tables({"base_population": _swap_household_code(inputs.raw("base_population"), code)})
+    request = request or request_name("legacy", **choices, household_code=code)
+    runs, cells = start_runs(inputs, store, chosen, request, _cells)
+
+    def tables(stamped: DataFrame) -> dict[str, DataFrame]:
+        return {name: _swap_household_code(rows, code) for name, rows in _tables(stamped).items()}
+
+    saved = store.replace_from(stamp_runs(cells, runs), tables, by=["run_id"], scope=runs)
+    report_overflows(store, saved["summary"], runs)
     return runs.select("run_id", "dem_id")
 
 
+def _swap_household_code(rows: DataFrame, code: str | None) -> DataFrame:
+    """Exchange ``code`` and HHP. This is done to the inputs, and undone in the results."""
+    return rows.replace({code: "HHP", "HHP": code}, subset="gq_type") if code and "gq_type" in rows.columns else rows
+
+
 def _cells(inputs: Inputs, scenarios: DataFrame) -> DataFrame:
     """The cells of the base year, where end_yr is null, and of every projected year, with next year's rates."""
     base = scenario_cells(inputs, scenarios).withColumn("yr", F.col("start_yr") - 1)

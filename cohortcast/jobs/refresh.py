@@ -16,34 +16,50 @@ from cohortcast.sources.workspace import materialize
 
 
 def save_forecast(inputs: Inputs, store: ResultStore) -> None:
-    """Save the last year's cells of every runnable scenario as ``final_population``."""
-    ledger = projection.project(inputs, runnable_scenarios(inputs))
-    store.table("final_population").overwrite(projection.final_cells(ledger))
+    """Save the last year's cells of every runnable scenario as ``final_population``, beside the scenarios."""
+    scenarios, record = runnable_scenarios(inputs), store.table("forecast_scenarios")
+    if record.exists():
+        record.overwrite(scenarios.limit(0))
+    store.table("final_population").overwrite(projection.final_cells(projection.project(inputs, scenarios)))
+    record.overwrite(scenarios)
 
 
 def refresh_forecast(inputs: Inputs, store: ResultStore, since: datetime) -> DataFrame:
-    """Update a forecast made from the rows loaded before ``since``; return what was projected again."""
-    forecast = store.table("final_population")
+    """Update a forecast made from the rows loaded before ``since``; return what was projected again.
+
+    Scenarios that were added, changed or removed since the last save are found by comparing them with
+    ``forecast_scenarios``. While a scenario is being redone it is recorded with its id alone, so that a
+    refresh that stops is taken up again whatever happens to the scenario meanwhile.
+    """
+    forecast, record = store.table("final_population"), store.table("forecast_scenarios")
     if not forecast.exists():
         raise ValueError(f"{store.folder} holds no forecast to refresh")
-    regions = materialize(affected_regions(inputs, since), "affected-regions")
-    scenarios = runnable_scenarios(inputs).join(regions, "dem_id", "left_semi")
-    cells = projection.final_cells(projection.project(inputs, scenarios, regions))
-    forecast.replace(cells, by=SCENARIO_REGION, scope=regions)
+    scenarios, before = runnable_scenarios(inputs), record.read()
+    now = scenarios.select(*before.columns)
+    changed = materialize(now.subtract(before).union(before.subtract(now)).select("dem_id").distinct(), "changed")
+    regions = scope = materialize(affected_regions(inputs, since, changed), "affected-regions")
+    if not changed.isEmpty():
+        record.overwrite(before.join(changed, "dem_id", "left_anti").unionByName(changed, allowMissingColumns=True))
+        scope = regions.union(forecast.read_matching(changed).select(*SCENARIO_REGION))
+    ledger = projection.project(inputs, scenarios.join(regions, "dem_id", "left_semi"), regions)
+    forecast.replace(projection.final_cells(ledger), by=SCENARIO_REGION, scope=scope)
+    record.overwrite(now)
     return regions
 
 
-def affected_regions(inputs: Inputs, since: datetime) -> DataFrame:
+def affected_regions(inputs: Inputs, since: datetime, changed: DataFrame | None = None) -> DataFrame:
     """The scenarios and regions that depend on a current row loaded at or after ``since``.
 
     A base cell affects one region; a rate or a mother's draw affects all regions of the scenarios that
-    project its year with it. A late row that is already superseded affects nothing.
+    project its year with it. A late row that is already superseded affects nothing. All regions of the
+    ``changed`` dem_ids are affected too.
     """
     is_new = F.col("loaded_at") >= since
     scenarios = runnable_scenarios(inputs)
     versions = VERSION_COLUMNS | DRAWS_VERSION
     new_rates = current_rates(inputs, list(versions)).where(is_new).select(*VERSION_YEAR).distinct()
-    wholly = versions_by_year(scenarios, versions).join(new_rates, VERSION_YEAR).select("dem_id").distinct()
+    wholly = versions_by_year(scenarios, versions).join(new_rates, VERSION_YEAR).select("dem_id")
+    wholly = (wholly if changed is None else wholly.union(changed)).distinct()
     regions = inputs.base_cells().groupBy(*BASE_REGION).agg(F.bool_or(is_new).alias("new_cells"))
     return (
         fan_out(regions, scenarios.select("dem_id", "base_population_id"), ["base_population_id"])

@@ -6,6 +6,8 @@ is projected. Every saved cell carries its base year's INS or OTH ratio, so a re
 last finished year.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -66,6 +68,8 @@ class ResumableForecast:
         """The cells of the ``due`` years, continued from the saved cells of the year before."""
         last_finished = due.select("dem_id", F.col("reached").alias("yr"))
         opening = self.population.read_matching(last_finished)
+        # A cell that has overflowed was saved as null, and must not start again from 0.
+        opening = opening.withColumn("persons", F.coalesce("persons", F.lit(math.inf)))
         return projection.existing_cells(projection.project_from(self._inputs, due, opening))
 
     def save(self, cells: DataFrame, years: DataFrame) -> None:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortcast.domain import FIRST_YEAR, LAST_YEAR
+from cohortcast.domain import FIRST_YEAR, LAST_YEAR, PLACEHOLDER_ID
 from cohortcast.functions.labels import first_that_applies
 from cohortcast.operators.skew import fan_out
 from cohortcast.sources.inputs import Inputs
@@ -60,6 +60,11 @@ def legacy_scenarios(inputs: Inputs) -> DataFrame:
     return runnable_scenarios(inputs).where(F.col("legacy_rate_id").isNotNull())
 
 
+def with_economy(scenarios: DataFrame, econ_id: int = PLACEHOLDER_ID) -> DataFrame:
+    """Pair demographic scenarios with one economic scenario, or with none."""
+    return scenarios.withColumn("econ_id", F.lit(econ_id).cast("long"))
+
+
 def first_year_only(scenarios: DataFrame) -> DataFrame:
     return scenarios.withColumn("end_yr", F.col("start_yr"))
 

@@ -57,6 +57,15 @@ def with_base_status(rows: DataFrame) -> DataFrame:
     )
 
 
+def rate_key_rules() -> dict[str, Column]:
+    """The ways in which the complete key of a rate can name no cohort or year of the model."""
+    return {
+        "bad_code": ~_has_cohort_codes("race_ethn"),
+        "bad_age": _has_bad_age(),
+        "bad_year": ~F.col("yr").between(FIRST_YEAR - 1, LAST_YEAR),
+    }
+
+
 def rate_problems(migration_rates: DataFrame, cohort_rates: DataFrame) -> DataFrame:
     """One row per current or keyless rate row and ``problem``, with the row's key and values."""
     migration = as_rate_type(migration_rates.withColumnRenamed("race", "race_ethn"))
@@ -69,9 +78,7 @@ def rate_problems(migration_rates: DataFrame, cohort_rates: DataFrame) -> DataFr
 def _problems(table: str, edits: DataFrame, rates: list[str], own_rules: dict[str, Column]) -> DataFrame:
     """The problems of one rate table. A row without a full key has no other problem."""
     rules = {
-        "bad_code": ~_has_cohort_codes("race_ethn"),
-        "bad_age": _has_bad_age(),
-        "bad_year": ~F.col("yr").between(FIRST_YEAR - 1, LAST_YEAR),
+        **rate_key_rules(),
         "null_rate": ~has_key(rates),
         "out_of_range": F.expr(" OR ".join(f"{rate} NOT BETWEEN 0 AND 1" for rate in rates)),
         **own_rules,

@@ -6,10 +6,11 @@ Each query writes its tables to ``output``, or else to a temporary store, and an
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortcast.domain import BASE_REGION, PLACEHOLDER_ID
+from cohortcast.domain import BASE_REGION, RATE_KEY
 from cohortcast.jobs import loading
 from cohortcast.jobs.export import control_totals, export_runs, latest_published_runs
-from cohortcast.operators.scenarios import runnable_scenarios
+from cohortcast.jobs.repair import repair_rates
+from cohortcast.operators.scenarios import runnable_scenarios, with_economy
 from cohortcast.sources.inputs import Inputs, Source
 from cohortcast.sources.results import ResultStore
 from cohortcast.sources.run_log import RunLog
@@ -22,7 +23,7 @@ def register_runs(spark: SparkSession, source: Source, output: str | None = None
     stored = inputs.raw("run_population").select("run_id").distinct()
     served = inputs.raw("model_runs").join(stored, "run_id", "left_semi").select("dem_id").distinct()
     log = RunLog(inputs, ResultStore.open(spark, output))
-    log.register(runnable_scenarios(inputs).join(served, "dem_id", "left_anti"), PLACEHOLDER_ID, request, taken=stored)
+    log.register(with_economy(runnable_scenarios(inputs).join(served, "dem_id", "left_anti")), request)
     return log.read().select("run_id", "dem_id", "econ_id", F.col("request").eqNullSafe(request).alias("is_new"))
 
 
@@ -53,3 +54,9 @@ def rate_validation(spark: SparkSession, source: Source, output: str | None = No
     """Every rule that a demographic rate row breaks."""
     problems = loading.validate_rates(Inputs.open(spark, source), ResultStore.open(spark, output))
     return problems.select("table_name", "row_id", "problem")
+
+
+def repaired_rates(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+    """Every demographic rate as given and as repaired, with gaps filled and impossible values replaced."""
+    rates = repair_rates(Inputs.open(spark, source), ResultStore.open(spark, output))
+    return rates.select("table_name", *RATE_KEY, "given_rate", "rate", "status")

@@ -139,6 +139,11 @@ class Inputs:
         key = [*PUBLISHER_SCENARIOS[publisher], "region_id", "yr", "measure_name"]
         return current_rows(edits, key, ["amount"])
 
+    def observed_counts(self) -> DataFrame:
+        """Each region's population and its components of change, as counted after the year."""
+        counts = ["population", "births", "deaths", "net_migration"]
+        return current_rows(self.raw("observed_population"), ["region_id", "yr"], counts)
+
     def state_figure(self, measure: str, name: str) -> DataFrame:
         """One of the state's measures by region and year, in a column called ``name``."""
         figures = self.outside_figures("state").where(F.col("measure_name") == measure)

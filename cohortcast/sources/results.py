@@ -34,6 +34,7 @@ _CELL = f"{_COHORT}, gq_type string, mildep string"
 _COUNTS = "persons bigint, households bigint"
 _RATE_KEY = f"rate_type string, rate_version bigint, yr int, {_COHORT}"
 _MIGRATION = "din double, dout double, fin double, fout double"
+_RATE_PROBLEM = f"table_name string, row_id bigint, problem string, {_RATE_KEY}, rate double, {_MIGRATION}"
 _DELIVERIES = """
     run_id bigint, period_start timestamp, word bigint, row_count int,
     first_at timestamp, last_at timestamp, first_yr int, last_yr int"""
@@ -41,9 +42,10 @@ _DELIVERIES = """
 LAYOUTS = {
     # Bookkeeping.
     "runs": Layout("run_id bigint, dem_id bigint, econ_id bigint, started_at timestamp, request string"),
-    "finished_stages": Layout("run_id bigint, stage string"),
+    "finished_stages": Layout("run_id bigint, stage string, start_yr int, end_yr int"),
     "skipped_scenarios": Layout("dem_id bigint, start_yr int, end_yr int, reason string"),
     "skipped_runs": Layout("run_id bigint, dem_id bigint, econ_id bigint, reason string"),
+    "overflows": Layout("run_id bigint, region_id bigint, yr int"),
     # The demographic job.
     "population": _by_run_and_year(f"{_CELL}, {_COUNTS}"),
     "mig_out": _by_run_and_year(f"{_COHORT}, mig_dout bigint, mig_fout bigint"),
@@ -78,17 +80,22 @@ LAYOUTS = {
     ),
     "finished_years": Layout("dem_id bigint, yr int"),
     "final_population": Layout(f"dem_id bigint, region_id bigint, {_CELL}, {_COUNTS}", "dem_id"),
+    "forecast_scenarios": Layout("""
+        dem_id bigint, base_population_id bigint, migration_rate_id bigint, birth_rate_id bigint,
+        death_rate_id bigint, householder_rate_id bigint, start_yr int, end_yr int"""),
     # Reports.
     "population_rollup": Layout(
         f"run_id bigint, yr int, total_level int, region_id bigint, race_ethn string, gq_type string, {_COUNTS}",
         "run_id",
     ),
     # Loading and validating inputs.
-    "current_rates": Layout(f"{_RATE_KEY}, rate double, row_id bigint, loaded_at timestamp"),
+    "current_rates": Layout(f"{_RATE_KEY}, rate double, row_id bigint, loaded_at timestamp", "rate_version"),
     "keyless_rates": Layout(INPUT_SCHEMAS["cohort_rates"]),
-    "rate_problems": Layout(
-        f"table_name string, row_id bigint, problem string, {_RATE_KEY}, rate double, {_MIGRATION}"
-    ),
+    "rate_problems": Layout(_RATE_PROBLEM),
+    "repaired_migration_rates": Layout(INPUT_SCHEMAS["migration_rates"], "migration_rate_id"),
+    "repaired_cohort_rates": Layout(INPUT_SCHEMAS["cohort_rates"], "rate_version"),
+    "rate_repairs": Layout(f"table_name string, {_RATE_KEY}, given_rate double, rate double, status string"),
+    "set_aside_rates": Layout(_RATE_PROBLEM),
     "clean_base_population": Layout(f"{INPUT_SCHEMAS['base_population']}, copies bigint"),
     "rejected_base_population": Layout(f"{INPUT_SCHEMAS['base_population']}, copies bigint, status string"),
     "loaded_base_population": Layout(INPUT_SCHEMAS["base_population"].removesuffix(", loaded_at timestamp")),
@@ -143,9 +150,12 @@ class ResultStore:
         """Put new rows in place of several whole tables at once."""
         side_by_side(self.spark, [partial(self.table(name).overwrite, rows) for name, rows in tables.items()])
 
-    def replace(self, tables: Mapping[str, DataFrame], by: Sequence[str], scope: DataFrame | None = None) -> None:
-        """Replace the same keys in several tables at once; see ``SavedTable.replace``."""
-        side_by_side(self.spark, [partial(self.table(name).replace, rows, by, scope) for name, rows in tables.items()])
+    def replace(
+        self, tables: Mapping[str, DataFrame], by: Sequence[str], scope: DataFrame | None = None
+    ) -> dict[str, DataFrame]:
+        """Replace the same keys in several tables at once, and return the new rows; see ``SavedTable.replace``."""
+        saves = [partial(self.table(name).replace, rows, by, scope) for name, rows in tables.items()]
+        return dict(zip(tables, side_by_side(self.spark, saves)))
 
     def replace_from(
         self,
@@ -153,16 +163,17 @@ class ResultStore:
         derive: Callable[[DataFrame], Mapping[str, DataFrame]],
         by: Sequence[str],
         scope: DataFrame | None = None,
-    ) -> None:
+    ) -> dict[str, DataFrame]:
         """Like ``replace``, for the tables that ``derive`` makes of the same ``cells`` of runs and years.
 
         The cells are computed and shuffled to their folders once for all of the tables.
         """
         population = self.table("population")
 
-        def save(table: SavedTable, rows: DataFrame) -> None:
-            table.replace(rows, by, scope, gathered=table.folders == population.folders)
+        def save(table: SavedTable, rows: DataFrame) -> DataFrame:
+            return table.replace(rows, by, scope, gathered=table.folders == population.folders)
 
         with clearing_up():
             tables = derive(materialize(population.gather(cells), "cells"))
-            side_by_side(self.spark, [partial(save, self.table(name), rows) for name, rows in tables.items()])
+            saves = [partial(save, self.table(name), rows) for name, rows in tables.items()]
+            return dict(zip(tables, side_by_side(self.spark, saves)))

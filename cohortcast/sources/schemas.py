@@ -41,6 +41,9 @@ INPUT_SCHEMAS = {
     "outside_forecasts": """
         row_id bigint, publisher string, dem_id bigint, econ_id bigint, region_id bigint, yr int,
         measure_name string, amount double, note string, loaded_at timestamp""",
+    "observed_population": """
+        row_id bigint, region_id bigint, yr int, population bigint, births bigint, deaths bigint,
+        net_migration bigint, loaded_at timestamp""",
 }
 
 
