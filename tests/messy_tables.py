@@ -141,6 +141,8 @@ def _add_outside_figures(tables: Tables, random: Random) -> None:
         for name in measures[publisher]:
             amount = random.randrange(-4_000, 24_000) / 2
             tables.add("outside_forecasts", **key, measure_name=name, amount=amount)
+    for region_id, yr in product(REGIONS, range(2011, 2018)):
+        tables.add("observed_population", region_id=region_id, yr=yr, population=5_000 + (region_id + yr) ** 2 % 900)
 
 
 def _spoil(tables: Tables, table: str, random: Random) -> None:
@@ -148,7 +150,8 @@ def _spoil(tables: Tables, table: str, random: Random) -> None:
     rows = tables.rows[table]
     filled = ALWAYS_FILLED | ({"yr"} if table.startswith("run_") else set())
     optional = [name for name in rows[0] if name not in filled]
-    figures = [name for name in optional if isinstance(rows[0][name], float) or name in ("persons", "mig_dout")]
+    counts = ("persons", "mig_dout", "population")
+    figures = [name for name in optional if isinstance(rows[0][name], float) or name in counts]
     for row in random.choices(rows, k=len(rows) // 6):
         name = random.choice(figures)
         corrected = {column: value for column, value in row.items() if column != "row_id"}

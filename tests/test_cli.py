@@ -47,6 +47,25 @@ def test_a_new_run_can_be_reported_on(spark, run, store, tmp_path):
     assert rows_of(trend, "run_id", "yr", "population", "deaths") == [(2, 2011, 90, 10)]
 
 
+def test_the_economic_job_takes_up_a_run_that_was_just_projected(run, tables, store):
+    tables.cell(0, not_mil=0, age=31)
+    tables.econ_rate("lfpr", 0.5, age_cat="30_34")
+    run("demographic --econ-id 1")
+    run("economic --latest")
+    run("combined --dem-id 1 --econ-id 1")
+    in_two_jobs, in_one = (store.read("emp_summary", run_id=run_id).drop("run_id") for run_id in (2, 3))
+    assert rows_of(in_two_jobs) == rows_of(in_one)
+    assert rows_of(in_two_jobs, "yr", "labor_force") == [(2010, None), (2011, 45), (2012, None)]
+
+
+def test_a_forecast_reads_repaired_rates(run, tables, store):
+    tables.rate("DEATH", 10.0)
+    tables.rate("DEATH", 0.2, yr=2012)
+    run("repair-rates")
+    run(f"refresh --rates-from {store.folder}")
+    assert rows_of(store.read("final_population"), "persons") == [(40,)]
+
+
 def test_a_forecast_is_saved_refreshed_and_compacted(run, tables, store):
     run("refresh")
     tables.cell(200, loaded_at=DECEMBER)

@@ -6,10 +6,13 @@ from cohortcast import Inputs
 from cohortcast.domain import CELL, RUN_REGION_YEAR
 from cohortcast.jobs import combined
 from cohortcast.jobs.demographic import run_demographic
+from cohortcast.jobs.export import export_runs
 from cohortcast.jobs.legacy import LegacyConfig, run_legacy
-from cohortcast.jobs.refresh import affected_regions, refresh_forecast
+from cohortcast.jobs.refresh import affected_regions, refresh_forecast, save_forecast
 from cohortcast.jobs.resumable import ResumableForecast
-from cohortcast.plans.forecasts import forecast_incremental_refresh
+from cohortcast.operators.projection import saved_totals
+from cohortcast.operators.scenarios import with_economy
+from cohortcast.plans.forecasts import forecast_incremental_refresh, forecast_to_2050
 from cohortcast.plans.reports import report_population_trend
 from cohortcast.sources.run_log import RunLog
 from cohortcast.sources.saved_runs import with_saved_runs
@@ -70,7 +73,7 @@ def test_new_run_ids_follow_all_logged_and_stored_ones(spark, tables, store):
 
     def register(dem_ids: list[int], request: str) -> list[tuple]:
         scenarios = spark.createDataFrame([(dem_id,) for dem_id in dem_ids], "dem_id bigint")
-        return rows_of(log.register(scenarios, 0, request, inputs.raw("run_population")), "run_id", "dem_id")
+        return rows_of(log.register(with_economy(scenarios), request), "run_id", "dem_id")
 
     assert register([2**40, 5], "first") == [(11, 5), (12, 2**40)]
     assert register([5, 4], "first") == [(11, 5), (13, 4)]
@@ -79,7 +82,84 @@ def test_new_run_ids_follow_all_logged_and_stored_ones(spark, tables, store):
 
 def test_the_first_run_needs_no_earlier_runs(spark, store, tmp_path):
     log = RunLog(Inputs.from_folder(spark, str(tmp_path / "no-tables")), store)
-    assert rows_of(log.register(spark.range(7, 8).toDF("dem_id"), 0, "first"), "run_id", "dem_id") == [(1, 7)]
+    runs = log.register(with_economy(spark.range(7, 8).toDF("dem_id")), "first")
+    assert rows_of(runs, "run_id", "dem_id") == [(1, 7)]
+
+
+def test_an_exported_run_that_was_never_logged_survives_a_new_forecast(spark, hamlet, store):
+    hamlet.add("model_runs", run_id=7)
+    hamlet.add("run_population", run_id=8, persons=55)
+    export_runs(Inputs.from_folder(spark, hamlet.write()), store)
+    hamlet.rows["run_population"].clear()
+    run_demographic(Inputs.from_folder(spark, hamlet.write()), store)
+    assert rows_of(store.read("population", yr=2011), "run_id", "persons") == [(8, 55), (9, 90)]
+
+
+def test_a_combined_request_with_other_years_is_done_again(spark, hamlet, store):
+    inputs = Inputs.from_folder(spark, hamlet.write())
+    for end_yr in (2011, 2012):
+        assert combined.run_combined(inputs, store, 1, 1, end_yr=end_yr, request="weekly") == 1
+        for table in ("population", "emp_summary"):
+            assert rows_of(store.read(table), "yr") == [(yr,) for yr in range(2010, end_yr + 1)]
+
+
+@pytest.fixture
+def runaway(tables):
+    """Made-up rates under which infants multiply by five each year in scenario 2, of which only region 1 has any."""
+    tables.add("econ_scenarios")
+    for dem_id, din in [(1, 1.0), (2, 5.0)]:
+        tables.add("dem_scenarios", dem_id=dem_id, migration_rate_id=dem_id, end_yr=2050)
+        tables.add("model_runs", run_id=dem_id, dem_id=dem_id)
+        for yr in range(2011, 2051):
+            tables.add("migration_rates", migration_rate_id=dem_id, yr=yr, age=0, din=din)
+    tables.cell(100, age=0, not_mil=100)
+    tables.cell(7, region_id=2, gq_type="COL")
+    return tables
+
+
+def runaway_populations(first_yr: int) -> list[tuple]:
+    sizes = {(1, 1): (100, 1), (1, 2): (7, 1), (2, 1): (100, 5), (2, 2): (7, 1)}
+    years = range(first_yr, 2051)
+    rows = [(*key, yr, base * growth ** (yr - 2010)) for key, (base, growth) in sizes.items() for yr in years]
+    return [(*key, persons if persons < 2**53 else None) for *key, persons in rows]
+
+
+def test_an_overflow_is_confined_to_its_scenario_and_region(spark, runaway, caplog):
+    years = forecast_to_2050(spark, runaway.write())
+    assert rows_of(years, "dem_id", "region_id", "yr", "population") == runaway_populations(2011)
+    assert "scenario 2, region 1 in 2030" in caplog.text
+
+
+def test_a_job_reports_an_overflow_and_gives_it_no_economic_figures(spark, runaway, store):
+    combined.complete_registered_runs(Inputs.from_folder(spark, runaway.write()), store)
+    assert rows_of(store.read("population_summary"), *RUN_REGION_YEAR, "population") == runaway_populations(2010)
+    assert rows_of(store.read("overflows")) == [(2, 1, yr) for yr in range(2030, 2051)]
+    assert rows_of(store.read("emp_summary").groupBy("run_id").max("yr")) == [(1, 2050), (2, 2029)]
+
+
+def test_an_overflow_outlasts_a_restart(spark, runaway, store):
+    cells = ResumableForecast(Inputs.from_folder(spark, runaway.write()), store).finish(years_per_save=25)
+    key = ["dem_id", "region_id", "yr"]
+    assert rows_of(saved_totals(cells, key), *key, "persons") == runaway_populations(2010)
+
+
+def test_the_older_model_confines_an_overflow_too(spark, hamlet, store):
+    for rate_type, rate in {"DOUT": 0.0, "FOUT": 0.0, "DIN": 1e30, "FIN": 0.0, "BIRTH": 1e30}.items():
+        hamlet.rate(rate_type, rate)
+    hamlet.add("random_numbers", random_number=0.5)
+    hamlet.cell(7, region_id=2, gq_type="COL")
+    run_legacy(Inputs.from_folder(spark, hamlet.write()), store, LegacyConfig(end_yr=2011))
+    assert rows_of(store.read("summary"), "region_id", "population") == [(1, None), (2, 7)]
+    assert rows_of(store.read("overflows")) == [(1, 1, 2011)]
+
+
+def test_the_older_model_takes_another_code_for_households(spark, hamlet, store):
+    for rate_type in ("DOUT", "FOUT", "DIN", "FIN"):
+        hamlet.rate(rate_type, 0.0)
+    hamlet.cell(50, gq_type="HP")
+    run_legacy(Inputs.from_folder(spark, hamlet.write()), store, LegacyConfig(end_yr=2011, household_code="HP"))
+    cells = store.read("population", yr=2011).where("persons > 0")
+    assert rows_of(cells, "gq_type", "age", "persons") == [("HHP", 30, 100), ("HP", 31, 45)]
 
 
 def test_a_restarted_combined_run_skips_its_finished_stage(spark, hamlet, store, monkeypatch):
@@ -87,7 +167,7 @@ def test_a_restarted_combined_run_skips_its_finished_stage(spark, hamlet, store,
     hamlet.econ_rate("lfpr", 0.5, yr=2011, age_cat="30_34")
     inputs = Inputs.from_folder(spark, hamlet.write())
     with monkeypatch.context() as broken, pytest.raises(RuntimeError, match="stopped"):
-        broken.setattr(combined, "evaluate", fail)
+        broken.setattr(combined, "evaluate_saved", fail)
         combined.run_combined(inputs, store, dem_id=1, econ_id=1, end_yr=2011)
 
     monkeypatch.setattr(combined, "save_projection", fail)
@@ -165,6 +245,21 @@ def test_a_refresh_takes_up_only_what_later_rows_touch(spark, tables):
     assert rows_of(forecast_incremental_refresh(spark, folder)) == expected
 
 
+def test_a_refresh_takes_up_added_changed_and_removed_scenarios(spark, hamlet, store):
+    changed, removed = hamlet.add("dem_scenarios", dem_id=2), hamlet.add("dem_scenarios", dem_id=3)
+    hamlet.cell(10, base_population_id=2, region_id=2)
+    save_forecast(Inputs.from_folder(spark, hamlet.write()), store)
+    changed["base_population_id"] = 2
+    hamlet.rows["dem_scenarios"].remove(removed)
+    hamlet.add("dem_scenarios", dem_id=4)
+    inputs = Inputs.from_folder(spark, hamlet.write())
+
+    assert rows_of(refresh_forecast(inputs, store, DECEMBER)) == [(2, 2), (4, 1)]
+    expected = [(1, 1, 81), (2, 2, 9), (4, 1, 90)]
+    assert rows_of(store.read("final_population"), "dem_id", "region_id", "persons") == expected
+    assert refresh_forecast(inputs, store, DECEMBER).isEmpty()
+
+
 def test_only_a_saved_forecast_can_be_refreshed(spark, hamlet, store):
     with pytest.raises(ValueError, match="no forecast"):
         refresh_forecast(Inputs.from_folder(spark, hamlet.write()), store, DECEMBER)

@@ -121,3 +121,14 @@ def test_exporting_one_year_again_leaves_the_others_alone(spark, tables, store):
     assert rows_of(store.read("population"), "run_id", "yr", "persons") == expected
     assert rows_of(store.read("dead_pop"), "run_id", "yr", "deaths") == expected
     assert rows_of(store.read("population", run_id=2, yr=2012), "persons") == [(20,)]
+
+
+def test_a_rate_load_skips_the_saved_rates_of_distant_versions(spark, tables, store, tmp_path):
+    tables.rate("DEATH", 0.1, 5000)
+    tables.rate("DEATH", 0.2)
+    edits = Inputs.from_folder(spark, tables.write()).raw("cohort_rates")
+    loading.merge_rate_load(store, edits)
+    (distant,) = tmp_path.glob("results/current_rates/**/block=4/*.parquet")
+    distant.write_text("corrupted on purpose")
+    loading.merge_rate_load(store, edits.where("rate_version = 1"))
+    assert rows_of(store.read("current_rates", rate_version=1), "rate") == [(0.2,)]

@@ -9,12 +9,14 @@ import pandas as pd
 import pytest
 
 from cohortcast import Inputs
-from cohortcast.domain import BASE_REGION, CELL
+from cohortcast.domain import BASE_REGION, CELL, COHORT, RUN_REGION_YEAR
 from cohortcast.functions.bands import WORK_BANDS, ages_of
+from cohortcast.models import mortality, neighbours, schedules
 from cohortcast.models.clusters import cluster_profiles
-from cohortcast.models.neighbours import nearest_profiles
-from cohortcast.models.paths import Uncertainty
+from cohortcast.models.neighbours import Search, nearest_profiles
+from cohortcast.models.paths import Uncertainty, rate_factors
 from cohortcast.models.profiles import age_profiles
+from cohortcast.models.volatility import measured_uncertainty
 from cohortcast.plans import estimates
 from cohortcast.plans.forecasts import probabilistic_forecast
 from tests.comparison import assert_same_rows, rows_of, run_sql, sql_rows
@@ -115,7 +117,10 @@ def test_a_schedule_is_recovered_despite_noise_gaps_and_typing_errors(spark, tab
     folder = tables.write()
 
     fits = {fit.flow: fit for fit in estimates.migration_schedule_fit(spark, folder).collect()}
-    assert set(fits) == {"din", "dout"}
+    statuses = {"din": "full", "dout": "full", "fin": "heights_only", "fout": "no_rates"}
+    assert {flow: fit.status for flow, fit in fits.items()} == statuses
+    assert [fits[flow].converged for flow in statuses] == [True, True, True, None]
+    assert fits["fin"].fitted[:5] == pytest.approx(curve[:5], rel=0.1) and fits["fout"].fitted is None
     assert not any(fits["din"].fitted)
     assert fits["dout"].fitted == pytest.approx(curve, rel=0.1)
     assert fits["dout"].outliers == 2
@@ -125,6 +130,25 @@ def test_a_schedule_is_recovered_despite_noise_gaps_and_typing_errors(spark, tab
     assert rows_of(gap, "rate", "fitted_rate") == [(None, pytest.approx(curve[10], rel=0.1))]
 
 
+def test_every_schedule_and_rate_is_returned(spark, messy_folder):
+    rates = frame(messy_folder, "current_migration").drop(columns="row_id")
+    rates = rates.melt([*schedules.SCHEDULE[:-1], "age"], var_name="flow", value_name="rate")
+    fits = estimates.migration_schedule_fit(spark, messy_folder).toPandas()
+    assert len(fits) == len(rates.groupby(schedules.SCHEDULE))
+    assert fits.query("age_count > 0")["converged"].all()
+    single_ages = rates.query("0 <= age <= 100")
+    smoothed = estimates.smoothed_migration_rates(spark, messy_folder).toPandas()
+    assert len(single_ages.merge(smoothed)) == len(single_ages)
+
+
+def test_a_fit_that_runs_out_of_steps_says_so(spark, messy_folder, monkeypatch):
+    monkeypatch.setattr(schedules, "MOST_STEPS", 1)
+    assert not estimates.migration_schedule_fit(spark, messy_folder).where("NOT converged").isEmpty()
+    monkeypatch.setattr(mortality, "NEWTON_STEPS", 1)
+    with pytest.raises(Exception, match="did not settle"):
+        estimates.intrinsic_growth(spark, messy_folder).collect()
+
+
 def test_clusters_are_settled_and_beat_a_cut_by_seniors(spark, many_regions):
     profiles = true_profiles(many_regions)
     found = estimates.region_age_clusters(spark, many_regions).toPandas().set_index(BASE_REGION).loc[profiles.index]
@@ -148,13 +172,13 @@ def test_there_are_as_many_clusters_as_distinct_profiles_however_they_are_partit
     assert set(rows_of(clusters[0], "cluster_no", "distance")) == {(0, 0.0), (1, 0.0), (2, 0.0)}
 
 
-@pytest.mark.parametrize(("search", "least_recall"), [({}, 0.95), ({"reach": 1.0, "block_rows": 16}, 1.0)])
+@pytest.mark.parametrize(("search", "least_recall"), [(Search(), 1.0), (Search(trees=2, leaf_rows=12), 0.95)])
 def test_neighbours_match_a_search_of_all_pairs(spark, many_regions, search, least_recall):
     profiles = true_profiles(many_regions)
     points, regions = profiles.to_numpy(), profiles.index.get_level_values("region_id").to_numpy()
     distances = np.where(regions[:, None] == regions, np.inf, np.linalg.norm(points[:, None] - points, axis=2))
     cells = Inputs.from_folder(spark, many_regions).base_cells()
-    found = nearest_profiles(age_profiles(cells), 5, **search).toPandas()
+    found = nearest_profiles(age_profiles(cells), 5, search).toPandas()
     own, other = (
         profiles.index.get_indexer(pd.MultiIndex.from_frame(found[key]))
         for key in (BASE_REGION, ["neighbour_base_id", "neighbour_region_id"])
@@ -165,6 +189,23 @@ def test_neighbours_match_a_search_of_all_pairs(spark, many_regions, search, lea
     assert (found["distance"] <= np.sort(distances)[own, 4] + 1e-12).mean() >= least_recall
 
 
+def test_the_work_per_profile_hardly_grows_even_if_regions_are_alike(spark, monkeypatch):
+    compare, pairs = neighbours._compare, defaultdict(float)
+
+    def counting(groups, tracked):
+        pairs[size] += groups.selectExpr("sum(pow(size(members), 2))").first()[0] / size
+        return compare(groups, tracked)
+
+    monkeypatch.setattr(neighbours, "_compare", counting)
+    for size in (500, 4000):
+        points = np.random.default_rng(size).dirichlet(np.full(len(WORK_BANDS), 500), size)
+        profiles = pd.DataFrame({"base_population_id": 1, "region_id": range(size), "shares": points.tolist()})
+        found = nearest_profiles(spark.createDataFrame(profiles), 5, Search(leaf_rows=200)).toPandas()
+        fifth = np.array([np.sort(np.linalg.norm(points - point, axis=1))[5] for point in points])
+        assert len(found) == 5 * size and (found["distance"] <= fifth[found["region_id"]] + 1e-12).mean() >= 0.9
+    assert pairs[4000] < 2.2 * pairs[500]
+
+
 def test_a_profile_gets_all_neighbours_if_there_are_few(spark, tables):
     for version, region_id, age in [(1, 1, 3), (2, 1, 20), (1, 2, 70)]:
         tables.cell(10, base_population_id=version, region_id=region_id, age=age)
@@ -172,15 +213,39 @@ def test_a_profile_gets_all_neighbours_if_there_are_few(spark, tables):
     assert rows_of(found, "region_id", "place", "neighbour_region_id") == [(1, 1, 2), (1, 1, 2), (2, 1, 1), (2, 2, 1)]
 
 
+def migration_totals(folder: str) -> pd.Series:
+    cells = frame(folder, "stored_cells").query("gq_type == 'HHP' and mildep == 'N' and persons > 0")
+    flows = frame(folder, "stored_flows").query("mig_dout >= 0")
+    return flows.merge(cells.assign(yr=cells["yr"] + 1), on=[*RUN_REGION_YEAR, *COHORT])[["mig_dout", "persons"]].sum()
+
+
+def household_totals(folder: str) -> pd.Series:
+    cells = frame(folder, "base_cells").query("gq_type == 'HHP' and persons > 0 and 0 <= households <= persons")
+    return cells[["households", "persons"]].sum()
+
+
 @pytest.mark.parametrize(
-    ("model", "exposure", "allowed"),
-    [(estimates.out_migration_model, "exposure", 0.7), (estimates.household_formation_model, "persons", 0.5)],
+    ("model", "exposure", "totals", "allowed"),
+    [
+        (estimates.out_migration_model, "exposure", migration_totals, 0.7),
+        (estimates.household_formation_model, "persons", household_totals, 0.5),
+    ],
 )
-def test_a_learned_model_beats_a_single_rate_on_held_out_rows(spark, medium_folder, model, exposure, allowed):
+def test_a_model_beats_the_training_rate_on_held_out_rows(spark, medium_folder, model, exposure, totals, allowed):
     held_out = model(spark, medium_folder).toPandas()
     actual, predicted, persons = held_out["actual"], held_out["predicted"], held_out[exposure]
+    all_events, all_persons = totals(medium_folder)
+    training_rate = (all_events - actual.sum()) / (all_persons - persons.sum())
     assert predicted.between(0, persons).all()
-    assert (predicted - actual).abs().sum() <= allowed * (persons * actual.sum() / persons.sum() - actual).abs().sum()
+    assert (predicted - actual).abs().sum() <= allowed * (persons * training_rate - actual).abs().sum()
+
+
+def test_out_migration_follows_a_damped_trend(spark, tables):
+    for yr, leavers in zip(range(2011, 2015), (10_000, 11_000, 12_100, 0)):
+        tables.add("run_population", yr=yr - 1, persons=1_000_000)
+        tables.add("run_flows", yr=yr, mig_dout=leavers)
+    predicted = estimates.out_migration_model(spark, tables.write())
+    assert rows_of(predicted, "yr", "predicted") == [(2014, pytest.approx(12_100 * 1.1**0.8, rel=1e-3))]
 
 
 @pytest.mark.parametrize("model", [estimates.out_migration_model, estimates.household_formation_model])
@@ -212,3 +277,31 @@ def test_intervals_are_repeatable_hold_the_baseline_and_widen(spark, small_folde
     assert len(years) == len(years.query("p05 <= p25 <= p50 <= p75 <= p95 and p05 <= baseline <= p95")) > 0
     widths = (years["p95"] - years["p05"]).groupby([years["dem_id"], years["region_id"]])
     assert (widths.last() > widths.first())[widths.size() > 1].all()
+
+
+def test_intervals_are_as_wide_as_a_known_spread(spark, tables):
+    tables.add("dem_scenarios")
+    tables.cell(1_000_000)
+    tables.rate("DEATH", 0.1)
+    year = probabilistic_forecast(spark, tables.write(), Uncertainty(paths=4000, mortality=0.2)).first()
+    # Deaths are 100,000 times a log-normal factor, whose quantiles lie 1.645 and 0.674 deviations out.
+    for name, deviations in {"p05": 1.645, "p25": 0.674, "p50": 0, "p75": -0.674, "p95": -1.645}.items():
+        assert 1_000_000 - year[name] == pytest.approx(100_000 * np.exp(0.2 * deviations), rel=0.015)
+
+
+def test_the_shocks_behind_observed_counts_are_recovered_despite_counting_errors(spark, tables):
+    true = Uncertainty(paths=4000, fertility=0.05, mortality=0.08, migration=0.12)
+    tables.add("migration_rates", din=0.04, fin=0.01, dout=0.05, fout=0.0)
+    random = Random(4)
+    for yr, factors in enumerate(rate_factors(true, dem_id=1, years=16)[10:], 2010):
+        for region_id, (births, deaths, arrivals, leavers) in enumerate(factors.T):
+            counts = {
+                "births": round(12_000 * births * random.lognormvariate(0, 0.04)),
+                "deaths": round(8_000 * deaths * random.lognormvariate(0, 0.04)),
+                "net_migration": round(50_000 * (arrivals - leavers)),
+            }
+            tables.add("observed_population", region_id=region_id, yr=yr, population=1_000_000, **counts)
+    inputs = Inputs.from_folder(spark, tables.write())
+    found = measured_uncertainty(inputs.observed_counts(), inputs.migration_rates())
+    assert (found.fertility, found.mortality, found.migration) == pytest.approx((0.05, 0.08, 0.12), rel=0.12)
+    assert measured_uncertainty(inputs.observed_counts().limit(0), inputs.migration_rates()) == Uncertainty()
