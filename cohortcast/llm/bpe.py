@@ -2,6 +2,8 @@
 
 import base64
 import os
+from array import array
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -40,31 +42,51 @@ def load_ranks(path: str | Path) -> Tokenizer:
     return tokenizer
 
 
-def encode(docs: DataFrame, tokenizer: Tokenizer, offsets: bool = True) -> DataFrame:
-    """Add the ``token_ids`` of each whole text and, with ``offsets``, their ``token_starts`` and ``token_ends``.
+class Codec:
+    """Encodes and decodes Arrow batches for one tokenizer."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        vocabulary = tokenizer.get_vocab()
+        self.unknown = max(vocabulary.values()) + 1
+        token_bytes = [REPLACEMENT] * (self.unknown + 1)
+        for token, token_id in vocabulary.items():
+            token_bytes[token_id] = unspell(token)
+        self.token_bytes = pa.array(token_bytes, pa.binary())
+        spelling = Ragged.of_bytes(self.token_bytes)
+        goes_on = spelling.values >> 6 == 0b10
+        self.characters_begun = spelling.holding(~goes_on).reduce(np.add, np.int32)
+        self.characters_touched = self.characters_begun + goes_on[spelling.offsets[:-1]]
+        self.ids_of = ChunkMemo(partial(_encode_chunks, tokenizer, spelling.lengths))
+
+    def encode(self, texts: pa.Array) -> Ragged:
+        chunks, layout = distinct_chunks(texts)
+        by_chunk = self.ids_of(chunks).take(layout.values)
+        return Ragged(by_chunk.values.to_numpy(), by_chunk.offsets.to_numpy()[layout.offsets])
+
+    def offsets(self, ids: Ragged) -> tuple[Ragged, Ragged]:
+        """Where in its text each token starts and ends, from the characters that the tokens before it began."""
+        reached = offsets_of(self.characters_begun[ids.values]).astype(np.int32)
+        ends = reached[1:] - np.repeat(reached[ids.offsets[:-1]], ids.lengths)
+        return ids.holding(ends - self.characters_touched[ids.values]), ids.holding(ends)
+
+    def decode(self, ids: Ragged) -> pa.Array:
+        tokens = self.token_bytes.take(np.minimum(ids.values.view(np.uint32), self.unknown))
+        return pc.binary_join(pa.ListArray.from_arrays(pa.array(ids.offsets, pa.int32()), tokens), b"")
+
+
+def encode(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """Add the ``token_ids`` of each whole text, with their ``token_starts`` and ``token_ends``.
 
     Offsets count code points from 0 and exclude the end. Tokens that share the bytes of one character all cover
     that character. A null or empty text has no tokens. Rows are encoded one by one, whatever their ids.
     """
-    spelling = Ragged.of_bytes(_token_bytes(tokenizer))
-    goes_on = spelling.values >> 6 == 0b10
-    characters_begun = spelling.holding(~goes_on).reduce(np.add, np.int32)
-    characters_touched = characters_begun + goes_on[spelling.offsets[:-1]]
-    token_sizes = spelling.lengths
-    ids_of = ChunkMemo(lambda chunks: _encode_chunks(tokenizer, chunks, token_sizes).to_lists())
+    codec = Codec(tokenizer)
 
     def encode_batch(texts: pa.Array) -> list[pa.Array]:
-        chunks, layout = distinct_chunks(texts)
-        by_chunk = ids_of(chunks).take(layout.values)
-        ids = Ragged(by_chunk.values.to_numpy(), by_chunk.offsets.to_numpy()[layout.offsets])
-        if not offsets:
-            return [ids.to_lists()]
-        reached = offsets_of(characters_begun[ids.values]).astype(np.int32)
-        ends = reached[1:] - np.repeat(reached[ids.offsets[:-1]], ids.lengths)
-        return [ids.holding(values).to_lists() for values in (ids.values, ends - characters_touched[ids.values], ends)]
+        ids = codec.encode(texts)
+        return [numbers.to_lists() for numbers in (ids, *codec.offsets(ids))]
 
-    columns = ["token_ids", "token_starts", "token_ends"] if offsets else ["token_ids"]
-    schema = ", ".join(f"{name} array<int>" for name in columns)
+    schema = "token_ids array<int>, token_starts array<int>, token_ends array<int>"
     return with_computed(docs, whole_text(), schema, encode_batch, BATCH_BYTES)
 
 
@@ -75,35 +97,34 @@ def decode(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     Where a list begins or ends inside a character, the bytes are still exact and the text has U+FFFD. So has the
     place of a null or unknown id. A null or empty list is the empty text.
     """
-    table = _token_bytes(tokenizer)
-    unknown = len(table) - 1
+    codec = Codec(tokenizer)
 
     def decode_batch(lists: pa.ListArray) -> list[pa.Array]:
-        ids = lists.flatten().fill_null(unknown).to_numpy()
-        tokens = Ragged.of_bytes(table.take(np.minimum(ids.view(np.uint32), unknown)))
-        first_tokens = offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())
-        return [Ragged(tokens.values, tokens.offsets[first_tokens]).to_strings(pa.large_binary())]
+        lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
+        return [codec.decode(Ragged(lists.flatten().fill_null(codec.unknown).to_numpy(), offsets_of(lengths)))]
 
     decoded = with_computed(rows, F.col("token_ids").cast("array<int>"), "decoded_bytes binary", decode_batch)
     return decoded.withColumn("decoded_text", whole_text("decoded_bytes"))
 
 
-def _token_bytes(tokenizer: Tokenizer) -> pa.Array:
-    """The bytes of each id, from reversing the byte table; a last entry stands for unknown ids."""
-    vocabulary = tokenizer.get_vocab()
-    table = [REPLACEMENT] * (max(vocabulary.values()) + 2)
-    for token, token_id in vocabulary.items():
-        table[token_id] = unspell(token)
-    return pa.array(table, pa.large_binary())
+def round_trip(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """Add the ``token_ids`` of ``encode`` and the ``decoded_bytes`` of ``decode``, with one Python worker per task."""
+    codec = Codec(tokenizer)
+
+    def there_and_back(texts: pa.Array) -> list[pa.Array]:
+        ids = codec.encode(texts)
+        return [ids.to_lists(), codec.decode(ids)]
+
+    return with_computed(docs, whole_text(), "token_ids array<int>, decoded_bytes binary", there_and_back, BATCH_BYTES)
 
 
-def _encode_chunks(tokenizer: Tokenizer, chunks: pa.Array, token_sizes: np.ndarray) -> Ragged:
+def _encode_chunks(tokenizer: Tokenizer, token_sizes: np.ndarray, chunks: pa.Array) -> pa.ListArray:
     """The ids of each chunk. Many chunks share a call, and the sizes of the tokens show where each one ends."""
     # Spark has given this task one core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    ids = []
+    ids = array("i")
     for start in range(0, len(chunks), CHUNKS_PER_CALL):
         some = chunks[start : start + CHUNKS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
-        ids += tokenizer.encode_batch_fast([some], is_pretokenized=True, add_special_tokens=False)[0].ids
+        ids.fromlist(tokenizer.encode_batch_fast([some], is_pretokenized=True, add_special_tokens=False)[0].ids)
     ids = np.array(ids, np.int32)
-    return Ragged(ids, np.searchsorted(offsets_of(token_sizes[ids]), Ragged.of_bytes(chunks).offsets))
+    return Ragged(ids, np.searchsorted(offsets_of(token_sizes[ids]), Ragged.of_bytes(chunks).offsets)).to_lists()

@@ -75,8 +75,7 @@ def line_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Digests of every document's token ids, and of the bytes that they decode to."""
     tokenizer = bpe.load_ranks(vocabulary_file(RANK_FILE, tokenizer_dir))
-    encoded = bpe.encode(read_table(spark, sf_dir, "documents"), tokenizer, offsets=False)
-    return bpe.decode(encoded, tokenizer).select(
+    return bpe.round_trip(read_table(spark, sf_dir, "documents"), tokenizer).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         _digest_of_list("token_ids").alias("ids_sha256"),
