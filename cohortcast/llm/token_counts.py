@@ -9,6 +9,8 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from cohortcast.llm.byte_level import BATCH_BYTES, SPLIT_PATTERN, ChunkMemo, distinct_chunks, spell, unspell
 from cohortcast.llm.documents import whole_text, with_computed
@@ -17,6 +19,7 @@ from cohortcast.llm.ragged import Ragged, offsets_of
 CONTEXT_TOKENS = 512
 NO_MERGE = np.iinfo(np.int32).max
 NO_MATCH = r"[^\s\S]"
+BEYOND_CYRILLIC = r"[^\x00-\x{052F}]"
 
 
 class MergeTable:
@@ -39,9 +42,7 @@ class MergeTable:
 
     def count(self, chunks: pa.Array) -> pa.Array:
         """The number of tokens of each string, in which nothing counts as special."""
-        split = regex.compile(SPLIT_PATTERN).findall
-        pre_tokens = [piece for chunk in chunks.to_numpy(zero_copy_only=False) for piece in split(chunk)]
-        pre_tokens = Ragged.of_bytes(pa.array(pre_tokens, pa.large_string()))
+        pre_tokens = Ragged.of_bytes(_pre_tokens(chunks))
         # Cutting between bytes that no merge joins changes no count, and saves long pre-tokens many rounds.
         cuts = np.ones(len(pre_tokens.values) + 1, bool)
         cuts[1:-1] = ~self.joinable[pre_tokens.values[:-1], pre_tokens.values[1:]]
@@ -99,6 +100,19 @@ def count_tokens(docs: DataFrame, merges: MergeTable, limit: int = CONTEXT_TOKEN
     return counted.withColumn("over_limit", F.col("n_tokens") > limit)
 
 
+def _pre_tokens(chunks: pa.Array) -> pa.Array:
+    """The matches of the split pattern in all chunks.
+
+    Regex engines know different versions of Unicode. Beyond the alphabets on which they all agree, the slower
+    engine of the tokenizers library decides what is a letter.
+    """
+    quick, exact = regex.compile(SPLIT_PATTERN), Split(Regex(SPLIT_PATTERN), "isolated")
+    found, disputed = [], pc.match_substring_regex(chunks, BEYOND_CYRILLIC)
+    for chunk, is_disputed in zip(*(column.to_numpy(zero_copy_only=False) for column in (chunks, disputed))):
+        found += [piece for piece, _ in exact.pre_tokenize_str(chunk)] if is_disputed else quick.findall(chunk)
+    return pa.array(found, pa.large_string())
+
+
 def _without_overlaps(places: np.ndarray) -> np.ndarray:
     """Of consecutive places, as in a run of one letter, the first, the third and so on."""
     run_starts = np.maximum.accumulate(np.where(np.diff(places, prepend=-2) > 1, places, 0))

@@ -17,8 +17,8 @@ AWKWARD_TEXTS = [
     "  Leading, trailing\tand\x0bodd\x0cspaces \r\n",
     "It's we'll THEY'RE 'quoted'   twice  ",
     "ÄÖÜ äöü straße İstanbul ΣΟΦΟΣ",
-    "日本語のテキスト、空白なし。 中文 　 wide",
-    "family 👩‍👩‍👧 flag 🇳🇴 é",
+    "日本語のテキスト、空白なし。 中文 \u3000 wide",
+    "family 👩\u200d👩\u200d👧 flag 🇳🇴 é",
     "no\xa0break \xa0 \x85 next   line \x1c \x00 nul",
     "before  <|endoftext|> after<|endoftext|><|endoftext|>\n\n <|endoftext",
     "a" * 1001 + " " + "ab" * 700 + " " + "=" * 333 + " " * 50 + "0" * 99,

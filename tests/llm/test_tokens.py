@@ -21,7 +21,9 @@ from tests.llm.corpora import AWKWARD_TEXTS, documents, random_words
 @pytest.fixture(scope="module")
 def texts() -> list[str | None]:
     rng = random.Random(1)
-    parts = [*"   \n\n\t\r\xa0\x85 　\x1faaeé1'.<語😀", "'s", "'ll", "the", "ing", "<|endoftext|>"]
+    parts = [*"   \n\n\t\r\xa0\x85\u2003\u3000\x1faaeé1'.<語😀", "'s", "'ll", "the", "ing", "<|endoftext|>"]
+    # A letter so new that only some regex engines know it.
+    parts.append("\u088f")
     jumbles = ["".join(rng.choices(parts, k=rng.randrange(30))) for _ in range(3000)]
     unbroken = "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=30_000))
     return [*AWKWARD_TEXTS, *jumbles, unbroken, " ".join(random_words(rng, 100_000, 500)), *AWKWARD_TEXTS]
