@@ -4,6 +4,9 @@ Each stage takes a session, the documents that the stage before it kept, and the
 the last return the columns that they were given. No documents give no documents, at every stage.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +18,8 @@ from cohortcast.llm.language_id import fit_languages, identify_languages
 from cohortcast.llm.line_dedup import drop_repeated_lines
 from cohortcast.llm.near_dedup import drop_near_duplicates
 from cohortcast.llm.queries import RANK_FILE
-from cohortcast.sources.workspace import materialize
+from cohortcast.session import build_session
+from cohortcast.sources.workspace import clearing_up, work_folder
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,9 +51,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Add ``token_ids``, ``n_tokens``, and whether decoding the ids gives the text back, as ``round_trip``."""
     tokenizer = bpe.load_ranks(vocabulary_file(RANK_FILE, tokenizer_dir))
-    decoded = bpe.decode(bpe.encode(docs, tokenizer, offsets=False), tokenizer)
-    checks = {"n_tokens": F.size("token_ids").cast("long"), "round_trip": F.col("decoded_text") == whole_text()}
-    return decoded.withColumns(checks).drop("decoded_bytes", "decoded_text")
+    intact = F.col("decoded_bytes") == whole_text().cast("binary")
+    checks = {"n_tokens": F.size("token_ids").cast("long"), "round_trip": intact}
+    return bpe.round_trip(docs, tokenizer).withColumns(checks).drop("decoded_bytes")
 
 
 STAGES = [
@@ -61,14 +65,33 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``, writing each one's result to shared storage for the next."""
-    docs = read_table(spark, sf_dir, "documents")
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's ``documents``, and return the result of the last.
+
+    Each result is written to a new folder of the stage's name under ``output``, or else under a shared folder that
+    ends with the application. A stage's intermediate tables are removed as soon as it is done.
+    """
+    docs, output = read_table(spark, sf_dir, "documents"), output or work_folder(spark, "corpus")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        with clearing_up():
+            stage(spark, docs, sf_dir).write.parquet(f"{output}/{name}")
+        docs = spark.read.parquet(f"{output}/{name}")
     return docs
 
 
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into tokenized training text.")
+    parser.add_argument("inputs", help="the folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="where each stage gets a new folder for its result")
+    options = parser.parse_args(arguments)
+    tokenized = run(build_session(), options.inputs, options.output)
+    tokenized.selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
+
+
 def _set_aside(docs: DataFrame) -> DataFrame:
     """The id and text, with the whole row in ``row``, where no column that an operator adds can replace any of it."""
     return docs.select("doc_id", "text", F.struct("*").alias("row"))
+
+
+if __name__ == "__main__":
+    main()
