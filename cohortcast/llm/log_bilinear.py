@@ -94,6 +94,8 @@ class Trainer:
 
     def __init__(self, model: LogBilinear, step_tokens: int, learning_rate: float, seed: list[int]):
         self.model, self.learning_rate = model, learning_rate
+        # An unpickled array has a dtype object of its own, for which ``np.add.at`` is twenty times slower.
+        model.weights = model.weights.astype(np.float32)
         self.step_tokens = math.ceil(step_tokens / NOISE_GROUP) * NOISE_GROUP
         self.squares = np.ones(len(model.weights), np.float32)
         self.noise_table = np.searchsorted(model.prior.cumsum(), (np.arange(NOISE_TABLE_SIZE) + 0.5) / NOISE_TABLE_SIZE)
