@@ -28,6 +28,7 @@ SMOOTHING = 0.1
 ENDINGS = 256
 # Words are sent to every task only up to this size, which bounds that list in bytes.
 LONGEST_LISTED_WORD = 48
+BANDS_PER_DOUBLING = 16
 BATCH_BYTES = 1 << 22
 # A small corpus is learned in smaller steps, so that it gives about this many.
 WANTED_STEPS, MOST_STEP_TOKENS = 1000, 4096
@@ -35,7 +36,10 @@ WANTED_STEPS, MOST_STEP_TOKENS = 1000, 4096
 
 @dataclass(frozen=True)
 class Settings:
-    """``listed_words`` only moves work: their counts go to every task, and all other counts are joined."""
+    """The counts of up to ``listed_words`` go to every task, and all others are joined.
+
+    The first ``network_words`` of those listed have vectors of their own.
+    """
 
     network_words: int = 4096
     dimensions: int = 16
@@ -166,8 +170,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _lexicon(counts: DataFrame, tokens: np.ndarray, distinct: np.ndarray, settings: Settings) -> Lexicon:
     """``tokens`` and ``distinct`` are the corpus totals by ending."""
-    listed = counts.where(F.octet_length("word") <= LONGEST_LISTED_WORD).orderBy(F.desc("count"), "word")
-    listed = listed.limit(max(settings.listed_words, settings.network_words)).toArrow()
+    listed = _most_frequent(counts.where(F.octet_length("word") <= LONGEST_LISTED_WORD), settings.listed_words)
     own = listed[: settings.network_words]
     own_counts, own_endings = own["count"].to_numpy(), own["ending"].to_numpy()
     other_tokens = tokens - np.bincount(own_endings, own_counts, ENDINGS)
@@ -178,6 +181,20 @@ def _lexicon(counts: DataFrame, tokens: np.ndarray, distinct: np.ndarray, settin
     return Lexicon(words, listed["count"].to_numpy(), len(own), np.argsort(order), masses[order])
 
 
+def _most_frequent(counts: DataFrame, most: int) -> pa.Table:
+    """At most so many words, the most frequent first.
+
+    A histogram gives the count that they must reach. A plain top list would send that many from every task to one.
+    """
+    bands = counts.groupBy(F.floor(BANDS_PER_DOUBLING * F.log2("count"))).agg(F.min("count"), F.count("*")).collect()
+    words, least = 0, math.inf
+    for lowest, size in sorted((tuple(band[1:]) for band in bands), reverse=True):
+        words += size
+        if words <= most:
+            least = lowest
+    return counts.where(F.col("count") >= least).toArrow().sort_by([("count", "descending"), ("word", "ascending")])
+
+
 def _train_round(
     texts: DataFrame, lexicon: Lexicon, network: LogBilinear, step_tokens: int, learning_rate: float, turn: int
 ) -> LogBilinear:
