@@ -1,7 +1,6 @@
 """Resolving an economic scenario's version ids into its assumptions."""
 
 from collections.abc import Sequence
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,9 +11,8 @@ from cohortcast.functions.bands import INCOME_BANDS
 from cohortcast.functions.labels import quoted
 from cohortcast.operators.edits import latest
 from cohortcast.operators.reshape import spread, stacked, union_all
-from cohortcast.operators.skew import fan_out
+from cohortcast.operators.skew import fan_out, splittable
 from cohortcast.sources.inputs import Inputs
-from cohortcast.sources.workspace import materialize
 
 YEARLY_RATES = ["ur1", "wtlh_lh", "wh_whlh", "jlw", "trs_pct", "annual_pay_hp", "annual_pay_gq"]
 GROWTH_RATES = {"income_multiplier": "aigr", "military_multiplier": "aigrm"}
@@ -58,10 +56,9 @@ def current_econ_rates(inputs: Inputs) -> DataFrame:
 
 
 class Assumptions:
-    """The assumptions of all economic scenarios, as tables keyed by ``econ_id``.
+    """The assumptions of all economic scenarios, as lazy tables keyed by ``econ_id``.
 
-    The ``by_`` tables are lazy. What the models join to is written down first: unlike an aggregate, a
-    written table lets Spark split the join of a scenario that most runs use.
+    Every join of the models to them can be split, since most runs may use the same scenario.
     """
 
     def __init__(self, inputs: Inputs):
@@ -87,11 +84,10 @@ class Assumptions:
 
     def work_group_rates(self) -> DataFrame:
         """The rows of ``by_work_group`` with their year's target ``ur1``, for the models."""
-        return self._years.select(*SCENARIO_YEAR, "ur1", F.inline("work_groups"))
-
-    def listed_sectors(self) -> DataFrame:
-        """The listed rows of ``by_sector``, for the models."""
-        return self._years.select(*SCENARIO_YEAR, F.inline("sectors"))
+        rates = self._rates.where("rate_type IN ('lfpr', 'ur2', 'ur1')").repartition(*SCENARIO_YEAR)
+        groups = rates.groupBy(*SCENARIO_YEAR, *WORK_GROUP).agg(*_rate_columns(["lfpr", "ur2", "ur1"]))
+        targets = groups.withColumn("ur1", F.max("ur1").over(Window.partitionBy(*SCENARIO_YEAR)))
+        return splittable(targets.where("age_cat IS NOT NULL"))
 
     def with_year(self, years: DataFrame) -> DataFrame:
         """Add, by one join, all that the scenario assumes for each row's year; nulls if it assumes nothing.
@@ -99,11 +95,11 @@ class Assumptions:
         That is the rates of ``by_year``, the growth multipliers, the array of listed ``sectors``, and for each
         kind of non-wage income an array of its bands' mean income and share of recipients.
         """
-        return years.join(self._years.drop("work_groups"), SCENARIO_YEAR, "left")
+        return years.join(splittable(self._packed_years()), SCENARIO_YEAR, "left")
 
     def with_multipliers(self, years: DataFrame) -> DataFrame:
         """Add the real growth of non-wage and of military income up to any year."""
-        growth = materialize(self._wide(list(GROWTH_RATES.values())), "growth")
+        growth = splittable(self._wide(list(GROWTH_RATES.values())))
         return years.join(growth, "econ_id", "left").transform(_with_multipliers)
 
     def with_income_shares(self, years: DataFrame) -> DataFrame:
@@ -111,36 +107,38 @@ class Assumptions:
         versions = self._scenarios.select("econ_id", F.col("inc1_id").alias("income_id"))
         return years.join(versions, "econ_id").join(self._inputs.income_shares(), ["income_id", "yr"])
 
-    @cached_property
-    def _years(self) -> DataFrame:
+    def _packed_years(self) -> DataFrame:
         """One row per scenario and year. A scenario has a few thousand figures, so one shuffle packs them all."""
-        figures = spread("rate_type", {kind: kind for kind in ECON_RATE_KEYS}, "rate")
-        figures += [_is_listed(), *(F.max(name).alias(name) for name in ("income", "income_share"))]
-        is_work_group = F.expr("age_cat IS NOT NULL AND income_type IS NULL")
+        kinds = [kind for kind, key in ECON_RATE_KEYS.items() if "age_cat" not in key]
+        shares = [F.max(name).alias(name) for name in ("income", "income_share")]
         sector, band = "struct(sector, sector_share, annual_pay)", "struct(age_cat, income, income_share)"
         packed = (
-            self._rates.repartition("econ_id")
-            .groupBy(*SCENARIO_YEAR, *WORK_GROUP, "sector", "income_type")
-            .agg(*figures)
+            self._rates.where(F.col("rate_type").isin(*kinds, "income"))
+            .repartition("econ_id")
+            .groupBy(*SCENARIO_YEAR, "age_cat", "sector", "income_type")
+            .agg(*_rate_columns(kinds), *shares, _is_listed())
             .groupBy(*SCENARIO_YEAR)
             .agg(
                 *[F.max(name).alias(name) for name in (*YEARLY_RATES, *GROWTH_RATES.values())],
-                F.collect_list(F.when(is_work_group, F.struct(*WORK_GROUP, "lfpr", "ur2"))).alias("work_groups"),
                 F.expr(f"sort_array(collect_list(if(listed, {sector}, NULL))) AS sectors"),
                 *spread("income_type", NON_WAGE_INCOME, band, "sort_array(collect_list({}))"),
             )
             .withColumns({name: F.max(name).over(Window.partitionBy("econ_id")) for name in GROWTH_RATES.values()})
         )
-        return materialize(_with_multipliers(packed).where("yr IS NOT NULL"), "assumptions")
+        return _with_multipliers(packed).where("yr IS NOT NULL")
 
     def _wide(self, rate_types: Sequence[str], *more: Column) -> DataFrame:
         return (
             self._rates.where(F.col("rate_type").isin(*rate_types))
             .groupBy("econ_id", *ECON_RATE_KEYS[rate_types[0]])
-            .agg(*spread("rate_type", {kind: kind for kind in rate_types}, "rate"), *more)
+            .agg(*_rate_columns(rate_types), *more)
         )
 
 
+def _rate_columns(rate_types: Sequence[str]) -> list[Column]:
+    return spread("rate_type", {kind: kind for kind in rate_types}, "rate")
+
+
 def _is_listed() -> Column:
     return F.expr("bool_or(rate_type = 'sector_share') AS listed")
 

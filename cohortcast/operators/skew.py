@@ -32,6 +32,14 @@ def _one_too_many(keys: DataFrame) -> DataFrame:
     return keys.coalesce(1).limit(BROADCAST_ROWS + 1)
 
 
+def splittable(groups: DataFrame) -> DataFrame:
+    """An aggregate that is about to be joined on its own key, such that Spark can split the join's hot partitions.
+
+    Spark does that only where it shuffles both sides itself. This step moves no row, but hides their partitioning.
+    """
+    return groups.coalesce(shuffle_partitions(groups.sparkSession))
+
+
 def fan_out(rows: DataFrame, users: DataFrame, on: Sequence[str]) -> DataFrame:
     """Give each user of a version (a scenario or run) its own copy of that version's rows."""
     return fan_out_to(users, on)(rows)

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from cohortcast.domain import RUN_REGION, SCENARIO_REGION
 from cohortcast.models.paths import Uncertainty
 from cohortcast.operators.scenarios import runnable_scenarios, scenario_cells
+from cohortcast.operators.skew import splittable
 from cohortcast.operators.stored_runs import cell_totals
 from cohortcast.plans import forecasts
 from cohortcast.sources.inputs import Inputs, Source
-from cohortcast.sources.workspace import materialize
 
 
 def forecast_backtest(spark: SparkSession, source: Source) -> DataFrame:
@@ -51,7 +51,7 @@ def interval_coverage(spark: SparkSession, source: Source, uncertainty: Uncertai
 def _with_actual(years: DataFrame, inputs: Inputs) -> DataFrame:
     """The years after a ``launch``, with ``horizon`` and ``actual``, where both they and the launch were counted."""
     counts = inputs.observed_counts().where("population > 0").groupBy("region_id")
-    counted = materialize(counts.agg(F.expr("map_from_entries(collect_list((yr, population))) AS counted")), "counts")
+    counted = splittable(counts.agg(F.expr("map_from_entries(collect_list((yr, population))) AS counted")))
     actual = F.expr("launch.persons * (counted[yr] / counted[launch.yr])")
     compared = years.join(counted, "region_id").withColumns({"horizon": F.expr("yr - launch.yr"), "actual": actual})
     return compared.where("horizon > 0 AND actual > 0")

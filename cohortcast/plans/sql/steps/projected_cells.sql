@@ -13,7 +13,7 @@ years AS (
     FROM cases
     UNION ALL (
         WITH moved AS (
-            SELECT cells.*, gq_type = 'HHP' AND mildep = 'N' AS mobile,
+            SELECT cells.*, gq_type = 'HHP' AND mildep = 'N' AS mobile, fertile,
                    persons - round_even(persons * coalesce(dout, 0), 0) - round_even(persons * coalesce(fout, 0), 0)
                        AS stayers,
                    round_even(persons * coalesce(din, 0), 0) + round_even(persons * coalesce(fin, 0), 0) AS arrivals,

@@ -65,8 +65,9 @@ def test_one_scenario_with_very_many_regions(cluster, tables):
 def test_an_economic_scenario_that_most_runs_use(cluster, tables):
     add_town(tables)
     years = cluster.range(40_000, numPartitions=8).selectExpr("id", "if(id % 5 = 0, id, 1) AS econ_id", "2016 AS yr")
-    assumed = Assumptions(Inputs.from_folder(cluster, tables.write())).with_year(years)
-    assert max(task_sizes(assumed.select("id", "jlw"))) <= 40_000 / 4
+    assumptions = Assumptions(Inputs.from_folder(cluster, tables.write()))
+    for join in (assumptions.with_year, assumptions.with_multipliers):
+        assert max(task_sizes(join(years).select("id", "income_multiplier"))) <= 40_000 / 4
 
 
 def test_the_economic_chain_joins_its_yearly_assumptions_once(cluster, tables, capsys):
@@ -74,5 +75,5 @@ def test_the_economic_chain_joins_its_yearly_assumptions_once(cluster, tables, c
     inputs = Inputs.from_folder(cluster, tables.write())
     groups = cluster.createDataFrame(population_by_band(stored_civilians(inputs)).toArrow())
     economy_by_year(groups, Assumptions(inputs)).explain()
-    joins = [line for line in capsys.readouterr().out.splitlines() if "Join" in line]
+    joins = [line for line in capsys.readouterr().out.splitlines() if "Join" in line and "rate_version" not in line]
     assert ["age_cat" in join for join in joins] == [False, True]
