@@ -82,14 +82,14 @@ def fan_out_to(users: DataFrame, on: Sequence[str]) -> Callable[[DataFrame], Dat
     return join_in_slices
 
 
-def in_one_slice(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+def in_one_slice(rows: DataFrame, by: Sequence[str], slices: str = "slices") -> DataFrame:
     """Deal each row, ``by`` some columns, to one ``slice`` of its key's number of ``slices``; null means one."""
-    return rows.withColumn("slice", F.pmod(F.xxhash64(*by), F.expr("coalesce(slices, 1)"))).drop("slices")
+    return rows.withColumn("slice", F.pmod(F.xxhash64(*by), F.coalesce(slices, F.lit(1)))).drop(slices)
 
 
-def in_every_slice(rows: DataFrame) -> DataFrame:
+def in_every_slice(rows: DataFrame, slices: str = "slices") -> DataFrame:
     """A copy of each row for every ``slice`` of its key's ``slices``, to meet the rows that are ``in_one_slice``."""
-    return rows.withColumn("slice", F.expr("explode(sequence(0, coalesce(slices, 1) - 1))")).drop("slices")
+    return rows.withColumn("slice", F.expr(f"explode(sequence(0, coalesce({slices}, 1) - 1))")).drop(slices)
 
 
 def over_earlier_rows(
