@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortcast.llm.hot_keys import splittable
 from cohortcast.sources.workspace import materialize
 
 
@@ -10,19 +11,23 @@ def connected_components(links: DataFrame) -> DataFrame:
     """The least node of its component, as ``root``, for every ``node`` that is not that one itself.
 
     ``links`` joins each ``node`` to a ``root``, in either direction, so results can be fed back with more links.
-    In each round a node takes its least neighbour as its parent, and all links move up to the parents. Paths at least
-    halve, so rounds are few. Every round is written down, which also lets Spark split a parent with many children.
+    In each round a node takes its least neighbour as its parent, and all links move up to the parents, until only
+    stars are left. Trees halve in height every time, so rounds are few. Each one is written to shared storage.
     """
     links = materialize(_downwards(links), "links")
-    while True:
-        parents = links.groupBy("node").agg(F.min("root").alias("parent"), F.count("*").alias("degree"))
-        parents = materialize(parents, "parents")
+    while not _are_stars(links):
+        parents = splittable(links.groupBy("node").agg(F.min("root").alias("parent")))
         above = parents.selectExpr("node AS root", "parent AS above")
         stepped = links.join(parents, "node").join(above, "root", "left")
-        if stepped.where("degree > 1 OR above IS NOT NULL").isEmpty():
-            return links
         moved = stepped.selectExpr("IF(root = parent, node, parent) AS node", "coalesce(above, root) AS root")
         links = materialize(_downwards(moved), "links")
+    return links
+
+
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every node that has a smaller neighbour has no other link."""
+    ends = links.selectExpr("inline(array((node AS node, true AS upper), (root AS node, false AS upper)))")
+    return ends.groupBy("node").agg(F.expr("bool_or(upper) AND count(*) > 1 AS branches")).where("branches").isEmpty()
 
 
 def _downwards(links: DataFrame) -> DataFrame:

@@ -1,18 +1,24 @@
-"""Finding the first holder of every key, when one key may be held by a large part of the corpus."""
+"""Joining and ranking by keys of which one may be held by a large part of the corpus."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortcast.session import shuffle_partitions
+
 # A key is hot if it alone would fill this part of an even partition: one in two.
 HOT_KEYS_PER_PARTITION = 2
 # How often a key that is just hot is seen in the sample that looks for it.
 SIGHTINGS = 50
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def splittable(groups: DataFrame) -> DataFrame:
+    """An aggregate that is about to be joined on its own key, such that Spark can split the join's hot partitions.
+
+    Spark does that only where it shuffles both sides itself. This step moves no row, but hides their partitioning.
+    """
+    return groups.coalesce(shuffle_partitions(groups.sparkSession))
 
 
 def with_first_holder(rows: DataFrame, key: Sequence[str], order: Sequence[str], by_range: bool = False) -> DataFrame:

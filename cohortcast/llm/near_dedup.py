@@ -4,8 +4,8 @@
 2. Nodes meet under the keys of their signatures. Every key's bucket goes whole into one neighbourhood.
 3. A task gets a tile of a neighbourhood, of bounded size. It compares signatures, confirms the close pairs on their
    full sets, and returns only enough links to connect what is connected. Pairs never become rows.
-4. A neighbourhood too large for one tile is first linked through a tree of overlapping tiles, which is linear work.
-   Only nodes that this leaves outside its largest component, and that could still have a link, meet all the others.
+4. A neighbourhood too large for one tile is cut into blocks that each meet its most typical node, which is linear
+   work. Only nodes that this leaves outside its largest component, and that could still have a link, meet all others.
 """
 
 import numpy as np
@@ -15,13 +15,15 @@ from pyspark.sql import functions as F
 
 from cohortcast.llm.components import connected_components
 from cohortcast.llm.documents import KEY, LAST_ID, join_by_key, key_columns, whole_text, with_computed
-from cohortcast.llm.hot_keys import with_first_holder
+from cohortcast.llm.hot_keys import splittable, with_first_holder
 from cohortcast.llm.minhash import CHUNKS, SYMBOLS, Similarity, index_keys, set_digests, shingle_sets, signatures
 from cohortcast.llm.ragged import Ragged
 from cohortcast.sources.workspace import materialize
 
-# A block holds about this much text or this many nodes, and a tile up to three blocks.
+# A block holds about this much text or this many nodes, and a tile up to two blocks.
 BLOCK_BYTES, BLOCK_NODES = 1 << 21, 512
+# The first pass gains nothing from large blocks.
+FIRST_BLOCK_NODES = 64
 DIGEST = ["digest_high", "digest_low"]
 
 
@@ -36,10 +38,11 @@ def find_near_duplicates(
     """
     sketches = materialize(_sketch(docs, similarity), "sketches")
     nodes = _nodes(sketches)
-    roots = _link(_neighbourhoods(nodes, similarity), nodes, docs, similarity, block_nodes)
+    members = _with_texts(_neighbourhoods(nodes, similarity), nodes, docs)
+    roots = connected_components(_links(members, similarity, block_nodes))
     linked = roots.union(roots.selectExpr("root AS node", "root").distinct()).join(nodes.drop("signature"), "node")
     linked = materialize(linked, "linked")
-    keepers = materialize(linked.groupBy("root").agg(F.min(F.struct(*KEY)).alias("keeper")), "keepers")
+    keepers = splittable(linked.groupBy("root").agg(F.min(F.struct(*KEY)).alias("keeper")))
     unlinked_copies = nodes.where("copies > 1").join(linked, "node", "left_anti").withColumn("keeper", F.struct(*KEY))
     shared = linked.join(keepers, "root").select(*DIGEST, "keeper").union(unlinked_copies.select(*DIGEST, "keeper"))
     keeper = F.coalesce("keeper", F.struct(*KEY))
@@ -69,14 +72,14 @@ def _sketch(docs: DataFrame, similarity: Similarity) -> DataFrame:
         chunks = Ragged(signatures(sets).view(np.int64).ravel(), CHUNKS * np.arange(len(sets) + 1))
         return sets.lengths, *set_digests(sets), chunks.to_lists()
 
-    texts = docs.select("doc_id", *key_columns(), "text", F.octet_length("text").alias("n_bytes"))
+    texts = docs.select("doc_id", *key_columns(), "text")
     schema = "n_shingles long, digest_high long, digest_low long, signature array<long>"
     return with_computed(texts, whole_text(), schema, sketch).drop("text")
 
 
 def _nodes(sketches: DataFrame) -> DataFrame:
     """A numbered ``node`` for each distinct set, with its number of ``copies`` and its first document."""
-    first = F.min(F.struct(*KEY, "n_bytes", "signature")).alias("first")
+    first = F.min(F.struct(*KEY, "signature")).alias("first")
     nodes = sketches.where("n_shingles > 0").groupBy(*DIGEST).agg(first, F.count("*").alias("copies"))
     numbered = nodes.select(F.monotonically_increasing_id().alias("node"), *DIGEST, "copies", "first.*")
     return materialize(numbered, "nodes")
@@ -91,28 +94,41 @@ def _neighbourhoods(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     holders = with_first_holder(index_keys(nodes, similarity.chunk_errors), ["key"], ["node"])
     followers = holders.where("node <> first_holder").selectExpr("node", "first_holder AS leader").distinct()
     followers = materialize(followers, "followers")
-    homes = materialize(followers.groupBy("node").agg(F.min("leader").alias("home")), "homes")
+    homes = splittable(followers.groupBy("node").agg(F.min("leader").alias("home")))
     placed = followers.join(homes.withColumnRenamed("node", "leader"), "leader", "left")
     members = placed.selectExpr("coalesce(home, leader) AS hood", "explode(array(node, leader)) AS node")
     return materialize(members.distinct(), "members")
 
 
-def _link(members: DataFrame, nodes: DataFrame, docs: DataFrame, similarity: Similarity, block_nodes: int) -> DataFrame:
-    """The connected components of the confirmed links within all neighbourhoods."""
-    share_of_block = F.least(F.greatest(F.col("n_bytes") / BLOCK_BYTES, F.lit(1 / block_nodes)), F.lit(0.5))
-    wanted = nodes.join(members, "node", "left_semi").select(*KEY, "node", "signature", share_of_block.alias("share"))
-    wanted = materialize(wanted, "wanted")
-    texts = join_by_key(docs.select("doc_id", "text"), wanted.select(*KEY, "node"), "inner")
+def _with_texts(members: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
+    """Add each member's ``signature``, ``text`` and ``n_bytes``. A text takes less room than its shingles would."""
+    wanted = materialize(nodes.join(members, "node", "left_semi").select(*KEY, "node", "signature"), "wanted")
+    texts = join_by_key(docs.select("doc_id", "text"), wanted.drop("signature"), "inner")
     texts = texts.select("node", whole_text().alias("text")).dropDuplicates(["node"])
-    members = materialize(members.join(wanted.drop(*KEY), "node").join(texts, "node"), "neighbours")
-    sizes = materialize(members.groupBy("hood").agg(F.ceil(F.sum("share")).alias("blocks")), "sizes")
-    roots = connected_components(_confirm(_tree_tiles(members.join(sizes, "hood")), similarity))
-    crowds = sizes.where("blocks > 2")
+    members = members.join(wanted.drop(*KEY), "node").join(texts, "node")
+    return materialize(members.withColumn("n_bytes", F.octet_length("text")), "neighbours")
+
+
+def _links(members: DataFrame, similarity: Similarity, block_nodes: int) -> DataFrame:
+    """Enough links of a ``node`` to a ``root`` to connect all similar nodes of every neighbourhood."""
+    blocks = F.ceil(F.sum(_share_of_block(min(block_nodes, FIRST_BLOCK_NODES)))).alias("blocks")
+    crowds = materialize(members.groupBy("hood").agg(blocks).where("blocks > 1"), "crowds")
+    tiles = members.join(crowds, "hood", "left").withColumns({"root": F.col("node"), "side": F.col("node")})
+    first_pass = tiles.withColumns({"tile": F.coalesce(_block_of("blocks"), F.lit(0)), "leads": F.lit(False)})
     if crowds.isEmpty():
-        return roots
-    crowded = _without_loners(members.join(crowds, "hood", "left_semi"), similarity).join(roots, "node", "left")
-    crowded = materialize(crowded.withColumn("root", F.coalesce("root", "node")), "crowded")
-    return connected_components(roots.union(_confirm(_remaining_tiles(crowded), similarity)))
+        return _confirm(first_pass, similarity)
+
+    crowded = tiles.where("blocks > 1")
+    centres = crowded.join(_centres(crowded), ["hood", "node"], "left_semi").withColumn("leads", F.lit(True))
+    centres = centres.withColumn("tile", F.expr("explode(sequence(0, blocks - 1))"))
+    links = materialize(_confirm(first_pass.unionByName(centres), similarity), "first-links")
+    crowded = crowded.drop("root").join(links, ["hood", "node"], "left").withColumn("root", F.coalesce("root", "node"))
+    divided = materialize(crowded.groupBy("hood").agg(F.expr("min(root) < max(root) AS open")).where("open"), "divided")
+    if divided.isEmpty():
+        return links
+    doubtful = materialize(_without_loners(crowded.join(divided, "hood", "left_semi"), similarity), "doubtful")
+    second_pass = _remaining_tiles(doubtful.withColumns({"share": _share_of_block(block_nodes), "leads": F.lit(False)}))
+    return links.union(_confirm(second_pass, similarity))
 
 
 def _without_loners(members: DataFrame, similarity: Similarity) -> DataFrame:
@@ -142,12 +158,24 @@ def _block_of(blocks: str) -> Column:
     return F.pmod(F.xxhash64("node"), F.col(blocks))
 
 
-def _tree_tiles(members: DataFrame) -> DataFrame:
-    """Tile ``n`` holds blocks ``n``, ``2n`` and ``2n + 1``, so two blocks are a single tile. All its nodes meet."""
-    block = _block_of("blocks")
-    own_tile = F.when((block > 0) & (2 * block < F.col("blocks")), block)
-    tiles = F.array_compact(F.array(F.shiftright(block, 1), own_tile))
-    return members.select("*", F.explode(tiles).alias("tile"), F.col("node").alias("root"), F.col("node").alias("side"))
+def _share_of_block(nodes: float) -> Column:
+    return F.least(F.greatest(F.col("n_bytes") / BLOCK_BYTES, F.lit(1 / nodes)), F.lit(0.5))
+
+
+def _centres(members: DataFrame) -> DataFrame:
+    """The node of each neighbourhood that has the most of its commonest chunks: of edited copies, the original."""
+    chunks = members.select("hood", F.posexplode("signature").alias("place", "chunk"))
+    typical = (
+        chunks.groupBy("hood", "place", "chunk")
+        .count()
+        .groupBy("hood", "place")
+        .agg(F.expr("max(struct(count, chunk)).chunk AS chunk"))
+        .groupBy("hood")
+        .agg(F.collect_list("chunk").alias("typical"))
+    )
+    likeness = F.size(F.array_intersect("signature", "typical"))
+    compared = members.join(splittable(typical), "hood").groupBy("hood")
+    return materialize(compared.agg(F.max(F.struct(likeness, "node"))["node"].alias("node")), "centres")
 
 
 def _remaining_tiles(members: DataFrame) -> DataFrame:
@@ -171,18 +199,21 @@ def _remaining_tiles(members: DataFrame) -> DataFrame:
 
 
 def _confirm(tiles: DataFrame, similarity: Similarity) -> DataFrame:
-    """Links between roots. Nodes on the same ``side`` or with the same ``root`` are not compared."""
+    """For each ``root`` that a tile links with an earlier one, a row of it as ``node`` and the earliest as ``root``.
+
+    A row that ``leads`` comes first. Nodes on the same ``side`` or with the same ``root`` are not compared.
+    """
     least_equal = SYMBOLS - similarity.plausible_distance
 
     def link_tile(tile: pa.Table) -> pa.Table:
+        tile = tile.sort_by([("leads", "descending"), ("root", "ascending")])
         symbols = tile["signature"].combine_chunks().flatten().to_numpy().view(np.uint8).reshape(-1, SYMBOLS)
         sets = shingle_sets(tile["text"].combine_chunks(), similarity.shingle_words)
-        numbered = pa.array(sets.values).dictionary_encode()
-        sets, sizes = sets.holding(numbered.indices.to_numpy()), sets.lengths
-        given, sides, held = tile["root"].to_numpy(), tile["side"].to_numpy(), np.zeros(len(numbered.dictionary), bool)
-        roots = given.copy()
+        shingles, roots = pa.array(sets.values).dictionary_encode(), tile["root"].combine_chunks().dictionary_encode()
+        sets, sizes, sides = sets.holding(shingles.indices.to_numpy()), sets.lengths, tile["side"].to_numpy()
+        groups, held = roots.indices.to_numpy().copy(), np.zeros(len(shingles.dictionary), bool)
         for row in range(1, len(tile)):
-            others = np.flatnonzero((roots[:row] != roots[row]) & (sides[:row] != sides[row]))
+            others = np.flatnonzero((groups[:row] != groups[row]) & (sides[:row] != sides[row]))
             others = others[(symbols[others] == symbols[row]).sum(axis=1, dtype=np.uint8) >= least_equal]
             if len(others):
                 theirs = sets.take(others)
@@ -190,9 +221,10 @@ def _confirm(tiles: DataFrame, similarity: Similarity) -> DataFrame:
                 common = theirs.holding(held[theirs.values]).reduce(np.add, np.int64)
                 held[sets[row]] = False
                 similar = 100 * common >= similarity.percent * (sizes[row] + sizes[others] - common)
-                joined = np.append(roots[others[similar]], roots[row])
-                roots[np.isin(roots, joined)] = joined.min()
-        return pa.table({"node": given[roots != given], "root": roots[roots != given]})
+                joined = np.append(groups[others[similar]], groups[row])
+                groups[np.isin(groups, joined)] = joined.min()
+        links = pa.table({"hood": tile["hood"], "node": tile["root"], "root": roots.dictionary.take(groups)})
+        return links.filter(groups != roots.indices.to_numpy())
 
-    grouped = tiles.select("hood", "tile", "root", "side", "signature", "text").groupBy("hood", "tile")
-    return grouped.applyInArrow(link_tile, "node long, root long")
+    grouped = tiles.select("hood", "tile", "leads", "root", "side", "signature", "text").groupBy("hood", "tile")
+    return grouped.applyInArrow(link_tile, "hood long, node long, root long")

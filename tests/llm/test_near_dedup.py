@@ -66,10 +66,11 @@ def test_a_pair_exactly_at_the_threshold_is_linked_and_one_just_below_is_not(spa
     assert_all_pairs_agree(spark, texts, Similarity(3, 85))
 
 
-def test_a_large_group_of_near_copies_takes_linear_work_in_small_tiles(spark, tile_sizes):
+@pytest.mark.parametrize("edits", [1, 6], ids=["close to each other", "close only to the original"])
+def test_a_large_group_of_near_copies_takes_linear_work_in_small_tiles(spark, tile_sizes, edits):
     rng = random.Random(3)
     base = random_words(rng, 300)
-    texts = [" ".join(edited(rng, base, 1)) for _ in range(1000)] + [" ".join(base)] * 1000
+    texts = [" ".join(edited(rng, base, edits)) for _ in range(1000)] + [" ".join(base)] * 1000
     groups = find_near_duplicates(documents(spark, texts), block_nodes=16)
     assert rows_of(groups.groupBy("component_id").count()) == [(0, 2000)]
     assert max(tile_sizes) < 100 and sum(tile_sizes) < 2000
