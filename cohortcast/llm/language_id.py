@@ -23,7 +23,7 @@ UNDETERMINED = "und"
 # A text is ambiguous if its nearest language leads the next one by less than this in score.
 MIN_LEAD = 0.1
 
-SAMPLE_SNIPPETS, SNIPPET_CHARS = 40_000, 120
+SAMPLE_SNIPPETS, SNIPPET_BYTES = 40_000, 120
 MOST_LANGUAGES = 1_000
 GRAM_SIZES, BUCKET_BITS = (1, 2, 3, 4, 5), 18
 STEPS, SNIPPETS_PER_STEP, LEARNING_RATE = 240, 256, 0.5
@@ -63,7 +63,7 @@ class LanguageCode:
 def fit_languages(labelled: DataFrame, sample_snippets: int = SAMPLE_SNIPPETS) -> LanguageCode:
     """Learn from ``text`` and ``lang``. Rows without a label or without a letter are passed over.
 
-    The classifiers are fitted on at most ``sample_snippets`` snippets of 120 characters. They are drawn by hash
+    The classifiers are fitted on at most ``sample_snippets`` snippets of 120 bytes. They are drawn by hash
     from all parts of all texts, in equal numbers per language, so the fit depends on neither ids nor partitions.
     """
     sample = _sample(labelled, sample_snippets)
@@ -120,8 +120,11 @@ def _has_letter(text: Column) -> Column:
 
 def _sample(labelled: DataFrame, size: int) -> pa.Table:
     texts = labelled.select(F.col("lang").cast("string").alias("lang"), whole_text().alias("text"))
-    texts = texts.where(F.col("lang").isNotNull() & _has_letter(F.col("text"))).withColumns(
-        {"snippets": F.ceil(F.length("text") / SNIPPET_CHARS).cast("int"), "seed": F.xxhash64("text")}
+    texts = texts.where(F.col("lang").isNotNull() & _has_letter(F.col("text"))).select(
+        "lang",
+        F.col("text").cast("binary").alias("bytes"),
+        F.ceil(F.octet_length("text") / SNIPPET_BYTES).cast("int").alias("snippets"),
+        F.xxhash64("text").alias("seed"),
     )
     totals = texts.groupBy("lang").agg(F.sum("snippets").alias("total"), F.min("seed").alias("least_seed"))
     known = totals.limit(MOST_LANGUAGES + 1).toArrow()
@@ -129,12 +132,15 @@ def _sample(labelled: DataFrame, size: int) -> pa.Table:
         raise ValueError(f"lang has more than {MOST_LANGUAGES} values")
     # A snippet's turn is its place in a random order of its language. One always comes first, so none is left out.
     turn = F.expr("IF(seed = least_seed AND place = 0, -1, pmod(xxhash64(seed, place), total))")
+    # Unlike characters, bytes are found without scanning the text. A character that is cut in two is left out.
+    cut = F.substring("bytes", F.col("place") * SNIPPET_BYTES + 1, SNIPPET_BYTES).cast("string")
+    snippet = F.btrim(F.make_valid_utf8(cut), F.lit("\N{REPLACEMENT CHARACTER}"))
     return (
         texts.join(F.broadcast(labelled.sparkSession.createDataFrame(known, totals.schema)), "lang")
         .withColumn("place", F.explode(F.sequence(F.lit(0), F.col("snippets") - 1)))
         .withColumn("turn", turn)
         .where(F.col("turn") < size / max(len(known), 1))
-        .select("turn", "lang", F.substring("text", F.col("place") * SNIPPET_CHARS + 1, SNIPPET_CHARS).alias("snippet"))
+        .select("turn", "lang", snippet.alias("snippet"))
         .distinct()
         .orderBy("turn", "lang", "snippet")
         .limit(size)
@@ -162,7 +168,7 @@ def _gram_buckets(letters: Ragged) -> Iterator[np.ndarray]:
 
 def _gram_values(letters: Ragged) -> np.ndarray:
     """What one n-gram of each text counts. Evidence grows up to a snippet's length; a longer text is averaged."""
-    return np.sqrt(np.minimum(letters.lengths, SNIPPET_CHARS)) / letters.lengths
+    return np.sqrt(np.minimum(letters.lengths, SNIPPET_BYTES)) / letters.lengths
 
 
 def _margins(weights: np.ndarray, letters: Ragged) -> np.ndarray:

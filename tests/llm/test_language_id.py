@@ -36,8 +36,8 @@ def test_new_texts_of_any_length_get_their_language(spark, code):
 
 def test_a_text_between_two_languages_is_ambiguous(spark, code):
     mixtures = [f"{prose('p', words)} {prose('s', 200 - words)}" for words in range(201)]
-    ambiguous = [row.doc_id for row in identify_languages(documents(spark, mixtures), code).where("ambiguous").collect()]
-    assert ambiguous and all(60 < words < 140 for words in ambiguous)
+    ambiguous = rows_of(identify_languages(documents(spark, mixtures), code).where("ambiguous"), "doc_id")
+    assert ambiguous and all(60 < words < 140 for (words,) in ambiguous)
 
 
 def test_texts_without_a_letter_odd_ids_and_clashing_columns(spark, code):
@@ -68,5 +68,5 @@ def test_a_bit_that_is_unreliable_for_a_language_hardly_counts_against_it():
     codewords, even = make_codewords(4), np.full((4, 7), 1 / 7)
     margins = codewords[:1] * np.array([-20, 2, 2, 2, 2, 2, 2])
     wary = np.vstack([[0.004, *[0.166] * 6], even[1:]])
-    nearest = [LanguageCode(list("abcd"), codewords, trust, np.zeros(0)).decode(margins).argmax() for trust in (even, wary)]
-    assert nearest[0] != 0 and nearest[1] == 0
+    codes = [LanguageCode(list("abcd"), codewords, reliability, np.zeros(0)) for reliability in (even, wary)]
+    assert [code.decode(margins).argmax() == 0 for code in codes] == [False, True]
