@@ -15,7 +15,8 @@ from tests.llm.corpora import AWKWARD_TEXTS, benchmark_hits, documents, random_w
 
 ITEMS = "item_id long, text string"
 # With so few words, repeats, ties between hashes and overlapping hits are the rule.
-REPETITIVE_TEXTS = st.lists(st.lists(st.sampled_from(["a ", "a ", "A, ", "é.", "b"]), max_size=45).map("".join), max_size=6)
+PIECES = st.sampled_from(["a ", "a ", "A, ", "é.", "b"])
+REPETITIVE_TEXTS = st.lists(st.lists(PIECES, max_size=45).map("".join), max_size=6)
 BOTH_WAYS = pytest.mark.parametrize("broadcast_bytes", [BROADCAST_BYTES, -1], ids=["broadcast", "shuffled"])
 
 
@@ -42,7 +43,8 @@ def test_passages_of_every_length_among_odd_rows_and_items(spark, broadcast_byte
     texts = [*AWKWARD_TEXTS, "an UNNAMED item", " ".join(random_words(rng, 30_000) + passages[10] + passages[2])]
     for words in passages * 6:
         part = words[rng.choice([0, 0, 1, 5]) :][: rng.choice([12, 13, 99])]
-        texts.append(",\n".join(random_words(rng, rng.randrange(3)) + part + random_words(rng, rng.randrange(3))).upper())
+        before, after = (random_words(rng, rng.randrange(3)) for _ in range(2))
+        texts.append(",\n".join(before + part + after).upper())
     rows = [(place if place % 3 else None, text) for place, text in enumerate(texts)] * 2
     docs = documents(spark, rows).withColumns(dict.fromkeys(("n_hit", "item_id", "id"), F.lit("mine")))
     found = find_contamination(docs, spark.createDataFrame(items, ITEMS), broadcast_bytes=broadcast_bytes).collect()

@@ -12,7 +12,9 @@ from cohortcast.llm.html_tree import parse
 from tests.comparison import rows_of
 
 SPACING = {
-    "<h1>Head</h1><p>one\n  two<p>three<div>four</div><div><div>five</div></div>": "Head\n\none two\n\nthree\n\nfour\nfive",
+    "<h1>Head</h1><p>one\n  two<p>three<div>four</div><div><div>five</div></div>": (
+        "Head\n\none two\n\nthree\n\nfour\nfive"
+    ),
     "un<b>bro</b>ken <i> spaced </i> out": "unbroken spaced out",
     "<p><b>a<br>b<br><br>c<br><p>d</p>e</p>f": "a\nb\n\nc\n\nd\n\ne\n\nf",
     "<b><p>one</b> two</p>three": "one two\n\nthree",
@@ -26,17 +28,23 @@ VISIBILITY = {
     "<p hidden>no<p>yes<template><p>no</template><noscript>no</noscript><dialog>no</dialog>": "yes",
     "<div style='color: red; DISPLAY : None !important'><div>no</div>no</div>yes": "yes",
     "<div style=visibility:hidden>no<b style=visibility:visible>yes</b></div>": "yes",
-    "<style>.a, i#b {display: none} @media print {p {display: none}}</style><p>yes<u class='c a'>no</u><i id=b>no": "yes",
+    "<style>.a, i#b {display: none} @media print {p {display: none}}</style><p>yes<u class='c a'>no</u><i id=b>no": (
+        "yes"
+    ),
     "<details><summary>yes</summary>no</details><details open>too</details>": "yes\ntoo",
     "<select><option>no<option selected>yes</select><input value=too><input type=hidden value=no>": "yes too",
     "<svg><title/><defs/><text>yes</text></svg><ul><li hidden>no<li>too</ul><script>no": "yes\n\n- too",
 }
 LISTS = {
-    "<ul><li>a<ol start=9><li>b<br>c<li>d<li value=3>e</ol><li>f</ul>g": "- a\n  9. b\n     c\n  10. d\n  3. e\n- f\n\ng",
+    "<ul><li>a<ol start=9><li>b<br>c<li>d<li value=3>e</ol><li>f</ul>g": (
+        "- a\n  9. b\n     c\n  10. d\n  3. e\n- f\n\ng"
+    ),
     "<dl><dt>term<dd>meaning<dt>next</dl>": "term\n  meaning\nnext",
 }
 TABLES = {
-    "<table><caption>Sizes<tr><th>name<th>n<tr><td>日本<td>1<tr><td>longer<td>22": "Sizes\nname   | n\n日本   | 1\nlonger | 22",
+    "<table><caption>Sizes<tr><th>name<th>n<tr><td>日本<td>1<tr><td>longer<td>22": (
+        "Sizes\nname   | n\n日本   | 1\nlonger | 22"
+    ),
     "<table><td colspan=2>both of them<td>c<tr><td rowspan=2>a<td>b<td>c<tr><td>e<td>f": (
         "both of them | c\na | b        | c\n  | e        | f"
     ),

@@ -15,8 +15,8 @@ FOOTER = "all rights reserved"
 
 def test_every_document_keeps_the_lines_that_a_plain_loop_keeps(spark):
     rng = random.Random(1)
-    pool = ["", "nine char", "ten chars!", "TEN Chars!\r", "\x0b ten chars!", "\xa0ten chars!", "ÉÉÉÉÉÉÉÉÉÉ", "éééééééééé"]
-    pool += ["😀" * 9, *(f"line number {number}" for number in range(3000))]
+    pool = ["", "nine char", "ten chars!", "TEN Chars!\r", "\x0b ten chars!", "\xa0ten chars!"]
+    pool += ["É" * 10, "é" * 10, "😀" * 9, *(f"line number {number}" for number in range(3000))]
     texts = ["\n".join(rng.choices(pool[: rng.choice([9, 99, 3000])], k=rng.choice([1, 5, 200]))) for _ in range(60)]
     texts += [*AWKWARD_TEXTS, *AWKWARD_TEXTS, "\n".join(rng.choices(pool, k=200_000))]
     owners, expected = {}, []
@@ -54,6 +54,7 @@ def test_a_key_with_most_of_the_rows_is_spread_over_the_range_partitions(spark):
     session.conf.set("spark.sql.shuffle.partitions", 10)
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
     rows = session.range(5, 20_000, numPartitions=2).selectExpr("IF(id % 4 = 0, id, -1) AS key", "id")
-    owned = with_first_holder(rows, ["key"], ["id"], by_range=True).withColumn("part", F.spark_partition_id()).toPandas()
+    owned = with_first_holder(rows, ["key"], ["id"], by_range=True)
+    owned = owned.withColumn("part", F.spark_partition_id()).toPandas()
     assert (owned.first_holder == owned.id.where(owned.key >= 0, 5)).all()
     assert owned.part.value_counts().max() < len(owned) / 5

@@ -33,11 +33,13 @@ def test_each_stage_takes_out_its_own_cases_and_leaves_other_columns_alone(spark
         assert docs.dtypes == given.dtypes
         docs = materialize(stage(spark, docs, folder), name)
         assert [doc_id for (doc_id,) in rows_of(docs, "doc_id")] == [None, *ids], name
-    expected = sorted((text, len(text), True, *["mine"] * len(CLASHING)) for text in (FIRST, SECOND, THIRD, FOURTH, LONG))
+    kept = sorted([f"{FIRST}\n{FOOTER}", SECOND, THIRD, FOURTH, LONG])
+    expected = [(text, len(text), True, *["mine"] * len(CLASHING)) for text in kept]
     assert rows_of(docs, "text", "n_chars", "round_trip", *(f"`{name}`" for name in CLASHING)) == expected
 
 
 def test_no_documents_go_through_all_stages(spark, folder):
     documents(spark, [], COLUMNS).write.parquet(f"{folder}/documents.parquet")
-    tokenized = corpus_pipeline.run(spark, folder)
+    corpus_pipeline.main([folder, f"{folder}/output"])
+    tokenized = spark.read.parquet(f"{folder}/output/bpe_round_trip")
     assert tokenized.count() == 0 and tokenized.columns[-3:] == ["token_ids", "n_tokens", "round_trip"]

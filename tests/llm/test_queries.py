@@ -36,7 +36,8 @@ def test_the_language_model_has_exact_counts_and_beats_them_on_held_out_texts(sp
 
 
 def test_held_out_documents_get_their_language(spark, medium_folder, database):
-    found = queries.language_id(spark, medium_folder).toPandas().merge(database.table("documents").df()).query("held_out")
+    found = queries.language_id(spark, medium_folder).toPandas().query("held_out")
+    found = found.merge(database.table("documents").df())
     assert len(found) > 250 and (found.lang_pred == found.lang).mean() > 0.98 and found.ambiguous.mean() < 0.01
 
 
