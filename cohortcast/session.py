@@ -8,6 +8,8 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+LOCAL_MASTER = re.compile(r"local(\[.*\])?")
+
 DEFAULTS = {
     # One run or version can hold a large part of a table: split it even if that costs a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -38,14 +40,19 @@ LOCAL_DEFAULTS = {
 # These can be set only when a session starts.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Spark describes a plan anew after every stage, even without a UI to show it.
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# A local session runs its tasks in this JVM, for which throughput matters and pauses do not.
+LOCAL_STARTUP_SETTINGS = {"spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m"}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """The running session, or a new one with ``settings``, with the library's defaults filled in."""
-    builder = SparkSession.builder.appName("cohortcast").config(map={**STARTUP_SETTINGS, **(settings or {})})
+    startup = STARTUP_SETTINGS | (LOCAL_STARTUP_SETTINGS if LOCAL_MASTER.fullmatch(master or "") else {})
+    builder = SparkSession.builder.appName("cohortcast").config(map={**startup, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
     apply_defaults(spark)
     return spark
@@ -60,7 +67,7 @@ def apply_defaults(spark: SparkSession) -> None:
 
 
 def is_local(spark: SparkSession) -> bool:
-    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+    return LOCAL_MASTER.fullmatch(spark.sparkContext.master) is not None
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

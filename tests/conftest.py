@@ -14,11 +14,9 @@ from tests.tables import Tables
 # The tests run thousands of tiny jobs, which these settings start faster.
 SETTINGS = {
     "spark.driver.memory": "6g",
-    "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     "spark.buffer.pageSize": "2m",
     "spark.sql.shuffle.partitions": "3",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.ui.explainMode": "simple",
     # No result may depend on the session's zone, so the tests use an awkward one.
     "spark.sql.session.timeZone": "Asia/Kathmandu",
 }
