@@ -1,7 +1,11 @@
 """Preparing text corpora for language-model training: extraction, filtering, deduplication and tokenization.
 
 Operators take a DataFrame of documents, of which they read ``text`` and, where they compare documents,
-the integer ``doc_id``. A column that an operator adds replaces an input column of the same name.
+the integer ``doc_id``. Each says what it makes of nulls, empty texts, ties and repeated rows. For all of them:
+
+- A text of any length is processed whole.
+- No rows give no rows.
+- Other columns, null or not, have no effect. One that has the name of an added column is replaced by it.
 """
 
 import sys

@@ -78,7 +78,8 @@ def encode(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """Add the ``token_ids`` of each whole text, with their ``token_starts`` and ``token_ends``.
 
     Offsets count code points from 0 and exclude the end. Tokens that share the bytes of one character all cover
-    that character. A null or empty text has no tokens. Rows are encoded one by one, whatever their ids.
+    that character. A null or empty text has no tokens. Rows are encoded one by one, whatever their ids, so no
+    rows give no rows. The new columns replace any of the same names.
     """
     codec = Codec(tokenizer)
 

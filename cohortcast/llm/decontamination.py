@@ -40,6 +40,7 @@ def find_contamination(
 
     A null text has no words, as a document or as an item, and an empty benchmark hits nothing. Rows are judged one
     by one, whatever their ids. Items that share an id are listed once; an item without one hits but is not listed.
+    No rows give no rows. The new columns replace any of the same names.
     """
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), whole_text().alias("item_text"))
     size = items.agg(F.sum(F.octet_length(F.concat_ws("", *items.columns)) + ITEM_BYTES)).first()[0] or 0

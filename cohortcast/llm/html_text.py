@@ -16,7 +16,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
     footers are visible, so they stay; removing repeated lines deals with them later.
 
     A null or empty page has an empty text. The title is null where a page has none. Broken markup is repaired and
-    never fails a job. Rows are rendered one by one, without a shuffle, whatever their ids.
+    never fails a job. Rows are rendered one by one, without a shuffle, whatever their ids, so no rows give no
+    rows. The new columns replace any of the same names.
     """
     extracted = with_computed(pages, whole_text("html"), "title string, text string", _extract)
     return extracted.withColumn("n_chars", F.length("text").cast("long"))

@@ -8,7 +8,8 @@ to the text later. It is compressed word by word: each entry stands for ``fill``
 stay, and then one word of literal ``bits``, the lowest first. Lines beyond the last entry stay.
 
 A null or empty text is one empty line. Rows that share a ``doc_id`` take no lines from each other, so repeated
-rows get the same result. Rows without an id count as one document that comes after all others.
+rows get the same result. Rows without an id count as one document that comes after all others. No rows
+give no rows, and the new columns replace any of the same names.
 """
 
 from string import ascii_lowercase, ascii_uppercase, whitespace

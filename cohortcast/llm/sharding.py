@@ -22,7 +22,7 @@ def assign_shards(docs: DataFrame, shards: int) -> DataFrame:
     Texts are read once and never shuffled.
 
     A null text has no bytes. Rows without an id come last, and rows that share one are ordered by checksum and
-    size. Each repeated row gets a slot of its own. No rows give no rows.
+    size. Each repeated row gets a slot of its own. No rows give no rows, and other columns are not read.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")

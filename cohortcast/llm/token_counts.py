@@ -84,7 +84,8 @@ def count_tokens(docs: DataFrame, merges: MergeTable, limit: int = CONTEXT_TOKEN
     """Add each whole text's ``n_bytes`` and ``n_tokens``, and whether it is ``over_limit``.
 
     As in the tokenizers library, a special string inside a text is one token and parts the text around it. A null
-    or empty text has no bytes and no tokens. Rows are counted one by one, whatever their ids.
+    or empty text has no bytes and no tokens. Rows are counted one by one, whatever their ids, so no rows give
+    no rows. The new columns replace any of the same names.
     """
     tokens_of = ChunkMemo(merges.count)
     any_special = "|".join(rf"\Q{special}\E" for special in merges.specials) or NO_MATCH
