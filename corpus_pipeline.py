@@ -1,7 +1,9 @@
 """From raw documents to tokenized training text.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of the input tables. All but
-the last return the columns that they were given. No documents give no documents, at every stage.
+the last return the columns that they were given, whatever their names. Texts of any length are processed whole, and
+no documents give no documents. Rows without an id come after all others. Repeated rows share their fate until the
+third stage keeps one of them.
 """
 
 import argparse
@@ -23,12 +25,18 @@ from cohortcast.sources.workspace import clearing_up, work_folder
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the texts that are null, have no letter, or lie between two of the languages that the labels teach."""
+    """Drop the texts that are null, have no letter, or lie between two of the languages that the labels teach.
+
+    A row without a label is judged like any other. Without any labels, every text that has a letter stays.
+    """
     return identify_languages(_set_aside(docs), fit_languages(docs)).where("NOT rejected").select("row.*")
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the lines that an earlier document holds, and drop a document if that leaves it only white space."""
+    """Cut the lines that an earlier document holds, and drop a document if that leaves it only white space.
+
+    ``n_chars`` follows a text that was cut. Null and empty texts pass unchanged.
+    """
     cut = drop_repeated_lines(_set_aside(docs)).where((F.col("n_dropped") == 0) | F.col("text").rlike(r"\S"))
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
@@ -38,18 +46,27 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of the documents that are linked by sharing 80% of their five-word shingles."""
+    """Keep the first of the documents that are linked by sharing 80% of their five-word shingles.
+
+    Null and empty texts are linked with nothing, and stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have at least 5% of their words in passages of the benchmark."""
+    """Drop the documents that have at least 5% of their words in passages of the benchmark.
+
+    Null and empty texts stay, and so does everything if the benchmark is empty.
+    """
     judged = find_contamination(_set_aside(docs), read_table(spark, sf_dir, "benchmark"))
     return judged.where("NOT contaminated").select("row.*")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Add ``token_ids``, ``n_tokens``, and whether decoding the ids gives the text back, as ``round_trip``."""
+    """Add ``token_ids``, ``n_tokens``, and whether decoding the ids gives the text back, as ``round_trip``.
+
+    Null and empty texts have no tokens. The new columns replace any of the same names.
+    """
     tokenizer = bpe.load_ranks(vocabulary_file(RANK_FILE, tokenizer_dir))
     intact = F.col("decoded_bytes") == whole_text().cast("binary")
     checks = {"n_tokens": F.size("token_ids").cast("long"), "round_trip": intact}
