@@ -173,7 +173,7 @@ def test_a_restarted_combined_run_skips_its_finished_stage(spark, hamlet, store,
     monkeypatch.setattr(combined, "save_projection", fail)
     assert combined.run_combined(inputs, store, dem_id=1, econ_id=1, end_yr=2011) == 1
     assert rows_of(store.read("emp_summary"), "run_id", "yr", "labor_force") == [(1, 2010, None), (1, 2011, 45)]
-    assert rows_of(store.read("finished_stages")) == [(1, "demography"), (1, "economy")]
+    assert rows_of(store.read("finished_stages")) == [(1, "demography", 2011, 2011), (1, "economy", 2011, 2011)]
 
 
 def test_a_combined_run_refuses_years_that_cannot_be_projected(spark, hamlet, store):
