@@ -8,6 +8,9 @@
    work. Only nodes that this leaves outside its largest component, and that could still have a link, meet all others.
 """
 
+import math
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -15,15 +18,20 @@ from pyspark.sql import functions as F
 
 from cohortcast.llm.components import connected_components
 from cohortcast.llm.documents import KEY, LAST_ID, join_by_key, key_columns, whole_text, with_computed
-from cohortcast.llm.hot_keys import splittable, with_first_holder
+from cohortcast.llm.hot_keys import with_first_holder
 from cohortcast.llm.minhash import CHUNKS, SYMBOLS, Similarity, index_keys, set_digests, shingle_sets, signatures
 from cohortcast.llm.ragged import Ragged
+from cohortcast.llm.words import mix
+from cohortcast.operators.skew import splittable
 from cohortcast.sources.workspace import materialize
 
 # A block holds about this much text or this many nodes, and a tile up to two blocks.
 BLOCK_BYTES, BLOCK_NODES = 1 << 21, 512
 # The first pass gains nothing from large blocks.
 FIRST_BLOCK_NODES = 64
+TYPICAL_BLOCKS = 4
+# The text whose shingles one task counts.
+PART_BYTES = 1 << 22
 DIGEST = ["digest_high", "digest_low"]
 
 
@@ -123,33 +131,51 @@ def _links(members: DataFrame, similarity: Similarity, block_nodes: int) -> Data
     centres = centres.withColumn("tile", F.expr("explode(sequence(0, blocks - 1))"))
     links = materialize(_confirm(first_pass.unionByName(centres), similarity), "first-links")
     crowded = crowded.drop("root").join(links, ["hood", "node"], "left").withColumn("root", F.coalesce("root", "node"))
-    divided = materialize(crowded.groupBy("hood").agg(F.expr("min(root) < max(root) AS open")).where("open"), "divided")
-    if divided.isEmpty():
+    divided = crowded.groupBy("hood").agg(F.expr("min(root) < max(root) AS open"), F.sum("n_bytes").alias("n_bytes"))
+    divided = materialize(divided.where("open"), "divided")
+    if not (text_bytes := divided.agg(F.sum("n_bytes")).first()[0]):
         return links
-    doubtful = materialize(_without_loners(crowded.join(divided, "hood", "left_semi"), similarity), "doubtful")
+    doubtful = _without_loners(crowded.join(divided, "hood", "left_semi"), similarity, text_bytes)
+    doubtful = materialize(doubtful, "doubtful")
     second_pass = _remaining_tiles(doubtful.withColumns({"share": _share_of_block(block_nodes), "leads": F.lit(False)}))
     return links.union(_confirm(second_pass, similarity))
 
 
-def _without_loners(members: DataFrame, similarity: Similarity) -> DataFrame:
+def _without_loners(members: DataFrame, similarity: Similarity, text_bytes: int) -> DataFrame:
     """Leave out the nodes with so many shingles that no neighbour has that they can be linked with none.
 
-    This disperses, in linear work and without losing a link, a crowd that only has a long passage in common.
+    This disperses, in linear work and without losing a link, a crowd that only has a long passage in common. Each
+    batch counts its own shingles first, and sends the counts on in parcels to parts of bounded size.
     """
-
-    def shingles_of(texts: pa.Array) -> tuple:
-        sets = shingle_sets(texts, similarity.shingle_words)
-        return sets.lengths, sets.holding(sets.values.view(np.int64)).to_lists()
-
+    parts = math.ceil(text_bytes / PART_BYTES)
+
+    def count_in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = shingle_sets(batch["text"], similarity.shingle_words)
+            holders = batch.select(["hood", "node"]).append_column("size", pa.array(sets.lengths))
+            in_hood = sets.values ^ mix(batch["hood"].to_numpy().view(np.uint64)).repeat(sets.lengths)
+            shingles, first, counts = np.unique(in_hood.view(np.int64), return_index=True, return_counts=True)
+            columns = [*holders.take(sets.rows_at(first)).columns, shingles, counts == 1]
+            entries = pa.StructArray.from_arrays(columns, [*holders.column_names, "shingle", "once"])
+            numbers, starts = np.unique((shingles >> 32) * parts >> 32, return_index=True)
+            parcels = pa.ListArray.from_arrays(pa.array([*starts, len(entries)], pa.int32()), entries)
+            yield pa.record_batch({"part": numbers, "parcel": parcels})
+
+    def count_unshared(part: pa.Table) -> pa.Table:
+        entries = pa.Table.from_struct_array(part["parcel"].combine_chunks().flatten())
+        _, first, counts = np.unique(entries["shingle"], return_index=True, return_counts=True)
+        unshared = entries.take(first[(counts == 1) & entries["once"].to_numpy()[first]])
+        return unshared.group_by(["hood", "node", "size"], use_threads=False).aggregate([([], "count_all")])
+
+    entry = "hood long, node long, size long, shingle long, once boolean"
     loners = (
-        with_computed(members, F.col("text"), "size long, shingles array<long>", shingles_of)
-        .select("hood", "node", "size", F.explode("shingles").alias("shingle"))
-        .groupBy("hood", "shingle")
-        .agg(F.count("*").alias("holders"), F.min("node").alias("node"), F.min("size").alias("size"))
-        .where("holders = 1")
+        members.select("hood", "node", "text")
+        .mapInArrow(count_in_batches, f"part long, parcel array<struct<{entry}>>")
+        .groupBy("part")
+        .applyInArrow(count_unshared, "hood long, node long, size long, count_all long")
         .groupBy("hood", "node", "size")
-        .count()
-        .where(f"100 * (size - count) < {similarity.percent} * size")
+        .agg(F.sum("count_all").alias("unshared"))
+        .where(f"100 * (size - unshared) < {similarity.percent} * size")
     )
     return members.join(loners, ["hood", "node"], "left_anti")
 
@@ -163,16 +189,12 @@ def _share_of_block(nodes: float) -> Column:
 
 
 def _centres(members: DataFrame) -> DataFrame:
-    """The node of each neighbourhood that has the most of its commonest chunks: of edited copies, the original."""
-    chunks = members.select("hood", F.posexplode("signature").alias("place", "chunk"))
-    typical = (
-        chunks.groupBy("hood", "place", "chunk")
-        .count()
-        .groupBy("hood", "place")
-        .agg(F.expr("max(struct(count, chunk)).chunk AS chunk"))
-        .groupBy("hood")
-        .agg(F.collect_list("chunk").alias("typical"))
-    )
+    """The node of each neighbourhood that has the most of its commonest chunks: of edited copies, the original.
+
+    A few blocks tell which chunks are common. The choice decides how much the first pass settles, never a result.
+    """
+    commonest = F.array(*[F.mode(F.col("signature")[place], deterministic=True) for place in range(CHUNKS)])
+    typical = members.where(_block_of("blocks") < TYPICAL_BLOCKS).groupBy("hood").agg(commonest.alias("typical"))
     likeness = F.size(F.array_intersect("signature", "typical"))
     compared = members.join(splittable(typical), "hood").groupBy("hood")
     return materialize(compared.agg(F.max(F.struct(likeness, "node"))["node"].alias("node")), "centres")
