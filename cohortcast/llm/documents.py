@@ -1,5 +1,6 @@
 """What the operators share: reading documents, telling them apart, and adding columns to them."""
 
+import gc
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -68,12 +69,16 @@ def with_computed(rows: DataFrame, source: Column, schema: str, kernel: Kernel,
         settings.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
     fields = list(to_arrow_type(result))
 
+    def as_struct(piece: pa.Array) -> pa.Array:
+        columns = [pa.array(column).cast(field.type) for column, field in zip(kernel(piece), fields)]
+        return pa.StructArray.from_arrays(columns, fields=fields)
+
     @F.arrow_udf(result)
     def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        _return_free_memory(collect=True)
         for batch in batches:
-            for piece in pieces(batch, budget):
-                columns = [pa.array(column).cast(field.type) for column, field in zip(kernel(piece), fields)]
-                yield pa.StructArray.from_arrays(columns, fields=fields)
+            yield from map(as_struct, pieces(batch, budget))
+            _return_free_memory()
 
     # The mark only stops the optimizer from copying the call into a later filter, and so running it twice.
     packed = _unused_name(rows)
@@ -85,6 +90,17 @@ def pieces(batch: pa.Array, budget: int) -> Iterator[pa.Array]:
     return (batch[run] for run in slices_within(_sizes(batch), budget))
 
 
+def _return_free_memory(collect: bool = False) -> None:
+    """Workers are reused, and would each hold on to the most that NumPy and that Arrow ever needed.
+
+    With both on the system's allocator they share what is free, and the rest can be given back.
+    """
+    if collect:
+        gc.collect()
+    pa.set_memory_pool(pa.system_memory_pool())
+    pa.system_memory_pool().release_unused()
+
+
 def _sizes(batch: pa.Array) -> np.ndarray:
     if pa.types.is_struct(batch.type):
         return sum(_sizes(field) for field in batch.flatten())
