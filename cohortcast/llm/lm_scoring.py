@@ -10,6 +10,7 @@ import copy
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,7 @@ ENDINGS = 256
 # Words are sent to every task only up to this size, which bounds that list in bytes.
 LONGEST_LISTED_WORD = 48
 BANDS_PER_DOUBLING = 16
-BATCH_BYTES = 1 << 22
+BATCH_BYTES, BATCHES_PER_TALLY = 1 << 22, 8
 # A small corpus is learned in smaller steps, so that it gives about this many.
 WANTED_STEPS, MOST_STEP_TOKENS = 1000, 4096
 
@@ -59,11 +60,13 @@ class Lexicon:
     symbols: np.ndarray
     masses: np.ndarray
 
-    def look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each word's symbol, and its count if it is listed here or else 0."""
-        places = pc.index_in(words, self.words).fill_null(len(self.words)).to_numpy()
-        symbols = self.symbols[np.where(places < self.own, places, self.own + _endings(words))]
-        return symbols, np.append(self.counts, 0)[places]
+    def symbols_of(self, words: pa.Array) -> np.ndarray:
+        places = pc.index_in(words, self.words[: self.own]).fill_null(-1).to_numpy()
+        return self.symbols[np.where(places < 0, self.own + _endings(words), places)]
+
+    def counts_of(self, words: pa.Array) -> np.ndarray:
+        """Each word's count if it is listed here, or else 0."""
+        return np.append(self.counts, 0)[pc.index_in(words, self.words).fill_null(-1).to_numpy()]
 
 
 @dataclass(frozen=True)
@@ -110,7 +113,7 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     def score_batch(texts: pa.Array) -> tuple:
         words, tokens = _tokenize(texts)
-        symbols, counts = lexicon.look_up(words)
+        symbols, counts = lexicon.symbols_of(words), lexicon.counts_of(words)
         symbols, unlisted = tokens.holding(symbols[tokens.values]), tokens.where((counts == 0)[tokens.values])
         logs = network.log_probabilities(network.contexts(symbols), symbols.values) / math.log(10)
         return (
@@ -127,7 +130,7 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     partly = materialize(partly.drop("text").withColumn("row", F.monotonically_increasing_id()), "partial-scores")
     joined = (
         partly.select("row", F.explode("unlisted").alias("word"))
-        .join(model.counts, "word")
+        .join(model.counts.hint("shuffle_hash"), "word")
         .groupBy("row")
         .agg(F.count("*").alias("n_joined"), F.sum(F.log10(1 + F.col("count") / SMOOTHING)).alias("joined_gain"))
     )
@@ -154,6 +157,10 @@ def _tokenize(texts: pa.Array) -> tuple[pa.Array, Ragged]:
     return tokens.dictionary, Ragged(numbers, offsets_of(pc.list_value_length(lists).to_numpy()))
 
 
+def _tokenized(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, Ragged]]:
+    return (_tokenize(texts) for batch in batches for texts in pieces(batch["text"], BATCH_BYTES))
+
+
 def _endings(words: pa.Array) -> np.ndarray:
     """A hash of the last two bytes of each word."""
     spelling = Ragged.of_bytes(words)
@@ -163,9 +170,16 @@ def _endings(words: pa.Array) -> np.ndarray:
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for words, tokens in map(_tokenize, pieces(batch["text"], BATCH_BYTES)):
-            yield pa.record_batch({"word": words, "ending": _endings(words), "count": np.bincount(tokens.values)})
+    """Counts by word. Those of several batches are added up here, where that is cheaper than in Spark."""
+
+    def totals(tallies: list[pa.Table]) -> list[pa.RecordBatch]:
+        summed = pa.concat_tables(tallies).group_by("word", use_threads=False).aggregate([("count", "sum")])
+        words = summed["word"].combine_chunks()
+        return pa.table({"word": words, "ending": _endings(words), "count": summed["count_sum"]}).to_batches()
+
+    tallies = (pa.table({"word": words, "count": np.bincount(tokens.values)}) for words, tokens in _tokenized(batches))
+    while some := list(islice(tallies, BATCHES_PER_TALLY)):
+        yield from totals(some)
 
 
 def _lexicon(counts: DataFrame, tokens: np.ndarray, distinct: np.ndarray, settings: Settings) -> Lexicon:
@@ -204,10 +218,9 @@ def _train_round(
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trainer = Trainer(copy.deepcopy(network), step_tokens, learning_rate, [turn, TaskContext.get().partitionId()])
         seen = 0
-        for batch in batches:
-            for words, tokens in map(_tokenize, pieces(batch["text"], BATCH_BYTES)):
-                trainer.learn(tokens.holding(lexicon.look_up(words)[0][tokens.values]))
-                seen += len(tokens.values)
+        for words, tokens in _tokenized(batches):
+            trainer.learn(tokens.holding(lexicon.symbols_of(words)[tokens.values]))
+            seen += len(tokens.values)
         if seen:
             rows = np.arange(len(network.weights))
             yield pa.record_batch([rows, np.full_like(rows, seen), *trainer.model.weights.T], ["row", "seen", *columns])

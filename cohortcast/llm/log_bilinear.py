@@ -27,6 +27,8 @@ class LogBilinear:
     """
 
     def __init__(self, masses: np.ndarray, dimensions: int, context: int):
+        if dimensions % 2:
+            raise ValueError("the number of dimensions must be even")
         self.symbols, self.context, self.prior = len(masses), context, masses / masses.sum()
         # Equal shares of the square roots put frequent symbols in small classes, where most tokens are cheap.
         roots = np.sqrt(self.prior)
@@ -76,11 +78,13 @@ class LogBilinear:
         as_classes = self.symbols + self.class_of[targets], self.symbols + self.class_of[noise]
         for true_rows, noise_rows in ((targets, noise), as_classes):
             true_vectors, noise_vectors = self.weights.take(true_rows, axis=0), self.weights.take(noise_rows, axis=0)
-            missed = 1 - _chance_of_data(np.einsum("td,td->t", predicted, true_vectors), noise.shape[1])[:, None]
-            fooled = _chance_of_data(grouped @ noise_vectors.swapaxes(1, 2), noise.shape[1])
-            pull += missed * true_vectors - (fooled @ noise_vectors).reshape(predicted.shape)
+            missed = 1 - _chance_of_data(np.einsum("td,td->t", predicted, true_vectors), noise.shape[1])
+            missed = missed.repeat(predicted.shape[1]).reshape(predicted.shape)
+            fooled = -_chance_of_data(noise_vectors @ grouped.swapaxes(1, 2), noise.shape[1])
+            pull += missed * true_vectors
+            pull += (fooled.swapaxes(1, 2) @ noise_vectors).reshape(predicted.shape)
             _add_rows(gradient, true_rows, missed * predicted)
-            _add_rows(gradient, noise_rows, -(fooled.swapaxes(1, 2) @ grouped))
+            _add_rows(gradient, noise_rows, fooled @ grouped)
         _add_rows(gradient, contexts, pull @ positions.T)
         gradient[self.position_rows] = inputs.T @ pull / len(targets)
         return gradient
@@ -120,9 +124,13 @@ def _chance_of_data(products: np.ndarray, noise_samples: int) -> np.ndarray:
 
 
 def _add_rows(table: np.ndarray, rows: np.ndarray, vectors: np.ndarray) -> None:
-    """Add vectors to rows that may repeat. NumPy does this far faster on flat arrays."""
-    cells = rows.reshape(-1, 1) * table.shape[1] + np.arange(table.shape[1])
-    np.add.at(table.reshape(-1), cells.reshape(-1), vectors.reshape(-1))
+    """Add vectors to rows that may repeat. NumPy is fast at this only along one axis, and by the element.
+
+    So it is done column by column, with two numbers in each complex element.
+    """
+    pair, rows = np.result_type(table.dtype, np.complex64), rows.reshape(-1)
+    for column, values in zip(table.view(pair).T, vectors.reshape(len(rows), -1).view(pair).T):
+        np.add.at(column, rows, values)
 
 
 def _log_softmax(predicted: np.ndarray, vectors: np.ndarray, prior: np.ndarray, chosen: np.ndarray) -> np.ndarray:

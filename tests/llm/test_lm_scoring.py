@@ -40,14 +40,15 @@ def network() -> LogBilinear:
 
 def test_scores_equal_those_worked_out_token_by_token(spark, model, training_texts):
     counts = Counter(token for text in training_texts for token in [*spaced_words(text), ""])
-    texts = [*AWKWARD_TEXTS, *training_texts[:20], "never seen ONE", " ".join(random_words(random.Random(3), 99_999, 400))]
+    long = " ".join(random_words(random.Random(3), 99_999, 400))
+    texts = [*AWKWARD_TEXTS, *training_texts[:20], "never seen ONE", long]
     scored = rows_of(score_documents(documents(spark, texts), model))
     assert (model.train_tokens, model.distinct_tokens) == (counts.total(), len(counts))
     assert model.lexicon.masses.sum() == pytest.approx(counts.total() + 0.1 * (len(counts) + ENDINGS))
     for text, (_, n_tokens, n_known, base_score, score, perplexity) in zip(texts, scored, strict=True):
         tokens = [*spaced_words(text), ""]
         smoothed = np.array([counts[token] + 0.1 for token in tokens])
-        symbols, _ = model.lexicon.look_up(pa.array(tokens))
+        symbols = model.lexicon.symbols_of(pa.array(tokens))
         contexts = model.network.contexts(Ragged(symbols, np.array([0, len(tokens)])))
         chances = np.exp(model.network.log_probabilities(contexts, symbols)) * smoothed / model.lexicon.masses[symbols]
         assert (n_tokens, n_known) == (len(tokens), sum(token in counts for token in tokens))
