@@ -54,7 +54,8 @@ class DigestIndex:
 
     def append(self, groups: DataFrame) -> None:
         """Add the unseen ones of distinct ``digest`` and ``keep_id`` rows. Doing so again adds nothing."""
-        self.unseen(groups.select("digest", "keep_id")).write.insertInto(self._table)
+        # Unless the groups are written first, Spark joins before it groups, and shuffles every copy of a text.
+        self.unseen(materialize(groups.select("digest", "keep_id"), "delivery")).write.insertInto(self._table)
 
     def _merge_join(self, groups: DataFrame, how: str) -> DataFrame:
         return groups.repartition(self.buckets, "digest").join(self.entries().hint("merge"), "digest", how)
