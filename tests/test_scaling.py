@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from cohortcast import Inputs
+from cohortcast.operators import edits
 from cohortcast.operators.assumptions import Assumptions
 from cohortcast.operators.civilians import civilian_cells, population_by_band
 from cohortcast.operators.employment import economy_by_year
@@ -37,3 +38,17 @@ def test_cells_and_bands_are_shuffled_once_on_their_way_to_the_economy(cluster,
     shuffles = shuffle_keys(years)
     assert {"econ_id", "yr"} in shuffles and not any("run_id" in keys for keys in shuffles)
     assert rows_of(years, "labor_force", "unemployed", "mil_gc_pop", "mil_hh_pop") == [(800, 40, 50, 100)]
+
+
+@pytest.mark.parametrize(("group_edits", "shuffles"), [(100, 1), (2, 2)])
+def test_stored_cells_reach_their_folders_in_one_shuffle_unless_crowded(
+    spark, tables, store, monkeypatch, group_edits, shuffles
+):
+    monkeypatch.setattr(edits, "GROUP_EDITS", group_edits)
+    for run_id, persons, age in [(1, 5, 30), (1, None, 30), (1, 6, None), (5000, 7, 30)]:
+        tables.add("run_population", run_id=run_id, persons=persons, age=age)
+    cells = Inputs.from_folder(spark, tables.write()).stored_cells(gathered=True)
+    assert len(shuffle_keys(cells)) == shuffles
+    store.table("population").replace(cells, ["run_id"], gathered=True)
+    assert rows_of(store.read("population", run_id=1), "persons") == [(None,)]
+    assert rows_of(store.read("population", run_id=5000), "persons") == [(7,)]
