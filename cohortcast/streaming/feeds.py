@@ -17,7 +17,7 @@ from cohortcast.session import side_by_side
 from cohortcast.sources.inputs import Inputs
 from cohortcast.sources.results import ResultStore
 from cohortcast.sources.schemas import INPUT_SCHEMAS
-from cohortcast.sources.workspace import clearing_up, work_folder
+from cohortcast.sources.workspace import clearing_up, materialize, work_folder
 
 BYTES_PER_BATCH = 64 * 2**30
 # Every batch adds a load to its tables; beyond this many, the recent ones are merged.
@@ -70,6 +70,10 @@ def keep_summary(
     """
 
     def save(batch: DataFrame) -> None:
+        # A stream with state runs without adaptive execution, and Spark then ignores the hint that gathers
+        # rows by folder. Every task would write a file to every folder.
+        if batch.sparkSession.conf.get("spark.sql.adaptive.enabled") == "false":
+            batch = materialize(batch, "batch", store.spark)
         touched = store.table(history).append(batch).select(*group)
         summary = summarize(store.table(history).read_matching(touched))
         store.table(table).replace(summary, key or group, scope=None if key else touched)

@@ -89,3 +89,11 @@ def test_a_batch_and_its_merge_skip_the_history_of_other_runs(deliver, tables, s
         deliver(runs.keep_run_totals, run_population=[tables.add("run_population", persons=persons)] * 3)
     assert rows_of(store.read("run_totals"), "run_id", "persons") == [(1, 4), (5000, 2)]
     assert rows_of(store.read("cell_edits", run_id=1), "persons") == [(4,)]
+
+
+def test_a_batch_of_a_stream_with_state_adds_one_file_to_a_small_folder(deliver, tables, store):
+    rows = [tables.add("run_population", run_id=first + run) for first in (0, 5000) for run in range(20)]
+    deliver(runs.keep_export_sessions, run_population=rows)
+    files = Path(store.folder).glob("slot_deliveries/rows/**/*.parquet")
+    assert sorted(file.parent.name for file in files) == ["block=0", "block=4"]
+    assert rows_of(store.read("export_sessions"), "row_count") == [(1,)] * 40
