@@ -11,7 +11,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortcast.domain import SCENARIO_REGION
+from cohortcast.domain import BASE_REGION
 from cohortcast.operators import projection
 from cohortcast.operators.demography import with_quarters_ratio
 from cohortcast.operators.scenarios import each_scenario_year, runnable_scenarios, scenario_cells
@@ -44,7 +44,8 @@ class ResumableForecast:
         if new.isEmpty():
             return
         base_yr = F.col("start_yr") - 1
-        cells = with_quarters_ratio(scenario_cells(self._inputs, new), SCENARIO_REGION)
+        base = with_quarters_ratio(self._inputs.base_cells(together=projection.BASE_LADDER), BASE_REGION)
+        cells = scenario_cells(self._inputs, new, base)
         self.save(cells.fillna(0, ["persons", "households"]).withColumn("yr", base_yr), new.withColumn("yr", base_yr))
 
     def advance(self, years: int) -> bool:

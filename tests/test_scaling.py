@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
-from cohortcast import Inputs
+from cohortcast import Inputs, ResultStore
 from cohortcast.operators import edits
 from cohortcast.operators.assumptions import Assumptions
 from cohortcast.operators.civilians import civilian_cells, population_by_band
@@ -52,3 +52,11 @@ def test_stored_cells_reach_their_folders_in_one_shuffle_unless_crowded(
     store.table("population").replace(cells, ["run_id"], gathered=True)
     assert rows_of(store.read("population", run_id=1), "persons") == [(None,)]
     assert rows_of(store.read("population", run_id=5000), "persons") == [(7,)]
+
+
+def test_a_table_with_a_replaced_year_is_read_without_shuffling_its_rows(cluster, tmp_path):
+    years = ResultStore(cluster, str(tmp_path)).table("finished_years")
+    years.append(cluster.range(2011, 2014).selectExpr("1 AS dem_id", "id AS yr"))
+    years.replace(cluster.range(2012, 2013).selectExpr("1 AS dem_id", "id AS yr"), ["dem_id", "yr"])
+    assert "SortMergeJoin" not in years.read()._jdf.queryExecution().executedPlan().toString()
+    assert rows_of(years.read(), "yr") == [(2011,), (2012,), (2013,)]
