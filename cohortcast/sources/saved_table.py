@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cohortcast.operators.skew import FILTER_VALUES, broadcast_if_short, fits_broadcast
+from cohortcast.operators.skew import FILTER_VALUES, fits_broadcast, sieve
 from cohortcast.sources.workspace import Folder
 
 # 2 ** 10 consecutive ids share a folder.
@@ -37,7 +37,10 @@ def _without_replaced(rows: DataFrame, replaced: DataFrame, key: Sequence[str])
         return some.join(last, list(key), "left").where("load >= coalesce(replaced_in, 0)").drop("replaced_in")
 
     last_loads = replaced.groupBy(*key).agg(F.max("load").alias("replaced_in"))
-    return still_valid(rows, F.broadcast(last_loads) if fits_broadcast(replaced) else last_loads)
+    if fits_broadcast(replaced):
+        return still_valid(rows, F.broadcast(last_loads))
+    doubtful, untouched = sieve(rows, replaced.select(*key))
+    return untouched.unionByName(still_valid(doubtful, last_loads))
 
 
 class Load(NamedTuple):
@@ -100,7 +103,12 @@ class SavedTable:
         """The rows that agree with some row of ``keys`` in all of its columns."""
         if not self.exists():
             return self._empty()
-        return self.read_around(keys).join(broadcast_if_short(keys.distinct()), keys.columns, "left_semi")
+        rows, wanted = self.read_around(keys), keys.distinct()
+        if fits_broadcast(wanted):
+            return rows.join(F.broadcast(wanted), keys.columns, "left_semi")
+        likely, _ = sieve(rows, keys)
+        # Spark would move a semi join ahead of the sieve.
+        return likely.join(wanted, keys.columns)
 
     def gather(self, rows: DataFrame) -> DataFrame:
         """Shuffle rows to their folders: a small folder goes to one task, and a large one to many."""

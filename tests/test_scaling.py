@@ -6,13 +6,14 @@ import pytest
 from pyspark.sql import DataFrame
 
 from cohortcast import Inputs, ResultStore
-from cohortcast.operators import edits
+from cohortcast.jobs.loading import merge_quarterly_loads
+from cohortcast.operators import edits, skew
 from cohortcast.operators.assumptions import Assumptions
 from cohortcast.operators.civilians import civilian_cells, population_by_band
 from cohortcast.operators.employment import economy_by_year
 from cohortcast.operators.scenarios import linked_runs
 from tests.comparison import rows_of
-from tests.tables import add_town
+from tests.tables import DECEMBER, add_town
 
 
 @pytest.fixture
@@ -60,3 +61,22 @@ def test_a_table_with_a_replaced_year_is_read_without_shuffling_its_rows(cluster
     years.replace(cluster.range(2012, 2013).selectExpr("1 AS dem_id", "id AS yr"), ["dem_id", "yr"])
     assert "SortMergeJoin" not in years.read()._jdf.queryExecution().executedPlan().toString()
     assert rows_of(years.read(), "yr") == [(2011,), (2012,), (2013,)]
+
+
+def test_a_sieve_holds_back_nearly_all_other_rows_and_loses_none(spark):
+    likely, others = skew.sieve(spark.range(10_000), spark.range(100).selectExpr("int(id) AS id"))
+    passed = {row.id for row in likely.collect()}
+    assert set(range(100)) <= passed and len(passed) < 110
+    assert others.count() == 10_000 - len(passed)
+
+
+def test_a_load_too_long_to_broadcast_is_merged_exactly_through_a_coarse_sieve(spark, tables, store, monkeypatch):
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", 1)
+    monkeypatch.setattr(skew, "SIEVE_WORDS", 1)
+    tables.rate("DEATH", 0.9, age=50, loaded_at=DECEMBER)
+    for age in range(100):
+        tables.rate("DEATH", 0.1, age=age)
+    for age in range(20):
+        tables.rate("DEATH", 0.2, age=age, loaded_at=DECEMBER)
+    rates = merge_quarterly_loads(Inputs.from_folder(spark, tables.write()), store)
+    assert rows_of(rates, "age", "rate") == [(age, 0.2 if age < 20 else 0.1) for age in range(100)]
