@@ -1,7 +1,6 @@
 """Publishing the cells and flows of earlier runs as result tables."""
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,8 +30,14 @@ def export_runs(
         if values is not None:
             chosen &= F.col(name).isin(list(values))
     by = ["run_id", "yr"]
-    save_cells = partial(store.table("population").replace, inputs.stored_cells().where(chosen), by)
-    save_flows = partial(store.replace_from, inputs.stored_flows().where(chosen), _flow_tables, by)
+    inputs = inputs.with_tables({table: inputs.raw(table).where(chosen) for table in ("run_population", "run_flows")})
+
+    def save_cells() -> None:
+        store.table("population").replace(inputs.stored_cells(gathered=True), by, gathered=True)
+
+    def save_flows() -> None:
+        store.replace_from(inputs.stored_flows(gathered=True), _flow_tables, by, gathered=True)
+
     side_by_side(store.spark, [save_cells, save_flows])
 
 

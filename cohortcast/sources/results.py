@@ -163,10 +163,11 @@ class ResultStore:
         derive: Callable[[DataFrame], Mapping[str, DataFrame]],
         by: Sequence[str],
         scope: DataFrame | None = None,
+        gathered: bool = False,
     ) -> dict[str, DataFrame]:
         """Like ``replace``, for the tables that ``derive`` makes of the same ``cells`` of runs and years.
 
-        The cells are computed and shuffled to their folders once for all of the tables.
+        The cells are computed and, unless they come ``gathered``, shuffled to their folders once for all tables.
         """
         population = self.table("population")
 
@@ -174,6 +175,6 @@ class ResultStore:
             return table.replace(rows, by, scope, gathered=table.folders == population.folders)
 
         with clearing_up():
-            tables = derive(materialize(population.gather(cells), "cells"))
+            tables = derive(materialize(cells if gathered else population.gather(cells), "cells"))
             saves = [partial(save, self.table(name), rows) for name, rows in tables.items()]
             return dict(zip(tables, side_by_side(self.spark, saves)))

@@ -3,9 +3,9 @@
 import re
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
-from cohortcast import Inputs, ResultStore
+from cohortcast import Inputs, ResultStore, catalog
 from cohortcast.jobs.loading import merge_quarterly_loads
 from cohortcast.operators import edits, skew
 from cohortcast.operators.assumptions import Assumptions
@@ -80,3 +80,23 @@ def test_a_load_too_long_to_broadcast_is_merged_exactly_through_a_coarse_sieve(s
         tables.rate("DEATH", 0.2, age=age, loaded_at=DECEMBER)
     rates = merge_quarterly_loads(Inputs.from_folder(spark, tables.write()), store)
     assert rows_of(rates, "age", "rate") == [(age, 0.2 if age < 20 else 0.1) for age in range(100)]
+
+
+@pytest.fixture
+def shuffles_of(cluster, tables, monkeypatch):
+    """Run a query over one town, and list the shuffles of its result and of all that it writes."""
+    add_town(tables)
+    tables.add("run_flows", yr=2017, deaths=5, mig_dout=10)
+    written, write = [], DataFrameWriter.parquet
+
+    def record(writer, path):
+        written.extend(shuffle_keys(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return lambda name: shuffle_keys(catalog.queries()[name](cluster, tables.write())) + written
+
+
+def test_an_export_shuffles_cells_and_flows_once(shuffles_of):
+    of_rows = [keys for keys in shuffles_of("run_results_export") if not keys <= {"table_name", "run_id", "yr"}]
+    assert of_rows == [{"run_id", "region_id", "yr"}] * 4
