@@ -4,8 +4,10 @@ import re
 
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import functions as F
 
 from cohortcast import Inputs, ResultStore, catalog
+from cohortcast.functions.arrays import let
 from cohortcast.jobs.loading import merge_quarterly_loads
 from cohortcast.operators import edits, skew
 from cohortcast.operators.assumptions import Assumptions
@@ -100,3 +102,9 @@ def shuffles_of(cluster, tables, monkeypatch):
 def test_an_export_shuffles_cells_and_flows_once(shuffles_of):
     of_rows = [keys for keys in shuffles_of("run_results_export") if not keys <= {"table_name", "run_id", "yr"}]
     assert of_rows == [{"run_id", "region_id", "yr"}] * 4
+
+
+def test_binding_a_value_copies_no_result_and_takes_nulls(spark):
+    doubled = let(F.expr("nullif(id, 0)"), lambda bound: F.coalesce(bound + bound, F.lit(-1)))
+    assert "transform" not in str(doubled)
+    assert rows_of(spark.range(3).select(doubled.alias("doubled"))) == [(-1,), (2,), (4,)]
