@@ -14,6 +14,7 @@ from cohortcast.operators.assumptions import Assumptions
 from cohortcast.operators.civilians import civilian_cells, population_by_band
 from cohortcast.operators.employment import economy_by_year
 from cohortcast.operators.scenarios import linked_runs
+from cohortcast.session import shuffle_partitions, size_tasks
 from tests.comparison import rows_of
 from tests.tables import DECEMBER, add_town
 
@@ -108,3 +109,18 @@ def test_binding_a_value_copies_no_result_and_takes_nulls(spark):
     doubled = let(F.expr("nullif(id, 0)"), lambda bound: F.coalesce(bound + bound, F.lit(-1)))
     assert "transform" not in str(doubled)
     assert rows_of(spark.range(3).select(doubled.alias("doubled"))) == [(-1,), (2,), (4,)]
+
+
+def test_a_large_table_is_read_by_more_tasks(cluster, tables, monkeypatch):
+    monkeypatch.setattr("cohortcast.session.SCAN_TASK_BYTES", 1000)
+    add_town(tables)
+    cells = Inputs.from_folder(cluster, tables.write()).raw("run_population")
+    assert cells.rdd.getNumPartitions() >= (tables.folder / "run_population.parquet").stat().st_size / 1000 > 1
+
+
+def test_shuffles_grow_with_the_largest_table_and_the_users_sizes_stay(cluster):
+    cluster.conf.set("spark.sql.files.maxPartitionBytes", "32m")
+    for megabytes, partitions in [(1, 3), (100, 100), (1000, 1000), (100, 1000)]:
+        size_tasks(cluster, megabytes * 2**20)
+        assert shuffle_partitions(cluster) == partitions
+    assert cluster.conf.get("spark.sql.files.maxPartitionBytes") == "32m"
