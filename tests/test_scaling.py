@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cohortcast import Inputs, ResultStore, catalog
 from cohortcast.functions.arrays import let
 from cohortcast.jobs.loading import merge_quarterly_loads
-from cohortcast.operators import edits, skew
+from cohortcast.operators import edits, ladder, skew
 from cohortcast.operators.assumptions import Assumptions
 from cohortcast.operators.civilians import civilian_cells, population_by_band
 from cohortcast.operators.employment import economy_by_year
@@ -124,3 +124,13 @@ def test_shuffles_grow_with_the_largest_table_and_the_users_sizes_stay(cluster):
         size_tasks(cluster, megabytes * 2**20)
         assert shuffle_partitions(cluster) == partitions
     assert cluster.conf.get("spark.sql.files.maxPartitionBytes") == "32m"
+
+
+def test_what_holds_for_all_years_is_worked_out_once_per_ladder(spark):
+    rungs = "array(struct('F' AS sex, 30 AS age, 1 AS cells, array(0.5) AS schedule)) AS rungs"
+    ladders = spark.range(1).selectExpr("2011 AS start_yr", "2011 AS end_yr", "2050 AS through_yr", rungs)
+    years = ladder.climb(
+        ladders, F.array(F.lit(0.0)), lambda _persons, _rates, draw: ladder.state(F.array(draw)), draw=F.rand(1)
+    )
+    draws = rows_of(years, "after")
+    assert len(draws) == 40 and len(set(draws)) == 1
