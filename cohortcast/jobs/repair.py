@@ -1,11 +1,11 @@
 """The job that repairs the demographic rates, so that forecasts need not fall back on defaults."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortcast.domain import COHORT, MIGRATION_RATES, RATE_KEY, RATE_VERSION
 from cohortcast.functions.labels import first_that_applies
-from cohortcast.operators.edits import current_and_keyless_rows, has_key
+from cohortcast.operators.edits import current_and_keyless_rows, current_rows_in_order, has_key
 from cohortcast.operators.rates import as_rate_type
 from cohortcast.operators.repair import KEPT, repair
 from cohortcast.operators.reshape import spread, stacked, union_all
@@ -25,21 +25,18 @@ def repair_rates(inputs: Inputs, store: ResultStore) -> DataFrame:
     cohort or year of the model, and the rows without a full key.
     """
     migration = as_rate_type(inputs.checked("migration_rates").withColumnRenamed("race", "race_ethn"))
-    tables = zip(RATE_TABLES, (migration, inputs.checked("cohort_rates")), (MIGRATION_RATES, ["rate"]))
-    judged = materialize(union_all(_with_key_problem(*table) for table in tables), "judged-rates")
-
-    is_migration, usable = F.col("table_name") == "migration_rates", judged.where("problem IS NULL")
-    flows = stacked("rate_type", "rate", {flow: flow for flow in MIGRATION_RATES})
-    long_form = usable.where(is_migration).drop("rate_type", "rate").select("*", flows)
-    rates = repair(long_form.unionByName(usable.where(~is_migration)), ["table_name", *RATE_VERSION])
+    tables = list(zip(RATE_TABLES, (migration, inputs.checked("cohort_rates")), (MIGRATION_RATES, ["rate"])))
+    is_migration = F.col("table_name") == "migration_rates"
+    rates = union_all(repair(_usable_rates(*table), ["table_name", *RATE_VERSION]) for table in tables)
     rates = materialize(rates.withColumn("row_id", F.monotonically_increasing_id()), "repaired-rates")
     store.overwrite(
         {
             "repaired_migration_rates": _as_migration_table(rates.where(is_migration)),
-            "repaired_cohort_rates": rates.where(~is_migration),
+            "repaired_cohort_rates": rates.where(~is_migration).sortWithinPartitions("rate_version"),
             "rate_repairs": rates.where(F.col("status") != KEPT),
-            "set_aside_rates": judged.where("problem IS NOT NULL"),
-        }
+            "set_aside_rates": union_all(_set_aside(*table) for table in tables),
+        },
+        gathered=["repaired_cohort_rates"],
     )
     return rates
 
@@ -51,10 +48,23 @@ def with_repaired_rates(inputs: Inputs, store: ResultStore) -> Inputs:
     return inputs.with_tables({table: store.read(f"repaired_{table}") for table in RATE_TABLES})
 
 
-def _with_key_problem(table: str, edits: DataFrame, values: list[str]) -> DataFrame:
-    problem = first_that_applies({"null_key": ~has_key(RATE_KEY), **rate_key_rules()})
-    rows = current_and_keyless_rows(edits, RATE_KEY, [*values, "loaded_at"])
-    return rows.withColumns({"table_name": F.lit(table), "problem": problem})
+def _key_problem() -> Column:
+    return first_that_applies({"null_key": ~has_key(RATE_KEY), **rate_key_rules()})
+
+
+def _usable_rates(table: str, edits: DataFrame, values: list[str]) -> DataFrame:
+    """The current rates with valid keys, in long form. Their one shuffle also serves the repair and the saving."""
+    is_long = table == "cohort_rates"
+    version = ["rate_version", "rate_type"] if is_long else ["rate_version"]
+    rates = current_rows_in_order(edits.where(_key_problem().isNull()), version, RATE_KEY, [*values, "loaded_at"])
+    if not is_long:
+        rates = rates.drop("rate_type").select("*", stacked("rate_type", "rate", {flow: flow for flow in values}))
+    return rates.withColumn("table_name", F.lit(table))
+
+
+def _set_aside(table: str, edits: DataFrame, values: list[str]) -> DataFrame:
+    rows = current_and_keyless_rows(edits.where(_key_problem().isNotNull()), RATE_KEY, [*values, "loaded_at"])
+    return rows.withColumns({"table_name": F.lit(table), "problem": _key_problem()})
 
 
 def _as_migration_table(rates: DataFrame) -> DataFrame:

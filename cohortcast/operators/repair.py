@@ -19,12 +19,12 @@ def repair(rates: DataFrame, version: Sequence[str]) -> DataFrame:
     ``status`` says which. A rate that is not kept counts as loaded when its version last changed.
 
     ``rates`` must be current rows of valid cohorts and years, which bounds the size of a version.
+    Rates that are partitioned by version already are not shuffled.
     """
     whole_version = Window.partitionBy(*version)
     by_year = F.map_from_entries(F.collect_list(F.struct("yr", F.struct("rate", "loaded_at"))))
     years = (
-        rates.repartition(*version)
-        .groupBy(*version, *COHORT)
+        rates.groupBy(*version, *COHORT)
         .agg(
             by_year.alias("by_year"),
             F.min(F.min("yr")).over(whole_version).alias("first_yr"),

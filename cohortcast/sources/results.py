@@ -1,6 +1,6 @@
 """The tables that the jobs write."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple, Self
 
@@ -146,9 +146,10 @@ class ResultStore:
         """A whole table or a part of it, as in ``read("population", run_id=7, yr=2020)``."""
         return self.table(name).read(**{column: [value] for column, value in values.items()})
 
-    def overwrite(self, tables: Mapping[str, DataFrame]) -> None:
-        """Put new rows in place of several whole tables at once."""
-        side_by_side(self.spark, [partial(self.table(name).overwrite, rows) for name, rows in tables.items()])
+    def overwrite(self, tables: Mapping[str, DataFrame], gathered: Collection[str] = ()) -> None:
+        """Put new rows in place of several whole tables at once. Those named as ``gathered`` need no shuffle."""
+        saves = [partial(self.table(name).overwrite, rows, name in gathered) for name, rows in tables.items()]
+        side_by_side(self.spark, saves)
 
     def replace(
         self, tables: Mapping[str, DataFrame], by: Sequence[str], scope: DataFrame | None = None

@@ -136,9 +136,9 @@ class SavedTable:
         self._write_keys(load, self._rows_of(load) if scope is None else scope)
         return self._commit(load)
 
-    def overwrite(self, rows: DataFrame) -> DataFrame:
+    def overwrite(self, rows: DataFrame, gathered: bool = False) -> DataFrame:
         """Put ``rows`` in place of the whole table, and return them as saved."""
-        return self._commit(self._write(self.gather(rows), "overwrite"))
+        return self._commit(self._write(rows if gathered else self.gather(rows), "overwrite"))
 
     def compact(self) -> None:
         """Rewrite a table of several loads as one, after which readers skip the earlier loads."""

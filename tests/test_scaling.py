@@ -134,3 +134,9 @@ def test_what_holds_for_all_years_is_worked_out_once_per_ladder(spark):
     )
     draws = rows_of(years, "after")
     assert len(draws) == 40 and len(set(draws)) == 1
+
+
+def test_cohort_rates_are_made_current_repaired_and_saved_with_one_shuffle(shuffles_of):
+    shuffles = shuffles_of("repaired_rates")
+    assert shuffles.count({"rate_version", "rate_type"}) == 1 and shuffles.count({"block"}) == 1
+    assert not any("table_name" in keys for keys in shuffles)
