@@ -140,3 +140,15 @@ def test_cohort_rates_are_made_current_repaired_and_saved_with_one_shuffle(shuff
     shuffles = shuffles_of("repaired_rates")
     assert shuffles.count({"rate_version", "rate_type"}) == 1 and shuffles.count({"block"}) == 1
     assert not any("table_name" in keys for keys in shuffles)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "population_balance_check",
+    ],
+)
+def test_the_cells_of_a_run_and_region_are_not_scattered(shuffles_of, name):
+    shuffles = shuffles_of(name)
+    assert {"run_id", "region_id"} in shuffles
+    assert not any("run_id" in keys and keys & {"age", "age_cat"} for keys in shuffles)
