@@ -9,7 +9,7 @@ from cohortcast.domain import COHORT, RUN_REGION, RUN_REGION_YEAR
 from cohortcast.functions.arithmetic import or_zero, total
 from cohortcast.functions.components import is_mobile, net_migration
 from cohortcast.functions.labels import lookup
-from cohortcast.operators.edits import has_key, latest
+from cohortcast.operators.edits import has_key, in_groups, latest
 
 TREND_MEASURES = ["population", "births", "deaths", "net_migration"]
 EXPOSED_FLOWS = ["deaths", "mig_dout", "mig_fout"]
@@ -77,7 +77,8 @@ def flows_with_exposure(edits: DataFrame) -> DataFrame:
     One aggregation finds the current rows of both feeds and matches them, in place of three shuffles.
     """
     return (
-        edits.groupBy(*RUN_REGION_YEAR, *COHORT)
+        in_groups(edits, RUN_REGION)
+        .groupBy(*RUN_REGION_YEAR, *COHORT)
         .agg(
             F.expr("bool_or(is_flow) AND bool_or(NOT is_flow) AS matched"),
             latest("persons", "exposure", among="NOT is_flow"),
