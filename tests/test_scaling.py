@@ -148,6 +148,7 @@ def test_cohort_rates_are_made_current_repaired_and_saved_with_one_shuffle(shuff
         "population_balance_check",
         "economic_scenario_sweep",
         "stream_flow_rates",
+        "out_migration_model",
     ],
 )
 def test_the_cells_of_a_run_and_region_are_not_scattered(shuffles_of, name):
