@@ -155,3 +155,12 @@ def test_the_cells_of_a_run_and_region_are_not_scattered(shuffles_of, name):
     shuffles = shuffles_of(name)
     assert {"run_id", "region_id"} in shuffles
     assert not any("run_id" in keys and keys & {"age", "age_cat"} for keys in shuffles)
+
+
+def test_rate_bands_read_a_large_table_in_small_tasks(cluster, tables, monkeypatch):
+    monkeypatch.setattr("cohortcast.session.SCAN_TASK_BYTES", 1000)
+    for version, rate in enumerate((0.1, 0.2, 0.3)):
+        tables.rate("DEATH", rate, version)
+    bands = catalog.queries()["approx_rate_bands"](cluster, tables.write())
+    assert cluster.conf.get("spark.sql.files.maxPartitionBytes") == "1000"
+    assert rows_of(bands, "rate_count", "p05", "p50", "p95") == [(3, 0.1, 0.2, 0.3)]
