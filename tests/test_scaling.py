@@ -150,6 +150,7 @@ def test_cohort_rates_are_made_current_repaired_and_saved_with_one_shuffle(shuff
         "stream_flow_rates",
         "out_migration_model",
         "employment_forecast",
+        "compare_employment",
     ],
 )
 def test_the_cells_of_a_run_and_region_are_not_scattered(shuffles_of, name):
