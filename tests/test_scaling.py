@@ -154,6 +154,7 @@ def test_cohort_rates_are_made_current_repaired_and_saved_with_one_shuffle(shuff
         "compare_demographic",
         "population_rollup",
         "sector_jobs_pay",
+        "fastest_growing_regions",
     ],
 )
 def test_the_cells_of_a_run_and_region_are_not_scattered(shuffles_of, name):
