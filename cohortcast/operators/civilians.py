@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortcast.domain import BASE_REGION, COHORT, WORK_GROUP
+from cohortcast.domain import BASE_REGION, COHORT, RUN_REGION, WORK_GROUP
 from cohortcast.functions.arithmetic import total
 from cohortcast.functions.bands import INCOME_BANDS, WORK_BANDS, age_band, ages_of
 from cohortcast.functions.components import in_households
@@ -14,7 +14,7 @@ from cohortcast.sources.inputs import Inputs
 ECONOMY_YEAR = ["run_id", "econ_id", "region_id", "yr"]
 
 
-def civilian_cells(inputs: Inputs, cells: DataFrame, runs: DataFrame) -> DataFrame:
+def civilian_cells(inputs: Inputs, cells: DataFrame, runs: DataFrame, places: DataFrame | None = None) -> DataFrame:
     """The household and military cells of linked ``runs``, with their work band and economic scenario.
 
     ``persons`` counts household residents less those whom the base population has on military duty.
@@ -23,6 +23,9 @@ def civilian_cells(inputs: Inputs, cells: DataFrame, runs: DataFrame) -> DataFra
 
     The join leaves out the age, which is looked up afterwards. Neighbouring cells thus travel together,
     compress well, and can be added up by band where they arrive.
+
+    Cells that lie together by run and region need not travel at all. For them, give as ``places`` any
+    table that names all their runs and regions, and the personnel are sent there instead.
     """
     at_home, all_ages = in_households(), [*BASE_REGION, "race_ethn", "sex"]
     personnel = (
@@ -33,27 +36,39 @@ def civilian_cells(inputs: Inputs, cells: DataFrame, runs: DataFrame) -> DataFra
         .groupBy(*all_ages)
         .agg(F.expr("map_from_entries(collect_list((mildep, by_age))) AS personnel"))
     )
-    return (
-        cells.where(F.col("gq_type").isin("HHP", "MIL"))
-        .withColumn("mildep", F.when(at_home, F.col("mildep")).otherwise("Y"))
-        .join(broadcast_if_short(runs.select("run_id", "econ_id", "base_population_id")), "run_id")
-        .join(splittable(personnel), all_ages, "left")
-        .withColumn("on_duty", F.expr("personnel[mildep][age]"))
-        .select(
-            *[*ECONOMY_YEAR, "base_population_id", *COHORT],
-            F.coalesce(age_band("age", WORK_BANDS), F.lit("")).alias("age_cat"),
-            F.when(at_home, F.col("persons") - F.col("on_duty")).alias("persons"),
-            at_home.alias("has_households"),
-            (~at_home).alias("has_military"),
-            F.when(~at_home, F.col("persons")).alias("mil_gc_pop"),
-            F.when(~at_home, F.col("on_duty")).alias("mil_hh_pop"),
-        )
+    cells = cells.where(F.col("gq_type").isin("HHP", "MIL"))
+    cells = cells.withColumn("mildep", F.when(at_home, F.col("mildep")).otherwise("Y"))
+    runs = runs.select("run_id", "econ_id", "base_population_id")
+    if places is None:
+        matched = cells.join(broadcast_if_short(runs), "run_id").join(splittable(personnel), all_ages, "left")
+    else:
+        matched = _bring_personnel(cells, personnel, places.select(*RUN_REGION).distinct().join(runs, "run_id"))
+    return matched.withColumn("on_duty", F.expr("personnel[mildep][age]")).select(
+        *[*ECONOMY_YEAR, "base_population_id", *COHORT],
+        F.coalesce(age_band("age", WORK_BANDS), F.lit("")).alias("age_cat"),
+        F.when(at_home, F.col("persons") - F.col("on_duty")).alias("persons"),
+        at_home.alias("has_households"),
+        (~at_home).alias("has_military"),
+        F.when(~at_home, F.col("persons")).alias("mil_gc_pop"),
+        F.when(~at_home, F.col("on_duty")).alias("mil_hh_pop"),
     )
 
 
+def _bring_personnel(cells: DataFrame, personnel: DataFrame, run_regions: DataFrame) -> DataFrame:
+    """Match the cells of each run and region with one row that holds all the personnel of its base region.
+
+    Such rows are mostly zeros and far larger in memory than in a shuffle, so they are never broadcast.
+    """
+    by_group = F.expr("map_from_entries(collect_list(((race_ethn, sex), personnel))) AS by_group")
+    regions = splittable(personnel.groupBy(*BASE_REGION).agg(by_group))
+    by_run = run_regions.join(regions.hint("merge"), BASE_REGION, "left")
+    matched = cells.join(by_run.hint("merge"), RUN_REGION)
+    return matched.withColumn("personnel", F.expr("by_group[struct(race_ethn, sex)]"))
+
+
 def stored_civilians(inputs: Inputs) -> DataFrame:
     """The ``civilian_cells`` that all linked runs have stored."""
-    return civilian_cells(inputs, inputs.stored_cells(), linked_runs(inputs))
+    return civilian_cells(inputs, inputs.stored_cells(), linked_runs(inputs), inputs.raw("run_population"))
 
 
 def population_by_band(civilians: DataFrame) -> DataFrame:

@@ -18,6 +18,9 @@ from cohortcast.session import shuffle_partitions, size_tasks
 from tests.comparison import rows_of
 from tests.tables import DECEMBER, add_town
 
+# Base cells are shuffled by these columns. A second such shuffle moves the cells of runs.
+BASE_GROUP = {"base_population_id", "region_id", "race_ethn", "sex"}
+
 
 @pytest.fixture
 def cluster(spark):
@@ -170,3 +173,20 @@ def test_rate_bands_read_a_large_table_in_small_tasks(cluster, tables, monkeypat
     bands = catalog.queries()["approx_rate_bands"](cluster, tables.write())
     assert cluster.conf.get("spark.sql.files.maxPartitionBytes") == "1000"
     assert rows_of(bands, "rate_count", "p05", "p50", "p95") == [(3, 0.1, 0.2, 0.3)]
+
+
+def test_a_sweep_sends_personnel_to_the_cells_and_not_cells_to_the_personnel(shuffles_of):
+    shuffles = shuffles_of("economic_scenario_sweep")
+    assert shuffles.count(BASE_GROUP) == 1 and {"base_population_id", "region_id"} in shuffles
+
+
+def test_personnel_are_the_same_whichever_side_travels(cluster, tables):
+    add_town(tables)
+    tables.cell(40, not_mil=10, sex="M")
+    for values in [{"sex": "M"}, {"race_ethn": "B"}, {"age": 31}, {"region_id": 2}, {"run_id": 2}]:
+        tables.add("run_population", yr=2016, persons=70, **values)
+    inputs = Inputs.from_folder(cluster, tables.write())
+    cells, runs = inputs.stored_cells(), linked_runs(inputs)
+    moved, stayed = (civilian_cells(inputs, cells, runs, places) for places in (None, inputs.raw("run_population")))
+    assert stayed.count() == moved.count() == 7 and set(stayed.collect()) == set(moved.collect())
+    assert rows_of(stayed.where("sex = 'M'"), "persons") == [(40,)]
