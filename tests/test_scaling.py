@@ -190,3 +190,40 @@ def test_personnel_are_the_same_whichever_side_travels(cluster, tables):
     moved, stayed = (civilian_cells(inputs, cells, runs, places) for places in (None, inputs.raw("run_population")))
     assert stayed.count() == moved.count() == 7 and set(stayed.collect()) == set(moved.collect())
     assert rows_of(stayed.where("sex = 'M'"), "persons") == [(40,)]
+
+
+@pytest.fixture
+def many_runs(tables, monkeypatch):
+    """Two years of 400 runs, for tasks that take 20 edits each."""
+    monkeypatch.setattr(edits, "TASK_EDITS", 20)
+    for run_id in range(400):
+        for yr in (2011, 2012):
+            tables.add("run_population", run_id=run_id, yr=yr, persons=100)
+            tables.add("run_flows", run_id=run_id, yr=yr + 1, mig_dout=10)
+    return tables
+
+
+@pytest.fixture
+def run_counting_tasks(cluster, monkeypatch):
+    """Run a query; return its result and the numbers of tasks that it asks for in shuffles by some columns."""
+    written, write = [], DataFrameWriter.parquet
+
+    def record(writer, path):
+        written.append(writer._df)
+        write(writer, path)
+
+    def run(name, tables, *columns):
+        result = catalog.queries()[name](cluster, tables.write())
+        plans = "".join(rows._jdf.queryExecution().executedPlan().toString() for rows in [result, *written])
+        keys = "".join(rf"{column}#\w+, " for column in columns)
+        return result, set(map(int, re.findall(rf"hashpartitioning\({keys}(\d+)\), REPARTITION_BY_NUM", plans)))
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    monkeypatch.setattr(type(cluster.sparkContext), "defaultParallelism", 2)
+    return run
+
+
+def test_more_flows_and_cells_are_matched_by_more_tasks(run_counting_tasks, many_runs):
+    predicted, tasks = run_counting_tasks("out_migration_model", many_runs, "run_id", "region_id")
+    assert tasks == {80}
+    assert rows_of(predicted, "yr", "predicted") == [(2013, pytest.approx(10))] * 400
