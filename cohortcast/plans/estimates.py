@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cohortcast.domain import BASE_REGION, CELL, COHORT, RUN_REGION, RUN_REGION_YEAR, TOP_AGE
+from cohortcast.domain import BASE_REGION, CELL, COHORT, RATE_VERSION, RUN_REGION, RUN_REGION_YEAR, TOP_AGE
 from cohortcast.functions.arithmetic import total
 from cohortcast.functions.components import in_households, is_mobile
 from cohortcast.models import mortality, schedules
@@ -32,7 +32,7 @@ def _quantiles(value: str) -> list[Column]:
 
 def approx_rate_bands(spark: SparkSession, source: Source) -> DataFrame:
     """The usual range of each rate by age and sex over all versions: a yardstick for new ones."""
-    rates = Inputs.open(spark, source).cohort_rates().where(F.col("rate").isNotNull())
+    rates = Inputs.open(spark, source).cohort_rates(together=RATE_VERSION).where(F.col("rate").isNotNull())
     return rates.groupBy("rate_type", "age", "sex").agg(F.count("*").alias("rate_count"), *_quantiles("rate"))
 
 

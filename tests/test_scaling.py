@@ -227,3 +227,13 @@ def test_more_flows_and_cells_are_matched_by_more_tasks(run_counting_tasks, many
     predicted, tasks = run_counting_tasks("out_migration_model", many_runs, "run_id", "region_id")
     assert tasks == {80}
     assert rows_of(predicted, "yr", "predicted") == [(2013, pytest.approx(10))] * 400
+
+
+def test_more_rate_versions_are_made_current_by_more_tasks(run_counting_tasks, tables, monkeypatch):
+    monkeypatch.setattr(edits, "TASK_EDITS", 20)
+    for version in range(100):
+        for rate in (0.9, 0.1):
+            tables.rate("DEATH", rate, version)
+    bands, tasks = run_counting_tasks("approx_rate_bands", tables, "rate_type", "rate_version")
+    assert tasks == {10}
+    assert rows_of(bands, "rate_count", "p95") == [(100, 0.1)]
