@@ -237,3 +237,7 @@ def test_more_rate_versions_are_made_current_by_more_tasks(run_counting_tasks, t
     bands, tasks = run_counting_tasks("approx_rate_bands", tables, "rate_type", "rate_version")
     assert tasks == {10}
     assert rows_of(bands, "rate_count", "p95") == [(100, 0.1)]
+
+
+def test_the_employment_job_leaves_current_cells_where_they_are(shuffles_of):
+    assert shuffles_of("employment_forecast").count(BASE_GROUP) == 1
