@@ -1,19 +1,28 @@
 """Keeping a saved forecast in step with corrections to its inputs."""
 
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortcast.domain import BASE_REGION, SCENARIO_REGION, VERSION_YEAR
+from cohortcast.domain import BASE_REGION, COHORT, RATE_KEY, RATE_VERSION, SCENARIO_REGION, VERSION_YEAR
 from cohortcast.operators import projection
 from cohortcast.operators.rates import DRAWS_VERSION, VERSION_COLUMNS, current_rates, versions_by_year
+from cohortcast.operators.reshape import stacked
 from cohortcast.operators.scenarios import runnable_scenarios
-from cohortcast.operators.skew import fan_out
+from cohortcast.operators.skew import fan_out, sieve
 from cohortcast.sources.inputs import Inputs
 from cohortcast.sources.results import ResultStore
 from cohortcast.sources.workspace import materialize
 
+# Columns in which an edit agrees with all the edits that it competes with.
+RIVAL_COLUMNS = {
+    "base_population": [*BASE_REGION, *COHORT],
+    "cohort_rates": RATE_KEY,
+    "migration_rates": ["migration_rate_id", "yr", *COHORT],
+}
+
 
 def save_forecast(inputs: Inputs, store: ResultStore) -> None:
     """Save the last year's cells of every runnable scenario as ``final_population``, beside the scenarios."""
@@ -41,7 +50,8 @@ def refresh_forecast(inputs: Inputs, store: ResultStore, since: datetime) -> Dat
     if not changed.isEmpty():
         record.overwrite(before.join(changed, "dem_id", "left_anti").unionByName(changed, allowMissingColumns=True))
         scope = regions.union(forecast.read_matching(changed).select(*SCENARIO_REGION))
-    ledger = projection.project(inputs, scenarios.join(regions, "dem_id", "left_semi"), regions)
+    redone = scenarios.join(regions, "dem_id", "left_semi")
+    ledger = projection.project(_needed_by(redone, regions, inputs), redone, regions)
     forecast.replace(projection.final_cells(ledger), by=SCENARIO_REGION, scope=scope)
     record.overwrite(now)
     return regions
@@ -57,13 +67,31 @@ def affected_regions(inputs: Inputs, since: datetime, changed: DataFrame | None
     is_new = F.col("loaded_at") >= since
     scenarios = runnable_scenarios(inputs)
     versions = VERSION_COLUMNS | DRAWS_VERSION
-    new_rates = current_rates(inputs, list(versions)).where(is_new).select(*VERSION_YEAR).distinct()
+    late = {table: inputs.edits(table).where(is_new).select(*columns) for table, columns in RIVAL_COLUMNS.items()}
+    contested = _sieved(inputs, late)
+    new_rates = current_rates(contested, list(versions)).where(is_new).select(*VERSION_YEAR).distinct()
     wholly = versions_by_year(scenarios, versions).join(new_rates, VERSION_YEAR).select("dem_id")
     wholly = (wholly if changed is None else wholly.union(changed)).distinct()
-    regions = inputs.base_cells().groupBy(*BASE_REGION).agg(F.bool_or(is_new).alias("new_cells"))
+    corrected = contested.base_cells().groupBy(*BASE_REGION).agg(F.bool_or(is_new).alias("new_cells"))
+    regions = inputs.base_cells().select(*BASE_REGION).distinct().join(corrected, BASE_REGION, "left")
     return (
         fan_out(regions, scenarios.select("dem_id", "base_population_id"), ["base_population_id"])
         .join(wholly.withColumn("new_rates", F.lit(True)), "dem_id", "left")
         .where("new_cells OR new_rates")
         .select(*SCENARIO_REGION)
     )
+
+
+def _needed_by(scenarios: DataFrame, regions: DataFrame, inputs: Inputs) -> Inputs:
+    """The inputs from which these ``regions`` of ``scenarios`` are projected, without most other rows."""
+    used = {
+        "base_population": regions.join(scenarios, "dem_id").select(*BASE_REGION),
+        "cohort_rates": scenarios.select(stacked(*RATE_VERSION, VERSION_COLUMNS)),
+        "migration_rates": scenarios.select("migration_rate_id"),
+    }
+    return _sieved(inputs, used)
+
+
+def _sieved(inputs: Inputs, keys: Mapping[str, DataFrame]) -> Inputs:
+    """The inputs with all edits of some ``keys`` by table. Any other key has either all its edits or, usually, none."""
+    return inputs.with_tables({table: sieve(inputs.edits(table), wanted)[0] for table, wanted in keys.items()})

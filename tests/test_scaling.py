@@ -1,6 +1,7 @@
 """Large tables are shuffled as seldom as possible, and in tasks of a bounded size."""
 
 import re
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
@@ -8,12 +9,13 @@ from pyspark.sql import functions as F
 
 from cohortcast import Inputs, ResultStore, catalog
 from cohortcast.functions.arrays import let
+from cohortcast.jobs import refresh
 from cohortcast.jobs.loading import merge_quarterly_loads
-from cohortcast.operators import edits, ladder, skew
+from cohortcast.operators import edits, ladder, projection, skew
 from cohortcast.operators.assumptions import Assumptions
 from cohortcast.operators.civilians import civilian_cells, population_by_band
 from cohortcast.operators.employment import economy_by_year
-from cohortcast.operators.scenarios import linked_runs
+from cohortcast.operators.scenarios import linked_runs, runnable_scenarios
 from cohortcast.session import shuffle_partitions, size_tasks
 from tests.comparison import rows_of
 from tests.tables import DECEMBER, add_town
@@ -241,3 +243,35 @@ def test_more_rate_versions_are_made_current_by_more_tasks(run_counting_tasks, t
 
 def test_the_employment_job_leaves_current_cells_where_they_are(shuffles_of):
     assert shuffles_of("employment_forecast").count(BASE_GROUP) == 1
+
+
+@pytest.fixture
+def two_forecasts(tables):
+    """Two scenarios that share nothing. Only the first has a late rate that is not superseded."""
+    tables.rate("DEATH", 0.9, 2, loaded_at=DECEMBER)
+    for version in (1, 2):
+        tables.add("dem_scenarios", dem_id=version, base_population_id=version, death_rate_id=version)
+        tables.cell(100, base_population_id=version)
+        for age in (30, 31):
+            tables.rate("DEATH", 0.1, version, age=age)
+    tables.rate("DEATH", 0.5, 1, loaded_at=DECEMBER)
+    return tables.write()
+
+
+def test_schedules_are_packed_where_they_meet_their_ladders(cluster, two_forecasts):
+    inputs = Inputs.from_folder(cluster, two_forecasts)
+    shuffles = shuffle_keys(projection.scenario_ladders(inputs, runnable_scenarios(inputs)))
+    assert sum({"dem_id", "race_ethn"} <= keys for keys in shuffles) == 2
+
+
+def test_a_refresh_prepares_only_the_cells_and_rates_that_it_needs(cluster, two_forecasts, tmp_path, monkeypatch):
+    inputs, store = Inputs.from_folder(cluster, two_forecasts), ResultStore(cluster, str(tmp_path / "results"))
+    refresh.save_forecast(inputs.loaded_before(DECEMBER), store)
+    monkeypatch.setattr(projection, "project", project := Mock(wraps=projection.project))
+    monkeypatch.setattr(refresh, "current_rates", search := Mock(wraps=refresh.current_rates))
+    assert rows_of(refresh.refresh_forecast(inputs, store, DECEMBER), "dem_id") == [(1,)]
+    searched, projected = search.call_args.args[0], project.call_args.args[0]
+    assert rows_of(searched.raw("cohort_rates"), "age") == [(30,)] * 4
+    assert rows_of(projected.raw("cohort_rates"), "rate_version") == [(1,)] * 3
+    assert rows_of(projected.raw("base_population"), "base_population_id") == [(1,)]
+    assert rows_of(store.read("final_population"), "dem_id", "persons") == [(1, 50), (2, 90)]
