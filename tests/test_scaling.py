@@ -245,6 +245,10 @@ def test_the_employment_job_leaves_current_cells_where_they_are(shuffles_of):
     assert shuffles_of("employment_forecast").count(BASE_GROUP) == 1
 
 
+def test_comparing_employment_leaves_current_cells_where_they_are(shuffles_of):
+    assert shuffles_of("compare_employment").count(BASE_GROUP) == 1
+
+
 @pytest.fixture
 def two_forecasts(tables):
     """Two scenarios that share nothing. Only the first has a late rate that is not superseded."""
