@@ -279,3 +279,11 @@ def test_a_refresh_prepares_only_the_cells_and_rates_that_it_needs(cluster, two_
     assert rows_of(projected.raw("cohort_rates"), "rate_version") == [(1,)] * 3
     assert rows_of(projected.raw("base_population"), "base_population_id") == [(1,)]
     assert rows_of(store.read("final_population"), "dem_id", "persons") == [(1, 50), (2, 90)]
+
+
+def test_more_runs_are_compared_with_the_state_by_more_tasks(run_counting_tasks, many_runs):
+    many_runs.add("model_runs")
+    many_runs.add("outside_forecasts", publisher="state", yr=2012, measure_name="net_migration", amount=-8.0)
+    compared, tasks = run_counting_tasks("compare_demographic", many_runs, "run_id", "region_id")
+    assert tasks == {40}
+    assert rows_of(compared, "state_amount", "run_amount") == [(-8.0, -10)]
