@@ -287,3 +287,9 @@ def test_more_runs_are_compared_with_the_state_by_more_tasks(run_counting_tasks,
     compared, tasks = run_counting_tasks("compare_demographic", many_runs, "run_id", "region_id")
     assert tasks == {40}
     assert rows_of(compared, "state_amount", "run_amount") == [(-8.0, -10)]
+
+
+def test_more_cells_are_rolled_up_by_more_tasks(run_counting_tasks, many_runs):
+    subtotals, tasks = run_counting_tasks("population_rollup", many_runs, "run_id", "region_id")
+    assert tasks == {40}
+    assert rows_of(subtotals, "persons") == [(100,)] * 800 * 8
