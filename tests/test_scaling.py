@@ -293,3 +293,7 @@ def test_more_cells_are_rolled_up_by_more_tasks(run_counting_tasks, many_runs):
     subtotals, tasks = run_counting_tasks("population_rollup", many_runs, "run_id", "region_id")
     assert tasks == {40}
     assert rows_of(subtotals, "persons") == [(100,)] * 800 * 8
+
+
+def test_pricing_sectors_leaves_current_cells_where_they_are(shuffles_of):
+    assert shuffles_of("sector_jobs_pay").count(BASE_GROUP) == 1
