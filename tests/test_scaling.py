@@ -297,3 +297,9 @@ def test_more_cells_are_rolled_up_by_more_tasks(run_counting_tasks, many_runs):
 
 def test_pricing_sectors_leaves_current_cells_where_they_are(shuffles_of):
     assert shuffles_of("sector_jobs_pay").count(BASE_GROUP) == 1
+
+
+def test_more_regions_are_totalled_for_their_ranking_by_more_tasks(run_counting_tasks, many_runs):
+    ranked, tasks = run_counting_tasks("fastest_growing_regions", many_runs, "run_id", "region_id")
+    assert tasks == {40}
+    assert rows_of(ranked, "place", "growth_ratio") == [(1, 1.0)] * 400
