@@ -14,7 +14,7 @@ from cohortcast.jobs.loading import merge_quarterly_loads
 from cohortcast.operators import edits, ladder, projection, skew
 from cohortcast.operators.assumptions import Assumptions
 from cohortcast.operators.civilians import civilian_cells, population_by_band
-from cohortcast.operators.employment import economy_by_year
+from cohortcast.operators.employment import economy_by_year, with_labor_force
 from cohortcast.operators.scenarios import linked_runs, runnable_scenarios
 from cohortcast.session import shuffle_partitions, size_tasks
 from tests.comparison import rows_of
@@ -303,3 +303,22 @@ def test_more_regions_are_totalled_for_their_ranking_by_more_tasks(run_counting_
     ranked, tasks = run_counting_tasks("fastest_growing_regions", many_runs, "run_id", "region_id")
     assert tasks == {40}
     assert rows_of(ranked, "place", "growth_ratio") == [(1, 1.0)] * 400
+
+
+@pytest.mark.parametrize("users_per_slice", [128, 1])
+def test_work_group_rates_are_packed_before_they_are_copied_to_scenarios(cluster, tables, monkeypatch, users_per_slice):
+    monkeypatch.setattr(skew, "USERS_PER_SLICE", users_per_slice)
+    for econ_id, versions in enumerate([{}, {"ur1_id": 2}, {"lfpr_id": None}]):
+        tables.add("econ_scenarios", econ_id=econ_id, **versions)
+    for rate_type, rate, version in [("lfpr", 0.9, 1), ("lfpr", 0.5, 1), ("ur2", 0.1, 1), ("ur2", 0.2, 2)]:
+        tables.econ_rate(rate_type, rate, version, age_cat="30_34")
+    for other in [{"sex": "f"}, {"race": "B"}, {"age_cat": "35_39"}, {"age_cat": None}]:
+        tables.econ_rate("lfpr", 0.7, **{"age_cat": "30_34"} | other)
+    tables.econ_rate("ur1", 0.05)
+    rates = Assumptions(Inputs.from_folder(cluster, tables.write())).work_group_rates()
+    after_copying = rates._jdf.queryExecution().optimizedPlan().toString().split("Join")[0]
+    assert "age_cat" not in after_copying
+    group = ["2011 AS yr", "30 AS age", "'30_34' AS age_cat", "'F' AS sex", "'H' AS race_ethn"]
+    groups = cluster.range(4).selectExpr("id AS econ_id", *group, "true AS has_households", "100 AS persons")
+    found = rows_of(with_labor_force(groups, rates), "econ_id", "labor_force", "first_pass", "ur1")
+    assert found == [(0, 50, 5, 0.05), (1, 50, 10, 0.05), (2, None, None, 0.05), (3, None, None, None)]
