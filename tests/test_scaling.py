@@ -4,7 +4,7 @@ import re
 from unittest.mock import Mock
 
 import pytest
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from cohortcast import Inputs, ResultStore, catalog
@@ -39,6 +39,13 @@ def shuffle_keys(rows: DataFrame) -> list[set[str]]:
     return [set(re.findall(r"(\w+)#", keys)) for keys in re.findall(r"Exchange \w+partitioning\((.*)\)", plan)]
 
 
+def allow_large_splits(session: SparkSession) -> None:
+    """Let one task read a whole table, though even a small file can be split."""
+    session.conf.set("spark.sql.files.maxPartitionBytes", "128m")
+    session.conf.set("spark.sql.files.openCostInBytes", "1")
+    session.conf.set("spark.sql.leafNodeDefaultParallelism", "1")
+
+
 def test_cells_and_bands_are_shuffled_once_on_their_way_to_the_economy(cluster, tables):
     add_town(tables)
     inputs = Inputs.from_folder(cluster, tables.write())
@@ -322,3 +329,24 @@ def test_work_group_rates_are_packed_before_they_are_copied_to_scenarios(cluster
     groups = cluster.range(4).selectExpr("id AS econ_id", *group, "true AS has_households", "100 AS persons")
     found = rows_of(with_labor_force(groups, rates), "econ_id", "labor_force", "first_pass", "ur1")
     assert found == [(0, 50, 5, 0.05), (1, 50, 10, 0.05), (2, None, None, 0.05), (3, None, None, None)]
+
+
+def test_cells_and_flows_are_read_in_small_tasks_where_the_session_allows_large_ones(cluster, many_runs, monkeypatch):
+    monkeypatch.setattr("cohortcast.session.SCAN_TASK_BYTES", 1000)
+    monkeypatch.setattr(edits, "TASK_EDITS", 1000)
+    monkeypatch.setattr(type(cluster.sparkContext), "defaultParallelism", 1)
+    allow_large_splits(cluster)
+    many_runs.add("model_runs")
+    many_runs.add("outside_forecasts", publisher="state", yr=2012, measure_name="population", amount=90.0)
+    inputs = Inputs.from_folder(cluster, many_runs.write())
+    compared = catalog.queries()["compare_demographic"](cluster, inputs)
+    assert rows_of(compared, "state_amount", "run_amount") == [(90.0, 100)]
+    for table in ("run_population", "run_flows"):
+        assert inputs.raw(table).rdd.getNumPartitions() >= (many_runs.folder / f"{table}.parquet").stat().st_size / 1000
+    assert cluster.conf.get("spark.sql.files.maxPartitionBytes") == "128m"
+
+
+def test_the_users_number_of_scan_tasks_stays(cluster):
+    cluster.conf.set("spark.sql.files.minPartitionNum", "2")
+    size_tasks(cluster, 2**40)
+    assert cluster.conf.get("spark.sql.files.minPartitionNum") == "2"
