@@ -350,3 +350,13 @@ def test_the_users_number_of_scan_tasks_stays(cluster):
     cluster.conf.set("spark.sql.files.minPartitionNum", "2")
     size_tasks(cluster, 2**40)
     assert cluster.conf.get("spark.sql.files.minPartitionNum") == "2"
+
+
+def test_cells_that_compress_well_are_read_for_their_subtotals_by_more_tasks(cluster, many_runs, monkeypatch):
+    monkeypatch.setattr(edits, "SCAN_EDITS", 100, raising=False)
+    monkeypatch.setattr(edits, "TASK_EDITS", 1000)
+    monkeypatch.setattr(type(cluster.sparkContext), "defaultParallelism", 1)
+    allow_large_splits(cluster)
+    inputs = Inputs.from_folder(cluster, many_runs.write())
+    assert rows_of(catalog.queries()["population_rollup"](cluster, inputs), "persons") == [(100,)] * 800 * 8
+    assert inputs.raw("run_population").rdd.getNumPartitions() >= 8
