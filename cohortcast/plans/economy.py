@@ -119,7 +119,7 @@ def commuting_and_jobs(spark: SparkSession, source: Source) -> DataFrame:
 def sector_jobs_pay(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Save and return each run's jobs and pay by sector, keeping share years that have no jobs."""
     groups, assumptions = _stored_bands(spark, source)
-    years = employment.with_jobs(employment.work_force_by_year(groups, assumptions))
+    years = employment.with_jobs(employment.work_force_by_year(groups, assumptions, income=False))
     sectors = ResultStore.open(spark, output).table("sectors")
     return sectors.replace(employment.jobs_by_sector(years, assumptions), by=["run_id"])
 

@@ -360,3 +360,7 @@ def test_cells_that_compress_well_are_read_for_their_subtotals_by_more_tasks(clu
     inputs = Inputs.from_folder(cluster, many_runs.write())
     assert rows_of(catalog.queries()["population_rollup"](cluster, inputs), "persons") == [(100,)] * 800 * 8
     assert inputs.raw("run_population").rdd.getNumPartitions() >= 8
+
+
+def test_pricing_sectors_shuffles_no_income_shares(shuffles_of):
+    assert not any("income_id" in keys for keys in shuffles_of("sector_jobs_pay"))
