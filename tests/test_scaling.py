@@ -364,3 +364,15 @@ def test_cells_that_compress_well_are_read_for_their_subtotals_by_more_tasks(clu
 
 def test_pricing_sectors_shuffles_no_income_shares(shuffles_of):
     assert not any("income_id" in keys for keys in shuffles_of("sector_jobs_pay"))
+
+
+def test_a_crowded_table_of_any_origin_is_ranked_by_more_tasks(cluster, many_runs, monkeypatch):
+    monkeypatch.setattr(edits, "GROUP_EDITS", 10)
+    for persons in range(181, 201):
+        many_runs.add("run_population", run_id=0, yr=2012, persons=persons)
+    folder = many_runs.write()
+    inputs = Inputs(cluster, lambda table: cluster.read.parquet(f"{folder}/{table}.parquet"))
+    ranked = catalog.queries()["fastest_growing_regions"](cluster, inputs)
+    assert rows_of(ranked, "growth_ratio") == [(1.0,)] * 399 + [(2.0,)]
+    plan = inputs.stored_cells()._jdf.queryExecution().executedPlan().toString()
+    assert re.findall(r"mildep#\w+, (\d+)\), ENSURE_REQUIREMENTS", plan) == ["41"]
